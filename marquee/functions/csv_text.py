@@ -21,24 +21,18 @@ def text_lines(text: Column | str) -> Column:
     return F.array_remove(F.split(text, r"\r?\n"), "")
 
 
-def raw_fields(record: Column | str) -> Column:
-    """The record's fields with their quotes still on, or null if its quoting is broken."""
-    record = as_column(record)
-    matched = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-    return F.when(record.rlike(_RECORD_WITHOUT_QUOTES), F.split(record, ",")).when(record.rlike(_RECORD), matched)
-
-
-def unquote(field: Column) -> Column:
-    """The text of a raw field."""
+def _unquote(field: Column) -> Column:
     inside = field.substr(F.lit(2), F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def field_value(field: Column) -> Column:
-    """The text of a raw field, or null if that is a missing token."""
-    return null_if_missing(unquote(field))
+def record_fields(record: Column | str) -> Column:
+    """The record's unquoted fields, or null if its quoting is broken."""
+    record = as_column(record)
+    matched = F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1), _unquote)
+    return F.when(record.rlike(_RECORD_WITHOUT_QUOTES), F.split(record, ",")).when(record.rlike(_RECORD), matched)
 
 
-def header_names(record: Column | str) -> Column:
-    """The column names in a header record, or null if its quoting is broken."""
-    return F.transform(raw_fields(record), unquote)
+def record_values(record: Column | str) -> Column:
+    """Like `record_fields`, with the missing tokens as null."""
+    return F.transform(record_fields(record), null_if_missing)

@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from marquee.functions.values import as_column
 
+def first_items(text: Column | str, count: int) -> list[Column]:
+    """The first `count` items without outer spaces; '' where the list is shorter or null. Empty items keep their place."""
+    items = F.split(text, ",", count + 1)
+    return [F.coalesce(F.trim(F.get(items, index)), F.lit("")) for index in range(count)]
 
-def list_item(text: Column | str, position: int) -> Column:
-    """Item `position` (from 1) without outer spaces; '' if the list is shorter or null. Empty items keep their place."""
-    padded = F.concat(F.coalesce(as_column(text), F.lit("")), F.lit("," * position))
-    return F.trim(F.substring_index(F.substring_index(padded, ",", position), ",", -1))
+
+def first_item(text: Column | str) -> Column:
+    """The text before the first comma without outer spaces; '' for a null list."""
+    return F.coalesce(F.trim(F.substring_index(text, ",", 1)), F.lit(""))
 
 
 def distinct_items(text: Column | str) -> Column:

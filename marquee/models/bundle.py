@@ -10,8 +10,9 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from marquee.models.forest import Amounts, Classes, Forest, ForestSettings, Inputs
-from marquee.session import run_concurrently
+from marquee.models.encoding import Amounts, Classes, Inputs
+from marquee.models.forest import Forest, ForestSettings
+from marquee.session import CONCURRENT_JOBS, run_concurrently
 from marquee.sources.csv_files import read_typed_csv, write_csv
 from marquee.sources.folders import VersionedFolder
 
@@ -42,13 +43,17 @@ class Bundle:
         folder = VersionedFolder(spark, path)
         version, part = folder.latest()[0], folder.new_part()
         base, forest = folder.part_path(part), self.forest
-        writes = [partial(grove.save, f"{base}/grove-{number}") for number, grove in enumerate(forest.groves)]
+
+        def save_grove(number: int) -> None:
+            forest.grove(number).save(f"{base}/grove-{number}")
+
+        writes = [partial(save_grove, number) for number in range(len(forest.groves))]
         writes += [partial(table.write.parquet, f"{base}/tables/{name}") for name, table in self.tables.items()]
         if self.holdout is not None:
             writes.append(partial(write_csv, self.holdout, f"{base}/holdout.csv"))
         run_concurrently(spark, writes)
         manifest = {
-            "part": part,
+            "parts": [part],
             "inputs": asdict(forest.inputs),
             "target_kind": type(forest.target).__name__,
             "target": asdict(forest.target),
@@ -62,16 +67,17 @@ class Bundle:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Bundle:
-        """Load the latest version from the folder alone."""
+        """Load the latest version from the folder alone. The groves of a large forest stay on disk until used."""
         folder = VersionedFolder(spark, path)
         version, manifest = folder.latest()
         if not version:
             raise FileNotFoundError(f"No model at {path}")
-        base = folder.part_path(manifest["part"])
+        base = folder.part_path(manifest["parts"][0])
         target = _TARGETS[manifest["target_kind"]](**manifest["target"])
-        loads = [partial(target.model.load, f"{base}/grove-{number}") for number in range(manifest["groves"])]
-        settings = ForestSettings(**manifest["settings"])
-        forest = Forest(Inputs(**manifest["inputs"]), target, settings, run_concurrently(spark, loads))
+        groves = [f"{base}/grove-{number}" for number in range(manifest["groves"])]
+        if len(groves) <= CONCURRENT_JOBS:
+            groves = run_concurrently(spark, [partial(target.model.load, grove) for grove in groves])
+        forest = Forest(Inputs(**manifest["inputs"]), target, ForestSettings(**manifest["settings"]), groves)
         holdout = None
         if manifest["holdout"]:
             holdout = read_typed_csv(spark, f"{base}/holdout.csv", StructType.fromJson(manifest["holdout"]))

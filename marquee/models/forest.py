@@ -1,38 +1,48 @@
-"""Random forests that take and return named columns."""
+"""Random forests that take and return named columns.
+
+MLlib grows all trees of a model together, with a short job per level, and keeps them all in one process. Trees are
+independent, so a forest here consists of *groves*: MLlib models with a share of its trees each. Groves are grown side
+by side, which fills the gaps between their jobs, and those of a large forest wait on disk until they are needed.
+"""
 
 from __future__ import annotations
 
+import logging
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 from functools import partial, reduce
-from operator import add
 from typing import Any
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.categories import category_code
-from marquee.functions.values import quoted
-from marquee.operators.columns import require_columns
+from marquee.models.encoding import FEATURES, TARGET, Amounts, Classes, Inputs
+from marquee.operators.columns import require_columns, select_columns
 from marquee.operators.splits import SEED
-from marquee.operators.statistics import commonest_values
-from marquee.session import CONCURRENT_JOBS, run_concurrently
-from marquee.sources.folders import checkpoint_root
+from marquee.session import CONCURRENT_JOBS, max_grove_leaves, run_concurrently
+from marquee.sources.folders import checkpoint_root, scratch_folder, stage
+
+log = logging.getLogger(__name__)
 
 MAX_DEPTH = 30
-MAX_CLASSES = 100
 MAX_BINS = 32
+# Below this many leaves a forest is quicker to fit, save and load in one piece.
+MIN_GROVE_LEAVES = 10_000
+
+_MIN_ROWS_PER_TASK = 500
+_MAX_ROWS_PER_TASK = 250_000
+
+
+def tasks_for(row_count: int, jobs_at_once: int = CONCURRENT_JOBS) -> int:
+    """Over how many tasks each of several simultaneous forest jobs should spread its rows.
 
-# Every task builds histograms for all open nodes, whatever its share of the rows, so small tasks only add work.
-_MIN_ROWS_PER_TASK = 10_000
-_MAX_ROWS_PER_TASK = 500_000
-# Below this many nodes a forest is quicker to fit, save and load in one piece.
-_MIN_NODES_PER_GROVE = 10_000
+    Every task pays for a whole grove, in histograms or in unpacking it, whatever its share of the rows. So tasks are
+    kept large, and made smaller only where there would be too few of them.
+    """
+    to_keep_busy = min(math.ceil(CONCURRENT_JOBS / jobs_at_once), row_count // _MIN_ROWS_PER_TASK)
+    return max(1, math.ceil(row_count / _MAX_ROWS_PER_TASK), to_keep_busy)
 
 
 @dataclass(frozen=True)
@@ -60,6 +70,10 @@ class ForestSettings:
         """
         return max(self.min_samples_leaf, math.ceil(self.min_samples_split / 2))
 
+    def leaves_per_tree(self, row_count: int) -> int:
+        """The most leaves that a tree fitted on this many rows can have."""
+        return max(1, min(2**self.depth, row_count // self.leaf_size))
+
     def features_per_split(self, feature_count: int) -> int:
         """How many features each split chooses from."""
         root = math.isqrt(feature_count)
@@ -69,113 +83,45 @@ class ForestSettings:
         return max(1, counts[self.max_features])
 
 
-@dataclass(frozen=True)
-class Inputs:
-    """A model's input columns in order, and the known values of those that hold text."""
-
-    columns: list[str]
-    encodings: dict[str, list[str]] = field(default_factory=dict)
-
-    @classmethod
-    def fit(cls, rows: DataFrame, columns: Sequence[str]) -> Inputs:
-        """Number the commonest values of each text column, one per histogram bin; all others share the last bin."""
-        types = dict(require_columns(rows, columns).dtypes)
-        text = [name for name in columns if types[name] == "string"]
-        return cls(list(columns), commonest_values(rows, text, MAX_BINS - 1))
-
-    def with_vector(self, rows: DataFrame) -> DataFrame:
-        """Add the column `_features`. Rows that lack an input column are refused."""
-        require_columns(rows, self.columns)
-        codes = {f"_code_{name}": category_code(name, values) for name, values in self.encodings.items()}
-        numbers = (quoted(f"_code_{name}" if name in self.encodings else name) for name in self.columns)
-        vector = array_to_vector(F.expr(f"array({', '.join(f'double({number})' for number in numbers)})"))
-        return rows.withColumns(codes).withColumn("_features", vector).drop(*codes)
-
-
-@dataclass(frozen=True)
-class Classes:
-    """A text target: trees split by Gini impurity, and the class with the highest mean probability wins."""
-
-    labels: list[str]
-
-    estimator = RandomForestClassifier
-    model = RandomForestClassificationModel
-
-    @classmethod
-    def fit(cls, rows: DataFrame, column: str) -> tuple[Classes, int]:
-        """The target found in `column`, and the number of rows."""
-        sizes = dict(rows.groupBy(column).count().limit(MAX_CLASSES + 1).collect())
-        if None in sizes or len(sizes) > MAX_CLASSES:
-            raise ValueError(f"{column} must hold at most {MAX_CLASSES} classes and no null")
-        return cls(sorted(sizes)), sum(sizes.values())
-
-    def encode(self, column: str) -> Column:
-        """The `_label` column. Its metadata spares MLlib a scan for the number of classes."""
-        metadata = {"ml_attr": {"type": "nominal", "num_vals": max(2, len(self.labels))}}
-        return category_code(column, self.labels).cast("double").alias("_label", metadata=metadata)
-
-    def vote(self, rows: DataFrame, grove: Any, name: str) -> DataFrame:
-        """Add the class probabilities, summed over the grove's trees."""
-        outputs = {grove.rawPredictionCol: name, grove.probabilityCol: "", grove.predictionCol: ""}
-        return grove.transform(rows, outputs).withColumn(name, vector_to_array(F.col(name)))
-
-    def decide(self, votes: Sequence[str], tree_count: int) -> Column:
-        """The winning label; a tie goes to the first in sort order."""
-        total = reduce(lambda left, right: F.zip_with(left, right, lambda a, b: a + b), map(F.col, votes))
-        return F.element_at(F.lit(self.labels), F.array_position(total, F.array_max(total)).cast("int"))
-
-
-@dataclass(frozen=True)
-class Amounts:
-    """A numeric target: trees split by variance, and their predictions are averaged."""
-
-    lowest: float
-    highest: float
-
-    estimator = RandomForestRegressor
-    model = RandomForestRegressionModel
-
-    @classmethod
-    def fit(cls, rows: DataFrame, column: str) -> tuple[Amounts, int]:
-        """The target found in `column`, and the number of rows."""
-        lowest, highest, size = rows.agg(F.min(column), F.max(column), F.count("*")).first()
-        return cls(lowest, highest), size
-
-    def encode(self, column: str) -> Column:
-        """The `_label` column."""
-        return F.col(column).cast("double").alias("_label")
-
-    def vote(self, rows: DataFrame, grove: Any, name: str) -> DataFrame:
-        """Add the predictions, summed over the grove's trees."""
-        return grove.transform(rows, {grove.predictionCol: name}).withColumn(name, F.col(name) * grove.getNumTrees)
-
-    def decide(self, votes: Sequence[str], tree_count: int) -> Column:
-        """The mean prediction, kept from leaving the trained range by floating-point error."""
-        mean = reduce(add, map(F.col, votes)) / tree_count
-        return F.greatest(F.lit(float(self.lowest)), F.least(F.lit(float(self.highest)), mean))
-
-
 @dataclass(frozen=True)
 class Forest:
-    """A fitted forest. Its trees are held by one or more MLlib models, called groves."""
+    """A fitted forest. Each grove is an MLlib model or the path of one, and at most `at_once` are in use together."""
 
     inputs: Inputs
     target: Classes | Amounts
     settings: ForestSettings
-    groves: list[Any]
+    groves: Sequence[Any]
+    at_once: int = CONCURRENT_JOBS
 
-    def predict(self, rows: DataFrame, output: str) -> DataFrame:
-        """Add the prediction as the column `output`, to a batch or a stream. Nothing is shuffled."""
-        votes = [f"_votes_{number}" for number in range(len(self.groves))]
-        voted = self.inputs.with_vector(rows)
-        for grove, name in zip(self.groves, votes):
-            voted = self.target.vote(voted, grove, name)
-        return voted.withColumn(output, self.target.decide(votes, self.settings.tree_count)).drop("_features", *votes)
+    def grove(self, number: int) -> Any:
+        """One grove as an MLlib model."""
+        grove = self.groves[number]
+        return self.target.model.load(grove) if isinstance(grove, str) else grove
 
-    def importances(self) -> dict[str, float]:
-        """Each input's share of the impurity that the forest's splits remove."""
-        shares = sum(grove.featureImportances.toArray() * grove.getNumTrees for grove in self.groves)
-        return dict(zip(self.inputs.columns, (shares / self.settings.tree_count).tolist()))
+    def predict(self, rows: DataFrame, output: str, id_column: str | None = None) -> DataFrame:
+        """Add the prediction as the column `output`, to a batch or a stream.
+
+        Every task gets the whole forest, and nothing is shuffled. If a unique `id_column` is named, several groves
+        instead vote in a job each and the votes are added up by id, which works for a forest of any size.
+        """
+        vectors, numbers = self.inputs.with_vector(rows), range(len(self.groves))
+        if id_column is None or len(numbers) == 1:
+            votes = [f"_votes_{number}" for number in numbers]
+            for number in numbers:
+                vectors = self.target.vote(vectors, self.grove(number), votes[number])
+            decision = self.target.decide(F.array(*votes), self.settings.tree_count)
+            return vectors.withColumn(output, decision).drop(FEATURES, *votes)
+
+        def ballot(number: int) -> DataFrame:
+            voted = self.target.vote(vectors, self.grove(number), "_votes")
+            return stage(voted.select(id_column, F.lit(number).alias("_grove"), "_votes"), "votes")
+
+        ballots = run_concurrently(rows.sparkSession, [partial(ballot, number) for number in numbers], self.at_once)
+        # Adding in the groves' order makes both ways of predicting agree to the last bit.
+        in_order = F.sort_array(F.collect_list(F.struct("_grove", "_votes")))["_votes"]
+        decision = self.target.decide(in_order, self.settings.tree_count).alias(output)
+        decided = reduce(DataFrame.union, ballots).groupBy(id_column).agg(decision)
+        return select_columns(rows.join(decided, id_column), [*rows.columns, output])
 
 
 @dataclass(frozen=True)
@@ -186,42 +132,63 @@ class TrainingSet:
     inputs: Inputs
     target: Classes | Amounts
     target_column: str
+    id_column: str
     size: int
-    partitions: int
 
-    def where(self, condition: Column) -> TrainingSet:
-        """A subset with the same layout and encodings."""
+    def where(self, condition: str) -> TrainingSet:
+        """A subset with the same layout and encodings. Its `size` stays, as an upper bound."""
         return replace(self, rows=self.rows.where(condition))
 
-    def fit(self, settings: ForestSettings, seed: int = SEED, max_groves: int = CONCURRENT_JOBS) -> Forest:
-        """Grow a forest; every tree sees all rows.
+    def fit(self, settings: ForestSettings, seed: int = SEED, fits_at_once: int = 1) -> Forest:
+        """Grow a forest, as one of `fits_at_once` that the caller runs side by side. Every tree draws on all rows.
 
-        MLlib runs a short job per tree level and does its bookkeeping in between, on one thread. Trees are
-        independent, so a large forest is grown as several groves at once, whose jobs fill each other's gaps.
+        A fully grown tree grows with the rows, yet has to fit in memory. Where a single one could outgrow the limit
+        for a grove its leaves are made larger, which is logged and shows in the forest's settings.
         """
-        nodes = settings.tree_count * min(2**settings.depth, self.size // settings.leaf_size)
-        count = max(1, min(max_groves, settings.tree_count, nodes // _MIN_NODES_PER_GROVE))
-        vectors = self.inputs.with_vector(self.rows).select("_features", self.target.encode(self.target_column))
-        shares = [len(range(number, settings.tree_count, count)) for number in range(count)]
-        jobs = [partial(self._grow, vectors, settings, trees, seed, number) for number, trees in enumerate(shares)]
-        return Forest(self.inputs, self.target, settings, run_concurrently(self.rows.sparkSession, jobs))
-
-    def _grow(self, vectors: DataFrame, settings: ForestSettings, trees: int, seed: int, number: int) -> Any:
-        estimator = self.target.estimator(
-            featuresCol="_features",
-            labelCol="_label",
-            numTrees=trees,
+        spark = self.rows.sparkSession
+        limit = max_grove_leaves(spark)
+        if settings.leaves_per_tree(self.size) > limit:
+            settings = replace(settings, min_samples_leaf=math.ceil(self.size / limit))
+            log.warning("Raised min_samples_leaf to %d for at most %d leaves a tree", settings.min_samples_leaf, limit)
+        trees, leaves = settings.tree_count, settings.leaves_per_tree(self.size)
+        at_once = max(1, min(CONCURRENT_JOBS // fits_at_once, trees, trees * leaves // MIN_GROVE_LEAVES))
+        count = max(at_once, math.ceil(trees / (limit // leaves)))
+        shelf = scratch_folder(spark, "groves") if count > at_once else None
+
+        tasks = tasks_for(self.size, at_once * fits_at_once)
+        rows = self.rows if tasks == tasks_for(self.size) else _lay_out(self.rows, self.id_column, tasks)
+        vectors = self.inputs.with_vector(rows).select(FEATURES, self.target.encode(self.target_column))
+
+        def grow(number: int) -> Any:
+            share = replace(settings, tree_count=len(range(number, trees, count)))
+            # MLlib adds the partition number to the seed, so the groves' seeds lie far apart.
+            grove = self._estimator(share, seed + (number << 32)).fit(vectors)
+            if shelf is None:
+                return grove
+            grove.save(f"{shelf}/{number}")
+            return f"{shelf}/{number}"
+
+        groves = run_concurrently(spark, [partial(grow, number) for number in range(count)], at_once)
+        return Forest(self.inputs, self.target, settings, groves, at_once)
+
+    def _estimator(self, settings: ForestSettings, seed: int) -> Any:
+        return self.target.estimator(
+            featuresCol=FEATURES,
+            labelCol=TARGET,
+            numTrees=settings.tree_count,
             maxDepth=settings.depth,
             maxBins=MAX_BINS,
             minInstancesPerNode=settings.leaf_size,
             featureSubsetStrategy=str(settings.features_per_split(len(self.inputs.columns))),
             bootstrap=settings.bootstrap,
-            # MLlib adds the partition number to the seed, so the groves' seeds lie far apart.
-            seed=seed + (number << 32),
+            seed=seed,
             # Without this the growing trees are shipped to every task and walked from the root at every level.
             cacheNodeIds=True,
         )
-        return estimator.fit(vectors)
+
+
+def _lay_out(rows: DataFrame, id_column: str, tasks: int) -> DataFrame:
+    return rows.repartition(tasks, id_column).sortWithinPartitions(id_column)
 
 
 @contextmanager
@@ -231,15 +198,15 @@ def training_set(rows: DataFrame, features: Sequence[str], target: str, id_colum
     The layout depends on the ids alone, so the same examples and seed give the same forest on any cluster, and a
     partition that is recomputed after a failure draws the same bootstrap sample again.
     """
+    # MLlib cuts the lineage of deep trees by checkpointing, provided that a folder is set.
     checkpoint_root(rows.sparkSession)
-    kind = Classes if dict(require_columns(rows, [id_column, *features, target]).dtypes)[target] == "string" else Amounts
-    fitted_target, size = kind.fit(rows, target)
+    types = dict(require_columns(rows, [id_column, *features, target]).dtypes)
+    fitted_target, size = (Classes if types[target] == "string" else Amounts).fit(rows, target)
     if not size:
         raise ValueError("There are no rows to train on")
-    partitions = max(math.ceil(size / _MAX_ROWS_PER_TASK), min(CONCURRENT_JOBS, size // _MIN_ROWS_PER_TASK))
-    laid_out = rows.repartition(partitions, id_column).sortWithinPartitions(id_column).persist()
+    laid_out = _lay_out(rows, id_column, tasks_for(size)).persist()
     try:
-        yield TrainingSet(laid_out, Inputs.fit(laid_out, features), fitted_target, target, size, partitions)
+        yield TrainingSet(laid_out, Inputs.fit(laid_out, features, MAX_BINS), fitted_target, target, id_column, size)
     finally:
         laid_out.unpersist()
 
@@ -248,6 +215,5 @@ def fit_forest(
     rows: DataFrame, features: Sequence[str], target: str, id_column: str, settings: ForestSettings, seed: int = SEED
 ) -> Forest:
     """Fit a single forest."""
-    needed = require_columns(rows, [id_column, *features, target]).selectExpr(*map(quoted, [id_column, *features, target]))
-    with training_set(needed, features, target, id_column) as examples:
+    with training_set(select_columns(rows, [id_column, *features, target]), features, target, id_column) as examples:
         return examples.fit(settings, seed)

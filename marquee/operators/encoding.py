@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.values import as_column
+from marquee.operators.columns import select_columns
 from marquee.operators.ordering import number_rows
 from marquee.operators.skew import HotKeys, salted_join
 from marquee.sources.folders import stage
@@ -25,7 +26,7 @@ def encode(rows: DataFrame, column: str, vocabulary: DataFrame, code: str, id_co
     """Add the vocabulary's code for `column` under the name `code`; null for null and unknown values."""
     hot = HotKeys.from_counts(vocabulary, ["value"], "row_count")
     codes = vocabulary.select(F.col("value").alias(column), F.col("code").alias(code))
-    return salted_join(rows, codes, [column], hot, id_column, "left").select(*rows.columns, code)
+    return select_columns(salted_join(rows, codes, [column], hot, id_column, "left"), [*rows.columns, code])
 
 
 def one_hot_array(code: Column | str, size: int) -> Column:

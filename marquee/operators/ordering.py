@@ -17,12 +17,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from marquee.functions.values import quoted
-from marquee.operators.columns import named
+from marquee.operators.columns import named, select_columns
 from marquee.operators.skew import key_hash_in
-from marquee.session import shuffle_partitions
+from marquee.session import rows_per_task, shuffle_partitions
 
 MAX_BLOCKS = 2**15
 _SAMPLES_PER_BLOCK = 32
@@ -56,8 +55,9 @@ class _Blocks:
         The sample only balances the blocks. The cut points become constants of the plan, so a row lands in the same
         block in every scan and every retry, and the table need not be stored.
         """
-        total = max(rows.count(), 1)
-        wanted = min(shuffle_partitions(rows.sparkSession), MAX_BLOCKS, total / _SAMPLES_PER_BLOCK)
+        spark, total = rows.sparkSession, max(rows.count(), 1)
+        useful = max(spark.sparkContext.defaultParallelism, total / rows_per_task(spark))
+        wanted = min(useful, shuffle_partitions(spark), MAX_BLOCKS, total / _SAMPLES_PER_BLOCK)
         count = 2 ** math.ceil(math.log2(max(wanted, 2)))
         placed = rows.withColumns({"_place": _place([*keys, *order]), _BLOCK: F.lit(0)})
         key_hash = F.xxhash64(*keys) if keys else F.lit(0)
@@ -70,7 +70,8 @@ class _Blocks:
             .selectExpr("coalesce(to_json(_place), 'null') AS place", "coalesce(key_hash, 0) AS key_hash")
             .collect()
         )
-        places = ArrayType(placed.schema["_place"].dataType)
+        place_type = dict(placed.dtypes)["_place"]
+        placed, places = placed.withColumn("_place", F.col("_place").cast(place_type)), f"array<{place_type}>"
         step = count // 2
         while step:
             # One halving of a binary search: `middles` holds the middle cut of each range that is still open.
@@ -120,7 +121,7 @@ def number_rows(
         result = result.withColumn(name, F.row_number().over(blocks.window(per_key)))
         result = blocks.carry_in(result, per_key, {"_before": F.count("*")}, F.sum)
         result = result.withColumn(name, F.col(name) + F.coalesce("_before", F.lit(0))).drop("_before")
-    return result.sortWithinPartitions(_BLOCK, *_ascending([*keys, *order])).select(*rows.columns, *scopes)
+    return select_columns(result.sortWithinPartitions(_BLOCK, *_ascending([*keys, *order])), [*rows.columns, *scopes])
 
 
 def forward_fill(
@@ -141,7 +142,7 @@ def forward_fill(
         last_values = {f"_last_{name}": F.max_by(name, F.when(F.col(name).isNotNull(), place)) for name in names}
         result = blocks.carry_in(result, per_key, last_values, lambda name: F.last(name, ignorenulls=True))
         result = result.withColumns({name: F.coalesce(name, f"_last_{name}") for name in names})
-    return result.select(*rows.columns)
+    return select_columns(result, rows.columns)
 
 
 def look_back(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from marquee.functions.dates import DAYS_PER_YEAR, within_years_before
 from marquee.functions.values import mean_of_first
 from marquee.operators.columns import named
-from marquee.operators.recency import RECENT, latest_rows, merged_recent, summarize_recent
+from marquee.operators.recency import KEY_HASH, RECENT, latest_rows, merged_recent, summarize_recent, with_key_hash
 from marquee.operators.skew import HotKeys, salted_join
 from marquee.sources.folders import stage
 
@@ -90,8 +90,8 @@ class Profiler:
 
         `period` is a column that rises with the date, such as the year. Windows see one row per period.
         """
-        periods = self._summarize(events, [*self.keys, period], {"_events": F.count("*")})
-        in_time = Window.partitionBy(*self.keys).orderBy(period)
+        periods = with_key_hash(self._summarize(events, [*self.keys, period], {"_events": F.count("*")}), self.keys)
+        in_time = Window.partitionBy(KEY_HASH, *self.keys).orderBy(period)
         latest_periods = F.collect_list(self._recent_values()).over(in_time.rowsBetween(1 - self.depth, 0))
         so_far = periods.withColumns({"_periods": latest_periods, LIFETIME_COUNT: F.sum("_events").over(in_time)})
         measured = self._with_value_measures(so_far, F.flatten(F.reverse("_periods")))
@@ -124,10 +124,10 @@ class Profiler:
 
     def _looking_back(self, rows: DataFrame) -> DataFrame:
         """Add the measures over earlier days, where each row stands for `_events` events."""
-        rows = rows.withColumn("_day", F.unix_date(self.date))
-        by_event = Window.partitionBy(*self.keys).orderBy("_day", _PRECEDENCE)
-        same_day = Window.partitionBy(*self.keys, "_day").orderBy(_PRECEDENCE)
-        by_day = Window.partitionBy(*self.keys).orderBy("_day")
+        rows = with_key_hash(rows, self.keys).withColumn("_day", F.unix_date(self.date))
+        by_event = Window.partitionBy(KEY_HASH, *self.keys).orderBy("_day", _PRECEDENCE)
+        same_day = Window.partitionBy(KEY_HASH, *self.keys, "_day").orderBy(_PRECEDENCE)
+        by_day = Window.partitionBy(KEY_HASH, *self.keys).orderBy("_day")
 
         def at_least_days_ago(days: int) -> Column:
             # Spark extends a growing frame row by row, but would add up a sliding one afresh for every row.

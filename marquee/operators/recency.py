@@ -4,12 +4,30 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marquee.operators.columns import named
 
 RECENT = "recent"
+KEY_HASH = "_key_hash"
+
+
+def with_key_hash(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add a hash to put first in a window's partitioning.
+
+    Spark sorts by eight bytes of the first column and compares whole rows only on a tie. A hash tells nearly all keys
+    apart in those bytes, which names and low-cardinality columns do not.
+    """
+    return rows.withColumn(KEY_HASH, F.hash(*keys))
+
+
+def _latest_first(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(KEY_HASH, *keys).orderBy(*map(F.desc, order))
+
+
+def _latest(hashed: DataFrame, keys: Sequence[str], order: Sequence[str], depth: int, rank: str) -> DataFrame:
+    return hashed.withColumn(rank, F.row_number().over(_latest_first(keys, order))).where(F.col(rank) <= depth)
 
 
 def latest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], depth: int, rank: str) -> DataFrame:
@@ -17,8 +35,7 @@ def latest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], dept
 
     Spark applies a rank filter of up to 1,000 before the shuffle too, so each task sends only `depth` rows per key.
     """
-    latest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, order))
-    return rows.withColumn(rank, F.row_number().over(latest_first)).where(F.col(rank) <= depth)
+    return _latest(with_key_hash(rows, keys), keys, order, depth, rank).drop(KEY_HASH)
 
 
 def summarize_recent(
@@ -30,18 +47,16 @@ def summarize_recent(
     each of the two shrinks a hot key before the shuffle and a single window over both would not. They end up
     partitioned alike, so joining them moves no rows.
     """
-    whole_key = (
-        Window.partitionBy(*keys)
-        .orderBy(*map(F.desc, order))
-        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    )
+    hashed = with_key_hash(rows, keys)
+    whole_key = _latest_first(keys, order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     recent = (
-        latest_rows(rows.select(*keys, *order, value), keys, order, depth, "_rank")
+        _latest(hashed.select(KEY_HASH, *keys, *order, value), keys, order, depth, "_rank")
         .withColumn(RECENT, F.collect_list(F.struct(*order, value)).over(whole_key))
         .where("_rank = 1")
-        .select(*keys, RECENT)
+        .select(KEY_HASH, *keys, RECENT)
     )
-    return recent.join(rows.groupBy(*keys).agg(*named(totals)).hint("merge"), list(keys))
+    counted = hashed.groupBy(KEY_HASH, *keys).agg(*named(totals))
+    return recent.join(counted.hint("merge"), [KEY_HASH, *keys]).drop(KEY_HASH)
 
 
 def merged_recent(depth: int) -> Column:

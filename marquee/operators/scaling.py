@@ -62,11 +62,12 @@ class Scaler:
         return literal_table(spark, records, MOMENTS_SCHEMA)
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        """Scale the fitted columns. One that was constant or empty when fitted becomes 0. Nulls stay null."""
+        """Scale those fitted columns that the rows have. One that was constant or empty becomes 0; nulls stay null."""
 
         def scaled(name: str, moments: Moments) -> str:
             if not moments.std_value:
                 return f"if({quoted(name)} IS NULL, NULL, 0D)"
             return f"({quoted(name)} - double('{moments.mean_value}')) / double('{moments.std_value}')"
 
-        return rows.withColumns({name: F.expr(scaled(name, moments)) for name, moments in self.moments.items()})
+        present = [name for name in rows.columns if name in self.moments]
+        return rows.withColumns({name: F.expr(scaled(name, self.moments[name])) for name in present})

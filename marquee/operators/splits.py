@@ -12,6 +12,7 @@ from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from marquee.operators.ordering import number_rows
 
@@ -25,9 +26,10 @@ SEED = 42
 _SHIFTS = (52, 40, 28, 16, 4, 0)
 
 
-def _lot(id_column: str, purpose: str, seed: int) -> Column:
-    """A pseudo-random 64-bit number. Different integer ids never draw the same one."""
-    return F.xxhash64(F.lit(f"{purpose}:{seed}"), id_column)
+def _lot(rows: DataFrame, id_column: str, purpose: str, seed: int) -> Column:
+    """A pseudo-random 64-bit number. Different integer ids never draw the same one, and their width does not matter."""
+    is_integer = isinstance(rows.schema[id_column].dataType, IntegralType)
+    return F.xxhash64(F.lit(f"{purpose}:{seed}"), F.col(id_column).cast("bigint") if is_integer else id_column)
 
 
 @dataclass(frozen=True)
@@ -57,7 +59,7 @@ def split_holdout(rows: DataFrame, id_column: str, test_share: float = TEST_SHAR
     """
     if not 0 < test_share < 1:
         raise ValueError(f"The test share must lie between 0 and 1, not {test_share}")
-    lot = _lot(id_column, "holdout", seed)
+    lot = _lot(rows, id_column, "holdout", seed)
     candidates = rows.select(lot.alias("lot"))
     total = test_rows = missing = cutoff = 0
     for shift in _SHIFTS:
@@ -83,6 +85,6 @@ def assign_folds(rows: DataFrame, id_column: str, label: str, folds: int = FOLDS
 
     Fold sizes then differ by at most one, both inside every class and in total.
     """
-    drawn = rows.withColumn("_lot", _lot(id_column, "folds", seed))
+    drawn = rows.withColumn("_lot", _lot(rows, id_column, "folds", seed))
     numbered = number_rows(drawn, [label], ["_lot", id_column], overall="_turn")
     return numbered.withColumn(FOLD, ((F.col("_turn") - 1) % folds).cast("int")).drop("_lot", "_turn")

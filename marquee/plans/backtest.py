@@ -49,7 +49,7 @@ def _predict_year(table: DataFrame, year: int, forest_settings: ForestSettings)
     return predicted.selectExpr("row_id", "release_year", LABEL, f"{trained_rows}L AS trained_rows", "predicted_band")
 
 
-def backtest(films: DataFrame, years: Sequence[int], forest_settings: ForestSettings = COMPACT_FOREST) -> DataFrame:
+def run_backtest(films: DataFrame, years: Sequence[int], forest_settings: ForestSettings = COMPACT_FOREST) -> DataFrame:
     """Predict each year's films with a forest fitted on all earlier years, and log each year's accuracy."""
     table = stage(leak_free_table(films.where(F.col("release_year") <= max(years))), "leak-free")
     jobs = [partial(_predict_year, table, year, forest_settings) for year in years]

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.categories import first_match
-from marquee.functions.csv_text import field_value, header_names, raw_fields
+from marquee.functions.csv_text import record_fields, record_values
 from marquee.functions.values import decimal_number, inferred_type
 from marquee.operators.columns import select_columns, with_columns_once
 from marquee.session import run_concurrently
@@ -58,14 +58,14 @@ def _split_headers(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
-    """Add the raw `fields`, and whether there are as many as declared."""
-    parsed = with_columns_once(lines, {"fields": raw_fields("line_text")})
+    """Add the `fields`, and whether there are as many as declared."""
+    parsed = with_columns_once(lines, {"fields": record_values("line_text")})
     return parsed.withColumn("well_formed", F.array_size("fields").eqNullSafe(len(FIELDS)))
 
 
 def check_headers(headers: DataFrame) -> DataFrame:
     """List in `missing_columns` the required names that a header does not have in their declared place."""
-    named = with_columns_once(headers, {"names": header_names("line_text")})
+    named = with_columns_once(headers, {"names": record_fields("line_text")})
     misses = [
         F.when(~F.get("names", FIELDS.index(field)).eqNullSafe(name), name) for field, name in REQUIRED_HEADERS.items()
     ]
@@ -74,8 +74,7 @@ def check_headers(headers: DataFrame) -> DataFrame:
 
 def parse_records(lines: DataFrame) -> DataFrame:
     """Add the typed fields and a `status`: 'bad_shape', 'bad_number' for an unreadable opening, or 'ok'."""
-    texts = {name: field_value(F.get("fields", position)) for position, name in enumerate(FIELDS)}
-    records = with_columns_once(_with_fields(lines), texts)
+    records = _with_fields(lines).withColumns({name: F.get("fields", index) for index, name in enumerate(FIELDS)})
     opening = decimal_number("box_office_opening_day")
     faults = {"bad_shape": ~F.col("well_formed"), "bad_number": F.isnotnull("box_office_opening_day") & opening.isNull()}
     typed = {"box_office_opening_day": opening, "box_office_opening_weekend": decimal_number("box_office_opening_weekend")}
@@ -114,9 +113,8 @@ def ingest_deliveries(lines: DataFrame, output: str, strict_headers: bool = Fals
 def infer_field_types(lines: DataFrame) -> DataFrame:
     """The type of every field of every file, judged on all its well-formed records."""
     records = _with_fields(_split_headers(lines)[1]).where("well_formed")
-    cells = records.select("file_name", F.posexplode("fields").alias("position", "field"))
-    values = with_columns_once(cells, {"value": field_value(F.col("field"))})
-    return values.groupBy("file_name", (F.col("position") + 1).alias("field_no")).agg(
+    cells = records.select("file_name", F.posexplode("fields").alias("position", "value"))
+    return cells.groupBy("file_name", (F.col("position") + 1).alias("field_no")).agg(
         F.count_if(F.isnull("value")).alias("missing_count"),
         F.count("value").alias("value_count"),
         inferred_type("value").alias("inferred_type"),

@@ -13,7 +13,7 @@ from marquee.models.bundle import Bundle
 from marquee.operators import metrics
 from marquee.operators.columns import require_columns
 from marquee.plans.settings import LABEL
-from marquee.sources.folders import ensure_text
+from marquee.sources.folders import ensure_text, stage
 from marquee.sources.stored import StoredTable
 
 log = logging.getLogger(__name__)
@@ -36,18 +36,18 @@ def documented_accuracy(document: Column | str) -> Column:
 def evaluate_model(spark: SparkSession, model_dir: str, output: str) -> DataFrame:
     """The evaluation job, which needs nothing but the saved files.
 
-    Writes the per-band scores and, last, the metrics document into `output`. Returns the scores with the accuracy.
+    Writes the metrics document and the per-band scores into `output`, which must not hold another model's results.
+    Returns the scores with the accuracy.
     """
     bundle = Bundle.load(spark, model_dir)
     if bundle.holdout is None:
         raise ValueError(f"The model at {model_dir} was saved without a holdout")
     holdout = require_columns(bundle.holdout, [*bundle.forest.inputs.columns, LABEL])
-    predicted = bundle.forest.predict(holdout, "predicted_band")
-    scores = StoredTable(spark, f"{output}/{SCORES_NAME}").replace(
-        metrics.class_scores(predicted, LABEL, "predicted_band", "band")
-    )
+    predicted = bundle.forest.predict(holdout, "predicted_band", bundle.notes.get("id_column"))
+    scores = stage(metrics.class_scores(predicted, LABEL, "predicted_band", "band"), "scores")
     overall = F.try_divide(F.sum("correct_count"), F.sum("support"))
     accuracy, document = scores.agg(overall, F.to_json(metrics_document(overall))).first()
     ensure_text(spark, f"{output}/{DOCUMENT_NAME}", document)
+    StoredTable(spark, f"{output}/{SCORES_NAME}").replace(scores)
     log.info("Holdout accuracy of %s: %s", model_dir, accuracy)
     return scores.withColumn("accuracy", F.lit(accuracy).cast("double"))

@@ -56,8 +56,8 @@ def with_tier_codes(profiles: DataFrame) -> DataFrame:
 def film_tiers(films: DataFrame) -> DataFrame:
     """Films with a single director, with the tier and tier code of each of their four people."""
     tiers = stage(talent.tiers(films, {_TABLE_ROWS: F.count_if(~is_codirected())}), "tiers")
-    hot = talent.prolific_people(tiers)
-    return talent.attach_profiles(films.where(~is_codirected()), with_tier_codes(tiers), hot, "row_id")
+    lookups = talent.role_lookups(with_tier_codes(tiers))
+    return talent.attach_profiles(films.where(~is_codirected()), lookups, talent.prolific_people(tiers))
 
 
 @dataclass(frozen=True)
@@ -105,9 +105,9 @@ class FeatureSpace:
         A film's profiles include the film itself and later ones, so accuracy on this table overstates the skill of a
         forecast. `marquee.plans.backtest` measures that skill.
         """
-        lookup = with_tier_codes(self.profiles)
+        lookups = self._scaled_lookups(with_tier_codes(self.profiles))
         rows = films.where(_gets_a_row(self.keep_codirected))
-        attached = talent.attach_profiles(rows, lookup, talent.prolific_people(self.profiles), "row_id")
+        attached = talent.attach_profiles(rows, lookups, talent.prolific_people(self.profiles))
         kept = [name for name in films.columns if name != "genre"]
         derived = [*settings.CAST_ROLES, *settings.CALENDAR_FEATURES, *PROFILE_COLUMNS, *TIER_COLUMNS]
         return select_columns(with_band(self._finish(attached)), [*kept, *derived, *settings.GENRE_FEATURES, LABEL])
@@ -116,11 +116,15 @@ class FeatureSpace:
         """`plan_id` and the model inputs of the complete ones among `parse_plans`' rows. Newcomers get zeros."""
         complete = drop_incomplete(plans, PLAN_COLUMNS)
         hot = HotKeys.from_rows(talent.role_credits(complete), ["person"])
-        attached = talent.attach_profiles(complete, self.profiles, hot, "plan_id", how="left")
+        attached = talent.attach_profiles(complete, self._scaled_lookups(self.profiles), hot, "plan_id", how="left")
         return select_columns(self._finish(attached), ["plan_id", *MODEL_FEATURES]).fillna(0)
 
+    def _scaled_lookups(self, profiles: DataFrame) -> dict[str, DataFrame]:
+        """Scale each person's money once, rather than once per film."""
+        return {person: self.scaler.transform(lookup) for person, lookup in talent.role_lookups(profiles).items()}
+
     def _finish(self, attached: DataFrame) -> DataFrame:
-        return self.scaler.transform(with_genre_flags(attached).withColumns(calendar_parts("release_date", self.as_of)))
+        return with_genre_flags(attached).withColumns(calendar_parts("release_date", self.as_of))
 
 
 def parse_plans(planned_releases: DataFrame) -> DataFrame:

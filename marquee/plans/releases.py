@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from marquee.functions.categories import collapse, first_match, indicator_flags, recode
 from marquee.functions.dates import calendar_parts, is_malformed_date, parse_date
-from marquee.functions.lists import list_item
-from marquee.functions.values import finite
+from marquee.functions.lists import first_item, first_items
+from marquee.functions.values import finite, quoted
 from marquee.operators.columns import drop_columns, drop_incomplete, require_columns, with_columns_once
 from marquee.plans import settings
 from marquee.sources.csv_files import read_csv
@@ -19,19 +19,22 @@ from marquee.sources.folders import stage
 from marquee.sources.inputs import literal_table
 
 OUT_OF_BANDS = -1
+_GENRE_SLOTS = ("genre_1", "genre_2")
 _QUANTILE_ACCURACY = 1000
 
 
 def read_sheet(spark: SparkSession, path: str, line_breaks: bool = False) -> DataFrame:
     """Read the film sheet from headed CSV, giving each row a `row_id` that rises down its file.
 
-    The rows are staged, so that the text is parsed once and every later scan sees the same ids.
+    `cast` becomes `cast_list`, and a column without a name `spare_column`. The rows are staged, so that the text is
+    parsed once and every later scan sees the same ids.
     """
     text_columns = dict.fromkeys(("title", "release_date", "genre", "director", "cast", "cast_list"), "string")
     sheet = read_csv(spark, path, {**text_columns, "box_office_opening_day": "double"}, line_breaks)
+    unnamed = [name for position, name in enumerate(sheet.columns) if name == f"_c{position}"]
     if "row_id" not in sheet.columns:
         sheet = sheet.select(F.monotonically_increasing_id().alias("row_id"), "*")
-    return stage(sheet.withColumnRenamed("cast", "cast_list"), "sheet")
+    return stage(sheet.withColumnsRenamed({"cast": "cast_list", **dict.fromkeys(unnamed[:1], "spare_column")}), "sheet")
 
 
 def clean_releases(sheet: DataFrame, unused: Sequence[str] = settings.UNUSED_SHEET_COLUMNS) -> DataFrame:
@@ -67,30 +70,33 @@ def adjust_for_inflation(releases: DataFrame, price_index: DataFrame, how: str =
     """
     multipliers = F.broadcast(_by_release_year(price_index).where("release_year BETWEEN 1 AND 9999"))
     joined = releases.withColumn("release_year", F.year("release_date")).join(multipliers, "release_year", how)
-    return joined.select(*releases.columns, "release_year", "multiplier").withColumn(
-        "adjusted_opening", F.col("box_office_opening_day") * F.col("multiplier")
+    return joined.selectExpr(
+        *map(quoted, releases.columns),
+        "release_year",
+        "multiplier",
+        "box_office_opening_day * multiplier AS adjusted_opening",
     )
 
 
 def with_people(films: DataFrame) -> DataFrame:
     """Add the three leading actors and the first director. An absent one is '', which counts as a person."""
-    actors = {role: list_item("cast_list", place) for place, role in enumerate(settings.CAST_ROLES, 1)}
-    return films.withColumns({**actors, "first_director": list_item("director", 1)})
+    actors = dict(zip(settings.CAST_ROLES, first_items("cast_list", len(settings.CAST_ROLES))))
+    return films.withColumns({**actors, "first_director": first_item("director")})
 
 
 def with_genre_slots(films: DataFrame) -> DataFrame:
     """Add the first two genres as listed."""
-    return films.withColumns({"genre_1": list_item("genre", 1), "genre_2": list_item("genre", 2)})
+    return films.withColumns(dict(zip(_GENRE_SLOTS, first_items("genre", len(_GENRE_SLOTS)))))
 
 
 def with_genre_flags(films: DataFrame) -> DataFrame:
     """Add five flags for each of the first two genres: one per main genre, and one for all others."""
-    slots = {"genre_1": F.col("genre_1"), "genre_2": recode("genre_2", settings.SECOND_GENRE_ALIASES)}
-    classes = {slot: collapse(genre, settings.MAIN_GENRES, settings.OTHER_GENRES) for slot, genre in slots.items()}
+    slotted = with_genre_slots(films).withColumn("genre_2", recode("genre_2", settings.SECOND_GENRE_ALIASES))
+    classes = {slot: collapse(slot, settings.MAIN_GENRES, settings.OTHER_GENRES) for slot in _GENRE_SLOTS}
     flags: dict[str, Column] = {}
-    for slot in slots:
+    for slot in _GENRE_SLOTS:
         flags |= indicator_flags(slot, [*settings.MAIN_GENRES, settings.OTHER_GENRES], slot)
-    return with_genre_slots(films).withColumns(classes).withColumns(flags).drop(*slots)
+    return slotted.withColumns(classes).withColumns(flags).drop(*_GENRE_SLOTS)
 
 
 def with_band(films: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.categories import first_match
-from marquee.functions.csv_text import field_value, header_names, raw_fields, text_lines
+from marquee.functions.csv_text import record_fields, record_values, text_lines
 from marquee.functions.values import decimal_number
 from marquee.models.forest import Forest
 from marquee.operators.columns import named, select_columns, with_columns_once
@@ -45,7 +45,7 @@ def _body_lines(requests: DataFrame) -> DataFrame:
     """One row per record line with its header's layout, or a single row with the reason to refuse the request unread."""
     once = select_columns(requests, REQUEST_COLUMNS).dropDuplicates(["request_id"])
     split = with_columns_once(once, {"lines": text_lines("body_text")})
-    headed = with_columns_once(split, {"header": header_names(F.get("lines", 0))})
+    headed = with_columns_once(split, {"header": record_fields(F.get("lines", 0))})
     wanted = F.sort_array(F.filter("header", lambda name: name.isin(*RECORD_COLUMNS)))
     refusals = {
         "bad_content_type": F.col("content_type") != CSV,
@@ -68,13 +68,10 @@ def decode_requests(requests: DataFrame) -> DataFrame:
     The status is 'ok' or the first reason to refuse: 'bad_content_type', 'bad_header', 'no_records', 'bad_record' or
     'bad_accept'. A refused request keeps at least one row, whose other columns mean nothing.
     """
-    lines = with_columns_once(_body_lines(requests), {"fields": raw_fields("line")})
-    texts = {
-        name: field_value(F.expr(f"get(fields, get(places, {index}) - 1)"))
-        for index, name in enumerate(RECORD_COLUMNS.values())
-    }
+    lines = with_columns_once(_body_lines(requests), {"fields": record_values("line")})
+    texts = {name: F.expr(f"get(fields, get(places, {i}) - 1)") for i, name in enumerate(RECORD_COLUMNS.values())}
     numbers = {f"{name}_number": decimal_number(name) for name in _NUMBER_COLUMNS}
-    records = with_columns_once(lines, texts).withColumns(numbers)
+    records = lines.withColumns(texts).withColumns(numbers)
     faults = [F.expr(f"{name} IS NOT NULL AND {name}_number IS NULL") for name in _NUMBER_COLUMNS]
     unreadable = reduce(or_, faults, F.expr("NOT (array_size(fields) <=> width)"))
     late_refusals = {

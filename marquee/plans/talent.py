@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.categories import tier
-from marquee.functions.lists import distinct_items, list_item
+from marquee.functions.lists import distinct_items, first_item
 from marquee.operators.columns import prefix_columns
 from marquee.operators.profiles import LIFETIME_COUNT, Profiler
 from marquee.operators.skew import HotKeys, salted_join
@@ -34,7 +34,7 @@ _DISTINCT_SKETCH_BITS = 14
 def role_credits(films: DataFrame, roles: Sequence[str] = ROLES) -> DataFrame:
     """One row per film and role, with `role_name` and `person`, so that all roles are profiled in one pass."""
     pairs = ", ".join(f"'{role}', {PERSON_COLUMNS[role]}" for role in roles)
-    return with_people(films).select(*films.columns, F.expr(f"stack({len(roles)}, {pairs}) AS (role_name, person)"))
+    return with_people(films).selectExpr("*", f"stack({len(roles)}, {pairs}) AS (role_name, person)")
 
 
 def role_profiles(films: DataFrame, as_of: datetime, extra: Mapping[str, Column] | None = None) -> DataFrame:
@@ -63,15 +63,21 @@ def tiers(films: DataFrame, extra: Mapping[str, Column] | None = None) -> DataFr
     return with_tier(profiles).select(*ROLE_KEY, "last_3_mean", LIFETIME_COUNT, "tier", *(extra or ()))
 
 
+def role_lookups(profiles: DataFrame, roles: Sequence[str] = ROLES) -> dict[str, DataFrame]:
+    """Each role's profiles with the role as prefix of their columns, by the film column that names the person."""
+    return {
+        PERSON_COLUMNS[role]: prefix_columns(profiles.where(f"role_name = '{role}'").drop("role_name"), role, ["person"])
+        for role in roles
+    }
+
+
 def attach_profiles(
-    films: DataFrame, profiles: DataFrame, hot: HotKeys, id_column: str, how: str = "inner", roles: Sequence[str] = ROLES
+    films: DataFrame, lookups: Mapping[str, DataFrame], hot: HotKeys, id_column: str = "row_id", how: str = "inner"
 ) -> DataFrame:
-    """Add each film's people, and for each role all columns of that person's profile under the role's prefix."""
+    """Add each film's people, and their columns from `role_lookups`."""
     attached = with_people(films)
-    for role in roles:
-        person = PERSON_COLUMNS[role]
-        lookup = profiles.where(F.col("role_name") == role).drop("role_name").withColumnRenamed("person", person)
-        attached = salted_join(attached, prefix_columns(lookup, role, [person]), [person], hot, id_column, how)
+    for person, lookup in lookups.items():
+        attached = salted_join(attached, lookup.withColumnRenamed("person", person), [person], hot, id_column, how)
     return attached
 
 
@@ -83,14 +89,14 @@ def prolific_people(profiles: DataFrame) -> HotKeys:
 def films_with_profiles(films: DataFrame, as_of: datetime) -> DataFrame:
     """Films with a single director, with the profiles of their four people. Co-directed films only feed the profiles."""
     profiles = stage(role_profiles(films, as_of), "profiles")
-    return attach_profiles(films.where(~is_codirected()), profiles, prolific_people(profiles), "row_id")
+    return attach_profiles(films.where(~is_codirected()), role_lookups(profiles), prolific_people(profiles))
 
 
 def codirected_films_with_profiles(films: DataFrame, as_of: datetime) -> DataFrame:
     """The co-directed films, with the profile and tier of their first director."""
     directors = stage(with_tier(PROFILER.profiles(role_credits(films, [DIRECTOR_ROLE]), as_of)), "directors")
-    hot = prolific_people(directors)
-    return attach_profiles(films.where(is_codirected()), directors, hot, "row_id", roles=[DIRECTOR_ROLE])
+    lookups = role_lookups(directors, [DIRECTOR_ROLE])
+    return attach_profiles(films.where(is_codirected()), lookups, prolific_people(directors))
 
 
 def prior_profiles(films: DataFrame) -> DataFrame:
@@ -107,7 +113,7 @@ def tiers_by_year(films: DataFrame) -> DataFrame:
 
 def actor_profiles(films: DataFrame, as_of: datetime) -> DataFrame:
     """One profile per actor over credits at any billing position, with the number of leads among them."""
-    billed = films.withColumns({"lead": list_item("cast_list", 1), "actors": distinct_items("cast_list")})
+    billed = films.withColumns({"lead": first_item("cast_list"), "actors": distinct_items("cast_list")})
     credits = billed.withColumn("person", F.explode("actors"))
     leads = {"lead_count": F.count_if(F.col("person") == F.col("lead"))}
     return replace(PROFILER, keys=("person",)).profiles(credits, as_of, leads)

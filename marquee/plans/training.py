@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.models.bundle import Bundle
-from marquee.models.forest import Forest, ForestSettings, TrainingSet, fit_forest, training_set
+from marquee.models.forest import Forest, ForestSettings, TrainingSet, fit_forest, tasks_for, training_set
 from marquee.models.search import SearchPlan, SearchResult, predict_out_of_fold, random_search
 from marquee.operators import metrics
 from marquee.operators.columns import select_columns
@@ -59,17 +59,19 @@ class Examples:
 
     def predict(self, **forests: Forest) -> DataFrame:
         """Each example's id, split and label, and one prediction column per named forest. Logs their accuracy."""
-        rows = self.holdout.rows
+        rows = self.holdout.rows.coalesce(tasks_for(self.holdout.train_rows + self.holdout.test_rows))
+        predictions = rows.select(self.id_column, SPLIT, LABEL)
         for name, forest in forests.items():
-            rows = forest.predict(rows, name)
-        predictions = stage(rows.select(self.id_column, SPLIT, LABEL, *forests), "predictions")
+            predicted = forest.predict(rows, name, self.id_column).select(self.id_column, name)
+            predictions = predictions.join(predicted, self.id_column)
+        predictions = stage(predictions, "predictions")
         for split in accuracy_by_split(predictions, *forests).collect():
             log.info("Accuracy: %s", split.asDict())
         return predictions
 
     def bundle(self, forest: Forest, **tables: DataFrame) -> Bundle:
         """The forest with the labelled test rows, ready to be saved."""
-        return Bundle(forest, self.holdout.test, tables, {"sizes": self.sizes})
+        return Bundle(forest, self.holdout.test, tables, {"id_column": self.id_column, "sizes": self.sizes})
 
 
 def labelled_rows(table: DataFrame, id_column: str) -> DataFrame:

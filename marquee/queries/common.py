@@ -15,14 +15,14 @@ from marquee.sources.stored import StoredTable
 AS_OF = datetime(2024, 6, 30, 12)
 
 
-def read_clean_releases(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_clean_releases(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
     """The complete rows of the film sheet."""
-    return clean_releases(read_table(spark, data_dir, "releases"))
+    return clean_releases(read_table(spark, data_dir, "releases", "row_id" if spread else None))
 
 
-def read_films(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_films(spark: SparkSession, data_dir: str, spread: bool = True) -> DataFrame:
     """The complete rows of the film sheet whose year is indexed, with their adjusted opening."""
-    return adjust_for_inflation(read_clean_releases(spark, data_dir), read_table(spark, data_dir, "price_index"))
+    return adjust_for_inflation(read_clean_releases(spark, data_dir, spread), read_table(spark, data_dir, "price_index"))
 
 
 def store(rows: DataFrame, name: str) -> DataFrame:

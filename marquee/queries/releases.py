@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.functions.lists import list_item
+from marquee.functions.lists import first_item
 from marquee.operators.columns import count_duplicates
 from marquee.operators.encoding import encode, fit_vocabulary, one_hot_array
 from marquee.plans import releases, settings
@@ -56,7 +56,7 @@ SELECT outcome, stage_no, count(staged.stage_no) AS row_count FROM outcomes LEFT
 
 def adjusted_openings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each complete release's opening-day revenue in the money of the base year."""
-    return read_films(spark, data_dir).select(
+    return read_films(spark, data_dir, spread=False).select(
         "row_id", "release_date", "release_year", "box_office_opening_day", "multiplier", "adjusted_opening"
     )
 
@@ -137,7 +137,7 @@ GENRE_INDICATORS_SQL = f"SELECT row_id, {GENRE_FLAGS_SQL} FROM releases"
 
 def observed_genre_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sheet row's leading genre, one-hot encoded against a vocabulary that is learned from the sheet and saved."""
-    first_genre = F.when(F.isnotnull("genre"), list_item("genre", 1)).alias("first_genre")
+    first_genre = F.when(F.isnotnull("genre"), first_item("genre")).alias("first_genre")
     genres = read_table(spark, data_dir, "releases").select("row_id", first_genre)
     vocabulary = store(fit_vocabulary(genres, "first_genre"), "genre-vocabulary")
     encoded = encode(genres, "first_genre", vocabulary, "genre_code", "row_id")
@@ -171,7 +171,7 @@ FROM (SELECT row_id, r.release_date AS text, {date_sql("r.release_date")} AS rel
 
 def opening_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The band of each release's adjusted opening: the model's target."""
-    return releases.with_band(read_films(spark, data_dir)).select("row_id", "adjusted_opening", "band_index", settings.LABEL)
+    return releases.with_band(read_films(spark, data_dir, spread=False)).select("row_id", "adjusted_opening", "band_index", settings.LABEL)
 
 
 OPENING_BANDS_SQL = f"WITH {FILM_TABLES} SELECT row_id, adjusted_opening, band_index, opening_band FROM films"
@@ -193,7 +193,7 @@ FROM copies
 
 def band_balance_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the bands are balanced in each release year."""
-    return releases.band_balance(read_films(spark, data_dir))
+    return releases.band_balance(read_films(spark, data_dir, spread=False))
 
 
 BAND_BALANCE_BY_YEAR_SQL = f"""
@@ -206,4 +206,4 @@ FROM films GROUP BY 1, 2
 
 def approx_opening_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quantiles of each year's adjusted openings, for checking the band edges and tier limits."""
-    return releases.opening_quantiles(read_films(spark, data_dir))
+    return releases.opening_quantiles(read_films(spark, data_dir, spread=False))

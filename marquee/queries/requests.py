@@ -44,7 +44,7 @@ records AS (
 
 def request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each request can be served, and why not. Refused requests are written to a quarantine."""
-    delivered = read_table(spark, data_dir, "score_requests")
+    delivered = read_table(spark, data_dir, "score_requests", spread_by="request_id")
     statuses = store(requests.request_statuses(requests.decode_requests(delivered)), "request-statuses")
     store(requests.refused_requests(delivered, statuses), "quarantine")
     return statuses
@@ -55,7 +55,7 @@ REQUEST_VALIDATION_SQL = f"WITH {_REQUEST_TABLES} SELECT * FROM statuses"
 
 def request_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed records of all requests that can be served."""
-    return requests.served_records(requests.decode_requests(read_table(spark, data_dir, "score_requests")))
+    return requests.served_records(requests.decode_requests(read_table(spark, data_dir, "score_requests", spread_by="request_id")))
 
 
 REQUEST_RECORDS_SQL = f"WITH {_REQUEST_TABLES} SELECT * FROM records"

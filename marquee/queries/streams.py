@@ -25,7 +25,7 @@ def stream_release_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of cleaned, adjusted and labelled releases that the ingest stream has appended to."""
     sheet = read_stream(spark, table_path(data_dir, "releases"), schemas.RELEASES)
     job = start_release_ingest(sheet, read_table(spark, data_dir, "price_index"), scratch_folder(spark, "ingest"))
-    return job.finish().select("row_id", "release_date", "cast_1", "first_director", "adjusted_opening", LABEL)
+    return job.wait().read().select("row_id", "release_date", "cast_1", "first_director", "adjusted_opening", LABEL)
 
 
 STREAM_RELEASE_INGEST_SQL = f"""
@@ -37,7 +37,7 @@ def stream_role_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every person's profile and tier in every role, as kept current by the stream of film rows."""
     sheet = read_stream(spark, table_path(data_dir, "releases"), schemas.RELEASES)
     job = start_role_profiles(sheet, read_table(spark, data_dir, "price_index"), AS_OF, scratch_folder(spark, "profiles"))
-    return job.finish().select(*ROLE_KEY, *MEASURES, "tier")
+    return job.wait().read().select(*ROLE_KEY, *MEASURES, "tier")
 
 
 STREAM_ROLE_PROFILES_SQL = f"WITH {PROFILE_TABLES} SELECT * FROM profiles"
@@ -46,7 +46,7 @@ STREAM_ROLE_PROFILES_SQL = f"WITH {PROFILE_TABLES} SELECT * FROM profiles"
 def stream_store_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lag and the trailing means that each store's next report would get, late reports included."""
     reports = read_stream(spark, table_path(data_dir, "store_days"), schemas.STORE_DAYS)
-    return start_store_features(reports, scratch_folder(spark, "stores")).finish()
+    return start_store_features(reports, scratch_folder(spark, "stores")).wait().read()
 
 
 STREAM_STORE_FEATURES_SQL = f"""
@@ -64,7 +64,7 @@ def stream_band_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The band that a saved model predicts for each arriving feature row."""
     _, model_dir = save_compact_model(spark, data_dir)
     rows = read_stream(spark, table_path(data_dir, "training_rows"), schemas.TRAINING_ROWS)
-    return start_band_scoring(rows, model_dir, scratch_folder(spark, "predictions")).finish()
+    return start_band_scoring(rows, model_dir, scratch_folder(spark, "predictions")).wait().read()
 
 
 def stream_request_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,13 +72,13 @@ def stream_request_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     model_dir = scratch_folder(spark, "sales-model")
     train_sales_model(store_features(read_table(spark, data_dir, "store_days")), FIRST_TEST_DAY, model_dir)
     requests = read_stream(spark, table_path(data_dir, "score_requests"), schemas.SCORE_REQUESTS)
-    return start_request_scoring(requests, model_dir, scratch_folder(spark, "answers")).finish()
+    return start_request_scoring(requests, model_dir, scratch_folder(spark, "answers")).wait().read()
 
 
 def stream_accuracy_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's daily and running test accuracy against the publishing threshold."""
     log = read_stream(spark, table_path(data_dir, "scored_rows"), schemas.SCORED_ROWS)
-    return start_accuracy_monitor(log, scratch_folder(spark, "monitor")).finish()
+    return start_accuracy_monitor(log, scratch_folder(spark, "monitor")).wait().read()
 
 
 STREAM_ACCURACY_MONITOR_SQL = f"""

@@ -1,18 +1,21 @@
-"""Session settings, and running independent Spark jobs side by side."""
+"""Session settings, caching, and running independent Spark jobs side by side."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
 ROWS_PER_TASK_SETTING = "spark.marquee.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 100_000
+MAX_GROVE_LEAVES_SETTING = "spark.marquee.maxGroveLeaves"
+DEFAULT_MAX_GROVE_LEAVES = 1_000_000
 CONCURRENT_JOBS = 8
 
 RECOMMENDED_SETTINGS = {
@@ -43,12 +46,27 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
 
 
-def run_concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
+def max_grove_leaves(spark: SparkSession) -> int:
+    """How many leaves a single MLlib model may have, which bounds the memory that forests need."""
+    return int(spark.conf.get(MAX_GROVE_LEAVES_SETTING, str(DEFAULT_MAX_GROVE_LEAVES)))
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows for the length of a block. They are computed at once, so that joins are planned on their true size."""
+    try:
+        rows.persist().count()
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+def run_concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]], at_once: int = CONCURRENT_JOBS) -> list[T]:
     """Submit independent Spark jobs together and return their results in order.
 
     The jobs inherit the caller's job group and scheduler pool. After a failure, jobs not yet started are dropped.
     """
-    pool = ThreadPoolExecutor(CONCURRENT_JOBS)
+    pool = ThreadPoolExecutor(at_once)
     try:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         return [future.result() for future in running]

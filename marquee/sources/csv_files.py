@@ -13,6 +13,11 @@ from marquee.functions.values import as_column, inferred_type, null_if_missing
 _RFC_4180 = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
+def is_csv(path: str) -> bool:
+    """Whether a file or folder is named as CSV."""
+    return path.rstrip("/").endswith(".csv")
+
+
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write one headed file per task into a new folder. Doubles keep their full precision."""
     rows.write.options(**_RFC_4180).csv(path)

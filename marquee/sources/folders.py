@@ -36,6 +36,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The length of a file, or of all files in a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _locate(spark, path)
@@ -113,8 +119,9 @@ class VersionedFolder:
 
     def latest(self) -> tuple[int, dict[str, Any]]:
         """The current version and its manifest: 0 and an empty one before the first commit."""
-        system, pattern = _locate(self.spark, f"{self.path}/versions/*.json")
-        version = len(system.globStatus(pattern) or ())
+        system, location = _locate(self.spark, f"{self.path}/manifests")
+        finished = getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")("*.json")
+        version = len(system.listStatus(location, finished)) if system.exists(location) else 0
         return version, json.loads(read_text(self.spark, self._manifest_path(version))) if version else {}
 
     def commit(self, version: int, manifest: dict[str, Any]) -> None:
@@ -130,4 +137,4 @@ class VersionedFolder:
         return f"{self.path}/{part}"
 
     def _manifest_path(self, version: int) -> str:
-        return f"{self.path}/versions/{version:010d}.json"
+        return f"{self.path}/manifests/{version:010d}.json"

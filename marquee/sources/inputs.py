@@ -9,11 +9,12 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.sources.csv_files import read_csv
-from marquee.sources.folders import is_file
+from marquee.sources.csv_files import is_csv, read_csv
+from marquee.sources.folders import is_file, size_in_bytes
 from marquee.sources.stored import StoredTable
 
 BYTES_PER_BATCH = 64 * 2**30
+_ROW_GROUP_BYTES = 128 * 2**20
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -21,14 +22,22 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of a data folder."""
-    return spark.read.parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, spread_by: str | None = None) -> DataFrame:
+    """One table of a data folder.
+
+    A single file no larger than a row group is scanned by one task. Where much work per row follows, name an id in
+    `spread_by` to have such a file dealt out over all cores; larger tables are left as they are.
+    """
+    path = table_path(data_dir, name)
+    rows = spark.read.parquet(path)
+    if spread_by and is_file(spark, path) and size_in_bytes(spark, path) <= _ROW_GROUP_BYTES:
+        return rows.repartition(spark.sparkContext.defaultParallelism, spread_by)
+    return rows
 
 
 def read_path(spark: SparkSession, path: str) -> DataFrame:
     """Whatever lies at `path`: CSV if the name ends in .csv, a table stored by a job, or plain Parquet."""
-    if path.rstrip("/").endswith(".csv"):
+    if is_csv(path):
         return read_csv(spark, path)
     stored = StoredTable(spark, path)
     return stored.read() if stored.exists() else spark.read.parquet(path)

@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marquee.sources.folders import VersionedFolder, ensure_text
+from marquee.functions.values import quoted
+from marquee.session import cached
+from marquee.sources.folders import VersionedFolder, ensure_text, size_in_bytes
 
-MAX_PARTS = 64
+MAX_PARTS = 32
 
 
 class Load(NamedTuple):
@@ -23,11 +26,25 @@ class Load(NamedTuple):
     number: int = 0
 
 
+@dataclass(frozen=True)
+class _Version:
+    """What a table consists of: its folders from old to new, its key if it is upserted into, and the loads taken."""
+
+    number: int = 0
+    parts: list[str] = field(default_factory=list)
+    key: list[str] = field(default_factory=list)
+    loads: dict[str, int] = field(default_factory=dict)
+    schema: dict[str, Any] = field(default_factory=dict)
+
+    def has_taken(self, load: Load) -> bool:
+        return load.number <= self.loads.get(load.name, -1)
+
+
 class StoredTable:
-    """A table kept as a list of Parquet folders.
+    """A table kept as a list of Parquet folders, with one writer at a time.
 
     An append or upsert writes only its own rows; where upserts repeat a key, the newest row is the one that is read.
-    Once there are more than `MAX_PARTS` folders they are rewritten as one.
+    Once there are more than `MAX_PARTS` folders, the recent small ones are rewritten as one.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -37,39 +54,22 @@ class StoredTable:
 
     def exists(self) -> bool:
         """Whether anything has been written yet."""
-        return self._folder.latest()[0] > 0
+        return self._current().number > 0
 
     def declare(self, settings: Mapping[str, str]) -> None:
         """Record the settings that the rows depend on. Fails if the table was started under different ones."""
         ensure_text(self.spark, f"{self.path}/settings.json", json.dumps(dict(settings), sort_keys=True))
 
-    def last_number(self, load_name: str) -> int:
-        """The highest number taken under a load name, or -1."""
-        return self._folder.latest()[1].get("loads", {}).get(load_name, -1)
-
     def has_taken(self, load: Load) -> bool:
         """Whether the load is already part of the table."""
-        return load.number <= self.last_number(load.name)
+        return self._current().has_taken(load)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows; with `matching`, a frame of key columns, only the rows with those keys."""
-        version, manifest = self._folder.latest()
-        if not version:
+        version = self._current()
+        if not version.number:
             raise FileNotFoundError(f"No table at {self.path}")
-        reader = self.spark.read.schema(StructType.fromJson(manifest["schema"]))
-        paths = [self._folder.part_path(part) for part in manifest["parts"]]
-        repeats_keys = manifest["key"] and len(paths) > 1
-        if repeats_keys:
-            parts = [reader.parquet(path).withColumn("_part", F.lit(number)) for number, path in enumerate(paths)]
-            rows = reduce(DataFrame.unionByName, parts)
-        else:
-            rows = reader.parquet(*paths)
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi").select(rows.columns)
-        if not repeats_keys:
-            return rows
-        age = F.row_number().over(Window.partitionBy(*manifest["key"]).orderBy(F.desc("_part")))
-        return rows.withColumn("_age", age).where("_age = 1").drop("_part", "_age")
+        return self._read(version, matching)
 
     def unseen(self, rows: DataFrame, id_column: str) -> DataFrame:
         """The rows whose id the table does not hold.
@@ -80,24 +80,36 @@ class StoredTable:
             return rows
         low, high = rows.agg(F.min(id_column), F.max(id_column)).first()
         known = self.read().select(id_column).where(F.col(id_column).between(low, high))
-        return rows.join(known, id_column, "left_anti")
+        return rows.join(known, id_column, "left_anti").selectExpr(*map(quoted, rows.columns))
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole content, and return them as stored."""
-        self._write(rows, keep_parts=False)
-        return self.read()
+        return self._read(self._commit(_Version(self._current().number), rows))
 
     def append(self, rows: DataFrame, load: Load | None = None) -> None:
         """Add rows, unless they belong to a load that the table has already taken."""
-        self._write(rows, load=load)
+        self.upsert(rows, [], load)
 
     def append_unseen(self, rows: DataFrame, id_column: str) -> None:
         """Add the rows whose id the table does not hold yet."""
-        self._write(self.unseen(rows, id_column))
+        self.append(self.unseen(rows, id_column))
 
     def upsert(self, rows: DataFrame, key: Sequence[str], load: Load | None = None) -> None:
         """Insert or replace rows, at most one per key, unless their load has already been taken."""
-        self._write(rows, key=key, load=load)
+        version = self._current()
+        if load and version.has_taken(load):
+            return
+        if version.number:
+            stored = {column.name: column.dataType.simpleString() for column in StructType.fromJson(version.schema)}
+            if dict(rows.dtypes) != stored or list(key) != version.key:
+                raise ValueError(f"The table at {self.path} has the columns {stored} and the key {version.key}")
+        loads = version.loads | ({load.name: load.number} if load else {})
+        version = self._commit(replace(version, key=list(key), loads=loads), rows)
+        if len(version.parts) > MAX_PARTS:
+            # A folder is left alone while it outweighs all later ones, so a row is rewritten only a few times.
+            sizes = [size_in_bytes(self.spark, self._folder.part_path(part)) for part in version.parts]
+            outweighed = (index for index, size in enumerate(sizes) if size <= sum(sizes[index + 1 :]))
+            self.compact(keep=next(outweighed, len(sizes) - 2))
 
     def merge(
         self, changes: DataFrame, key: Sequence[str], combine: Callable[[DataFrame], DataFrame], load: Load
@@ -112,33 +124,38 @@ class StoredTable:
         if not self.exists():
             self.upsert(changes, key, load)
             return
-        changes.persist()
-        try:
+        with cached(changes):
             self.upsert(combine(self.read(changes.select(*key)).unionByName(changes)), key, load)
-        finally:
-            changes.unpersist()
-
-    def compact(self) -> None:
-        """Rewrite the table as one folder, which is read without a shuffle."""
-        self._write(self.read(), keep_parts=False)
 
-    def _write(
-        self, rows: DataFrame, keep_parts: bool = True, key: Sequence[str] = (), load: Load | None = None
-    ) -> None:
-        version, current = self._folder.latest()
-        loads = current.get("loads", {})
-        if load is not None:
-            if load.number <= loads.get(load.name, -1):
-                return
-            loads[load.name] = load.number
-        parts = current.get("parts", []) if keep_parts else []
-        if parts:
-            stored = {field.name: field.dataType.simpleString() for field in StructType.fromJson(current["schema"])}
-            if dict(rows.dtypes) != stored:
-                raise ValueError(f"The table at {self.path} has the columns {stored}, not {dict(rows.dtypes)}")
-        parts.append(self._folder.new_part())
-        rows.write.parquet(self._folder.part_path(parts[-1]))
-        key = list(key) or current.get("key", [])
-        self._folder.commit(version + 1, {"parts": parts, "key": key, "loads": loads, "schema": rows.schema.jsonValue()})
-        if len(parts) > MAX_PARTS:
-            self.compact()
+    def compact(self, keep: int = 0) -> None:
+        """Rewrite all but the `keep` oldest folders as one. A table of a single folder is read without a shuffle."""
+        version = self._current()
+        recent = self._read(replace(version, parts=version.parts[keep:]))
+        self._commit(replace(version, parts=version.parts[:keep]), recent)
+
+    def _current(self) -> _Version:
+        return _Version(**self._folder.latest()[1])
+
+    def _commit(self, base: _Version, rows: DataFrame) -> _Version:
+        """Write the rows to a new folder, and publish `base` with it as the next version."""
+        part = self._folder.new_part()
+        rows.write.parquet(self._folder.part_path(part))
+        version = replace(base, number=base.number + 1, parts=[*base.parts, part], schema=rows.schema.jsonValue())
+        self._folder.commit(version.number, asdict(version))
+        return version
+
+    def _read(self, version: _Version, matching: DataFrame | None = None) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(version.schema))
+        paths = [self._folder.part_path(part) for part in version.parts]
+        repeats_keys = version.key and len(paths) > 1
+        if repeats_keys:
+            parts = [reader.parquet(path).withColumn("_part", F.lit(number)) for number, path in enumerate(paths)]
+            rows = reduce(DataFrame.union, parts)
+        else:
+            rows = reader.parquet(*paths)
+        if matching is not None:
+            rows = rows.join(matching, matching.columns, "left_semi").selectExpr(*map(quoted, rows.columns))
+        if not repeats_keys:
+            return rows
+        age = F.row_number().over(Window.partitionBy(*version.key).orderBy(F.desc("_part")))
+        return rows.withColumn("_age", age).where("_age = 1").drop("_part", "_age")

@@ -24,15 +24,15 @@ class RunningJob:
     queries: Sequence[StreamingQuery]
     read: Callable[[], DataFrame]
 
-    def finish(self) -> DataFrame:
-        """Wait until all queries have ended and return the table. If one fails, the others are stopped."""
+    def wait(self) -> RunningJob:
+        """Wait until all queries have ended. If one fails, the others are stopped."""
         try:
             running = list(self.queries)
             while running:
                 running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
         finally:
             self.stop()
-        return self.read()
+        return self
 
     def stop(self) -> None:
         """Stop the queries. Starting the job again on the same folder resumes them."""
@@ -61,10 +61,6 @@ def for_each_load(
         # A new checkpoint would number its batches from 0 again, and the tables would skip them as already taken.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         ensure_text(batch.sparkSession, f"{output}/stream_id.txt", query_id)
-        batch.persist()
-        try:
-            take(batch, Load("stream", number))
-        finally:
-            batch.unpersist()
+        take(batch, Load("stream", number))
 
     return _writer(stream, f"{output}/checkpoints/loads", every).foreachBatch(take_batch).start()
