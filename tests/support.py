@@ -15,6 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from marquee.models.forest import ForestSettings
+from marquee.models.search import SearchPlan
+from marquee.plans.training import TrainingPlan
+
+# For tests of a job's bookkeeping, where the model's quality plays no part.
+TINY_FOREST = ForestSettings(tree_count=3, max_depth=3)
+TINY_PLAN = TrainingPlan(SearchPlan(space={"tree_count": (3,), "max_depth": (2, 4)}), TINY_FOREST)
+
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "INTEGER[]": "array<int>"}
 
 
