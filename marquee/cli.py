@@ -48,14 +48,14 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--output": {"required": True, "help": "where to write"},
     "--model": {"required": True, "help": "the model folder"},
     "--price-index": {"help": "table of index_year and multiplier (default: the built-in index)"},
-    "--as-of": {"type": datetime.fromisoformat, "help": "when ages and recent activity are measured (default: noon today)"},
-    "--drop": {"nargs": "*", "default": settings.UNUSED_SHEET_COLUMNS, "metavar": "COLUMN", "help": "unused sheet columns"},
+    "--as-of": {"type": datetime.fromisoformat, "help": "the time that ages count from (default: noon today)"},
+    "--drop": {"nargs": "*", "default": settings.UNUSED_SHEET_COLUMNS, "help": "the sheet's unused columns"},
     "--line-breaks": {"action": "store_true", "help": "CSV fields may hold line breaks, so files cannot be split"},
     "--keep-codirected": {"action": "store_true", "help": "keep co-directed films, under their first director"},
     "--id-column": {"default": "row_id", "help": "the unique id of a row (default: %(default)s)"},
     "--candidates": {"type": int, "default": SearchPlan.candidates, "help": "settings to try (default: %(default)s)"},
     "--tree-budget": {"type": float, "default": SearchPlan.tree_budget, "help": "factor on the searched tree counts"},
-    "--threshold": {"type": float, "default": settings.ACCURACY_THRESHOLD, "help": "accuracy to reach (default: %(default)s)"},
+    "--threshold": {"type": float, "default": settings.ACCURACY_THRESHOLD, "help": "the accuracy to reach"},
     "--approval-status": {"default": settings.APPROVAL_STATUS, "help": "status of a registered model"},
     "--model-group": {"default": WorkflowSettings.model_group, "help": "the model family to register in"},
     "--registry": {"help": "the registry folder (default: inside the output)"},
@@ -69,6 +69,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
 }
 _SHEET = ("--input", "--line-breaks", "--drop", "--price-index")
 _SEARCH = ("--candidates", "--tree-budget")
+_PUBLISHING = ("--threshold", "--approval-status", "--model-group", "--registry")
 
 
 def _command(*options: str) -> Callable[[Command], Command]:
@@ -82,7 +83,9 @@ def _command(*options: str) -> Callable[[Command], Command]:
 
 
 def _sheet(spark: SparkSession, args: Namespace) -> DataFrame:
-    return releases.read_sheet(spark, args.input, args.line_breaks) if is_csv(args.input) else read_path(spark, args.input)
+    if is_csv(args.input):
+        return releases.read_sheet(spark, args.input, args.line_breaks)
+    return read_path(spark, args.input)
 
 
 def _price_index(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -90,7 +93,8 @@ def _price_index(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _films(spark: SparkSession, args: Namespace) -> DataFrame:
-    return releases.adjust_for_inflation(releases.clean_releases(_sheet(spark, args), args.drop), _price_index(spark, args))
+    clean = releases.clean_releases(_sheet(spark, args), args.drop)
+    return releases.adjust_for_inflation(clean, _price_index(spark, args))
 
 
 def _as_of(args: Namespace) -> datetime:
@@ -109,7 +113,7 @@ def _write(rows: DataFrame, path: str) -> None:
         StoredTable(rows.sparkSession, path).replace(rows)
 
 
-@_command(*_SHEET, "--output", "--as-of", "--keep-codirected", *_SEARCH, "--threshold", "--approval-status", "--model-group", "--registry")
+@_command(*_SHEET, "--output", "--as-of", "--keep-codirected", *_SEARCH, *_PUBLISHING)
 def workflow(spark: SparkSession, args: Namespace) -> int:
     """Build features, train, evaluate and register the model. Exits with 3 if it fails the accuracy gate."""
     run = WorkflowSettings(
@@ -237,7 +241,8 @@ def stream_stores(spark: SparkSession, args: Namespace) -> None:
 @_command("--input", "--model", "--output", "--every")
 def stream_bands(spark: SparkSession, args: Namespace) -> None:
     """Predict a band for each feature row as it arrives."""
-    start_band_scoring(read_stream(spark, args.input, schemas.TRAINING_ROWS), args.model, args.output, args.every).wait()
+    rows = read_stream(spark, args.input, schemas.TRAINING_ROWS)
+    start_band_scoring(rows, args.model, args.output, args.every).wait()
 
 
 @_command("--input", "--model", "--output", "--every")

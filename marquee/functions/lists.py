@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def first_items(text: Column | str, count: int) -> list[Column]:
-    """The first `count` items without outer spaces; '' where the list is shorter or null. Empty items keep their place."""
+    """The first `count` items without outer spaces; '' where the list is shorter or null. Empty items count."""
     items = F.split(text, ",", count + 1)
     return [F.coalesce(F.trim(F.get(items, index)), F.lit("")) for index in range(count)]
 

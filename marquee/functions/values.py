@@ -27,12 +27,6 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def is_finite(number: Column | str) -> Column:
-    """False for NaN and the infinities. Written as two comparisons, which Parquet scans can apply."""
-    number = as_column(number)
-    return (number > -math.inf) & (number < math.inf)
-
-
 def finite(number: Column | str) -> Column:
     """The number, or null if it is NaN or infinite. Spark counts NaN as a value, larger than any other."""
     number = as_column(number)

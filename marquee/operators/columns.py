@@ -57,6 +57,8 @@ def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFra
     The optimizer copies a projected expression into every later filter that uses it. It does not look through a
     generator, so producing the columns as a one-row table evaluates each once per row.
     """
+    if len(columns) == 1:
+        return rows.withColumns({name: F.explode(F.array(value)) for name, value in columns.items()})
     packed = F.explode(F.array(F.struct(*(value.alias(name) for name, value in columns.items()))))
     unpacked = {name: F.col(f"_once.{quoted(name)}") for name in columns}
     return rows.withColumn("_once", packed).withColumns(unpacked).drop("_once")

@@ -38,6 +38,16 @@ def _ascending(columns: Sequence[str]) -> list[Column]:
     return [F.asc_nulls_last(name) for name in columns]
 
 
+def _cut_points(sample: DataFrame, blocks: int, key_count: int) -> list[Row]:
+    """Evenly spaced places of the sample: each `place` as JSON, with the `key_hash` of the key that the JSON spells."""
+    spaced = f"transform(sequence(1L, {blocks - 1}L), i -> get(sorted, int(i * size(sorted) div {blocks})))"
+    picked = sample.agg(F.sort_array(F.collect_list("_place")).alias("sorted")).selectExpr(f"explode({spaced}) AS cut")
+    # JSON shortens timestamps, which moves a cut a little and possibly into another key.
+    spelled = F.from_json("place", sample.schema["_place"].dataType)
+    key_hash = F.xxhash64(*(spelled[f"v{i}"] for i in range(key_count))) if key_count else F.lit(0)
+    return picked.selectExpr("coalesce(to_json(cut), 'null') AS place").withColumn("key_hash", key_hash).collect()
+
+
 @dataclass(frozen=True)
 class _Blocks:
     """Rows with a block number that never falls along the sort order."""
@@ -59,23 +69,16 @@ class _Blocks:
         useful = max(spark.sparkContext.defaultParallelism, total / rows_per_task(spark))
         wanted = min(useful, shuffle_partitions(spark), MAX_BLOCKS, total / _SAMPLES_PER_BLOCK)
         count = 2 ** math.ceil(math.log2(max(wanted, 2)))
-        placed = rows.withColumns({"_place": _place([*keys, *order]), _BLOCK: F.lit(0)})
-        key_hash = F.xxhash64(*keys) if keys else F.lit(0)
-        sample = placed.select(F.struct("_place", key_hash.alias("key_hash")).alias("row"))
-        sample = sample.sample(min(1.0, count * _SAMPLES_PER_BLOCK / total), seed=0)
-        evenly_spaced = f"transform(sequence(1L, {count - 1}L), i -> get(sorted, int(i * size(sorted) div {count})))"
-        cuts = (
-            sample.agg(F.sort_array(F.collect_list("row")).alias("sorted"))
-            .selectExpr(f"inline({evenly_spaced})")
-            .selectExpr("coalesce(to_json(_place), 'null') AS place", "coalesce(key_hash, 0) AS key_hash")
-            .collect()
-        )
-        place_type = dict(placed.dtypes)["_place"]
-        placed, places = placed.withColumn("_place", F.col("_place").cast(place_type)), f"array<{place_type}>"
+        place = _place([*keys, *order])
+        place_type = rows.select(place).dtypes[0][1]
+        placed = rows.withColumns({"_place": place.cast(place_type), _BLOCK: F.lit(0)})
+        sample = placed.select("_place").sample(min(1.0, count * _SAMPLES_PER_BLOCK / total), seed=0)
+        cuts = _cut_points(sample, count, len(keys))
         step = count // 2
         while step:
             # One halving of a binary search: `middles` holds the middle cut of each range that is still open.
-            middles = F.from_json(F.lit(f"[{','.join(cut.place for cut in cuts[step - 1 :: 2 * step])}]"), places)
+            listed = ",".join(cut.place for cut in cuts[step - 1 :: 2 * step])
+            middles = F.from_json(F.lit(f"[{listed}]"), f"array<{place_type}>")
             upper_half = F.when(F.get(middles, F.col(_BLOCK)) <= F.col("_place"), 1).otherwise(0)
             placed = placed.withColumn(_BLOCK, 2 * F.col(_BLOCK) + upper_half)
             step //= 2
@@ -98,6 +101,7 @@ class _Blocks:
         """Add the `summaries` of all earlier blocks, combined by `accumulate`.
 
         Only a key with a cut point in it can span blocks, so the broadcast side has at most two rows per block.
+        Spark's warning about a window without partitions concerns only this side table.
         """
         scope = _place(self.keys) if per_key and self.keys else F.lit(0)
         source = self.rows.where(self.is_cut_key) if per_key else self.rows

@@ -111,7 +111,7 @@ class Profiler:
         if not hot:
             return profiled
 
-        crowded, day = events.where(hot.contains(self.keys)), [*self.keys, self.date]
+        crowded, day = stage(events.where(hot.contains(self.keys)), "hot-events"), [*self.keys, self.date]
         days = summarize_recent(
             self._with_precedence(crowded), day, [_PRECEDENCE], self.value, self.depth, {"_all": F.count("*")}
         )

@@ -34,9 +34,10 @@ class Scaler:
 
         Deviations are summed around the mean in a second scan, which stays precise when they are small beside it.
         """
+        numbers = ", ".join(f"double({quoted(name)})" for name in columns)
         cells = rows.select(
             (F.col(weight) if weight else F.lit(1)).alias("weight"),
-            F.expr(f"posexplode(array({', '.join(f'double({quoted(name)})' for name in columns)})) AS (position, value)"),
+            F.expr(f"posexplode(array({numbers})) AS (position, value)"),
         ).where("weight > 0 AND value IS NOT NULL")
         centres = cells.groupBy("position").agg(
             F.expr("sum(weight) AS size"),

@@ -74,7 +74,9 @@ def exact_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float |
         return {}
     numbers = rows.select(*(finite(as_column(name).cast("double")).alias(name) for name in columns))
     sizes = dict(zip(columns, numbers.agg(*(F.count(as_column(name)) for name in columns)).first()))
-    searches = [_Search(name, rank, size) for name, size in sizes.items() if size for rank in ((size - 1) // 2, size // 2)]
+    searches = [
+        _Search(name, rank, size) for name, size in sizes.items() if size for rank in ((size - 1) // 2, size // 2)
+    ]
     limit = rows_per_task(rows.sparkSession)
     while large := list(dict.fromkeys(search for search in searches if search.size > limit)):
         narrowed = _narrow(numbers, large)

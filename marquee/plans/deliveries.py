@@ -1,6 +1,6 @@
 """Raw CSV deliveries of films, held as one row per record: `line_id`, `file_name` and `line_text`.
 
-Every record is judged on its own, so a lost quote cannot swallow its neighbours and a large file spreads over all tasks.
+Each record is judged alone, so a lost quote cannot swallow its neighbours and a large file spreads over all tasks.
 """
 
 from __future__ import annotations
@@ -23,11 +23,14 @@ log = logging.getLogger(__name__)
 
 LINE_COLUMNS = ("line_id", "file_name", "line_text")
 
-# The fields of a record in order, and the header names that a file must have for the film jobs to use it.
+# The fields of a record in order. All are text but the two revenues.
 FIELDS = (
     "film_id", "external_id", "title", "release_date", "genre", "director", "cast_list", "box_office_opening_day",
     "box_office_opening_weekend", "trailer_id_1", "trailer_id_3", "trailer_id_4", "spare_column", "sheet_note",
 )
+NUMBER_FIELDS = ("box_office_opening_day", "box_office_opening_weekend")
+
+# The fields that the film jobs use, and the name that a header must give each.
 REQUIRED_HEADERS = {
     "title": "title",
     "release_date": "release_date",
@@ -54,7 +57,8 @@ def _split_headers(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     lines = select_columns(lines, LINE_COLUMNS)
     header_ids = stage(lines.groupBy("file_name").agg(F.min("line_id").alias("line_id")).select("line_id"), "headers")
-    return lines.join(header_ids, "line_id", "left_semi"), lines.join(header_ids, "line_id", "left_anti").where("line_text != ''")
+    records = lines.where("line_text != ''").join(header_ids, "line_id", "left_anti")
+    return lines.join(header_ids, "line_id", "left_semi"), records
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
@@ -76,8 +80,11 @@ def parse_records(lines: DataFrame) -> DataFrame:
     """Add the typed fields and a `status`: 'bad_shape', 'bad_number' for an unreadable opening, or 'ok'."""
     records = _with_fields(lines).withColumns({name: F.get("fields", index) for index, name in enumerate(FIELDS)})
     opening = decimal_number("box_office_opening_day")
-    faults = {"bad_shape": ~F.col("well_formed"), "bad_number": F.isnotnull("box_office_opening_day") & opening.isNull()}
-    typed = {"box_office_opening_day": opening, "box_office_opening_weekend": decimal_number("box_office_opening_weekend")}
+    faults = {
+        "bad_shape": ~F.col("well_formed"),
+        "bad_number": F.isnotnull("box_office_opening_day") & opening.isNull(),
+    }
+    typed = {name: decimal_number(name) for name in NUMBER_FIELDS}
     return records.withColumns({"status": first_match(faults, "ok"), **typed}).select(*LINE_COLUMNS, "status", *FIELDS)
 
 
@@ -88,7 +95,9 @@ def ingest_deliveries(lines: DataFrame, output: str, strict_headers: bool = Fals
     logged; with `strict_headers` it stops the job before any record is written.
     """
     spark = lines.sparkSession
-    records, quarantine, headers = (StoredTable(spark, f"{output}/{name}") for name in ("records", "quarantine", "headers"))
+    records = StoredTable(spark, f"{output}/records")
+    quarantine = StoredTable(spark, f"{output}/quarantine")
+    headers = StoredTable(spark, f"{output}/headers")
     header_lines, record_lines = _split_headers(lines)
     checked = stage(check_headers(header_lines), "headers")
     if faulty := checked.where("size(missing_columns) > 0").first():

@@ -39,15 +39,16 @@ def weighted_profiles(films: DataFrame, as_of: datetime, keep_codirected: bool =
 
     Statistics of the feature table can then be fitted on the profiles, without joining them to the films.
     """
-    return stage(talent.role_profiles(films, as_of, {_TABLE_ROWS: F.count_if(_gets_a_row(keep_codirected))}), "profiles")
+    weight = {_TABLE_ROWS: F.count_if(_gets_a_row(keep_codirected))}
+    return stage(talent.role_profiles(films, as_of, weight), "profiles")
 
 
 def with_tier_codes(profiles: DataFrame) -> DataFrame:
     """Add `tier` to weighted profiles, and `tier_code`: its place among the tiers that the role has in the table."""
     tiered = talent.with_tier(profiles)
-    observed = tiered.where(F.col(_TABLE_ROWS) > 0).select("role_name", "tier").distinct().collect()
+    observed = sorted(tiered.where(F.col(_TABLE_ROWS) > 0).select("role_name", "tier").distinct().collect())
     codes = [
-        F.when(F.col("role_name") == role, category_code("tier", sorted(tier for name, tier in observed if name == role)))
+        F.when(F.col("role_name") == role, category_code("tier", [tier for name, tier in observed if name == role]))
         for role in ROLES
     ]
     return tiered.withColumn("tier_code", F.coalesce(*codes))

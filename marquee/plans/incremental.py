@@ -6,6 +6,7 @@ Each row records the load that first wrote it and the one that last did.
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,10 +57,11 @@ class FilmCatalog:
             {"box_office_opening_day": finite("box_office_opening_day"), "version_count": F.lit(1)}
         )
         changes = self._current(versions, _first_stamps(load))
+        combine = partial(self._current, stamps=_merged_stamps(load))
         run_concurrently(
             sheet_rows.sparkSession,
             [
-                lambda: self.films.merge(changes, ["film_id"], lambda rows: self._current(rows, _merged_stamps(load)), load),
+                lambda: self.films.merge(changes, ["film_id"], combine, load),
                 lambda: self.quarantine.append(sheet_rows.where("film_id IS NULL"), load),
             ],
         )

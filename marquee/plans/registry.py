@@ -29,7 +29,10 @@ def judge_reports(reports: DataFrame) -> DataFrame:
     """
     read = with_columns_once(
         require_columns(reports, ["threshold", "metrics_json"]),
-        {"accuracy": documented_accuracy("metrics_json"), "threshold": F.coalesce("threshold", F.lit(ACCURACY_THRESHOLD))},
+        {
+            "accuracy": documented_accuracy("metrics_json"),
+            "threshold": F.coalesce("threshold", F.lit(ACCURACY_THRESHOLD)),
+        },
     )
     passes = F.col("accuracy") >= F.col("threshold")
     unreadable = F.format_string("No accuracy could be read to compare with the threshold %s", "threshold")

@@ -119,8 +119,9 @@ def describe_dates(sheet: DataFrame, as_of: datetime) -> DataFrame:
 
 
 def attrition(sheet: DataFrame, price_index: DataFrame) -> DataFrame:
-    """Count the sheet rows by the first stage of the feature build that loses them, ending with those left to train on."""
-    parsed = with_columns_once(sheet.withColumnRenamed("release_date", "date_text"), {"release_date": parse_date("date_text")})
+    """Count the sheet rows by the first stage of the feature build that loses them, and those left to train on."""
+    with_text = sheet.withColumnRenamed("release_date", "date_text")
+    parsed = with_columns_once(with_text, {"release_date": parse_date("date_text")})
     losses = {
         "bad_date": F.expr("date_text IS NOT NULL AND release_date IS NULL"),
         "no_revenue_or_cast": finite("box_office_opening_day").isNull() | F.isnull("cast_list"),
@@ -175,6 +176,6 @@ def opening_quantiles(films: DataFrame, percents: Sequence[int] = (10, 25, 50, 7
     quantiles = F.percentile_approx("adjusted_opening", [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
     years = films.groupBy("release_year").agg(F.count("*").alias("release_count"), quantiles.alias("quantiles"))
     by_percent = F.map_from_arrays(F.lit(list(percents)), "quantiles")
-    return years.select("release_year", "release_count", F.explode(by_percent).alias("quantile_pct", "approx_opening")).select(
+    return years.select("*", F.explode(by_percent).alias("quantile_pct", "approx_opening")).select(
         "release_year", "quantile_pct", "release_count", "approx_opening"
     )

@@ -42,7 +42,7 @@ _NUMBER_COLUMNS = ("store", stores.SALES, *stores.CALENDAR_COLUMNS)
 
 
 def _body_lines(requests: DataFrame) -> DataFrame:
-    """One row per record line with its header's layout, or a single row with the reason to refuse the request unread."""
+    """One row per record line with its header's layout, or one row with the reason to refuse the request unread."""
     once = select_columns(requests, REQUEST_COLUMNS).dropDuplicates(["request_id"])
     split = with_columns_once(once, {"lines": text_lines("body_text")})
     headed = with_columns_once(split, {"header": record_fields(F.get("lines", 0))})

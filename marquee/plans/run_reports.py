@@ -83,7 +83,8 @@ def response_pieces(log: DataFrame) -> DataFrame:
     piece_no = F.shiftright("score_id", _PIECE_BITS).alias("piece_no")
     element = F.struct("score_id", json_value("predicted_band").alias("json"))
     pieces = entries.groupBy("batch_id", piece_no).agg(F.sort_array(F.collect_set(element)).alias("elements"))
-    return pieces.selectExpr("batch_id", "piece_no", "size(elements) AS size", "array_join(elements.json, ', ') AS text")
+    text = F.array_join("elements.json", ", ")
+    return pieces.select("batch_id", "piece_no", F.size("elements").alias("size"), text.alias("text"))
 
 
 def encode_responses(log: DataFrame, accept: str = JSON) -> DataFrame:
@@ -110,7 +111,8 @@ def rank_candidates(fold_predictions: DataFrame, folds: int = FOLDS) -> DataFram
     candidate = ["search_id", "candidate_no"]
     hits = fold_predictions.withColumn("hit", (F.col("predicted_band") == F.col("true_band")).cast("int"))
     entries = select_columns(hits, [*candidate, "fold_no", "row_no", "hit"]).distinct()
-    per_fold = entries.groupBy(*candidate, "fold_no").agg(F.expr("if(count(hit) = count(*), avg(hit), NULL) AS accuracy"))
+    if_complete = F.when(F.count("hit") == F.count("*"), F.avg("hit"))
+    per_fold = entries.groupBy(*candidate, "fold_no").agg(if_complete.alias("accuracy"))
     means = per_fold.groupBy(*candidate).agg(
         F.count("accuracy").cast("int").alias("complete_folds"),
         F.when(F.count("accuracy") == folds, F.avg("accuracy")).alias("mean_accuracy"),

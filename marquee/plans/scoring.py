@@ -16,7 +16,9 @@ from marquee.sources.folders import stage
 from marquee.sources.stored import StoredTable
 
 
-def score_examples(table: DataFrame, bundle: Bundle, id_column: str, output_column: str = "predicted_band") -> DataFrame:
+def score_examples(
+    table: DataFrame, bundle: Bundle, id_column: str, output_column: str = "predicted_band"
+) -> DataFrame:
     """Predict every row of a model table, labelled or not, and mark as `in_holdout` those the model was tested on."""
     scored = bundle.forest.predict(table, output_column, id_column).drop(*bundle.forest.inputs.columns)
     if bundle.holdout is None or id_column not in bundle.holdout.columns:

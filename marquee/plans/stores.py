@@ -36,7 +36,8 @@ SALES_FOREST = ForestSettings(tree_count=20, max_depth=8, max_features="all", mi
 
 def _reports(reports: DataFrame, *columns: str) -> DataFrame:
     """The place of each report, its sales with NaN and infinity as null, and the other columns named."""
-    return select_columns(reports, ["row_id", "store_id", "sale_date", SALES, *columns]).withColumn(SALES, finite(SALES))
+    selected = select_columns(reports, ["row_id", "store_id", "sale_date", SALES, *columns])
+    return selected.withColumn(SALES, finite(SALES))
 
 
 def sorted_history(reports: DataFrame) -> DataFrame:
@@ -70,7 +71,9 @@ def fill_from_earlier_reports(reports: DataFrame) -> DataFrame:
     `sales_within_store` is filled from the same store only.
     """
     rows = _reports(reports, *TEXT_FEATURES).withColumn("sales_within_store", F.col(SALES))
-    carried = forward_fill(rows, STORE_KEY, REPORT_ORDER, within=["sales_within_store"], overall=[SALES, *TEXT_FEATURES])
+    carried = forward_fill(
+        rows, STORE_KEY, REPORT_ORDER, within=["sales_within_store"], overall=[SALES, *TEXT_FEATURES]
+    )
     return fill_gaps(carried, zero_fills([SALES, "sales_within_store"], TEXT_FEATURES))
 
 
@@ -88,7 +91,7 @@ def store_features(reports: DataFrame, exact_medians: bool = True) -> DataFrame:
 def train_sales_model(
     features: DataFrame, before: date, model_dir: str, forest_settings: ForestSettings = SALES_FOREST
 ) -> Forest:
-    """Fit a forest on the rows of `store_features` dated before a day, and save it with its encodings and input order."""
+    """Fit a forest on the rows of `store_features` before a day, and save it with its encodings and input order."""
     known = features.where(f"{SALES} IS NOT NULL AND sale_date < DATE'{before}'")
     forest = fit_forest(known, STORE_FEATURES, SALES, "row_id", forest_settings)
     Bundle(forest, notes={"trained_before": before.isoformat()}).save(features.sparkSession, model_dir)

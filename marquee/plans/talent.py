@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.categories import tier
 from marquee.functions.lists import distinct_items, first_item
-from marquee.operators.columns import prefix_columns
+from marquee.operators.columns import prefix_columns, with_columns_once
 from marquee.operators.profiles import LIFETIME_COUNT, Profiler
 from marquee.operators.skew import HotKeys, salted_join
 from marquee.plans import settings
@@ -66,7 +66,9 @@ def tiers(films: DataFrame, extra: Mapping[str, Column] | None = None) -> DataFr
 def role_lookups(profiles: DataFrame, roles: Sequence[str] = ROLES) -> dict[str, DataFrame]:
     """Each role's profiles with the role as prefix of their columns, by the film column that names the person."""
     return {
-        PERSON_COLUMNS[role]: prefix_columns(profiles.where(f"role_name = '{role}'").drop("role_name"), role, ["person"])
+        PERSON_COLUMNS[role]: prefix_columns(
+            profiles.where(F.col("role_name") == role).drop("role_name"), role, exclude=["person"]
+        )
         for role in roles
     }
 
@@ -87,7 +89,7 @@ def prolific_people(profiles: DataFrame) -> HotKeys:
 
 
 def films_with_profiles(films: DataFrame, as_of: datetime) -> DataFrame:
-    """Films with a single director, with the profiles of their four people. Co-directed films only feed the profiles."""
+    """Single-director films with the profiles of their four people. Co-directed films only feed the profiles."""
     profiles = stage(role_profiles(films, as_of), "profiles")
     return attach_profiles(films.where(~is_codirected()), role_lookups(profiles), prolific_people(profiles))
 
@@ -108,7 +110,9 @@ def tiers_by_year(films: DataFrame) -> DataFrame:
     """Each person's tier at the end of every year with a release of theirs, beside the tier they held before."""
     years = with_tier(_TIER_PROFILER.at_period_ends(role_credits(films), "release_year"))
     previous = F.lag("tier").over(Window.partitionBy(*ROLE_KEY).orderBy("release_year"))
-    return years.select(*ROLE_KEY, "release_year", LIFETIME_COUNT, "last_3_mean", "tier", previous.alias("previous_tier"))
+    return years.select(
+        *ROLE_KEY, "release_year", LIFETIME_COUNT, "last_3_mean", "tier", previous.alias("previous_tier")
+    )
 
 
 def actor_profiles(films: DataFrame, as_of: datetime) -> DataFrame:
@@ -122,14 +126,17 @@ def actor_profiles(films: DataFrame, as_of: datetime) -> DataFrame:
 def tiers_against_bands(films: DataFrame) -> DataFrame:
     """Films with a single director, and their people, counted by role, tier and band (-1 outside the bands).
 
-    Films are counted per person and band first, so each person brings at most 15 rows to the join with the tiers.
+    Each person's films are counted by band in the same pass that finds their tier, so nothing is joined to the films.
     """
-    banded = with_band(films.where(~is_codirected())).fillna({"band_index": OUT_OF_BANDS})
-    per_person = role_credits(banded).groupBy(*ROLE_KEY, "band_index").count()
+    bands = range(OUT_OF_BANDS, len(settings.OPENING_BANDS.labels))
+    counted_band = F.when(~is_codirected(), F.coalesce("band_index", F.lit(OUT_OF_BANDS)))
+    by_band = F.expr(f"map({', '.join(f'{band}, count_if(band_index = {band})' for band in bands)})")
+    people = tiers(with_columns_once(with_band(films), {"band_index": counted_band}), {"by_band": by_band})
     cells = (
-        per_person.join(tiers(films), list(ROLE_KEY))
+        people.select("role_name", "tier", F.explode("by_band").alias("band_index", "films"))
+        .where("films > 0")
         .groupBy("role_name", "tier", "band_index")
-        .agg(F.sum("count").alias("release_count"), F.count("*").alias("person_count"))
+        .agg(F.sum("films").alias("release_count"), F.count("*").alias("person_count"))
     )
     tier_total = F.sum("release_count").over(Window.partitionBy("role_name", "tier"))
     return cells.withColumn("tier_share", F.col("release_count") / tier_total)

@@ -45,8 +45,11 @@ class Examples:
     @property
     def sizes(self) -> dict[str, int]:
         """How many rows went where."""
-        holdout = self.holdout
-        return {"unlabelled_rows": self.unlabelled_rows, "train_rows": holdout.train_rows, "test_rows": holdout.test_rows}
+        return {
+            "unlabelled_rows": self.unlabelled_rows,
+            "train_rows": self.holdout.train_rows,
+            "test_rows": self.holdout.test_rows,
+        }
 
     def fit(self, forest_settings: ForestSettings = COMPACT_FOREST) -> Forest:
         """Fit one forest on the train rows."""
@@ -107,6 +110,9 @@ class TrainingPlan:
     seed: int = SEED
 
 
+FULL_TRAINING = TrainingPlan()
+
+
 def train_and_tune(table: DataFrame, id_column: str, plan: TrainingPlan) -> tuple[Bundle, DataFrame]:
     """Split, fit the baseline, search settings and refit the winner.
 
@@ -127,8 +133,10 @@ def train_and_tune(table: DataFrame, id_column: str, plan: TrainingPlan) -> tupl
     return bundle, predictions
 
 
-def train_band_model(table: DataFrame, model_dir: str, id_column: str, plan: TrainingPlan = TrainingPlan()) -> DataFrame:
-    """The training job: run `train_and_tune`, save the winner with its holdout and reports, and return the predictions."""
+def train_band_model(
+    table: DataFrame, model_dir: str, id_column: str, plan: TrainingPlan = FULL_TRAINING
+) -> DataFrame:
+    """The training job: `train_and_tune`, then save the winner's bundle and return the predictions."""
     bundle, predictions = train_and_tune(table, id_column, plan)
     bundle.save(table.sparkSession, model_dir)
     return predictions

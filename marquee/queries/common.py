@@ -22,7 +22,8 @@ def read_clean_releases(spark: SparkSession, data_dir: str, spread: bool = False
 
 def read_films(spark: SparkSession, data_dir: str, spread: bool = True) -> DataFrame:
     """The complete rows of the film sheet whose year is indexed, with their adjusted opening."""
-    return adjust_for_inflation(read_clean_releases(spark, data_dir, spread), read_table(spark, data_dir, "price_index"))
+    price_index = read_table(spark, data_dir, "price_index")
+    return adjust_for_inflation(read_clean_releases(spark, data_dir, spread), price_index)
 
 
 def store(rows: DataFrame, name: str) -> DataFrame:
@@ -76,7 +77,8 @@ clean AS (
 bands AS (
     SELECT (i - 1)::INT AS band_index, edges[i] * 1e6 AS low, edges[i + 1] * 1e6 AS high,
            '(' || if(i = 1, '-0.001', edges[i] || '000000.0') || ', ' || edges[i + 1] || '000000.0]' AS opening_band
-    FROM (SELECT [0, 5, 10, 25, 50, 75, 100, 150, 200, 250, 300, 350, 400, 500, 700] AS edges, unnest(range(1, 15)) AS i)),
+    FROM (SELECT [0, 5, 10, 25, 50, 75, 100, 150, 200, 250, 300, 350, 400, 500, 700] AS edges,
+                 unnest(range(1, 15)) AS i)),
 adjusted AS (
     SELECT clean.*, year(release_date)::INT AS release_year, multiplier,
            box_office_opening_day * multiplier AS adjusted_opening
@@ -87,5 +89,6 @@ films AS (
     FROM adjusted LEFT JOIN bands
       ON adjusted_opening <= high AND (adjusted_opening > low OR adjusted_opening = 0 AND band_index = 0)),
 credits AS (
-    SELECT *, unnest(['cast_1', 'cast_2', 'cast_3', 'dir']) AS role_name, unnest([cast_1, cast_2, cast_3, dir]) AS person
+    SELECT *, unnest(['cast_1', 'cast_2', 'cast_3', 'dir']) AS role_name,
+           unnest([cast_1, cast_2, cast_3, dir]) AS person
     FROM films)"""

@@ -44,7 +44,9 @@ def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CSV_TYPE_INFERENCE_SQL = f"""
 WITH {_RECORDS},
-cells AS (SELECT file_name, unnest(range(1, 15))::INT AS field_no, unnest(fields) AS cell FROM records WHERE len(fields) = 14)
+cells AS (
+    SELECT file_name, unnest(range(1, 15))::INT AS field_no, unnest(fields) AS cell
+    FROM records WHERE len(fields) = 14)
 SELECT file_name, field_no, count(*) - count(cell) AS missing_count, count(cell) AS value_count,
        CASE WHEN count(*) FILTER (regexp_full_match(cell, '[+-]?[0-9]{{1,18}}')) = count(*) THEN 'bigint'
             WHEN count({number_sql("cell")}) = count(cell) THEN 'double' ELSE 'string' END AS inferred_type

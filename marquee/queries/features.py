@@ -29,7 +29,8 @@ def _scaled_sql(name: str) -> str:
 _FEATURE_TABLES = f"""{PROFILE_TABLES},
 moments AS ({_MOMENTS}),
 features AS (
-    SELECT * REPLACE ({", ".join(map(_scaled_sql, MONEY_FEATURES))}), {CALENDAR_PARTS_SQL}, {_TIER_CODES}, {GENRE_FLAGS_SQL}
+    SELECT * REPLACE ({", ".join(map(_scaled_sql, MONEY_FEATURES))}),
+           {CALENDAR_PARTS_SQL}, {_TIER_CODES}, {GENRE_FLAGS_SQL}
     FROM attached)"""
 
 
@@ -47,7 +48,8 @@ RELEASE_FEATURE_BUILD_SQL = f"""
 WITH {_FEATURE_TABLES}
 SELECT row_id, title, release_date, director, cast_list, box_office_opening_day, release_year, multiplier,
        adjusted_opening, cast_1, cast_2, cast_3,
-       {", ".join([*settings.CALENDAR_FEATURES, *PROFILE_COLUMNS, *TIER_COLUMNS, *settings.GENRE_FEATURES])}, opening_band
+       {", ".join([*settings.CALENDAR_FEATURES, *PROFILE_COLUMNS, *TIER_COLUMNS, *settings.GENRE_FEATURES])},
+       opening_band
 FROM features
 """
 
@@ -77,7 +79,8 @@ def training_matrix_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TRAINING_MATRIX_EXPORT_SQL = f"""
-WITH {_FEATURE_TABLES} SELECT row_id, {", ".join(MODEL_FEATURES)}, opening_band FROM features WHERE opening_band IS NOT NULL
+WITH {_FEATURE_TABLES}
+SELECT row_id, {", ".join(MODEL_FEATURES)}, opening_band FROM features WHERE opening_band IS NOT NULL
 """
 
 

@@ -50,7 +50,8 @@ WITH staged AS (
 outcomes AS (
     SELECT unnest(['bad_date', 'no_revenue_or_cast', 'other_missing', 'year_not_indexed', 'co_directed', 'no_band',
                    'trainable']) AS outcome, unnest(range(1, 8))::INT AS stage_no)
-SELECT outcome, stage_no, count(staged.stage_no) AS row_count FROM outcomes LEFT JOIN staged USING (stage_no) GROUP BY ALL
+SELECT outcome, stage_no, count(staged.stage_no) AS row_count
+FROM outcomes LEFT JOIN staged USING (stage_no) GROUP BY ALL
 """
 
 
@@ -136,7 +137,7 @@ GENRE_INDICATORS_SQL = f"SELECT row_id, {GENRE_FLAGS_SQL} FROM releases"
 
 
 def observed_genre_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every sheet row's leading genre, one-hot encoded against a vocabulary that is learned from the sheet and saved."""
+    """Every sheet row's leading genre, one-hot encoded against a vocabulary learned from the sheet and saved."""
     first_genre = F.when(F.isnotnull("genre"), first_item("genre")).alias("first_genre")
     genres = read_table(spark, data_dir, "releases").select("row_id", first_genre)
     vocabulary = store(fit_vocabulary(genres, "first_genre"), "genre-vocabulary")
@@ -171,7 +172,8 @@ FROM (SELECT row_id, r.release_date AS text, {date_sql("r.release_date")} AS rel
 
 def opening_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The band of each release's adjusted opening: the model's target."""
-    return releases.with_band(read_films(spark, data_dir, spread=False)).select("row_id", "adjusted_opening", "band_index", settings.LABEL)
+    banded = releases.with_band(read_films(spark, data_dir, spread=False))
+    return banded.select("row_id", "adjusted_opening", "band_index", settings.LABEL)
 
 
 OPENING_BANDS_SQL = f"WITH {FILM_TABLES} SELECT row_id, adjusted_opening, band_index, opening_band FROM films"
@@ -184,7 +186,8 @@ def duplicate_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DUPLICATE_SUMMARY_SQL = f"""
 WITH {FILM_TABLES},
-copies AS (SELECT count(*) AS n FROM clean GROUP BY title, release_date, genre, director, cast_list, box_office_opening_day)
+copies AS (
+    SELECT count(*) AS n FROM clean GROUP BY title, release_date, genre, director, cast_list, box_office_opening_day)
 SELECT coalesce(sum(n), 0)::BIGINT AS row_count, count(*) AS distinct_count,
        row_count - distinct_count AS duplicate_count, count(*) FILTER (n > 1) AS repeated_groups
 FROM copies

@@ -13,7 +13,8 @@ from marquee.sources.inputs import read_table
 
 TEST_ENTRIES = """
 entries AS (
-    SELECT DISTINCT * FROM scored_rows WHERE split_name = 'test' AND true_band IS NOT NULL AND predicted_band IS NOT NULL)"""
+    SELECT DISTINCT * FROM scored_rows
+    WHERE split_name = 'test' AND true_band IS NOT NULL AND predicted_band IS NOT NULL)"""
 
 
 def accuracy_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +23,8 @@ def accuracy_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ACCURACY_BY_SPLIT_SQL = """
-SELECT run_id, split_name, count(*) FILTER (compared) AS compared_count, count(*) FILTER (NOT compared) AS skipped_count,
+SELECT run_id, split_name, count(*) FILTER (compared) AS compared_count,
+       count(*) FILTER (NOT compared) AS skipped_count,
        avg((predicted_band = true_band)::INT) FILTER (compared) AS tuned_accuracy,
        avg((baseline_band = true_band)::INT) FILTER (compared) AS baseline_accuracy,
        tuned_accuracy > baseline_accuracy AS tuned_is_better
@@ -110,7 +112,8 @@ means AS (
     FROM folds GROUP BY 1, 2),
 ranked AS (
     SELECT *, CASE WHEN mean_accuracy IS NOT NULL
-        THEN (rank() OVER (PARTITION BY search_id ORDER BY round(mean_accuracy, 9) DESC NULLS LAST))::INT END AS candidate_rank
+        THEN (rank() OVER (PARTITION BY search_id ORDER BY round(mean_accuracy, 9) DESC NULLS LAST))::INT
+        END AS candidate_rank
     FROM means)
 SELECT *, candidate_no IS NOT DISTINCT FROM min(candidate_no) FILTER (candidate_rank = 1) OVER (PARTITION BY search_id)
     AS is_best
@@ -157,7 +160,8 @@ def model_registry_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MODEL_REGISTRY_PUBLISH_SQL = f"""
 WITH {_GATED}
-SELECT report_id, model_group, row_number() OVER (PARTITION BY model_group ORDER BY finished_at, report_id) AS model_version,
+SELECT report_id, model_group,
+       row_number() OVER (PARTITION BY model_group ORDER BY finished_at, report_id) AS model_version,
        accuracy, coalesce(requested_status, 'PendingManualApproval') AS approval_status, model_path
 FROM gated WHERE accuracy >= threshold
 """

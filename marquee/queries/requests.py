@@ -12,14 +12,18 @@ from marquee.queries.stores import filled_sql, history_sql
 from marquee.sources.inputs import read_table
 
 _NUMBERS = ("store", "sales_amount", "day_of_week", "sale_month", "sale_year")
-_TEXTS = (present_sql(f"fields[list_position(header, '{name}')]") + f" AS {column}" for name, column in RECORD_COLUMNS.items())
+_TEXTS = [
+    present_sql(f"fields[list_position(header, '{name}')]") + f" AS {column}" for name, column in RECORD_COLUMNS.items()
+]
+_NOT_NAMED_ONCE = [f"len([h FOR h IN header IF h = '{name}']) != 1" for name in RECORD_COLUMNS]
 _REQUEST_TABLES = f"""
 split AS (
     SELECT DISTINCT request_id, content_type, accept_type,
            [line FOR line IN regexp_split_to_array(body_text, '\\r?\\n') IF line != ''] AS lines
     FROM score_requests),
 headed AS (SELECT *, {fields_sql("lines[1]")} AS header FROM split),
-numbered AS (SELECT request_id, header, unnest(lines[2:]) AS line, unnest(range(1, len(lines)))::INT AS record_no FROM headed),
+numbered AS (
+    SELECT request_id, header, unnest(lines[2:]) AS line, unnest(range(1, len(lines)))::INT AS record_no FROM headed),
 texts AS (
     SELECT request_id, record_no, len(fields) IS DISTINCT FROM len(header) AS misshapen, {", ".join(_TEXTS)}
     FROM (SELECT *, {fields_sql("line")} AS fields FROM numbered)),
@@ -29,7 +33,7 @@ unreadable AS (
 statuses AS (
     SELECT request_id,
            CASE WHEN content_type != 'text/csv' THEN 'bad_content_type'
-                WHEN header IS NULL OR {" OR ".join(f"len([h FOR h IN header IF h = '{name}']) != 1" for name in RECORD_COLUMNS)}
+                WHEN header IS NULL OR {" OR ".join(_NOT_NAMED_ONCE)}
                     THEN 'bad_header'
                 WHEN len(lines) = 1 THEN 'no_records'
                 WHEN has_bad_record THEN 'bad_record'
@@ -55,7 +59,8 @@ REQUEST_VALIDATION_SQL = f"WITH {_REQUEST_TABLES} SELECT * FROM statuses"
 
 def request_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed records of all requests that can be served."""
-    return requests.served_records(requests.decode_requests(read_table(spark, data_dir, "score_requests", spread_by="request_id")))
+    delivered = read_table(spark, data_dir, "score_requests", spread_by="request_id")
+    return requests.served_records(requests.decode_requests(delivered))
 
 
 REQUEST_RECORDS_SQL = f"WITH {_REQUEST_TABLES} SELECT * FROM records"

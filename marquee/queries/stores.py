@@ -33,7 +33,9 @@ def history_sql(key: str, series: str) -> str:
 def filled_sql(table: str, group: str, numeric: Sequence[str]) -> str:
     """SQL for a table with its gaps filled from the rows that agree in the expression `group`."""
     tallies = (f"count({name}) OVER (PARTITION BY {group}, {name}) AS {name}_tally" for name in TEXT_FEATURES)
-    numbers = (f"coalesce({name}::DOUBLE, median({name}::DOUBLE) OVER (PARTITION BY {group}), 0) AS {name}" for name in numeric)
+    numbers = (
+        f"coalesce({name}::DOUBLE, median({name}::DOUBLE) OVER (PARTITION BY {group}), 0) AS {name}" for name in numeric
+    )
     texts = (
         f"coalesce({name}, first({name}) OVER (PARTITION BY {group} ORDER BY {name}_tally DESC, {name}), '0') AS {name}"
         for name in TEXT_FEATURES

@@ -36,7 +36,8 @@ WITH {FILM_TABLES} SELECT row_id, release_date, cast_1, dir AS first_director, a
 def stream_role_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every person's profile and tier in every role, as kept current by the stream of film rows."""
     sheet = read_stream(spark, table_path(data_dir, "releases"), schemas.RELEASES)
-    job = start_role_profiles(sheet, read_table(spark, data_dir, "price_index"), AS_OF, scratch_folder(spark, "profiles"))
+    price_index = read_table(spark, data_dir, "price_index")
+    job = start_role_profiles(sheet, price_index, AS_OF, scratch_folder(spark, "profiles"))
     return job.wait().read().select(*ROLE_KEY, *MEASURES, "tier")
 
 
@@ -88,6 +89,7 @@ days AS (
            count(*) FILTER (true_band = predicted_band) AS correct_count
     FROM entries GROUP BY 1, 2)
 SELECT *, correct_count / test_count AS day_accuracy,
-       sum(correct_count) OVER so_far / sum(test_count) OVER so_far AS running_accuracy, running_accuracy >= 0.7 AS passed
+       sum(correct_count) OVER so_far / sum(test_count) OVER so_far AS running_accuracy,
+       running_accuracy >= 0.7 AS passed
 FROM days WINDOW so_far AS (PARTITION BY run_id ORDER BY score_date)
 """

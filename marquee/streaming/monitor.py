@@ -20,8 +20,9 @@ def _changed_days(fresh: DataFrame, days: StoredTable, threshold: float) -> Data
 
     The window sees one row per day of a run, which the calendar bounds.
     """
-    counts = fresh.groupBy(*_DAY_KEY).agg(F.count("*").alias("test_count"), F.count_if("correct").alias("correct_count"))
-    counts = counts.withColumn("changed", F.lit(True))
+    counts = fresh.groupBy(*_DAY_KEY).agg(
+        F.count("*").alias("test_count"), F.count_if("correct").alias("correct_count"), F.lit(True).alias("changed")
+    )
     if days.exists():
         stored = days.read(counts.select("run_id")).select(*_DAY_KEY, *_COUNTS, F.lit(False).alias("changed"))
         totals = [F.sum(name).alias(name) for name in _COUNTS]

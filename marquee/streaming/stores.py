@@ -20,7 +20,9 @@ def _with_next_inputs(summaries: DataFrame) -> DataFrame:
     """Add the lag and the trailing means that each store's next report would get."""
     latest = summaries.withColumns({"last_date": F.get(RECENT, 0)["sale_date"], "_sales": F.col(RECENT)[SALES]})
     lags = {f"next_lag{offset}": F.get("_sales", offset - 1) for offset in LAGS.values()}
-    means = {f"next_ma{span}": F.when(F.size("_sales") >= span, mean_of_first("_sales", span)) for span in MEANS.values()}
+    means = {
+        f"next_ma{span}": F.when(F.size("_sales") >= span, mean_of_first("_sales", span)) for span in MEANS.values()
+    }
     return latest.withColumns(lags | means).drop("_sales")
 
 

@@ -25,7 +25,7 @@ def spark() -> SparkSession:
 
 @pytest.fixture
 def large_plans(spark: SparkSession) -> Iterator[None]:
-    """Make small tables take the paths meant for large ones: keys get hot early, and Spark broadcasts nothing unasked."""
+    """Make small tables take the paths of large ones: keys get hot early, and Spark broadcasts nothing unasked."""
     with settings(spark, {ROWS_PER_TASK_SETTING: 5, "spark.sql.autoBroadcastJoinThreshold": -1}):
         yield
 

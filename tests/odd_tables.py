@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import random
 from datetime import date, datetime, timedelta
+from itertools import product
 from math import inf, nan
 
 import pyarrow as pa
@@ -38,7 +39,11 @@ _CASTS = (
     "Zoé, Zoé", ", ".join(f"Extra {n}" for n in range(300)), None,
 )
 _DIRECTORS = ("Studio",) * 5 + (" Studio ", "Eli", "Fay", "Eli, Fay", ",Eli", "Gus,", "", None)
-_GENRES = ("War, War", "Drama", "action, Crime", "Comedy ,Action", ", Drama", "Crime, Comedy, War", "\U0001f3ac", "Ａ", "", None)
+_GENRES = (
+    "War, War", "Drama", "action, Crime", "Comedy ,Action", ", Drama", "Crime, Comedy, War", "\U0001f3ac", "Ａ",
+    "", None,
+)
+_MULTIPLIERS = {1980: 10.25, 1990: 5.0, 2004: 2.5, 2020: 1.12, 2022: 1.07, 2023: 1.0, 2024: 1.0}
 _ODD_OPENINGS = (0.0, -0.0, -1.0, 5e6, 5e6 + 1, 100e6, 700e6, 700e6 + 1, nan, inf, -inf, None)
 
 
@@ -61,7 +66,11 @@ def releases(rng: random.Random) -> pa.Table:
     row_ids = rng.sample(range(-(10**15), 10**15), len(films))
     loads = [datetime(2024, 1, 1), datetime(2024, 12, 31, 23, 59, 59), datetime(2025, 1, 1), datetime(2025, 2, 1)]
     ids = (
-        {"row_id": row_id, "film_id": rng.choice([None, 1, 1, *rng.sample(range(200), 3)]), "loaded_at": rng.choice(loads)}
+        {
+            "row_id": row_id,
+            "film_id": rng.choice([None, 1, 1, *rng.sample(range(200), 3)]),
+            "loaded_at": rng.choice(loads),
+        }
         for row_id in row_ids
     )
     return arrow_table([film | extra for film, extra in zip(films, ids)], schemas.RELEASES)
@@ -69,14 +78,17 @@ def releases(rng: random.Random) -> pa.Table:
 
 def planned_releases(rng: random.Random) -> pa.Table:
     plans = [_film(rng) | {"plan_id": plan_id} for plan_id in range(60)]
-    plans += [plan | {"plan_id": 100 + plan["plan_id"], "cast_list": "New, Ana", "director": "New"} for plan in plans[:30]]
+    newcomers = {"cast_list": "New, Ana", "director": "New"}
+    plans += [plan | newcomers | {"plan_id": 100 + plan["plan_id"]} for plan in plans[:30]]
     return arrow_table(plans + plans[:10], PLANS_SCHEMA)
 
 
 def release_lines() -> pa.Table:
-    titles = ("Plain", '"a, b"', '"say ""hi"""', '""""', '"two\nlines"', "two\nlines", "cr\rhere", 'half"way', '"open', '"a"b',
+    titles = ("Plain", '"a, b"', '"say ""hi"""', '""""', '"two\nlines"', "two\nlines", "cr\rhere", 'half"way',
+              '"open', '"a"b',
               ' "a"', " padded ", "back\\slash\\", '"back\\"', "NA", '"NA"', '""', "na", '"' + 'x,""' * 20_000 + '"')
-    openings = ("1", "+1.", "-.5", "1e3", "1E-3", "", "n/a", '"12"', " 1", "1d", "1e999", "inf", "0x10", ".", "1e", "lots")
+    openings = ("1", "+1.", "-.5", "1e3", "1E-3", "", "n/a", '"12"',
+                " 1", "1d", "1e999", "inf", "0x10", ".", "1e", "lots")
     records = [f"7,x,{title},2020-1-5,Drama,Eli,Ana,10,,,,,," for title in titles]
     records += [f"{'9' * 19},x,T,TBA,Drama,Eli,Ana,{opening},word,,,,," for opening in openings]
     files = {
@@ -91,12 +103,13 @@ def release_lines() -> pa.Table:
 
 def store_days(rng: random.Random) -> pa.Table:
     def report(row_id: int) -> dict[str, object]:
-        day = rng.choice([None, date(2024, 1, 1), date(2024, 1, 1), *[date(2024, 3, 1) + timedelta(rng.randrange(90))] * 4])
+        day = rng.choice([None] + [date(2024, 1, 1)] * 2 + [date(2024, 3, 1) + timedelta(rng.randrange(90))] * 4)
+        sales = rng.choice([None, nan, inf, 0.0, -5.0]) if rng.random() < 0.03 else round(rng.uniform(1, 900), 2)
         return {
             "row_id": row_id,
             "store_id": rng.choice([1] * 8 + [None, 2, 2, -3, rng.randrange(10, 40)]),
             "sale_date": day,
-            "sales_amount": rng.choice([None, nan, inf, 0.0, -5.0]) if rng.random() < 0.03 else round(rng.uniform(1, 900), 2),
+            "sales_amount": sales,
             "day_of_week": rng.choice([None, 1, 2, 7]),
             "sale_month": rng.choice([None, row_id % 12]),
             "store_type": rng.choice([None, None, "a", "A", " a", ""]),
@@ -113,9 +126,11 @@ def score_requests(rng: random.Random) -> pa.Table:
         for day in range(90)
     )
     bodies = [
-        None, "", "\n\r\n", '{"Store": 1}', REQUEST_HEADER, f"\n{REQUEST_HEADER}\r\n\r\n", f"{REQUEST_HEADER}\n{history}",
+        None, "", "\n\r\n", '{"Store": 1}', REQUEST_HEADER,
+        f"\n{REQUEST_HEADER}\r\n\r\n", f"{REQUEST_HEADER}\n{history}",
         f"{REQUEST_HEADER}\n{record}", f"\r\n{REQUEST_HEADER}\r\n\r\n{record}\r\n{record}\r\n",
-        f"{REQUEST_HEADER.lower()}\n{record}", f"{REQUEST_HEADER},Store\n{record},1", f'{REQUEST_HEADER},"x\n{record},1',
+        f"{REQUEST_HEADER.lower()}\n{record}",
+        f"{REQUEST_HEADER},Store\n{record},1", f'{REQUEST_HEADER},"x\n{record},1',
         f'"Store",Note,{REQUEST_HEADER[6:]},Note\n"1","x, ""y""",{record[2:]},',
         f"{','.join(reversed(REQUEST_HEADER.split(',')))}\n{','.join(reversed(record.split(',')))}",
         *(f"{REQUEST_HEADER}\n{record}\n{last}" for last in (
@@ -172,7 +187,7 @@ def eval_reports(rng: random.Random) -> pa.Table:
     reports = [
         (number, rng.choice(["main", "main", "Main", ""]), datetime(2024, 1, rng.randint(1, 4)), threshold,
          rng.choice([None, "Approved", ""]), f"models/{number}", document)
-        for number, (document, threshold) in enumerate((text, limit) for text in documents for limit in (None, 0.8, 0.95))
+        for number, (document, threshold) in enumerate(product(documents, (None, 0.8, 0.95)))
     ]
     return arrow_table(reports + reports[::3], REPORT_SCHEMA)
 
@@ -182,7 +197,7 @@ def build() -> dict[str, pa.Table]:
     rng = random.Random(7)
     return {
         "releases": releases(rng),
-        "price_index": arrow_table([(1980, 10.25), (1990, 5.0), (2004, 2.5), (2020, 1.12), (2022, 1.07), (2023, 1.0), (2024, 1.0)], INDEX_SCHEMA),
+        "price_index": arrow_table(_MULTIPLIERS.items(), INDEX_SCHEMA),
         "planned_releases": planned_releases(rng),
         "release_lines": release_lines(),
         "store_days": store_days(rng),

@@ -29,7 +29,8 @@ _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "INTEGER[]": "array<int>"
 def arrow_table(rows: Iterable[Sequence[Any] | Mapping[str, Any]], schema: str) -> pa.Table:
     """Tuples or dictionaries as an Arrow table; columns that a dictionary lacks are null."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    return pa.Table.from_pylist([row if isinstance(row, Mapping) else dict(zip(fields.names, row)) for row in rows], fields)
+    records = [row if isinstance(row, Mapping) else dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, fields)
 
 
 def frame(spark: SparkSession, rows: Iterable[Sequence[Any] | Mapping[str, Any]], schema: str) -> DataFrame:

@@ -45,7 +45,8 @@ def test_opening_quantiles(spark, data_dir):
 
 
 def test_distinct_talent(spark, data_dir):
-    sql = f"WITH {FILM_TABLES} SELECT role_name, release_year, list(person) FROM credits WHERE person != '' GROUP BY 1, 2"
+    sql = f"""
+        WITH {FILM_TABLES} SELECT role_name, release_year, list(person) FROM credits WHERE person != '' GROUP BY 1, 2"""
     rows, seen = sorted(approx_distinct_talent(spark, data_dir).collect()), {}
     for row, (role, year, names) in zip(rows, sorted(connect(data_dir).sql(sql).fetchall()), strict=True):
         seen.setdefault(role, set()).update(names)

@@ -56,7 +56,11 @@ def test_duplicates_are_counted_not_removed(spark):
 
 def test_a_sheet_read_from_csv_is_numbered_in_file_order(spark, tmp_path):
     # Made-up films.
-    records = ['1,a,1917,2020-1-5,War,Eli,"Ana, Bo",10,,,,,,', "2,b,Two,2020-01-05,War,NA,Ana,20,,,,,,", "3,c,3,2021-1-1,War,Eli,Bo,5,,,,,,"]
+    records = [
+        '1,a,1917,2020-1-5,War,Eli,"Ana, Bo",10,,,,,,',
+        "2,b,Two,2020-01-05,War,NA,Ana,20,,,,,,",
+        "3,c,3,2021-1-1,War,Eli,Bo,5,,,,,,",
+    ]
     (tmp_path / "sheet.csv").write_text("\n".join([FILM_HEADER, *records]))
     clean = releases.clean_releases(releases.read_sheet(spark, str(tmp_path / "sheet.csv")))
     assert clean.orderBy("row_id").select("title", "cast_list").collect() == [("1917", "Ana, Bo"), ("3", "Bo")]
@@ -82,7 +86,8 @@ def test_a_strict_ingest_names_the_file_and_the_column_that_its_header_lacks(spa
 
 def test_codirected_films_can_be_kept_and_are_then_part_of_the_scaling(films):
     table = FeatureSpace.fit(films, AS_OF, keep_codirected=True).feature_table(films)
-    assert_rows(table.agg(F.count("*"), F.avg("dir_last_3_mean"), F.stddev_pop("dir_last_3_mean")), [(films.count(), 0.0, 1.0)])
+    moments = table.agg(F.count("*"), F.avg("dir_last_3_mean"), F.stddev_pop("dir_last_3_mean"))
+    assert_rows(moments, [(films.count(), 0.0, 1.0)])
 
 
 def test_the_exported_matrix_reads_back_bit_for_bit(films, tmp_path):

@@ -22,7 +22,12 @@ SMALL = ForestSettings(tree_count=5, max_depth=4, max_features="all")
 def rows(spark):
     """`quadrant` and `amount` follow from the inputs; `noise` does not."""
     inputs = spark.range(300).selectExpr("id", "id % 20 AS x", "id div 20 AS y", "if(id % 3 = 0, 'a', 'b') AS code")
-    return inputs.selectExpr("*", "concat(x < 10, y < 7) AS quadrant", "double(x + if(code = 'a', 100, 0)) AS amount", "string(hash(id) > 0) AS noise")
+    return inputs.selectExpr(
+        "*",
+        "concat(x < 10, y < 7) AS quadrant",
+        "double(x + if(code = 'a', 100, 0)) AS amount",
+        "string(hash(id) > 0) AS noise",
+    )
 
 
 def score(predicted, target):

@@ -41,7 +41,7 @@ def test_mean_of_first(spark):
 
 def test_parse_date(spark):
     days = [("2020-1-5", date(2020, 1, 5)), ("2020-01-05", date(2020, 1, 5)), ("2020-02-29", date(2020, 2, 29))]
-    others = ("2021-02-29", "2020", "2020-01-05 ", "2020-01-05\n", "2020-01-05T00", "0000-01-01", "05/01/2020", "", None)
+    others = ("2021-02-29", "2020", "2020-01-05 ", "2020-01-05\n", "2020-01-05T00", "0000-01-01", "5/1/2020", "", None)
     check(spark, "string", parse_date("x"), days + [(text, None) for text in others])
 
 
@@ -76,7 +76,11 @@ def test_list_items(spark):
 
 
 def test_csv_records(spark):
-    whole = [("a,,b", ["a", "", "b"]), ('"a,b","say ""hi""",""', ["a,b", 'say "hi"', ""]), ('"a\nb", c\\', ["a\nb", " c\\"])]
+    whole = [
+        ("a,,b", ["a", "", "b"]),
+        ('"a,b","say ""hi""",""', ["a,b", 'say "hi"', ""]),
+        ('"a\nb", c\\', ["a\nb", " c\\"]),
+    ]
     broken = [(text, None) for text in ('a"b', '"a', '"a"b', ' "a"', "a\nb", None)]
     check(spark, "string", record_fields("x"), whole + broken)
     check(spark, "string", record_values("x"), [('NA,"null",, NA,na', [None, None, None, " NA", "na"])])
@@ -108,8 +112,14 @@ def test_category_code(spark):
 @pytest.mark.parametrize(
     ("rules", "cases"),
     [
-        (CAST_TIERS, {(100e6 + 1, 13): "Top", (100e6, 13): "Mid", (200e6, 12): "Mid", (200e6, 7): "Low", (60e6, 20): "Low"}),
-        (DIRECTOR_TIERS, {(120e6 + 1, 9): "Top", (120e6, 9): "Mid", (200e6, 5): "Mid", (200e6, 4): "Low", (75e6, 9): "Low"}),
+        (
+            CAST_TIERS,
+            {(100e6 + 1, 13): "Top", (100e6, 13): "Mid", (200e6, 12): "Mid", (200e6, 7): "Low", (60e6, 20): "Low"},
+        ),
+        (
+            DIRECTOR_TIERS,
+            {(120e6 + 1, 9): "Top", (120e6, 9): "Mid", (200e6, 5): "Mid", (200e6, 4): "Low", (75e6, 9): "Low"},
+        ),
     ],
 )
 def test_tier_limits(spark, rules, cases):
@@ -118,7 +128,8 @@ def test_tier_limits(spark, rules, cases):
 
 
 def test_bands_are_closed_on_the_right(spark):
-    cases = [(0.0, 0), (5e6, 0), (5e6 + 1, 1), (700e6, 13), (700e6 + 1, None), (-0.0001, None), (nan, None), (None, None)]
+    outside = [(amount, None) for amount in (700e6 + 1, -0.0001, nan, None)]
+    cases = [(0.0, 0), (5e6, 0), (5e6 + 1, 1), (700e6, 13), *outside]
     check(spark, "double", OPENING_BANDS.index("x"), cases)
     assert OPENING_BANDS.labels[:2] == ["(-0.001, 5000000.0]", "(5000000.0, 10000000.0]"]
     assert OPENING_BANDS.labels[13:] == ["(500000000.0, 700000000.0]"]

@@ -53,7 +53,8 @@ def test_band_model_training(spark, medium_data):
 
 def test_cross_validated_predictions(spark, medium_data):
     rows = models.cross_validated_predictions(spark, medium_data).collect()
-    assert_rows([(row.example_id, row.opening_band, row.fold_no) for row in rows], models.stratified_folds(spark, medium_data))
+    folds = [(row.example_id, row.opening_band, row.fold_no) for row in rows]
+    assert_rows(folds, models.stratified_folds(spark, medium_data))
     for fold in range(3):
         assert gain_over_commonest_band([row for row in rows if row.fold_no == fold]) >= 0.25
 
@@ -95,7 +96,8 @@ def test_planned_releases_of_stronger_leads_get_higher_bands(spark, medium_data)
         [(row.plan_id, row.status, row.predicted_band is not None) for row in rows],
         [(plan, "scored" if plan in leads else "incomplete", plan in leads) for (plan,) in plans],
     )
-    pairs = [(OPENING_BANDS.labels.index(row.predicted_band), leads[row.plan_id]) for row in rows if row.plan_id in leads]
+    scored = [row for row in rows if row.plan_id in leads]
+    pairs = [(OPENING_BANDS.labels.index(row.predicted_band), leads[row.plan_id]) for row in scored]
     assert correlation(*zip(*pairs), method="ranked") >= 0.5
 
 
@@ -114,7 +116,8 @@ def test_temporal_backtest(spark, request, data):
 
 def test_train_evaluate_publish(spark, small_data):
     (outcome,) = models.train_evaluate_publish(spark, small_data).collect()
-    [(total, labelled)] = connect(small_data).sql(f"SELECT count(*), count(opening_band) FROM ({RELEASE_FEATURE_BUILD_SQL})").fetchall()
+    sql = f"SELECT count(*), count(opening_band) FROM ({RELEASE_FEATURE_BUILD_SQL})"
+    [(total, labelled)] = connect(small_data).sql(sql).fetchall()
     held_out = math.ceil(labelled * 15 / 100)
     assert outcome[:4] == (total, total - labelled, labelled - held_out, held_out)
     assert outcome.accuracy == outcome.correct_rows / held_out >= 0.5

@@ -53,7 +53,8 @@ def test_row_numbers(rows, any_blocks):
 
 def test_forward_fill(rows, any_blocks):
     twice = rows.withColumn("across", F.col("rare"))
-    expected = twice.withColumns({"rare": F.last("rare", True).over(in_key()), "across": F.last("across", True).over(in_table())})
+    latest = F.last("rare", ignorenulls=True)
+    expected = twice.withColumns({"rare": latest.over(in_key()), "across": latest.over(in_table())})
     assert_rows(forward_fill(twice, KEYS, ORDER, within=["rare"], overall=["across"]), expected)
 
 
@@ -63,6 +64,11 @@ def test_lags_and_means(rows, any_blocks):
     assert_rows(add_history(rows, KEYS, ORDER, "value", lags, means), expected)
 
 
+def test_keys_that_differ_by_microseconds(spark):
+    rows = spark.range(3000).selectExpr("id", "timestamp_micros(id % 2 + id % 3 * 1000) AS key", "0 AS day")
+    assert_rows(number_rows(rows, KEYS, ORDER, within="n"), rows.select("*", F.row_number().over(in_key())))
+
+
 def test_numbered_rows_come_sorted_and_evenly_spread_despite_the_hot_key(rows, large_plans):
     numbered = number_rows(rows, KEYS, ORDER, overall="position").select("position", F.spark_partition_id()).collect()
     positions, partitions = zip(*numbered)

@@ -55,4 +55,5 @@ def test_an_event_sees_only_earlier_days(events, request, hot):
 
 def test_period_ends(events):
     years = PROFILER.at_period_ends(events.withColumn("year", F.year("day")), "year")
-    assert_rows(years.select("year", "last_5_mean", "lifetime_count"), [(1985, 80.0, 1), (2000, 110 / 3, 3), (2001, 32.0, 6)])
+    expected = [(1985, 80.0, 1), (2000, 110 / 3, 3), (2001, 32.0, 6)]
+    assert_rows(years.select("year", "last_5_mean", "lifetime_count"), expected)

@@ -37,6 +37,12 @@ def test_later_reports_continue_their_group_and_none_is_recorded_twice(spark, tm
 
     registry = Registry(spark, str(tmp_path))
     versions, rejections = registry.versions.read(), registry.rejections.read()
-    assert_rows(versions.select("report_id", "model_group", "model_version"), [(2, "a", 1), (1, "a", 2), (4, "a", 3), (5, "b", 1)])
+    assert_rows(
+        versions.select("report_id", "model_group", "model_version"),
+        [(2, "a", 1), (1, "a", 2), (4, "a", 3), (5, "b", 1)],
+    )
     assert versions.where("report_id = 2").first().metrics_json == metrics_json(0.9)
-    assert_rows(rejections.selectExpr("report_id", "verdict", "failure_message LIKE '%0.7'"), [(3, "fail", True), (6, "unreadable", True)])
+    assert_rows(
+        rejections.selectExpr("report_id", "verdict", "failure_message LIKE '%0.7'"),
+        [(3, "fail", True), (6, "unreadable", True)],
+    )

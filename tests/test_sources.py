@@ -85,10 +85,13 @@ def test_only_unseen_ids_are_appended(spark, table):
 
 
 def test_merges_add_up_across_compactions(spark, table, monkeypatch):
+    def add_up(rows):
+        return rows.groupBy("id").agg(F.sum("value").alias("value"))
+
     monkeypatch.setattr(stored, "MAX_PARTS", 2)
     for number in (0, 1, 2, 3, 4, 4, 1):
         changes = frame(spark, [(-1, 1), (number, 10)], PAIRS)
-        table.merge(changes, ["id"], lambda rows: rows.groupBy("id").agg(F.sum("value").alias("value")), Load(str(number)))
+        table.merge(changes, ["id"], add_up, Load(str(number)))
     assert_rows(table.read(), [(-1, 5), *((number, 10) for number in range(5))])
     assert len({Path(file).parent for file in table.read().inputFiles()}) <= 2
 

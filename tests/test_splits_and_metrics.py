@@ -27,7 +27,8 @@ def test_the_holdout_depends_on_ids_and_seed_alone_and_is_spread_over_the_ids(sp
 
 
 def test_folds_are_balanced_in_each_class_and_overall_on_any_layout(spark):
-    rows = spark.range(1003).selectExpr("id", "CASE WHEN id < 2 THEN 'rare' WHEN id < 600 THEN 'hot' ELSE string(id % 7) END AS label")
+    classes = "CASE WHEN id < 2 THEN 'rare' WHEN id < 600 THEN 'hot' ELSE string(id % 7) END AS label"
+    rows = spark.range(1003).selectExpr("id", classes)
     folded = assign_folds(rows, "id", "label").collect()
     sizes = Counter((label, row.fold_no) for row in folded for label in (row.label, "all"))
     for label, _ in list(sizes):
@@ -41,5 +42,9 @@ def test_class_report(spark):
     rows = frame(spark, zip("aaabbc", "aabbbb"), "truth string, guess string")
     scores = metrics.class_scores(rows, "truth", "guess", "label")
     assert_rows(rows.agg(metrics.accuracy("truth", "guess")), [(2 / 3,)])
-    assert_rows(scores, [("a", 3, 2, 2, 1.0, 2 / 3, 0.8), ("b", 2, 4, 2, 0.5, 1.0, 2 / 3), ("c", 1, 0, 0, 0.0, 0.0, 0.0)])
-    assert_rows(metrics.average_scores(scores), [("macro", 0.5, 5 / 9, 22 / 45, 6), ("weighted", 2 / 3, 2 / 3, 28 / 45, 6)])
+    assert_rows(
+        scores, [("a", 3, 2, 2, 1.0, 2 / 3, 0.8), ("b", 2, 4, 2, 0.5, 1.0, 2 / 3), ("c", 1, 0, 0, 0.0, 0.0, 0.0)]
+    )
+    assert_rows(
+        metrics.average_scores(scores), [("macro", 0.5, 5 / 9, 22 / 45, 6), ("weighted", 2 / 3, 2 / 3, 28 / 45, 6)]
+    )

@@ -15,7 +15,9 @@ from tests.support import assert_rows, frame
 
 @pytest.fixture
 def reports(spark):
-    days = ({"row_id": -day, "store_id": 1, "sale_date": date(2024, 1, day), "sales_amount": day} for day in range(1, 10))
+    days = (
+        {"row_id": -day, "store_id": 1, "sale_date": date(2024, 1, day), "sales_amount": day} for day in range(1, 10)
+    )
     return frame(spark, days, schemas.STORE_DAYS)
 
 

@@ -67,7 +67,8 @@ def replay(spark, tmp_path, monkeypatch):
 
 @pytest.fixture(scope="module")
 def band_model(spark, small_data, tmp_path_factory):
-    examples, path = Examples.split(read_table(spark, small_data, "training_rows"), "example_id"), str(tmp_path_factory.mktemp("model"))
+    path = str(tmp_path_factory.mktemp("model"))
+    examples = Examples.split(read_table(spark, small_data, "training_rows"), "example_id")
     examples.bundle(examples.fit(ForestSettings(tree_count=3, max_depth=3))).save(spark, path)
     return path
 
@@ -83,7 +84,8 @@ def test_release_ingest(spark, odd_data, replay, output):
 
 def test_role_profiles(spark, odd_data, replay, output):
     index = read_table(spark, odd_data, "price_index")
-    table = replay(odd_data, "releases", schemas.RELEASES, lambda sheet: start_role_profiles(sheet, index, AS_OF, output))
+    start = partial(start_role_profiles, price_index=index, as_of=AS_OF, output=output)
+    table = replay(odd_data, "releases", schemas.RELEASES, start)
     assert_matches_sql(table.select(*ROLE_KEY, *PROFILER.measures, "tier"), streams.STREAM_ROLE_PROFILES_SQL, odd_data)
 
 
@@ -102,14 +104,16 @@ def test_accuracy_monitor(odd_data, replay, output):
 def test_request_scoring(spark, odd_data, replay, output, tmp_path):
     model_dir, prepared = str(tmp_path / "model"), stores.store_features(read_table(spark, odd_data, "store_days"))
     forest = stores.train_sales_model(prepared, FIRST_TEST_DAY, model_dir, replace(stores.SALES_FOREST, tree_count=3))
-    table = replay(odd_data, "score_requests", schemas.SCORE_REQUESTS, lambda requests: start_request_scoring(requests, model_dir, output))
+    start = partial(start_request_scoring, model_dir=model_dir, output=output)
+    table = replay(odd_data, "score_requests", schemas.SCORE_REQUESTS, start)
     assert_rows(table, answer_requests(read_table(spark, odd_data, "score_requests"), forest))
     refused = StoredTable(spark, f"{output}/quarantine").read()
     assert_rows(refused.select("request_id", "status"), table.where("status != 'ok'").select("request_id", "status"))
 
 
 def test_band_scoring(spark, small_data, band_model, replay, output):
-    table = replay(small_data, "training_rows", schemas.TRAINING_ROWS, lambda rows: start_band_scoring(rows, band_model, output))
+    start = partial(start_band_scoring, model_dir=band_model, output=output)
+    table = replay(small_data, "training_rows", schemas.TRAINING_ROWS, start)
     in_one_batch = Bundle.load(spark, band_model).forest.predict(read_table(spark, small_data, "training_rows"), "band")
     assert_rows(table, in_one_batch.select("example_id", "opening_band", "band"))
 

@@ -90,6 +90,10 @@ def test_the_backtest_uses_no_revenue_from_the_release_day_or_later(spark, odd_d
     films = read_films(spark, odd_data).where("adjusted_opening BETWEEN 0 AND 7e8")
     changed = films.withColumn("adjusted_opening", F.expr("if(release_date >= '2023-07-01', 4e8, adjusted_opening)"))
     up_to_the_day = films.where("release_date <= '2023-07-01'").select("row_id")
-    first, second = (run_backtest(rows, [1980, 2023], TINY_FOREST).join(up_to_the_day, "row_id").drop(LABEL) for rows in (films, changed))
+    first, second = (
+        run_backtest(rows, [1980, 2023], TINY_FOREST).join(up_to_the_day, "row_id").drop(LABEL)
+        for rows in (films, changed)
+    )
     assert_rows(first, second)
-    assert_rows(first.selectExpr("release_year", "trained_rows = 0", "predicted_band IS NULL").distinct(), [(1980, True, True), (2023, False, False)])
+    untrained = first.selectExpr("release_year", "trained_rows = 0", "predicted_band IS NULL").distinct()
+    assert_rows(untrained, [(1980, True, True), (2023, False, False)])
