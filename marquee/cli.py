@@ -28,6 +28,7 @@ from marquee.plans.requests import answer_requests
 from marquee.plans.training import TrainingPlan, train_band_model
 from marquee.plans.workflow import WorkflowSettings, run_workflow
 from marquee.queries.catalog import QUERIES
+from marquee.queries.common import OUTPUT_SETTING
 from marquee.session import build_session
 from marquee.sources.csv_files import is_csv, write_csv
 from marquee.sources.inputs import read_path, read_stream
@@ -55,6 +56,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--id-column": {"default": "row_id", "help": "the unique id of a row (default: %(default)s)"},
     "--candidates": {"type": int, "default": SearchPlan.candidates, "help": "settings to try (default: %(default)s)"},
     "--tree-budget": {"type": float, "default": SearchPlan.tree_budget, "help": "factor on the searched tree counts"},
+    "--parallel-fits": {"type": int, "default": SearchPlan.parallel_fits, "help": "search fits to run side by side"},
     "--threshold": {"type": float, "default": settings.ACCURACY_THRESHOLD, "help": "the accuracy to reach"},
     "--approval-status": {"default": settings.APPROVAL_STATUS, "help": "status of a registered model"},
     "--model-group": {"default": WorkflowSettings.model_group, "help": "the model family to register in"},
@@ -65,10 +67,11 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--load": {"required": True, "help": "a name for this load; a name is taken only once"},
     "--every": {"help": "trigger interval such as '1 minute' (default: take what has arrived, then stop)"},
     "--data": {"required": True, "help": "folder with one NAME.parquet per table"},
+    "--keep": {"help": "folder in which to keep the tables and models written on the way"},
     "name": {"choices": sorted(QUERIES), "metavar": "QUERY", "help": "one of: %(choices)s"},
 }
 _SHEET = ("--input", "--line-breaks", "--drop", "--price-index")
-_SEARCH = ("--candidates", "--tree-budget")
+_SEARCH = ("--candidates", "--tree-budget", "--parallel-fits")
 _PUBLISHING = ("--threshold", "--approval-status", "--model-group", "--registry")
 
 
@@ -102,7 +105,7 @@ def _as_of(args: Namespace) -> datetime:
 
 
 def _training_plan(args: Namespace) -> TrainingPlan:
-    return TrainingPlan(SearchPlan(args.candidates, args.tree_budget))
+    return TrainingPlan(SearchPlan(args.candidates, args.tree_budget, args.parallel_fits))
 
 
 def _write(rows: DataFrame, path: str) -> None:
@@ -259,9 +262,11 @@ def stream_accuracy(spark: SparkSession, args: Namespace) -> None:
     start_accuracy_monitor(log, args.output, args.threshold, args.every).wait()
 
 
-@_command("name", "--data", "--output")
+@_command("name", "--data", "--output", "--keep")
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query or report over a data folder."""
+    if args.keep:
+        spark.conf.set(OUTPUT_SETTING, args.keep)
     _write(QUERIES[args.name](spark, args.data), args.output)
 
 

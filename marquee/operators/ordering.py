@@ -63,7 +63,8 @@ class _Blocks:
         """Choose cut points from a sample and look each row's block up among them.
 
         The sample only balances the blocks. The cut points become constants of the plan, so a row lands in the same
-        block in every scan and every retry, and the table need not be stored.
+        block in every scan and every retry. `repartitionByRange` samples anew for each use, so with it the sorted
+        table would have to be stored and then shuffled a second time.
         """
         spark, total = rows.sparkSession, max(rows.count(), 1)
         useful = max(spark.sparkContext.defaultParallelism, total / rows_per_task(spark))

@@ -12,11 +12,12 @@ from marquee.functions.categories import collapse, first_match, indicator_flags,
 from marquee.functions.dates import calendar_parts, is_malformed_date, parse_date
 from marquee.functions.lists import first_item, first_items
 from marquee.functions.values import finite, quoted
-from marquee.operators.columns import drop_columns, drop_incomplete, require_columns, with_columns_once
+from marquee.operators.columns import drop_columns, drop_incomplete, require_columns, select_columns, with_columns_once
 from marquee.plans import settings
 from marquee.sources.csv_files import read_csv
 from marquee.sources.folders import stage
 from marquee.sources.inputs import literal_table
+from marquee.sources.stored import StoredTable
 
 OUT_OF_BANDS = -1
 _GENRE_SLOTS = ("genre_1", "genre_2")
@@ -51,6 +52,15 @@ def malformed_dates(sheet: DataFrame) -> DataFrame:
     return sheet.where(is_malformed_date("release_date"))
 
 
+def clean_and_quarantine(
+    sheet: DataFrame, quarantine: str, unused: Sequence[str] = settings.UNUSED_SHEET_COLUMNS
+) -> DataFrame:
+    """The clean releases, after writing the rows with malformed dates as the table at `quarantine`."""
+    clean = clean_releases(sheet, unused)
+    StoredTable(sheet.sparkSession, quarantine).replace(malformed_dates(sheet))
+    return clean
+
+
 def built_in_price_index(spark: SparkSession) -> DataFrame:
     """The price index to use where none is supplied."""
     years = enumerate(settings.PRICE_MULTIPLIERS, settings.FIRST_INDEX_YEAR)
@@ -59,14 +69,17 @@ def built_in_price_index(spark: SparkSession) -> DataFrame:
 
 
 def _by_release_year(price_index: DataFrame) -> DataFrame:
-    require_columns(price_index, ["index_year", "multiplier"])
-    return price_index.selectExpr("int(index_year) AS release_year", "double(multiplier) AS multiplier")
+    """One multiplier per year. An index that gives a year two different ones stops the job."""
+    years = select_columns(price_index, ["index_year", "multiplier"]).coalesce(1)
+    conflict = "raise_error('The price index lists a year with different multipliers')"
+    multiplier = F.expr(f"double(if(min(multiplier) < max(multiplier), {conflict}, max(multiplier))) AS multiplier")
+    return years.groupBy(F.expr("int(index_year) AS release_year")).agg(multiplier)
 
 
 def adjust_for_inflation(releases: DataFrame, price_index: DataFrame, how: str = "inner") -> DataFrame:
     """Add `release_year`, `multiplier` and `adjusted_opening`. Years outside the index drop out unless `how='left'`.
 
-    The index has one row per year and dates have four-digit years, which bounds the broadcast at 9,999 rows.
+    The index is reduced to one row per four-digit year, which bounds the broadcast at 9,999 rows.
     """
     multipliers = F.broadcast(_by_release_year(price_index).where("release_year BETWEEN 1 AND 9999"))
     joined = releases.withColumn("release_year", F.year("release_date")).join(multipliers, "release_year", how)

@@ -41,7 +41,7 @@ def predict_planned_releases(planned_releases: DataFrame, model_dir: str, output
     """Replace the table at `output` with one row per plan: 'scored' with its band, or 'incomplete' without one."""
     spark = planned_releases.sparkSession
     bundle = Bundle.load(spark, model_dir)
-    plans = parse_plans(planned_releases)
+    plans = stage(parse_plans(planned_releases), "plans")
     prepared = FeatureSpace.from_bundle(bundle).plan_features(plans)
     predicted = bundle.forest.predict(prepared, "predicted_band", "plan_id")
     scored = predicted.selectExpr("plan_id", "'scored' AS status", "predicted_band")

@@ -1,7 +1,7 @@
 """Every job as a function of a session and a data folder, which holds one Parquet table per name.
 
-Whatever a job writes goes to a scratch folder that lasts as long as the application; the same jobs take lasting
-output folders in `marquee.plans`, `marquee.streaming` and on the command line.
+The tables and models that a query writes on the way go to the folder in `spark.marquee.queryOutputDir`, which should
+be a different one for each query. If that is not set, they last only as long as the application.
 
 Where SQL can state a result, a constant beside the query does so in DuckDB's dialect, and the tests compare the two.
 """

@@ -12,6 +12,7 @@ from marquee.sources.folders import scratch_folder
 from marquee.sources.inputs import read_table
 from marquee.sources.stored import StoredTable
 
+OUTPUT_SETTING = "spark.marquee.queryOutputDir"
 AS_OF = datetime(2024, 6, 30, 12)
 
 
@@ -26,9 +27,15 @@ def read_films(spark: SparkSession, data_dir: str, spread: bool = True) -> DataF
     return adjust_for_inflation(read_clean_releases(spark, data_dir, spread), price_index)
 
 
+def output_folder(spark: SparkSession, name: str) -> str:
+    """Where a query puts a table or a model: in the folder that the session names, else in a scratch folder."""
+    lasting = spark.conf.get(OUTPUT_SETTING, None)
+    return f"{lasting}/{name}" if lasting else scratch_folder(spark, name)
+
+
 def store(rows: DataFrame, name: str) -> DataFrame:
-    """Write rows as a table in a scratch folder, and return them as stored."""
-    return StoredTable(rows.sparkSession, scratch_folder(rows.sparkSession, name)).replace(rows)
+    """Write rows as the table `name`, and return them as stored."""
+    return StoredTable(rows.sparkSession, output_folder(rows.sparkSession, name)).replace(rows)
 
 
 def date_sql(text: str) -> str:

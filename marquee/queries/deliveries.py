@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.plans.deliveries import REQUIRED_HEADERS, infer_field_types, ingest_deliveries
-from marquee.queries.common import fields_sql, number_sql, present_sql
-from marquee.sources.folders import scratch_folder
+from marquee.queries.common import fields_sql, number_sql, output_folder, present_sql
 from marquee.sources.inputs import read_table
 
 _RECORDS = f"""
@@ -18,7 +17,7 @@ records AS (
 
 def release_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered record as the ingest stored it: typed if it is readable, else only with its status."""
-    stored = ingest_deliveries(read_table(spark, data_dir, "release_lines"), scratch_folder(spark, "deliveries"))
+    stored = ingest_deliveries(read_table(spark, data_dir, "release_lines"), output_folder(spark, "deliveries"))
     good = stored.records.select("line_id", F.lit("ok").alias("status"), "film_id", *REQUIRED_HEADERS)
     return good.unionByName(stored.quarantine.select("line_id", "status"), allowMissingColumns=True)
 

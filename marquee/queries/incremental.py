@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from marquee.plans.incremental import FilmCatalog, ProfileStore, merge_action
 from marquee.plans.settings import SHEET_COLUMNS
 from marquee.plans.talent import ROLE_KEY
-from marquee.queries.common import AS_OF, finite_sql, read_films
+from marquee.queries.common import AS_OF, finite_sql, output_folder, read_films
 from marquee.queries.talent import MEASURES, PROFILE_TABLES
-from marquee.sources.folders import scratch_folder
 from marquee.sources.inputs import read_table
 from marquee.sources.stored import Load
 
@@ -25,7 +24,7 @@ _MERGE_ACTION = f"""
 def film_catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue of one current row per film after the refresh, and what the refresh did to each row."""
     sheet = read_table(spark, data_dir, "releases")
-    catalog = FilmCatalog(spark, scratch_folder(spark, "catalog"))
+    catalog = FilmCatalog(spark, output_folder(spark, "catalog"))
     for load, belongs in _LOADS.items():
         catalog.merge(sheet.where(belongs), load)
     return catalog.films.read().select("film_id", *SHEET_COLUMNS, "version_count", merge_action(_REFRESH))
@@ -43,7 +42,7 @@ QUALIFY row_number() OVER (PARTITION BY film_id ORDER BY loaded_at DESC, row_id
 def profile_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored role profiles after a refresh that reads only the new releases, and what it did to each."""
     films = read_films(spark, data_dir)
-    profiles = ProfileStore(spark, scratch_folder(spark, "profile-store"), AS_OF)
+    profiles = ProfileStore(spark, output_folder(spark, "profile-store"), AS_OF)
     for load, belongs in _LOADS.items():
         profiles.merge(films.where(belongs), load)
     return profiles.read().select(*ROLE_KEY, *MEASURES, merge_action(_REFRESH))

@@ -14,6 +14,7 @@ from marquee.queries.common import (
     FILM_TABLES,
     date_sql,
     item_sql,
+    output_folder,
     read_clean_releases,
     read_films,
     store,
@@ -24,9 +25,7 @@ from marquee.sources.inputs import read_table
 def release_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete releases with parsed dates. Rows with a malformed date are written to a quarantine."""
     sheet = read_table(spark, data_dir, "releases")
-    clean = releases.clean_releases(sheet)
-    store(releases.malformed_dates(sheet), "quarantine")
-    return clean.select(*settings.SHEET_COLUMNS)
+    return releases.clean_and_quarantine(sheet, output_folder(spark, "quarantine")).select(*settings.SHEET_COLUMNS)
 
 
 RELEASE_CLEANING_SQL = f"WITH {FILM_TABLES} SELECT * EXCLUDE (loaded_at) FROM clean"

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marquee.operators.metrics import average_scores
 from marquee.plans import run_reports
 from marquee.plans.registry import Registry, judge_reports
-from marquee.queries.common import finite_sql, store
-from marquee.sources.folders import scratch_folder
+from marquee.queries.common import finite_sql, output_folder, store
 from marquee.sources.inputs import read_table
 
 TEST_ENTRIES = """
@@ -80,7 +79,7 @@ GROUP BY 1, 2
 
 def metrics_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's test accuracy as the JSON document that the gate reads, written and read back."""
-    path = f"{scratch_folder(spark, 'metrics')}/documents"
+    path = f"{output_folder(spark, 'metrics')}/documents"
     return run_reports.export_metrics_documents(read_table(spark, data_dir, "scored_rows"), path)
 
 
@@ -151,7 +150,7 @@ FROM gated
 
 def model_registry_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registry after every evaluated model that passes the gate has become the next version of its group."""
-    registry = Registry(spark, scratch_folder(spark, "registry"))
+    registry = Registry(spark, output_folder(spark, "registry"))
     registry.publish(read_table(spark, data_dir, "eval_reports"))
     return registry.versions.read().select(
         "report_id", "model_group", "model_version", "accuracy", "approval_status", "model_path"

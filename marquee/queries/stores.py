@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marquee.plans import stores
 from marquee.plans.stores import CALENDAR_COLUMNS, NUMERIC_FEATURES, SALES, STORE_FEATURES, TEXT_FEATURES
-from marquee.queries.common import finite_sql, store
-from marquee.sources.folders import scratch_folder
+from marquee.queries.common import finite_sql, output_folder, store
 from marquee.sources.inputs import read_table
 
 FIRST_TEST_DAY = date(2024, 5, 1)
@@ -116,5 +115,5 @@ SELECT row_id, {", ".join(STORE_FEATURES)} FROM {filled_sql("history", "true", N
 def store_sales_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the sales model, and test it on the latest two months."""
     prepared = stores.store_features(read_table(spark, data_dir, "store_days"))
-    forest = stores.train_sales_model(prepared, FIRST_TEST_DAY, scratch_folder(spark, "sales-model"))
+    forest = stores.train_sales_model(prepared, FIRST_TEST_DAY, output_folder(spark, "sales-model"))
     return stores.predict_known_sales(prepared, forest, FIRST_TEST_DAY)

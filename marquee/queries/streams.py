@@ -7,12 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from marquee.plans.settings import LABEL
 from marquee.plans.stores import store_features, train_sales_model
 from marquee.plans.talent import ROLE_KEY
-from marquee.queries.common import AS_OF, FILM_TABLES
+from marquee.queries.common import AS_OF, FILM_TABLES, output_folder
 from marquee.queries.models import save_compact_model
 from marquee.queries.reports import TEST_ENTRIES
 from marquee.queries.stores import FIRST_TEST_DAY, REPORTS
 from marquee.queries.talent import MEASURES, PROFILE_TABLES
-from marquee.sources.folders import scratch_folder
 from marquee.sources.inputs import read_stream, read_table, table_path
 from marquee.streaming import schemas
 from marquee.streaming.monitor import start_accuracy_monitor
@@ -24,7 +23,7 @@ from marquee.streaming.stores import start_store_features
 def stream_release_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of cleaned, adjusted and labelled releases that the ingest stream has appended to."""
     sheet = read_stream(spark, table_path(data_dir, "releases"), schemas.RELEASES)
-    job = start_release_ingest(sheet, read_table(spark, data_dir, "price_index"), scratch_folder(spark, "ingest"))
+    job = start_release_ingest(sheet, read_table(spark, data_dir, "price_index"), output_folder(spark, "ingest"))
     return job.wait().read().select("row_id", "release_date", "cast_1", "first_director", "adjusted_opening", LABEL)
 
 
@@ -37,7 +36,7 @@ def stream_role_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every person's profile and tier in every role, as kept current by the stream of film rows."""
     sheet = read_stream(spark, table_path(data_dir, "releases"), schemas.RELEASES)
     price_index = read_table(spark, data_dir, "price_index")
-    job = start_role_profiles(sheet, price_index, AS_OF, scratch_folder(spark, "profiles"))
+    job = start_role_profiles(sheet, price_index, AS_OF, output_folder(spark, "profiles"))
     return job.wait().read().select(*ROLE_KEY, *MEASURES, "tier")
 
 
@@ -47,7 +46,7 @@ STREAM_ROLE_PROFILES_SQL = f"WITH {PROFILE_TABLES} SELECT * FROM profiles"
 def stream_store_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lag and the trailing means that each store's next report would get, late reports included."""
     reports = read_stream(spark, table_path(data_dir, "store_days"), schemas.STORE_DAYS)
-    return start_store_features(reports, scratch_folder(spark, "stores")).wait().read()
+    return start_store_features(reports, output_folder(spark, "stores")).wait().read()
 
 
 STREAM_STORE_FEATURES_SQL = f"""
@@ -65,21 +64,21 @@ def stream_band_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The band that a saved model predicts for each arriving feature row."""
     _, model_dir = save_compact_model(spark, data_dir)
     rows = read_stream(spark, table_path(data_dir, "training_rows"), schemas.TRAINING_ROWS)
-    return start_band_scoring(rows, model_dir, scratch_folder(spark, "predictions")).wait().read()
+    return start_band_scoring(rows, model_dir, output_folder(spark, "predictions")).wait().read()
 
 
 def stream_request_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved sales model's answer to each arriving request, or the reason to refuse it."""
-    model_dir = scratch_folder(spark, "sales-model")
+    model_dir = output_folder(spark, "sales-model")
     train_sales_model(store_features(read_table(spark, data_dir, "store_days")), FIRST_TEST_DAY, model_dir)
     requests = read_stream(spark, table_path(data_dir, "score_requests"), schemas.SCORE_REQUESTS)
-    return start_request_scoring(requests, model_dir, scratch_folder(spark, "answers")).wait().read()
+    return start_request_scoring(requests, model_dir, output_folder(spark, "answers")).wait().read()
 
 
 def stream_accuracy_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's daily and running test accuracy against the publishing threshold."""
     log = read_stream(spark, table_path(data_dir, "scored_rows"), schemas.SCORED_ROWS)
-    return start_accuracy_monitor(log, scratch_folder(spark, "monitor")).wait().read()
+    return start_accuracy_monitor(log, output_folder(spark, "monitor")).wait().read()
 
 
 STREAM_ACCURACY_MONITOR_SQL = f"""

@@ -26,6 +26,8 @@ RECOMMENDED_SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # The JVM interprets longer methods instead of compiling them, so a very wide stage is better off split up.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Searches and streams run the same few hundred pieces of generated code again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression dominates the planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -15,6 +15,7 @@ from marquee.sources.stored import StoredTable
 
 BYTES_PER_BATCH = 64 * 2**30
 _ROW_GROUP_BYTES = 128 * 2**20
+_MIN_TASK_BYTES = 64 * 2**10
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -26,12 +27,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread_by: str | N
     """One table of a data folder.
 
     A single file no larger than a row group is scanned by one task. Where much work per row follows, name an id in
-    `spread_by` to have such a file dealt out over all cores; larger tables are left as they are.
+    `spread_by` to have such a file dealt out over the cores; larger tables are left as they are.
     """
     path = table_path(data_dir, name)
     rows = spark.read.parquet(path)
-    if spread_by and is_file(spark, path) and size_in_bytes(spark, path) <= _ROW_GROUP_BYTES:
-        return rows.repartition(spark.sparkContext.defaultParallelism, spread_by)
+    if spread_by and is_file(spark, path) and (size := size_in_bytes(spark, path)) <= _ROW_GROUP_BYTES:
+        tasks = min(spark.sparkContext.defaultParallelism, size // _MIN_TASK_BYTES)
+        return rows.repartition(tasks, spread_by) if tasks > 1 else rows
     return rows
 
 

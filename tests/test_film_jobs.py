@@ -3,6 +3,7 @@
 from datetime import date
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from marquee.operators.columns import MissingColumnError, count_duplicates
@@ -50,6 +51,13 @@ def test_built_in_price_index(spark, how, unindexed):
     assert_rows(adjusted.select("release_year", "adjusted_opening"), [(1980, 1657.0), (2024, 100.0), *unindexed])
 
 
+def test_a_price_index_may_repeat_a_year_but_not_contradict_itself(spark, sheet):
+    index, clean = releases.built_in_price_index(spark), releases.clean_releases(sheet)
+    assert_rows(releases.adjust_for_inflation(clean, index.union(index)), releases.adjust_for_inflation(clean, index))
+    with pytest.raises(PySparkException, match="different multipliers"):
+        releases.adjust_for_inflation(clean, index.union(index.withColumn("multiplier", F.lit(2.0)))).collect()
+
+
 def test_duplicates_are_counted_not_removed(spark):
     assert_rows(count_duplicates(frame(spark, zip("xxxy"), "text string")), [(4, 2, 2, 1)])
 

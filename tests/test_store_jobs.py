@@ -1,5 +1,7 @@
 """Store features, against a history worked out by hand."""
 
+import json
+from collections import defaultdict
 from datetime import date
 from pathlib import Path
 
@@ -8,9 +10,12 @@ import pytest
 
 from marquee.operators.columns import MissingColumnError
 from marquee.plans import stores
+from marquee.plans.requests import answer_requests
+from marquee.queries.requests import request_feature_build
 from marquee.queries.stores import store_series_sort
+from marquee.sources.inputs import read_table
 from marquee.streaming import schemas
-from tests.support import assert_rows, frame
+from tests.support import TINY_FOREST, assert_rows, frame
 
 
 @pytest.fixture
@@ -38,6 +43,16 @@ def test_an_absent_column_is_named(reports):
         stores.store_features(reports.drop("assortment"))
 
 
+def test_an_answer_lists_the_predictions_of_its_prepared_records_in_order(spark, odd_data, tmp_path):
+    history = stores.store_features(read_table(spark, odd_data, "store_days"))
+    forest = stores.train_sales_model(history, date.max, str(tmp_path), TINY_FOREST)
+    expected = defaultdict(list)
+    for row in forest.predict(request_feature_build(spark, odd_data), "sales").orderBy("row_position").collect():
+        expected[row.request_id].append(row.sales)
+    answers = answer_requests(read_table(spark, odd_data, "score_requests"), forest).where("status = 'ok'").collect()
+    assert {row.request_id: json.loads(row.response_json) for row in answers} == expected
+
+
 def test_the_sorted_history_is_written_in_order(spark, small_data):
     files = sorted(Path(uri.removeprefix("file:")) for uri in store_series_sort(spark, small_data).inputFiles())
     positions = [position for file in files for position in pq.read_table(file)["table_position"].to_pylist()]
