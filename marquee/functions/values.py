@@ -57,7 +57,7 @@ def inferred_type(value: Column | str) -> Column:
         .when(decimal_number(value).isNotNull(), 1)
         .otherwise(2)
     )
-    return F.get(F.lit(["bigint", "double", "string"]), F.coalesce(F.max(width), F.lit(1)))
+    return F.get(F.lit(["bigint", "double", "string"]), F.max(width))
 
 
 def ratio_or_zero(part: Column | str, whole: Column | str) -> Column:

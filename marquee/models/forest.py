@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 from typing import Any
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from marquee.models.encoding import FEATURES, TARGET, Amounts, Classes, Inputs
 from marquee.operators.columns import require_columns, select_columns
 from marquee.operators.splits import SEED
-from marquee.session import CONCURRENT_JOBS, max_grove_leaves, run_concurrently
+from marquee.session import CONCURRENT_JOBS, cached, max_grove_leaves, run_concurrently
 from marquee.sources.folders import checkpoint_root, scratch_folder, stage
 
 log = logging.getLogger(__name__)
@@ -104,29 +104,39 @@ class Forest:
         Every task gets the whole forest, and nothing is shuffled. If a unique `id_column` is named, several groves
         instead vote in a job each and the votes are added up by id, which works for a forest of any size.
         """
-        vectors, numbers = self.inputs.with_vector(rows), range(len(self.groves))
-        if id_column is None or len(numbers) == 1:
-            votes = [f"_votes_{number}" for number in numbers]
-            for number in numbers:
-                vectors = self.target.vote(vectors, self.grove(number), votes[number])
-            decision = self.target.decide(F.array(*votes), self.settings.tree_count)
-            return vectors.withColumn(output, decision).drop(FEATURES, *votes)
-
+        return self.predict_vectors(self.inputs.with_vector(rows), output, id_column)
+
+    def predict_vectors(self, vectors: DataFrame, output: str, id_column: str | None = None) -> DataFrame:
+        """Like `predict`, for rows that already have their feature vector, which is then dropped."""
+        if id_column is not None and len(self.groves) > 1:
+            rows = vectors.drop(FEATURES)
+            decided = self._predict_by_grove(vectors, output, id_column)
+            return select_columns(rows.join(decided, id_column), [*rows.columns, output])
+        votes = [f"_votes_{number}" for number in range(len(self.groves))]
+        for number, name in enumerate(votes):
+            vectors = self.target.vote(vectors, self.grove(number), name)
+        decision = self.target.decide(F.array(*votes), self.settings.tree_count)
+        return vectors.withColumn(output, decision).drop(FEATURES, *votes)
+
+    def _predict_by_grove(self, vectors: DataFrame, output: str, id_column: str) -> DataFrame:
         def ballot(number: int) -> DataFrame:
             voted = self.target.vote(vectors, self.grove(number), "_votes")
             return stage(voted.select(id_column, F.lit(number).alias("_grove"), "_votes"), "votes")
 
-        ballots = run_concurrently(rows.sparkSession, [partial(ballot, number) for number in numbers], self.at_once)
+        jobs = [partial(ballot, number) for number in range(len(self.groves))]
+        ballots = reduce(DataFrame.union, run_concurrently(vectors.sparkSession, jobs, self.at_once))
         # Adding in the groves' order makes both ways of predicting agree to the last bit.
         in_order = F.sort_array(F.collect_list(F.struct("_grove", "_votes")))["_votes"]
-        decision = self.target.decide(in_order, self.settings.tree_count).alias(output)
-        decided = reduce(DataFrame.union, ballots).groupBy(id_column).agg(decision)
-        return select_columns(rows.join(decided, id_column), [*rows.columns, output])
+        return ballots.groupBy(id_column).agg(self.target.decide(in_order, self.settings.tree_count).alias(output))
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Examples laid out once, to fit any number of forests on."""
+    """Examples with their inputs and target encoded for MLlib.
+
+    Before a fit they are laid out by id alone, so the same examples and seed give the same forest on any cluster, and
+    a partition that is recomputed after a failure draws the same bootstrap sample again.
+    """
 
     rows: DataFrame
     inputs: Inputs
@@ -134,6 +144,28 @@ class TrainingSet:
     target_column: str
     id_column: str
     size: int
+    partitions: int = 0
+
+    @classmethod
+    def of(cls, rows: DataFrame, features: Sequence[str], target: str, id_column: str) -> TrainingSet:
+        """Encode examples. A text target is classified and a numeric one regressed; other columns are carried along."""
+        types = dict(require_columns(rows, [id_column, *features, target]).dtypes)
+        encoding, size = (Classes if types[target] == "string" else Amounts).fit(rows, target)
+        if not size:
+            raise ValueError("There are no rows to train on")
+        inputs = Inputs.fit(rows, features, MAX_BINS)
+        encoded = inputs.with_vector(rows).drop(*features).select("*", encoding.encode(target))
+        return cls(encoded, inputs, encoding, target, id_column, size)
+
+    @contextmanager
+    def shared_by(self, fits_at_once: int) -> Iterator[TrainingSet]:
+        """The examples laid out once and cached for the length of a block, for fits that run side by side."""
+        if self.partitions:
+            yield self
+            return
+        laid_out = self._laid_out(fits_at_once)
+        with cached(laid_out.rows):
+            yield laid_out
 
     def where(self, condition: str) -> TrainingSet:
         """A subset with the same layout and encodings. Its `size` stays, as an upper bound."""
@@ -154,23 +186,31 @@ class TrainingSet:
         at_once = max(1, min(CONCURRENT_JOBS // fits_at_once, trees, trees * leaves // MIN_GROVE_LEAVES))
         count = max(at_once, math.ceil(trees / (limit // leaves)))
         shelf = scratch_folder(spark, "groves") if count > at_once else None
+        # MLlib cuts the lineage of deep trees by checkpointing, provided that a folder is set.
+        checkpoint_root(spark)
 
-        tasks = tasks_for(self.size, at_once * fits_at_once)
-        rows = self.rows if tasks == tasks_for(self.size) else _lay_out(self.rows, self.id_column, tasks)
-        vectors = self.inputs.with_vector(rows).select(FEATURES, self.target.encode(self.target_column))
-
-        def grow(number: int) -> Any:
+        def grow(examples: TrainingSet, number: int) -> Any:
             share = replace(settings, tree_count=len(range(number, trees, count)))
             # MLlib adds the partition number to the seed, so the groves' seeds lie far apart.
-            grove = self._estimator(share, seed + (number << 32)).fit(vectors)
+            grove = self._estimator(share, seed + (number << 32)).fit(examples.rows.select(FEATURES, TARGET))
             if shelf is None:
                 return grove
             grove.save(f"{shelf}/{number}")
             return f"{shelf}/{number}"
 
-        groves = run_concurrently(spark, [partial(grow, number) for number in range(count)], at_once)
+        # A single grove needs no cache, because MLlib keeps its own binned copy of the rows.
+        laid_out = self.shared_by(at_once) if count > 1 else nullcontext(self._laid_out(fits_at_once))
+        with laid_out as examples:
+            groves = run_concurrently(spark, [partial(grow, examples, number) for number in range(count)], at_once)
         return Forest(self.inputs, self.target, settings, groves, at_once)
 
+    def _laid_out(self, fits_at_once: int) -> TrainingSet:
+        if self.partitions:
+            return self
+        tasks = tasks_for(self.size, fits_at_once)
+        rows = self.rows.repartition(tasks, self.id_column).sortWithinPartitions(self.id_column)
+        return replace(self, rows=rows, partitions=tasks)
+
     def _estimator(self, settings: ForestSettings, seed: int) -> Any:
         return self.target.estimator(
             featuresCol=FEATURES,
@@ -187,33 +227,9 @@ class TrainingSet:
         )
 
 
-def _lay_out(rows: DataFrame, id_column: str, tasks: int) -> DataFrame:
-    return rows.repartition(tasks, id_column).sortWithinPartitions(id_column)
-
-
-@contextmanager
-def training_set(rows: DataFrame, features: Sequence[str], target: str, id_column: str) -> Iterator[TrainingSet]:
-    """Lay examples out and keep them cached while in use. A text target is classified and a numeric one regressed.
-
-    The layout depends on the ids alone, so the same examples and seed give the same forest on any cluster, and a
-    partition that is recomputed after a failure draws the same bootstrap sample again.
-    """
-    # MLlib cuts the lineage of deep trees by checkpointing, provided that a folder is set.
-    checkpoint_root(rows.sparkSession)
-    types = dict(require_columns(rows, [id_column, *features, target]).dtypes)
-    fitted_target, size = (Classes if types[target] == "string" else Amounts).fit(rows, target)
-    if not size:
-        raise ValueError("There are no rows to train on")
-    laid_out = _lay_out(rows, id_column, tasks_for(size)).persist()
-    try:
-        yield TrainingSet(laid_out, Inputs.fit(laid_out, features, MAX_BINS), fitted_target, target, id_column, size)
-    finally:
-        laid_out.unpersist()
-
-
 def fit_forest(
     rows: DataFrame, features: Sequence[str], target: str, id_column: str, settings: ForestSettings, seed: int = SEED
 ) -> Forest:
     """Fit a single forest."""
-    with training_set(select_columns(rows, [id_column, *features, target]), features, target, id_column) as examples:
-        return examples.fit(settings, seed)
+    needed = select_columns(rows, [id_column, *features, target])
+    return TrainingSet.of(needed, features, target, id_column).fit(settings, seed)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions.values import as_column, finite
@@ -36,7 +36,7 @@ def fit_fills(
 def fill_gaps(rows: DataFrame, fills: Mapping[str, float | str]) -> DataFrame:
     """Replace nulls, NaN and infinities. Numbers become doubles, because a median of integers can end in a half."""
 
-    def filled(name: str, fill: float | str):
+    def filled(name: str, fill: float | str) -> Column:
         value = as_column(name).cast("string") if isinstance(fill, str) else finite(as_column(name).cast("double"))
         return F.coalesce(value, F.lit(fill))
 

@@ -91,8 +91,8 @@ def parse_records(lines: DataFrame) -> DataFrame:
 def ingest_deliveries(lines: DataFrame, output: str, strict_headers: bool = False) -> Ingested:
     """Add readable records to a typed table and the others to a quarantine. Lines already stored are skipped.
 
-    Fields are taken by position. A file whose header lacks a required name is recorded in the `headers` table and
-    logged; with `strict_headers` it stops the job before any record is written.
+    Files must be delivered whole, and fields are taken by position. A file whose header lacks a required name is
+    recorded in the `headers` table and logged; with `strict_headers` it stops the job before any record is written.
     """
     spark = lines.sparkSession
     records = StoredTable(spark, f"{output}/records")

@@ -35,12 +35,12 @@ def _gets_a_row(keep_codirected: bool) -> Column:
 
 
 def weighted_profiles(films: DataFrame, as_of: datetime, keep_codirected: bool = False) -> DataFrame:
-    """Staged role profiles, each with the number of feature table rows that will show it.
+    """Role profiles, each with the number of feature table rows that will show it.
 
     Statistics of the feature table can then be fitted on the profiles, without joining them to the films.
     """
     weight = {_TABLE_ROWS: F.count_if(_gets_a_row(keep_codirected))}
-    return stage(talent.role_profiles(films, as_of, weight), "profiles")
+    return talent.role_profiles(films, as_of, weight)
 
 
 def with_tier_codes(profiles: DataFrame) -> DataFrame:
@@ -76,7 +76,12 @@ class FeatureSpace:
 
         Co-directed films always feed the profiles, but get a row in the feature table only if `keep_codirected`.
         """
-        profiles = weighted_profiles(films, as_of, keep_codirected)
+        profiles = stage(weighted_profiles(films, as_of, keep_codirected), "profiles")
+        return cls.from_profiles(profiles, as_of, keep_codirected)
+
+    @classmethod
+    def from_profiles(cls, profiles: DataFrame, as_of: datetime, keep_codirected: bool = False) -> FeatureSpace:
+        """Fit the scaling on a stored table of `weighted_profiles`."""
         by_role = (
             f"if(role_name = '{role}', {measure}, NULL) AS {role}_{measure}"
             for role in ROLES

@@ -117,8 +117,8 @@ def tiers_by_year(films: DataFrame) -> DataFrame:
 
 def actor_profiles(films: DataFrame, as_of: datetime) -> DataFrame:
     """One profile per actor over credits at any billing position, with the number of leads among them."""
-    billed = films.withColumns({"lead": first_item("cast_list"), "actors": distinct_items("cast_list")})
-    credits = billed.withColumn("person", F.explode("actors"))
+    billed = films.withColumn("lead", first_item("cast_list"))
+    credits = billed.withColumn("person", F.explode(distinct_items("cast_list")))
     leads = {"lead_count": F.count_if(F.col("person") == F.col("lead"))}
     return replace(PROFILER, keys=("person",)).profiles(credits, as_of, leads)
 

@@ -3,15 +3,13 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
-from contextlib import contextmanager
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.models.bundle import Bundle
-from marquee.models.forest import Forest, ForestSettings, TrainingSet, fit_forest, tasks_for, training_set
+from marquee.models.forest import Forest, ForestSettings, TrainingSet, fit_forest, tasks_for
 from marquee.models.search import SearchPlan, SearchResult, predict_out_of_fold, random_search
 from marquee.operators import metrics
 from marquee.operators.columns import select_columns
@@ -55,10 +53,9 @@ class Examples:
         """Fit one forest on the train rows."""
         return fit_forest(self.holdout.train, MODEL_FEATURES, LABEL, self.id_column, forest_settings)
 
-    def search(self, plan: SearchPlan) -> SearchResult:
+    def search(self, plan: SearchPlan, progress: str | None = None) -> SearchResult:
         """Search settings by cross-validation within the train rows."""
-        with _folded(self.holdout.train, self.id_column, plan.seed) as folded:
-            return random_search(folded, plan)
+        return random_search(_folded(self.holdout.train, self.id_column, plan.seed), plan, progress=progress)
 
     def predict(self, **forests: Forest) -> DataFrame:
         """Each example's id, split and label, and one prediction column per named forest. Logs their accuracy."""
@@ -82,10 +79,10 @@ def labelled_rows(table: DataFrame, id_column: str) -> DataFrame:
     return select_columns(table, [id_column, *MODEL_FEATURES, LABEL]).where(F.isnotnull(LABEL))
 
 
-@contextmanager
-def _folded(rows: DataFrame, id_column: str, seed: int) -> Iterator[TrainingSet]:
-    with training_set(assign_folds(rows, id_column, LABEL, seed=seed), MODEL_FEATURES, LABEL, id_column) as examples:
-        yield examples
+def _folded(rows: DataFrame, id_column: str, seed: int = SEED) -> TrainingSet:
+    """Examples with their folds. Classes and rows are counted first, which needs none of the shuffling."""
+    examples = TrainingSet.of(rows, MODEL_FEATURES, LABEL, id_column)
+    return replace(examples, rows=assign_folds(examples.rows, id_column, LABEL, seed=seed))
 
 
 def accuracy_by_split(predictions: DataFrame, *columns: str) -> DataFrame:
@@ -95,9 +92,9 @@ def accuracy_by_split(predictions: DataFrame, *columns: str) -> DataFrame:
 
 def cross_validate(table: DataFrame, id_column: str, forest_settings: ForestSettings = COMPACT_FOREST) -> DataFrame:
     """Every labelled row's fold and label, and the `predicted_band` of a forest fitted on the other folds."""
-    with _folded(labelled_rows(table, id_column), id_column, SEED) as examples:
-        predicted = predict_out_of_fold(examples, forest_settings, "predicted_band")
-        return stage(predicted.select(id_column, FOLD, LABEL, "predicted_band"), "out-of-fold")
+    examples = _folded(labelled_rows(table, id_column), id_column)
+    predicted = predict_out_of_fold(examples, forest_settings, "predicted_band")
+    return predicted.select(id_column, FOLD, LABEL, "predicted_band")
 
 
 @dataclass(frozen=True)
@@ -113,17 +110,19 @@ class TrainingPlan:
 FULL_TRAINING = TrainingPlan()
 
 
-def train_and_tune(table: DataFrame, id_column: str, plan: TrainingPlan) -> tuple[Bundle, DataFrame]:
-    """Split, fit the baseline, search settings and refit the winner.
+def train_and_tune(
+    table: DataFrame, id_column: str, plan: TrainingPlan, progress: str | None = None
+) -> tuple[Bundle, DataFrame]:
+    """Split, fit the baseline, search settings and refit the winner. A `progress` folder lets the search resume.
 
     Returns the winner's bundle, even if the baseline scores better, and both models' predictions for all examples.
     The bundle's tables report the `accuracy` of both, the winner's `class_scores` and the search's `leaderboard`.
     """
     examples = Examples.split(table, id_column, plan.test_share, plan.seed)
-    baseline, search = examples.fit(plan.baseline), examples.search(plan.search)
+    search = examples.search(plan.search, progress)
+    baseline = examples.fit(plan.baseline)
     predictions = examples.predict(baseline_band=baseline, tuned_band=search.forest)
     class_scores = metrics.class_scores(predictions.where(F.col(SPLIT) == "test"), LABEL, "tuned_band", "band")
-    log.info("The winner's settings: %s", asdict(search.best.grown))
     bundle = examples.bundle(
         search.forest,
         accuracy=accuracy_by_split(predictions, "baseline_band", "tuned_band"),

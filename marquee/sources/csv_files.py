@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marquee.functions.values import as_column, inferred_type, null_if_missing
+from marquee.functions.values import inferred_type, null_if_missing, quoted
 
 # Spark's defaults escape quotes with a backslash and trim spaces on writing.
 _RFC_4180 = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -40,8 +41,15 @@ def read_csv(
     Inference looks at every record, in one extra pass, so a single stray word makes a column a string.
     """
     raw = spark.read.options(**_RFC_4180, multiLine=line_breaks).csv(path)
-    text = raw.select(*(null_if_missing(name).alias(name) for name in raw.columns))
     types = dict(types or {})
     if undeclared := [name for name in raw.columns if name not in types]:
-        types |= text.agg(*(inferred_type(name).alias(name) for name in undeclared)).first().asDict()
-    return text.select(*(as_column(name).cast(types[name]).alias(name) for name in raw.columns))
+        cells = raw.select(F.posexplode(_values(undeclared)))
+        inferred = dict(cells.groupBy("pos").agg(inferred_type("col")).collect())
+        types |= {name: inferred.get(position, "double") for position, name in enumerate(undeclared)}
+    typed = (f"CAST(texts[{position}] AS {types[name]}) AS {quoted(name)}" for position, name in enumerate(raw.columns))
+    return raw.select(_values(raw.columns).alias("texts")).selectExpr(*typed)
+
+
+def _values(columns: Sequence[str]) -> Column:
+    """The columns as an array with missing tokens as null, which keeps the plan small however wide the file is."""
+    return F.transform(F.array(*map(quoted, columns)), null_if_missing)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marquee.models.bundle import Bundle
-from marquee.models.forest import ForestSettings, fit_forest, training_set
+from marquee.models.forest import ForestSettings, TrainingSet, fit_forest
 from marquee.models.search import SEARCH_SPACE, SearchPlan, predict_out_of_fold, random_search
 from marquee.operators.columns import MissingColumnError
 from marquee.operators.metrics import accuracy
@@ -82,15 +82,14 @@ def test_leaves_grow_when_a_single_tree_would_outgrow_the_limit(spark, rows, cap
 
 def test_out_of_fold_predictions_cannot_memorise_noise(rows):
     deep = ForestSettings(tree_count=1, max_features="all", bootstrap=False)
-    with training_set(assign_folds(rows, "id", "noise"), INPUTS, "noise", "id") as examples:
-        assert score(examples.fit(deep).predict(rows, "guess"), "noise") > 0.9
-        assert score(predict_out_of_fold(examples, deep, "guess"), "noise") < 0.65
+    examples = TrainingSet.of(assign_folds(rows, "id", "noise"), INPUTS, "noise", "id")
+    assert score(examples.fit(deep).predict(rows, "guess"), "noise") > 0.9
+    assert score(predict_out_of_fold(examples, deep, "guess"), "noise") < 0.65
 
 
 def test_the_search_refits_its_most_accurate_setting(spark, rows):
     plan = SearchPlan(tree_budget=0.1, space={"max_depth": (1, 3), "max_features": ("all",), "tree_count": (30,)})
-    with training_set(assign_folds(rows, "id", "quadrant"), INPUTS, "quadrant", "id") as examples:
-        search = random_search(examples, plan)
+    search = random_search(TrainingSet.of(assign_folds(rows, "id", "quadrant"), INPUTS, "quadrant", "id"), plan)
     assert_rows(search.leaderboard(spark).select("max_depth", "trees_grown", "is_best"), [(1, 3, False), (3, 3, True)])
     assert score(search.forest.predict(rows, "guess"), "quadrant") == 1
 

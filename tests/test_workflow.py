@@ -6,14 +6,16 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
+from marquee.models import search
 from marquee.models.bundle import Bundle
 from marquee.operators.columns import MissingColumnError
 from marquee.plans import workflow
 from marquee.plans.backtest import run_backtest
+from marquee.plans.features import FeatureSpace
 from marquee.plans.registry import Registry
 from marquee.plans.scoring import predict_planned_releases
 from marquee.plans.settings import LABEL, MODEL_FEATURES
-from marquee.plans.training import train_band_model
+from marquee.plans.training import Examples, train_band_model
 from marquee.plans.workflow import WorkflowSettings, run_workflow
 from marquee.queries.common import AS_OF, read_films
 from marquee.sources.inputs import read_table
@@ -50,14 +52,22 @@ def test_training_names_an_absent_column(spark, small_data, tmp_path, column):
 
 
 def test_a_stopped_run_resumes_and_is_registered_once(spark, small_data, inputs, tmp_path, monkeypatch):
-    def stop(*arguments):
+    def stop(*arguments, **options):
         raise InterruptedError
 
+    def already_done(*arguments, **options):
+        pytest.fail("A finished step was run again")
+
     run = WorkflowSettings(AS_OF, threshold=0.1, approval_status="Approved", training=TINY_PLAN)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Examples, "predict", stop)
+        run_workflow(*inputs, str(tmp_path), run)
+    monkeypatch.setattr(FeatureSpace, "feature_table", already_done)
+    monkeypatch.setattr(search, "_predict_fold", already_done)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(workflow, "evaluate_model", stop)
         run_workflow(*inputs, str(tmp_path), run)
-    monkeypatch.setattr(workflow, "train_and_tune", stop)
+    monkeypatch.setattr(workflow, "train_and_tune", already_done)
     outcome = run_workflow(*inputs, str(tmp_path), run)
     assert run_workflow(*inputs, f"{tmp_path}/", run) == outcome
     assert (outcome.passed, outcome.approval_status, outcome.failure_message) == (True, "Approved", None)
