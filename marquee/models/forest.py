@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from marquee.models.encoding import FEATURES, TARGET, Amounts, Classes, Inputs
 from marquee.operators.columns import require_columns, select_columns
 from marquee.operators.splits import SEED
-from marquee.session import CONCURRENT_JOBS, cached, max_grove_leaves, run_concurrently
+from marquee.session import CONCURRENT_JOBS, max_grove_leaves, run_concurrently
 from marquee.sources.folders import checkpoint_root, scratch_folder, stage
 
 log = logging.getLogger(__name__)
@@ -164,8 +164,11 @@ class TrainingSet:
             yield self
             return
         laid_out = self._laid_out(fits_at_once)
-        with cached(laid_out.rows):
+        try:
+            laid_out.rows.persist().count()
             yield laid_out
+        finally:
+            laid_out.rows.unpersist()
 
     def where(self, condition: str) -> TrainingSet:
         """A subset with the same layout and encodings. Its `size` stays, as an upper bound."""

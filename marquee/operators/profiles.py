@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marquee.functions.dates import DAYS_PER_YEAR, within_years_before
@@ -91,11 +91,15 @@ class Profiler:
         `period` is a column that rises with the date, such as the year. Windows see one row per period.
         """
         periods = with_key_hash(self._summarize(events, [*self.keys, period], {"_events": F.count("*")}), self.keys)
-        in_time = Window.partitionBy(KEY_HASH, *self.keys).orderBy(period)
+        in_time = self.in_order_of(period)
         latest_periods = F.collect_list(self._recent_values()).over(in_time.rowsBetween(1 - self.depth, 0))
         so_far = periods.withColumns({"_periods": latest_periods, LIFETIME_COUNT: F.sum("_events").over(in_time)})
         measured = self._with_value_measures(so_far, F.flatten(F.reverse("_periods")))
-        return measured.select(*self.keys, period, *self.value_measures, LIFETIME_COUNT)
+        return measured.select(KEY_HASH, *self.keys, period, *self.value_measures, LIFETIME_COUNT)
+
+    def in_order_of(self, *columns: str) -> WindowSpec:
+        """Each entity's window. On the rows of `at_period_ends` it needs no further shuffle or sort."""
+        return Window.partitionBy(KEY_HASH, *self.keys).orderBy(*columns)
 
     def before_each_event(self, events: DataFrame) -> DataFrame:
         """For every event, its entity's profile over strictly earlier days, so that no event sees its own outcome.
@@ -125,9 +129,8 @@ class Profiler:
     def _looking_back(self, rows: DataFrame) -> DataFrame:
         """Add the measures over earlier days, where each row stands for `_events` events."""
         rows = with_key_hash(rows, self.keys).withColumn("_day", F.unix_date(self.date))
-        by_event = Window.partitionBy(KEY_HASH, *self.keys).orderBy("_day", _PRECEDENCE)
+        by_event, by_day = self.in_order_of("_day", _PRECEDENCE), self.in_order_of("_day")
         same_day = Window.partitionBy(KEY_HASH, *self.keys, "_day").orderBy(_PRECEDENCE)
-        by_day = Window.partitionBy(KEY_HASH, *self.keys).orderBy("_day")
 
         def at_least_days_ago(days: int) -> Column:
             # Spark extends a growing frame row by row, but would add up a sliding one afresh for every row.

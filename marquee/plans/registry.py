@@ -68,12 +68,13 @@ class Registry:
 
     def _register(self, passed: DataFrame) -> None:
         """Give new reports their group's next versions, in order of finishing. A version, once given, never changes."""
+        seen = self.versions.version()
         status = F.coalesce("requested_status", F.lit(APPROVAL_STATUS)).alias("approval_status")
         fresh = self.versions.unseen(passed.select(*_RECORDED, "accuracy", status), "report_id")
         numbered = number_rows(fresh, ["model_group"], ["finished_at", "report_id"], within="model_version")
-        if self.versions.exists():
+        if seen:
             taken = self.versions.read().groupBy("model_group").agg(F.max("model_version").alias("taken"))
             hot = HotKeys.from_rows(fresh, ["model_group"])
             numbered = salted_join(numbered, taken, ["model_group"], hot, "report_id", "left")
             numbered = numbered.withColumn("model_version", F.expr("model_version + coalesce(taken, 0)"))
-        self.versions.append(numbered.select(*fresh.columns, "model_version"))
+        self.versions.append(numbered.select(*fresh.columns, "model_version"), based_on=seen)

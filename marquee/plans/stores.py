@@ -84,8 +84,8 @@ def store_features(reports: DataFrame, exact_medians: bool = True) -> DataFrame:
     """
     history = sales_history(require_columns(reports, REPORT_COLUMNS), *CALENDAR_COLUMNS, *TEXT_FEATURES)
     inputs = history.withColumnRenamed("store_id", "store").select("row_id", "sale_date", SALES, *STORE_FEATURES)
-    staged = stage(inputs, "store-history")
-    return fill_gaps(staged, fit_fills(staged, NUMERIC_FEATURES, TEXT_FEATURES, exact_medians))
+    with_gaps = stage(inputs, "store-history")
+    return fill_gaps(with_gaps, fit_fills(with_gaps, NUMERIC_FEATURES, TEXT_FEATURES, exact_medians))
 
 
 def train_sales_model(

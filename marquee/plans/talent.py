@@ -59,6 +59,7 @@ def with_tier(profiles: DataFrame) -> DataFrame:
 
 def tiers(films: DataFrame, extra: Mapping[str, Column] | None = None) -> DataFrame:
     """Every person's tier in every role, with the two measures behind it and any `extra` aggregates."""
+    # Tiers use no yearly counts, so the as-of time plays no part.
     profiles = _TIER_PROFILER.profiles(role_credits(films), datetime.max, extra)
     return with_tier(profiles).select(*ROLE_KEY, "last_3_mean", LIFETIME_COUNT, "tier", *(extra or ()))
 
@@ -109,7 +110,7 @@ def prior_profiles(films: DataFrame) -> DataFrame:
 def tiers_by_year(films: DataFrame) -> DataFrame:
     """Each person's tier at the end of every year with a release of theirs, beside the tier they held before."""
     years = with_tier(_TIER_PROFILER.at_period_ends(role_credits(films), "release_year"))
-    previous = F.lag("tier").over(Window.partitionBy(*ROLE_KEY).orderBy("release_year"))
+    previous = F.lag("tier").over(_TIER_PROFILER.in_order_of("release_year"))
     return years.select(
         *ROLE_KEY, "release_year", LIFETIME_COUNT, "last_3_mean", "tier", previous.alias("previous_tier")
     )

@@ -15,6 +15,7 @@ from marquee.operators import metrics
 from marquee.operators.columns import select_columns
 from marquee.operators.splits import FOLD, SEED, SPLIT, TEST_SHARE, Holdout, assign_folds, split_holdout
 from marquee.plans.settings import LABEL, MODEL_FEATURES
+from marquee.session import run_concurrently
 from marquee.sources.folders import stage
 
 log = logging.getLogger(__name__)
@@ -119,10 +120,13 @@ def train_and_tune(
     The bundle's tables report the `accuracy` of both, the winner's `class_scores` and the search's `leaderboard`.
     """
     examples = Examples.split(table, id_column, plan.test_share, plan.seed)
-    search = examples.search(plan.search, progress)
-    baseline = examples.fit(plan.baseline)
+    search, baseline = run_concurrently(
+        table.sparkSession, [lambda: examples.search(plan.search, progress), lambda: examples.fit(plan.baseline)]
+    )
     predictions = examples.predict(baseline_band=baseline, tuned_band=search.forest)
     class_scores = metrics.class_scores(predictions.where(F.col(SPLIT) == "test"), LABEL, "tuned_band", "band")
+    for band in sorted(class_scores.collect()):
+        log.info("The winner on the test rows: %s", band.asDict())
     bundle = examples.bundle(
         search.forest,
         accuracy=accuracy_by_split(predictions, "baseline_band", "tuned_band"),

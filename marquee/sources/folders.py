@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 from uuid import uuid4
 
@@ -95,15 +97,29 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
 def stage(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute rows once into a scratch table that outlives lost executors.
 
     Compared with a checkpoint, later readers get column pruning, filter pushdown and a true size for join planning.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, purpose)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def staged(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like `stage`, but the new scratch folder goes at the end of the block, so that a stream piles none up."""
+    folder = scratch_folder(rows.sparkSession, purpose)
+    try:
+        yield _written(rows, folder)
+    finally:
+        system, location = _locate(rows.sparkSession, folder)
+        system.delete(location, True)
+        system.cancelDeleteOnExit(location)
 
 
 class VersionedFolder:

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marquee.functions.values import quoted
-from marquee.session import cached
-from marquee.sources.folders import VersionedFolder, ensure_text, size_in_bytes
+from marquee.sources.folders import VersionedFolder, ensure_text, size_in_bytes, staged
 
 MAX_PARTS = 32
+MAX_BROADCAST_IDS = 1_000_000
 
 
 class Load(NamedTuple):
@@ -52,9 +52,13 @@ class StoredTable:
         self.path = path
         self._folder = VersionedFolder(spark, path)
 
+    def version(self) -> int:
+        """How many times the table has been written to."""
+        return self._current().number
+
     def exists(self) -> bool:
         """Whether anything has been written yet."""
-        return self._current().number > 0
+        return self.version() > 0
 
     def declare(self, settings: Mapping[str, str]) -> None:
         """Record the settings that the rows depend on. Fails if the table was started under different ones."""
@@ -72,31 +76,42 @@ class StoredTable:
         return self._read(version, matching)
 
     def unseen(self, rows: DataFrame, id_column: str) -> DataFrame:
-        """The rows whose id the table does not hold.
+        """The rows whose integer id the table does not hold.
 
-        Only stored ids within the rows' own id range are read, so with rising ids old files are skipped.
+        Only stored ids within the rows' own id range are read, so with rising ids old files are skipped. One very late
+        row widens that range, so a small delivery is also broadcast, which spares the stored ids a shuffle.
         """
         if not self.exists():
             return rows
-        low, high = rows.agg(F.min(id_column), F.max(id_column)).first()
+        low, high, count = rows.agg(F.min(id_column), F.max(id_column), F.count("*")).first()
         known = self.read().select(id_column).where(F.col(id_column).between(low, high))
+        if count <= MAX_BROADCAST_IDS:
+            known = known.join(F.broadcast(rows.select(id_column)), id_column, "left_semi")
         return rows.join(known, id_column, "left_anti").selectExpr(*map(quoted, rows.columns))
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole content, and return them as stored."""
         return self._read(self._commit(_Version(self._current().number), rows))
 
-    def append(self, rows: DataFrame, load: Load | None = None) -> None:
-        """Add rows, unless they belong to a load that the table has already taken."""
-        self.upsert(rows, [], load)
+    def append(self, rows: DataFrame, load: Load | None = None, based_on: int | None = None) -> None:
+        """Add rows, under the same conditions as `upsert`."""
+        self.upsert(rows, [], load, based_on)
 
     def append_unseen(self, rows: DataFrame, id_column: str) -> None:
         """Add the rows whose id the table does not hold yet."""
-        self.append(self.unseen(rows, id_column))
+        seen = self.version()
+        self.append(self.unseen(rows, id_column), based_on=seen)
+
+    def upsert(
+        self, rows: DataFrame, key: Sequence[str], load: Load | None = None, based_on: int | None = None
+    ) -> None:
+        """Insert or replace rows, at most one per key, unless their load has already been taken.
 
-    def upsert(self, rows: DataFrame, key: Sequence[str], load: Load | None = None) -> None:
-        """Insert or replace rows, at most one per key, unless their load has already been taken."""
+        Rows worked out from the table itself name the version they are `based_on`, and are refused if it has changed.
+        """
         version = self._current()
+        if based_on not in (None, version.number):
+            raise FileExistsError(f"Another writer has changed the table at {self.path}; run the job again")
         if load and version.has_taken(load):
             return
         if version.number:
@@ -119,13 +134,15 @@ class StoredTable:
         `changes` has one row per key. `combine` gets them together with the stored rows of the same keys, and
         returns one row per key.
         """
-        if self.has_taken(load):
+        version = self._current()
+        if version.has_taken(load):
             return
-        if not self.exists():
-            self.upsert(changes, key, load)
+        if not version.number:
+            self.upsert(changes, key, load, based_on=0)
             return
-        with cached(changes):
-            self.upsert(combine(self.read(changes.select(*key)).unionByName(changes)), key, load)
+        with staged(changes, "changes") as new:
+            merged = combine(self._read(version, new.select(*key)).unionByName(new))
+            self.upsert(merged, key, load, based_on=version.number)
 
     def compact(self, keep: int = 0) -> None:
         """Rewrite all but the `keep` oldest folders as one. A table of a single folder is read without a shuffle."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marquee.plans.run_reports import usable_test_rows
 from marquee.plans.settings import ACCURACY_THRESHOLD
-from marquee.session import cached
+from marquee.sources.folders import staged
 from marquee.sources.stored import Load, StoredTable
 from marquee.streaming.sinks import RunningJob, for_each_load
 
@@ -47,9 +47,9 @@ def take_entries(entries: DataFrame, load: Load, output: str, threshold: float)
     days, counted = StoredTable(spark, f"{output}/days"), StoredTable(spark, f"{output}/counted_ids")
     if counted.has_taken(load):
         return
-    with cached(counted.unseen(entries.distinct(), "score_id")) as fresh:
+    with staged(counted.unseen(entries.distinct(), "score_id"), "entries") as fresh:
         days.upsert(_changed_days(fresh, days, threshold), _DAY_KEY, load)
-        counted.append(fresh.select("score_id").hint("rebalance").sortWithinPartitions("score_id"), load)
+        counted.append(fresh.select("score_id").sortWithinPartitions("score_id"), load)
 
 
 def start_accuracy_monitor(

@@ -9,7 +9,7 @@ from marquee.models.forest import Forest
 from marquee.operators.columns import MissingColumnError
 from marquee.plans.requests import answer_requests, refused_requests
 from marquee.plans.stores import STORE_FEATURES
-from marquee.session import cached
+from marquee.sources.folders import staged
 from marquee.sources.stored import Load, StoredTable
 from marquee.streaming.sinks import RunningJob, append_to_parquet, for_each_load
 
@@ -30,9 +30,9 @@ def take_requests(requests: DataFrame, load: Load, forest: Forest, output: str)
     if answers.has_taken(load):
         return
     fresh = answers.unseen(requests.dropDuplicates(["request_id"]), "request_id")
-    with cached(answer_requests(fresh, forest)) as answered:
+    with staged(answer_requests(fresh, forest), "answers") as answered:
         StoredTable(requests.sparkSession, f"{output}/quarantine").append(refused_requests(requests, answered), load)
-        answers.append(answered.hint("rebalance"), load)
+        answers.append(answered, load)
 
 
 def start_request_scoring(requests: DataFrame, model_dir: str, output: str, every: str | None = None) -> RunningJob:

@@ -192,9 +192,9 @@ def eval_reports(rng: random.Random) -> pa.Table:
     return arrow_table(reports + reports[::3], REPORT_SCHEMA)
 
 
-def build() -> dict[str, pa.Table]:
-    """All tables by name, the same on every call."""
-    rng = random.Random(7)
+def build(seed: int = 7) -> dict[str, pa.Table]:
+    """All tables by name."""
+    rng = random.Random(seed)
     return {
         "releases": releases(rng),
         "price_index": arrow_table(_MULTIPLIERS.items(), INDEX_SCHEMA),

@@ -44,6 +44,10 @@ def test_prior_profiles_of_ordinary_people_take_one_shuffle_and_one_sort(spark,
     assert shuffles(plan) == len(re.findall(r"^\(\d+\) Sort\b", plan, re.MULTILINE)) == 1
 
 
+def test_yearly_tiers_share_one_shuffle_between_their_windows(spark, odd_data, explain):
+    assert shuffles(explain(talent.tiers_by_year(read_films(spark, odd_data)))) == 3
+
+
 def test_large_profile_tables_are_joined_with_salt_and_not_broadcast(spark, odd_data, large_plans, explain):
     plan = explain(talent.films_with_profiles(read_films(spark, odd_data), AS_OF))
     assert len(re.findall(r"\) SortMergeJoin\nLeft keys \[2\]: .*_salt", plan)) == 4

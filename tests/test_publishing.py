@@ -13,6 +13,10 @@ from tests.odd_tables import metrics_json
 from tests.support import assert_rows, connect, frame
 
 
+def report(number, group, day, accuracy):
+    return number, group, datetime(2024, 1, day), None, None, f"models/{number}", metrics_json(accuracy)
+
+
 def test_each_run_gets_a_document_with_its_exact_accuracy(spark, odd_data):
     rows = metrics_documents(spark, odd_data).collect()
     sql = f"WITH {TEST_ENTRIES} SELECT run_id, count(*), avg((true_band = predicted_band)::INT) FROM entries GROUP BY 1"
@@ -27,9 +31,6 @@ def test_only_json_answers_are_offered(spark, odd_data):
 
 
 def test_later_reports_continue_their_group_and_none_is_recorded_twice(spark, tmp_path):
-    def report(number, group, day, accuracy):
-        return number, group, datetime(2024, 1, day), None, None, f"models/{number}", metrics_json(accuracy)
-
     first = [report(1, "a", 3, 0.7), report(2, "a", 2, 0.9), report(3, "a", 1, 0.6999)]
     second = [*first, report(4, "a", 1, 0.8), report(5, "b", 9, 0.8), report(6, "b", 1, "NaN")]
     for reports in (first, second, second):
@@ -46,3 +47,20 @@ def test_later_reports_continue_their_group_and_none_is_recorded_twice(spark, tm
         rejections.selectExpr("report_id", "verdict", "failure_message LIKE '%0.7'"),
         [(3, "fail", True), (6, "unreadable", True)],
     )
+
+
+def test_a_publisher_that_is_overtaken_fails_instead_of_repeating_a_version(spark, tmp_path, monkeypatch):
+    ours, theirs = (frame(spark, [report(number, "a", 1, 0.8)], REPORT_SCHEMA) for number in (1, 2))
+    registry, elsewhere = Registry(spark, str(tmp_path)), Registry(spark, str(tmp_path / "elsewhere"))
+    elsewhere.publish(theirs)
+    append = registry.versions.append
+
+    def overtaken(*arguments, **options):
+        Registry(spark, str(tmp_path)).versions.append(elsewhere.versions.read())
+        append(*arguments, **options)
+
+    with monkeypatch.context() as patch, pytest.raises(FileExistsError, match="Another writer"):
+        patch.setattr(registry.versions, "append", overtaken)
+        registry.publish(ours)
+    registry.publish(ours)
+    assert_rows(registry.versions.read().select("report_id", "model_version"), [(2, 1), (1, 2)])

@@ -47,6 +47,15 @@ def test_scratch_folders_lie_in_the_shared_checkpoint_folder(spark):
     assert second.startswith(folders.checkpoint_root(spark) + "/")
 
 
+def test_a_staged_block_removes_only_its_own_table(spark):
+    lasting = folders.stage(spark.range(3), "test")
+    with folders.staged(spark.range(3), "test") as passing:
+        files = passing.inputFiles()
+        assert_rows(passing, lasting)
+    assert not any(folders.exists(spark, file) for file in files)
+    assert lasting.count() == 3
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     def cluster(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: settings.get(folders.CHECKPOINT_SETTING))
@@ -78,7 +87,9 @@ def test_a_load_is_taken_once(spark, table):
     assert_rows(table.read(), [(0, 0), (1, 0)])
 
 
-def test_only_unseen_ids_are_appended(spark, table):
+@pytest.mark.parametrize("broadcast_limit", [0, stored.MAX_BROADCAST_IDS])
+def test_only_unseen_ids_are_appended(spark, table, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(stored, "MAX_BROADCAST_IDS", broadcast_limit)
     for records in ([(1, 0), (5, 0)], [(5, 1), (3, 1)], []):
         table.append_unseen(frame(spark, records, PAIRS), "id")
     assert_rows(table.read(), [(1, 0), (5, 0), (3, 1)])
