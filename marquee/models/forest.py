@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager, nullcontext
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 from typing import Any
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.models.encoding import FEATURES, TARGET, Amounts, Classes, Inputs
+from marquee.models.pruning import prune_small_nodes
 from marquee.operators.columns import require_columns, select_columns
 from marquee.operators.splits import SEED
 from marquee.session import CONCURRENT_JOBS, max_grove_leaves, run_concurrently
@@ -61,18 +62,9 @@ class ForestSettings:
         """The depth limit in effect; MLlib stops at 30."""
         return MAX_DEPTH if self.max_depth is None else min(self.max_depth, MAX_DEPTH)
 
-    @property
-    def leaf_size(self) -> int:
-        """The fewest rows in a leaf.
-
-        MLlib has no least size for a node to be split. Asking half of it from each child enforces that size, and
-        also rules out the most lopsided splits of larger nodes.
-        """
-        return max(self.min_samples_leaf, math.ceil(self.min_samples_split / 2))
-
     def leaves_per_tree(self, row_count: int) -> int:
         """The most leaves that a tree fitted on this many rows can have."""
-        return max(1, min(2**self.depth, row_count // self.leaf_size))
+        return max(1, min(2**self.depth, row_count // self.min_samples_leaf))
 
     def features_per_split(self, feature_count: int) -> int:
         """How many features each split chooses from."""
@@ -144,7 +136,7 @@ class TrainingSet:
     target_column: str
     id_column: str
     size: int
-    partitions: int = 0
+    laid_out: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, features: Sequence[str], target: str, id_column: str) -> TrainingSet:
@@ -160,15 +152,16 @@ class TrainingSet:
     @contextmanager
     def shared_by(self, fits_at_once: int) -> Iterator[TrainingSet]:
         """The examples laid out once and cached for the length of a block, for fits that run side by side."""
-        if self.partitions:
+        if self.laid_out:
             yield self
             return
-        laid_out = self._laid_out(fits_at_once)
+        tasks = tasks_for(self.size, fits_at_once)
+        rows = self.rows.repartition(tasks, self.id_column).sortWithinPartitions(self.id_column).persist()
         try:
-            laid_out.rows.persist().count()
-            yield laid_out
+            rows.count()
+            yield replace(self, rows=rows, laid_out=True)
         finally:
-            laid_out.rows.unpersist()
+            rows.unpersist()
 
     def where(self, condition: str) -> TrainingSet:
         """A subset with the same layout and encodings. Its `size` stays, as an upper bound."""
@@ -196,24 +189,17 @@ class TrainingSet:
             share = replace(settings, tree_count=len(range(number, trees, count)))
             # MLlib adds the partition number to the seed, so the groves' seeds lie far apart.
             grove = self._estimator(share, seed + (number << 32)).fit(examples.rows.select(FEATURES, TARGET))
+            if settings.min_samples_split > 2 * settings.min_samples_leaf:
+                grove = prune_small_nodes(spark, grove, settings.min_samples_split)
             if shelf is None:
                 return grove
             grove.save(f"{shelf}/{number}")
             return f"{shelf}/{number}"
 
-        # A single grove needs no cache, because MLlib keeps its own binned copy of the rows.
-        laid_out = self.shared_by(at_once) if count > 1 else nullcontext(self._laid_out(fits_at_once))
-        with laid_out as examples:
+        with self.shared_by(at_once * fits_at_once) as examples:
             groves = run_concurrently(spark, [partial(grow, examples, number) for number in range(count)], at_once)
         return Forest(self.inputs, self.target, settings, groves, at_once)
 
-    def _laid_out(self, fits_at_once: int) -> TrainingSet:
-        if self.partitions:
-            return self
-        tasks = tasks_for(self.size, fits_at_once)
-        rows = self.rows.repartition(tasks, self.id_column).sortWithinPartitions(self.id_column)
-        return replace(self, rows=rows, partitions=tasks)
-
     def _estimator(self, settings: ForestSettings, seed: int) -> Any:
         return self.target.estimator(
             featuresCol=FEATURES,
@@ -221,7 +207,7 @@ class TrainingSet:
             numTrees=settings.tree_count,
             maxDepth=settings.depth,
             maxBins=MAX_BINS,
-            minInstancesPerNode=settings.leaf_size,
+            minInstancesPerNode=settings.min_samples_leaf,
             featureSubsetStrategy=str(settings.features_per_split(len(self.inputs.columns))),
             bootstrap=settings.bootstrap,
             seed=seed,

@@ -75,6 +75,12 @@ def ensure_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"{path} holds {found}, not {text}")
 
 
+def copy_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a small folder to a new place."""
+    files = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+    files.copy(*_locate(spark, source), *_locate(spark, target), False, spark._jsc.hadoopConfiguration())
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named in `spark.checkpoint.dir`. Only a local session may do without one."""
     context = spark.sparkContext
@@ -97,6 +103,18 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Make a new scratch folder, and remove it at the end of the block."""
+    folder = scratch_folder(spark, purpose)
+    try:
+        yield folder
+    finally:
+        system, location = _locate(spark, folder)
+        system.delete(location, True)
+        system.cancelDeleteOnExit(location)
+
+
 def _written(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(f"{folder}/rows")
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
@@ -112,14 +130,9 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
 
 @contextmanager
 def staged(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
-    """Like `stage`, but the new scratch folder goes at the end of the block, so that a stream piles none up."""
-    folder = scratch_folder(rows.sparkSession, purpose)
-    try:
+    """Like `stage`, but only for the length of a block, so that a stream piles up no scratch tables."""
+    with temporary_folder(rows.sparkSession, purpose) as folder:
         yield _written(rows, folder)
-    finally:
-        system, location = _locate(rows.sparkSession, folder)
-        system.delete(location, True)
-        system.cancelDeleteOnExit(location)
 
 
 class VersionedFolder:

@@ -40,6 +40,11 @@ class _Version:
         return load.number <= self.loads.get(load.name, -1)
 
 
+def _filter_by(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join on all columns of `keys` that leaves the order of columns alone."""
+    return rows.join(keys, keys.columns, how).selectExpr(*map(quoted, rows.columns))
+
+
 class StoredTable:
     """A table kept as a list of Parquet folders, with one writer at a time.
 
@@ -86,8 +91,8 @@ class StoredTable:
         low, high, count = rows.agg(F.min(id_column), F.max(id_column), F.count("*")).first()
         known = self.read().select(id_column).where(F.col(id_column).between(low, high))
         if count <= MAX_BROADCAST_IDS:
-            known = known.join(F.broadcast(rows.select(id_column)), id_column, "left_semi")
-        return rows.join(known, id_column, "left_anti").selectExpr(*map(quoted, rows.columns))
+            known = _filter_by(known, F.broadcast(rows.select(id_column)), "left_semi")
+        return _filter_by(rows, known, "left_anti")
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole content, and return them as stored."""
@@ -163,16 +168,19 @@ class StoredTable:
 
     def _read(self, version: _Version, matching: DataFrame | None = None) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(version.schema))
-        paths = [self._folder.part_path(part) for part in version.parts]
-        repeats_keys = version.key and len(paths) > 1
-        if repeats_keys:
-            parts = [reader.parquet(path).withColumn("_part", F.lit(number)) for number, path in enumerate(paths)]
-            rows = reduce(DataFrame.union, parts)
-        else:
-            rows = reader.parquet(*paths)
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi").selectExpr(*map(quoted, rows.columns))
-        if not repeats_keys:
-            return rows
+
+        def scan(*parts: str) -> DataFrame:
+            return reader.parquet(*map(self._folder.part_path, parts))
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if matching is None else _filter_by(rows, matching, "left_semi")
+
+        oldest, *later = version.parts
+        if not version.key or not later:
+            return wanted(scan(*version.parts))
+        numbered = (scan(part).withColumn("_part", F.lit(number)) for number, part in enumerate(later))
+        updates = wanted(reduce(DataFrame.union, numbered))
         age = F.row_number().over(Window.partitionBy(*version.key).orderBy(F.desc("_part")))
-        return rows.withColumn("_age", age).where("_age = 1").drop("_part", "_age")
+        newest = updates.withColumn("_age", age).where("_age = 1").drop("_part", "_age")
+        # The oldest folder is mostly the largest by far, and stays unshuffled while the updated keys are few.
+        return _filter_by(wanted(scan(oldest)), updates.select(*version.key), "left_anti").union(newest)

@@ -84,11 +84,13 @@ def planned_releases(rng: random.Random) -> pa.Table:
 
 
 def release_lines() -> pa.Table:
-    titles = ("Plain", '"a, b"', '"say ""hi"""', '""""', '"two\nlines"', "two\nlines", "cr\rhere", 'half"way',
-              '"open', '"a"b',
-              ' "a"', " padded ", "back\\slash\\", '"back\\"', "NA", '"NA"', '""', "na", '"' + 'x,""' * 20_000 + '"')
-    openings = ("1", "+1.", "-.5", "1e3", "1E-3", "", "n/a", '"12"',
-                " 1", "1d", "1e999", "inf", "0x10", ".", "1e", "lots")
+    titles = (
+        "Plain", '"a, b"', '"say ""hi"""', '""""', '"two\nlines"', "two\nlines", "cr\rhere", 'half"way', '"open',
+        '"a"b', ' "a"', " padded ", "back\\slash\\", '"back\\"', "NA", '"NA"', '""', "na", '"' + 'x,""' * 20_000 + '"',
+    )
+    openings = (
+        "1", "+1.", "-.5", "1e3", "1E-3", "", "n/a", '"12"', " 1", "1d", "1e999", "inf", "0x10", ".", "1e", "lots",
+    )
     records = [f"7,x,{title},2020-1-5,Drama,Eli,Ana,10,,,,,," for title in titles]
     records += [f"{'9' * 19},x,T,TBA,Drama,Eli,Ana,{opening},word,,,,," for opening in openings]
     files = {

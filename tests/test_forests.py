@@ -80,6 +80,22 @@ def test_leaves_grow_when_a_single_tree_would_outgrow_the_limit(spark, rows, cap
     assert "Raised min_samples_leaf" in caplog.text
 
 
+@pytest.mark.parametrize(("least_rows", "outlier_prediction"), [(10, 200.0), (11, 110.0), (300, 110.0), (301, 11 / 3)])
+def test_a_node_is_split_exactly_if_it_has_enough_rows(spark, least_rows, outlier_prediction):
+    # The root splits off ten rows, and only a lopsided split of those ten can single out the outlier among them.
+    steps = spark.range(300).selectExpr("id", "int(id >= 290) + int(id = 299) AS x", "array(0, 100, 200)[x] AS amount")
+    tree = ForestSettings(tree_count=1, min_samples_split=least_rows, bootstrap=False)
+    predicted = fit_forest(steps, ["x"], "amount", "id", tree).predict(steps.where("id = 299"), "guess")
+    assert_rows(predicted.select("guess"), [(outlier_prediction,)])
+
+
+def test_a_pruned_node_predicts_its_commonest_class(rows):
+    stump = ForestSettings(tree_count=2, min_samples_split=301, bootstrap=False)
+    forest = fit_forest(rows.where("x > 0"), INPUTS, "quadrant", "id", stump)
+    assert forest.grove(0).totalNumNodes == 2
+    assert_rows(forest.predict(rows, "guess").select("guess").distinct(), [("falsefalse",)])
+
+
 def test_out_of_fold_predictions_cannot_memorise_noise(rows):
     deep = ForestSettings(tree_count=1, max_features="all", bootstrap=False)
     examples = TrainingSet.of(assign_folds(rows, "id", "noise"), INPUTS, "noise", "id")
