@@ -54,19 +54,24 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
+def create_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that appears whole or not at all. An existing file is refused, never replaced."""
     system, location = _locate(spark, path)
     draft = location.suffix(f".{uuid4().hex}.draft")
     stream = system.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if system.exists(location) or not system.rename(draft, location):
         raise FileExistsError(path)
 
 
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Like `create_bytes`, for a UTF-8 text."""
+    create_bytes(spark, path, text.encode())
+
+
 def ensure_text(spark: SparkSession, path: str, text: str) -> None:
     """Like `create_text`, but content if the file already holds this very text, so that a job can run again."""
     if not exists(spark, path):
