@@ -14,13 +14,14 @@ from tokenizers import Tokenizer
 
 from marquee.llm.batches import offsets_of, pack, sums_between, text_function, unpack
 from marquee.llm.expressions import text_of, with_fields
+from marquee.llm.memo import Runs, WordMemo
 from marquee.llm.transducers import CLASSES, LETTER, MARK, NUMBER, SPACE, SPLIT_PATTERN, Merger, Splitter
 from marquee.llm.vocabulary import read_tokenizer
 
 _NORMALIZERS = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
 _SPLIT = {"type": "Split", "pattern": {"Regex": SPLIT_PATTERN}, "behavior": "Removed", "invert": True}
 # Latin letters and common punctuation are in normal form C already, and lower-case alike in every Unicode version.
-_BEYOND_LATIN = re.compile("[^\x00-ɏ‐-⁞]")
+_BEYOND_LATIN = re.compile(r"[^\x00-\u024f\u2010-\u205e]")
 _UNCLASSIFIED = 255
 
 
@@ -63,6 +64,13 @@ class TokenCounter:
         self._classes = np.full(0x110000, _UNCLASSIFIED, np.uint8)
         self._classes[list(map(ord, CLASSES))] = range(len(CLASSES))
         self._splitter, self._merger = Splitter(), Merger(_merges_as_symbols(settings["model"]))
+        self._counts_of = WordMemo(self._count_pieces, np.uint32, 1)
+
+    def _count_pieces(self, pieces: pa.Array) -> Runs:
+        content, offsets = unpack(pieces)
+        symbols = content.astype(np.uint16)
+        symbols[offsets[1:] - 1] += 256
+        return sums_between(self._merger.count(symbols.tolist()), offsets), np.arange(len(offsets))
 
     def _normalize(self, text: str) -> str:
         return self._normalizer.normalize_str(text) if _BEYOND_LATIN.search(text) else text.lower()
@@ -89,11 +97,7 @@ class TokenCounter:
         data = np.frombuffer(joined.encode(), np.uint8)
         cuts = np.append(np.flatnonzero(data >> 6 != 2)[starts], len(data))
         visible = classes[starts] != SPACE
-        pieces = pack(data, cuts).filter(visible).dictionary_encode()
-        content, offsets = unpack(pieces.dictionary)
-        symbols = content.astype(np.uint16)
-        symbols[offsets[1:] - 1] += 256
-        counts = sums_between(self._merger.count(symbols.tolist()), offsets)[pieces.indices.to_numpy()]
+        counts, _ = self._counts_of(pack(data, cuts).filter(visible))
         return sums_between(counts, np.searchsorted(starts[visible], offsets_of(list(map(len, normal))))) + specials
 
 

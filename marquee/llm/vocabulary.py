@@ -5,17 +5,17 @@ from __future__ import annotations
 import json
 import os
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from marquee.llm.batches import offsets_of, pack, ranges, unpack
+from marquee.llm.batches import offsets_of, pack, unpack
+from marquee.llm.memo import MAX_WORD_BYTES, SLOTS, Runs, WordMemo
 from marquee.sources.folders import read_text
 
-REMEMBERED_WORDS = 400_000
-
 # The first UTF-8 bytes of characters that may be white space: ASCII up to the space, U+0085, U+00A0, U+1680 to U+3000.
 _MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
@@ -35,19 +35,31 @@ def require_byte_level(definition: str) -> None:
     settings = json.loads(definition)
     splitter = settings["pre_tokenizer"] or {}
     plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter["add_prefix_space"]
-    spaced = any(t["lstrip"] or t["rstrip"] or t["content"].split() != [t["content"]] for t in settings["added_tokens"])
-    if settings["normalizer"] or not plain or spaced:
-        raise ValueError("Expected a byte-level tokenizer without a normalizer, a prefix space or spaces in added tokens")
+    divisible = any(t["lstrip"] or t["rstrip"] or set(t["content"]) & set(" \n.,") for t in settings["added_tokens"])
+    if settings["normalizer"] or not plain or divisible:
+        raise ValueError("Expected a byte-level tokenizer with no normalizer, no prefix space and plain added tokens")
+
+
+def _safe_cuts(data: np.ndarray) -> np.ndarray:
+    """For each place between bytes, whether it is sure to be a token boundary whatever lies further away."""
+    is_cut = np.zeros(len(data) + 1, bool)
+    before, after = data[:-1], data[1:]
+    after_letter = (before | 0x20) - ord("a") < 26
+    is_cut[1:-1] = ((after == ord(" ")) | (after == ord("\n"))) & (before > 0x20) & (before < 0x7F)
+    is_cut[1:-1] |= ((after == ord(".")) | (after == ord(","))) & after_letter
+    spaces = np.flatnonzero(before == ord(" "))
+    is_cut[spaces[~_MAY_START_SPACE[after[spaces]]]] = True
+    return is_cut
 
 
 class WordEncoder:
     """Gives the ids that the tokenizer gives, but asks it only about words that it has not met lately.
 
-    No byte-level token reaches from a visible character into the white space behind it, or back over the space before
-    a word. Texts are cut at such places, and the ids of the most used words are remembered.
+    No byte-level token reaches from a letter into punctuation, from a visible character into white space, or back
+    over the space before a word. Texts are cut at such places.
     """
 
-    def __init__(self, definition: str, remembered_words: int = REMEMBERED_WORDS) -> None:
+    def __init__(self, definition: str, slots: int = SLOTS) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
@@ -57,48 +69,23 @@ class WordEncoder:
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         for token_id, added in self._tokenizer.get_added_tokens_decoder().items():
             self._token_bytes[token_id] = len(added.content.encode())
-        self._limit = remembered_words
-        self._words = pa.array([], pa.binary())
-        self._ids = np.empty(0, np.uint32)
-        self._lengths = np.empty(0, np.int64)
-        self._uses = np.empty(0, np.int64)
+        self._ids_of = WordMemo(self._ask, np.min_scalar_type(self.id_count), MAX_WORD_BYTES, slots)
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def _ask(self, words: pa.Array) -> Runs:
+        strings = words.view(pa.string()).to_numpy(zero_copy_only=False).tolist()
+        groups = [strings[start : start + 256] for start in range(0, len(strings), 256)]
+        encoded = self._tokenizer.encode_batch_fast(groups, is_pretokenized=True, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(group.ids for group in encoded), np.int64)
+        return ids, np.searchsorted(offsets_of(self._token_bytes[ids]), unpack(words)[1])
+
+    def encode(self, texts: pa.Array) -> Runs:
         """The ids of all texts in a row, and the offsets of the texts in them."""
-        if len(self._words) > self._limit:
-            self._forget_rare_words()
         data, text_offsets = unpack(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = ((data[1:] == 0x20) | (data[1:] == 0x0A)) & (data[:-1] > 0x20) & (data[:-1] < 0x7F)
-        spaces = np.flatnonzero(data[:-1] == 0x20)
-        is_cut[spaces[~_MAY_START_SPACE[data[spaces + 1]]]] = True
+        is_cut = _safe_cuts(data)
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
-
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, pack(data, cuts)]).dictionary_encode()
-        codes = coded.indices.to_numpy()[known:]
-        self._words = coded.dictionary
-        self._learn(self._words[known:])
-        self._uses += np.bincount(codes, minlength=len(self._words))
-        lengths = self._lengths[codes]
-        ids = self._ids[ranges(offsets_of(self._lengths)[codes], lengths)]
-        return ids, offsets_of(lengths)[np.searchsorted(cuts, text_offsets)]
-
-    def _learn(self, words: pa.Array) -> None:
-        strings = words.view(pa.string()).to_pylist()
-        groups = [strings[start : start + 256] for start in range(0, len(strings), 256)]
-        encoded = self._tokenizer.encode_batch_fast(groups, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array([token for group in encoded for token in group.ids], np.uint32)
-        lengths = np.diff(np.searchsorted(offsets_of(self._token_bytes[ids]), unpack(words)[1]))
-        self._ids = np.concatenate([self._ids, ids])
-        self._lengths = np.concatenate([self._lengths, lengths])
-        self._uses = np.concatenate([self._uses, np.zeros_like(lengths)])
-
-    def _forget_rare_words(self) -> None:
-        kept = np.argsort(-self._uses)[: self._limit // 2]
-        self._ids = self._ids[ranges(offsets_of(self._lengths)[kept], self._lengths[kept])]
-        self._words, self._lengths, self._uses = self._words.take(kept), self._lengths[kept], self._uses[kept]
+        ids, offsets = self._ids_of(pack(data, cuts))
+        return ids, offsets[np.searchsorted(cuts, text_offsets)]
 
 
 @lru_cache(maxsize=1)

@@ -25,6 +25,12 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def load_bytes(data: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Up to eight bytes from each start, as one unsigned integer. A start may lie up to eight bytes past the end."""
+    padded = np.concatenate([data, np.zeros(16, np.uint8)])
+    return np.ndarray(len(data) + 8, "<u8", padded, strides=1)[starts] & _LOW_BYTES.take(counts, mode="clip")
+
+
 class Words:
     """The words of some texts, numbered through all of them.
 
@@ -52,9 +58,7 @@ class Words:
         loads = (lengths + 7) >> 3
         skipped = 8 * ranges(0, loads)
         left = np.repeat(lengths, loads) - skipped
-        padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
-        loaded = np.ndarray(len(self.data), "<u8", padded, strides=1)[np.repeat(self.starts, loads) + skipped]
-        loaded &= _LOW_BYTES[np.minimum(left, 8)]
+        loaded = load_bytes(self.data, np.repeat(self.starts, loads) + skipped, left)
         return sums_between(scramble(scramble(loaded) + left.view(np.uint64)), offsets_of(loads), np.uint64)
 
     def window_starts(self, width: int) -> np.ndarray:
