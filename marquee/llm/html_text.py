@@ -8,8 +8,9 @@ with those of its siblings that score well or read like prose.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
-from itertools import islice
+from collections.abc import Callable, Iterator
+from functools import cached_property
+from itertools import accumulate, islice
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -22,11 +23,10 @@ from marquee.llm.html_tree import HEADINGS, UNREAD, Block, Element, parse_page
 # What a paragraph's container gets of its points, and then each level above.
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 SIBLING_SHARE = 0.2
+MIN_SIBLING_SCORE = 10
 MAX_LINK_DENSITY = 0.5
 PROSE_CHARACTERS = 80
 CONTENT_FACTOR = 2
-# What is left of a paragraph's points inside an element that is named like page furniture.
-SUSPECT_FACTOR = 0.02
 
 _FURNITURE_TAGS = UNREAD | {"aside", "dialog", "footer", "menu", "nav"}
 _FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
@@ -38,10 +38,13 @@ _FURNITURE_WORDS = frozenset(
     " share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 _HEADER_WORDS = frozenset(("head", "header"))
-_CONTENT_WORDS = frozenset("article articlebody body content entry main post story".split())
+_ARTICLE_WORDS = frozenset(("article", "entry", "post", "story"))
+_CONTENT_WORDS = _ARTICLE_WORDS | {"content", "main"}
 _PARAGRAPH_TAGS = HEADINGS | {"address", "caption", "dd", "dt", "figcaption", "li", "p", "pre", "summary"}
 # Elements that arrange paragraphs within a text, and so are not the text's container.
 _ARRANGING_TAGS = frozenset("blockquote details dl figure header hgroup ol ul".split())
+# Names such as `has-sidebar` or `tag-social` describe an element and do not say what it is.
+_DESCRIPTION = re.compile(r"(?<![a-z])(?:category|has|no|tag|with|without)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -62,7 +65,7 @@ def _name_words(element: Element) -> set[str]:
     if not element.attributes:
         return {element.tag}
     names = " ".join(element.attributes.get(name) or "" for name in ("class", "id", "itemprop", "role"))
-    return {element.tag, *map(str.lower, _NAME_WORD.findall(names))}
+    return {element.tag, *map(str.lower, _NAME_WORD.findall(_DESCRIPTION.sub("", names)))}
 
 
 def _is_furniture(element: Element) -> bool:
@@ -80,91 +83,92 @@ def _is_furniture(element: Element) -> bool:
 
 
 class _ScoredPage:
-    """The paragraphs of a page and the scores of its elements, in lists indexed by element number.
-
-    Names are only hints, since a form or a `has-sidebar` class may wrap a whole page. A suspect element keeps its
-    points to itself and scores little, so it wins only if the page has next to no other text.
-    """
+    """The paragraphs of a page and what is known of its elements, in lists indexed by element number."""
 
     def __init__(self, html: str) -> None:
         self.elements, blocks = parse_page(html)
         self._label_elements()
         self.paragraphs = [paragraph for block in blocks if (paragraph := self._paragraph(block)).text]
-        self._measure_links()
+        self.paragraph_counts = self._totals(lambda paragraph: 1)
+        self.characters = self._totals(lambda paragraph: len(paragraph.text))
+        linked = self._totals(lambda paragraph: paragraph.link_characters)
+        self.link_density = [part / (whole or 1) for part, whole in zip(linked, self.characters)]
         self.scores = self._score()
 
+    @cached_property
+    def _tags_before(self) -> list[list[int]]:
+        return [[0, *accumulate(element.tag == tag for element in self.elements)] for tag in ("main", "h1", "p")]
+
+    def _wraps_the_article(self, element: Element) -> bool:
+        """Whether an element that is named like furniture, or is a form, seems to hold the page's content anyway."""
+        mains, titles, paragraphs = (before[element.end] - before[element.number] for before in self._tags_before)
+        whole_page = element.tag == "form" and element.end - element.number > 0.8 * len(self.elements)
+        return mains > 0 or paragraphs > 1 and (titles > 0 or whole_page)
+
     def _label_elements(self) -> None:
-        self.dropped, self.linked, self.in_content = [False], [False], [False]
-        self.is_content, self.suspicion = [False], [0]
+        self.dropped, self.linked, self.in_content, in_code = [False], [False], [False], [False]
         for element in self.elements[1:]:
-            parent, words = element.parent.number, _name_words(element)
-            page_header = not words.isdisjoint(_HEADER_WORDS) and not self.in_content[parent]
-            named = element.tag not in ("article", "main") and not words.isdisjoint(_FURNITURE_WORDS)
-            suspect = page_header or named or element.tag == "form"
-            self.dropped.append(self.dropped[parent] or _is_furniture(element))
+            parent = element.parent.number
+            # Highlighted source code marks its own comments with a class of that name.
+            words = set() if in_code[parent] else _name_words(element)
+            suspect = element.tag == "form" or not words.isdisjoint(_FURNITURE_WORDS)
+            page_header = words & _HEADER_WORDS and not (self.in_content[parent] or words & _ARTICLE_WORDS)
+            unwanted = page_header or _is_furniture(element) or suspect and not self._wraps_the_article(element)
+            self.dropped.append(self.dropped[parent] or bool(unwanted))
             self.linked.append(self.linked[parent] or element.tag == "a" and "href" in element.attributes)
-            self.is_content.append(not suspect and not words.isdisjoint(_CONTENT_WORDS))
-            self.in_content.append(self.in_content[parent] or self.is_content[-1])
-            self.suspicion.append(self.suspicion[parent] + suspect)
+            self.in_content.append(self.in_content[parent] or not words.isdisjoint(_CONTENT_WORDS))
+            in_code.append(in_code[parent] or element.tag in ("pre", "code"))
 
     def _paragraph(self, block: Block) -> _Paragraph:
-        # Highlighted source code marks its own comments with a class of that name.
-        tolerated = len(self.elements) if block.owner.tag == "pre" else self.suspicion[block.owner.number]
-        pieces = [
-            (text, self.linked[element.number])
-            for text, element in block.pieces
-            if not self.dropped[element.number] and self.suspicion[element.number] <= tolerated
-        ]
-        link_characters = sum(len(" ".join(text.split())) for text, linked in pieces if linked)
-        return _Paragraph(block.owner, " ".join("".join(text for text, _ in pieces).split()), link_characters)
+        pieces = [(text, element) for text, element in block.pieces if not self.dropped[element.number]]
+        linked = sum(len(" ".join(text.split())) for text, element in pieces if self.linked[element.number])
+        return _Paragraph(block.owner, " ".join("".join(text for text, _ in pieces).split()), linked)
 
-    def _measure_links(self) -> None:
-        self.characters, linked = [0] * len(self.elements), [0] * len(self.elements)
+    def _totals(self, measure: Callable[[_Paragraph], int]) -> list[int]:
+        """For each element, the sum of a measure over the paragraphs inside it."""
+        totals = [0] * len(self.elements)
         for paragraph in self.paragraphs:
-            self.characters[paragraph.owner.number] += len(paragraph.text)
-            linked[paragraph.owner.number] += paragraph.link_characters
+            totals[paragraph.owner.number] += measure(paragraph)
         for element in reversed(self.elements[1:]):
-            if self._alike(element, element.parent):
-                self.characters[element.parent.number] += self.characters[element.number]
-                linked[element.parent.number] += linked[element.number]
-        self.link_density = [part / (whole or 1) for part, whole in zip(linked, self.characters)]
+            totals[element.parent.number] += totals[element.number]
+        return totals
 
-    def _alike(self, one: Element, other: Element) -> bool:
-        return self.suspicion[one.number] == self.suspicion[other.number]
+    def _is_part_of_a_text(self, element: Element) -> bool:
+        """Whether an element is a paragraph, a list or the like, and so cannot be the container of a text."""
+        opens_content = self.in_content[element.number] and not self.in_content[element.parent.number]
+        lone_div = element.tag == "div" and self.paragraph_counts[element.number] == 1 and not opens_content
+        return lone_div or element.tag in _PARAGRAPH_TAGS or element.tag in _ARRANGING_TAGS
 
     def _score(self) -> list[float]:
         points = [0.0] * len(self.elements)
         containers = list(self.elements)
-        for element in self.elements[1:]:
-            if element.tag in _PARAGRAPH_TAGS or element.tag in _ARRANGING_TAGS:
-                containers[element.number] = containers[element.parent.number]
+        for element in filter(self._is_part_of_a_text, self.elements[1:]):
+            containers[element.number] = containers[element.parent.number]
         for owner, text, _ in self.paragraphs:
             earned = min(len(text) / 25, 1) + len(text) / 100 + text.count(",") + text.count("，")
             for share, ancestor in zip(ANCESTOR_SHARES, _lineage(containers[owner.number])):
-                points[ancestor.number] += share * earned * self._alike(owner, ancestor)
+                points[ancestor.number] += share * earned
         return [
-            earned * (1 - density) * SUSPECT_FACTOR**suspicion * CONTENT_FACTOR**is_content
-            for earned, density, suspicion, is_content in zip(points, self.link_density, self.suspicion, self.in_content)
+            earned * (1 - density) * CONTENT_FACTOR**in_content
+            for earned, density, in_content in zip(points, self.link_density, self.in_content)
         ]
 
     def _best_container(self) -> Element:
         """The top scorer, widened to the article around it, or else past wrappers that add no text to it."""
         best = max(self.elements, key=lambda element: self.scores[element.number])
         for ancestor in islice(_lineage(best), len(ANCESTOR_SHARES) + 1):
-            if ancestor.tag == "article" and self._alike(best, ancestor):
+            if ancestor.tag == "article":
                 return ancestor
-        while best.parent and self._alike(best, best.parent):
-            if self.characters[best.parent.number] > self.characters[best.number]:
-                break
+        while best.parent and self.characters[best.parent.number] == self.characters[best.number]:
             best = best.parent
         return best
 
     def _continues(self, sibling: Element, best: Element, top_score: float) -> bool:
         """Whether a sibling of the best container belongs to the same text."""
-        if not self._alike(sibling, best) or self.link_density[sibling.number] > MAX_LINK_DENSITY / 2:
+        if self.link_density[sibling.number] > MAX_LINK_DENSITY / 2:
             return False
         if best.tag in ("article", "main"):
-            return sibling.tag == "h1"
+            return sibling.tag == "h1" and self.in_content[sibling.number]
         if sibling.tag in _PARAGRAPH_TAGS or sibling.tag in _ARRANGING_TAGS:
             titles = sibling.tag in HEADINGS or sibling.tag in ("header", "hgroup")
             long_enough = self.characters[sibling.number] >= PROSE_CHARACTERS
@@ -172,18 +176,18 @@ class _ScoredPage:
         same_kind = (sibling.tag, sibling.attributes.get("class")) == (best.tag, best.attributes.get("class"))
         if same_kind and (best.tag == "section" or best.attributes.get("class")):
             return True
-        return max(self.scores[sibling.number : sibling.end]) >= SIBLING_SHARE * top_score
+        return max(self.scores[sibling.number : sibling.end]) >= max(MIN_SIBLING_SCORE, SIBLING_SHARE * top_score)
 
     def main_paragraphs(self) -> Iterator[str]:
-        """The paragraphs of the best container and its chosen siblings, without furniture and lists of links."""
+        """The paragraphs of the best container and its chosen siblings, without the lists of links among them."""
         best, top_score = self._best_container(), max(self.scores)
         kept = [False] * len(self.elements)
         for element in self.elements:
             if element.parent is best.parent:
                 kept[element.number] = top_score > 0 and (element is best or self._continues(element, best, top_score))
             elif element.parent and kept[element.parent.number]:
-                links = element.tag not in _PARAGRAPH_TAGS and self.link_density[element.number] > MAX_LINK_DENSITY
-                kept[element.number] = self._alike(element, best) and not links
+                lists_links = self.link_density[element.number] > MAX_LINK_DENSITY
+                kept[element.number] = element.tag in _PARAGRAPH_TAGS or not lists_links
         return (paragraph.text for paragraph in self.paragraphs if kept[paragraph.owner.number])
 
 

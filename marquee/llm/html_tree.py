@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -28,6 +29,8 @@ _IMPLIED_ENDS = {
     "th": (("td", "th"), ("table",)),
     "tr": (("tr",), ("table",)),
 }
+# Python refuses to read a number of thousands of digits. Eight are enough to tell that it names no character.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(eq=False, slots=True)
@@ -40,14 +43,10 @@ class Element:
     number: int
     end: int = 0
 
-    def holds(self, other: Element) -> bool:
-        """Whether `other` is this element or lies inside it."""
-        return self.number <= other.number < self.end
-
 
 @dataclass(slots=True)
 class Block:
-    """Text that no block-level tag interrupts: the block element around it, and its pieces with their own elements."""
+    """Text between block-level tags or line breaks: the block element around it, and its pieces with their own."""
 
     owner: Element
     pieces: list[tuple[str, Element]] = field(default_factory=list)
@@ -85,7 +84,7 @@ class _TreeBuilder(HTMLParser):
             ended, shield = map(self._innermost, _IMPLIED_ENDS[tag])
             self._close_from(ended if ended > shield else 0)
         if tag == "br":
-            self.handle_data(" ")
+            self._block = None
         if tag not in VOID and tag not in ("html", "head", "body"):
             element = Element(tag, dict(attrs), self._open[-1], len(self.elements))
             self.elements.append(element)
@@ -123,6 +122,6 @@ class _TreeBuilder(HTMLParser):
 def parse_page(html: str) -> tuple[list[Element], list[Block]]:
     """The elements and blocks of a page in source order, with character references decoded. The first is the root."""
     builder = _TreeBuilder()
-    builder.feed(html)
+    builder.feed(_LONG_REFERENCE.sub(r"&#\1", html))
     builder.close()
     return builder.elements, builder.blocks
