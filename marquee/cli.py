@@ -56,7 +56,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--id-column": {"default": "row_id", "help": "the unique id of a row (default: %(default)s)"},
     "--candidates": {"type": int, "default": SearchPlan.candidates, "help": "settings to try (default: %(default)s)"},
     "--tree-budget": {"type": float, "default": SearchPlan.tree_budget, "help": "factor on the searched tree counts"},
-    "--parallel-fits": {"type": int, "default": SearchPlan.parallel_fits, "help": "search fits to run side by side"},
+    "--max-fitted-rows": {"type": int, "default": TrainingPlan.max_fitted_rows, "help": "most train rows to fit on"},
     "--threshold": {"type": float, "default": settings.ACCURACY_THRESHOLD, "help": "the accuracy to reach"},
     "--approval-status": {"default": settings.APPROVAL_STATUS, "help": "status of a registered model"},
     "--model-group": {"default": WorkflowSettings.model_group, "help": "the model family to register in"},
@@ -71,7 +71,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "name": {"choices": sorted(QUERIES), "metavar": "QUERY", "help": "one of: %(choices)s"},
 }
 _SHEET = ("--input", "--line-breaks", "--drop", "--price-index")
-_SEARCH = ("--candidates", "--tree-budget", "--parallel-fits")
+_SEARCH = ("--candidates", "--tree-budget", "--max-fitted-rows")
 _PUBLISHING = ("--threshold", "--approval-status", "--model-group", "--registry")
 
 
@@ -105,7 +105,7 @@ def _as_of(args: Namespace) -> datetime:
 
 
 def _training_plan(args: Namespace) -> TrainingPlan:
-    return TrainingPlan(SearchPlan(args.candidates, args.tree_budget, args.parallel_fits))
+    return TrainingPlan(SearchPlan(args.candidates, args.tree_budget), max_fitted_rows=args.max_fitted_rows)
 
 
 def _write(rows: DataFrame, path: str) -> None:

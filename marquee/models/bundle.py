@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 from typing import Any
 
@@ -12,11 +12,12 @@ from pyspark.sql.types import StructType
 
 from marquee.models.encoding import Amounts, Classes, Inputs
 from marquee.models.forest import Forest, ForestSettings
-from marquee.session import CONCURRENT_JOBS, run_concurrently
+from marquee.session import max_grove_leaves, run_concurrently
 from marquee.sources.csv_files import read_typed_csv, write_csv
 from marquee.sources.folders import VersionedFolder
 
 _TARGETS = {kind.__name__: kind for kind in (Classes, Amounts)}
+_ENCODINGS = "text_encodings"
 
 
 @dataclass(frozen=True)
@@ -43,25 +44,27 @@ class Bundle:
         folder = VersionedFolder(spark, path)
         version, part = folder.latest()[0], folder.new_part()
         base, forest = folder.part_path(part), self.forest
+        tables = {**self.tables, **({_ENCODINGS: forest.inputs.encodings} if forest.inputs.text_columns else {})}
 
         def save_grove(number: int) -> None:
             forest.grove(number).save(f"{base}/grove-{number}")
 
         writes = [partial(save_grove, number) for number in range(len(forest.groves))]
-        writes += [partial(table.write.parquet, f"{base}/tables/{name}") for name, table in self.tables.items()]
+        writes += [partial(table.write.parquet, f"{base}/tables/{name}") for name, table in tables.items()]
         if self.holdout is not None:
             writes.append(partial(write_csv, self.holdout, f"{base}/holdout.csv"))
         run_concurrently(spark, writes)
         manifest = {
             "parts": [part],
-            "inputs": asdict(forest.inputs),
+            "inputs": asdict(replace(forest.inputs, encodings=None)),
             "target_kind": type(forest.target).__name__,
             "target": asdict(forest.target),
             "settings": asdict(forest.settings),
-            "groves": len(forest.groves),
+            "leaves": list(forest.leaves),
+            "fitted_rows": forest.fitted_rows,
             "notes": dict(self.notes),
             "holdout": None if self.holdout is None else self.holdout.schema.jsonValue(),
-            "tables": {name: table.schema.jsonValue() for name, table in self.tables.items()},
+            "tables": {name: table.schema.jsonValue() for name, table in tables.items()},
         }
         folder.commit(version + 1, manifest)
 
@@ -74,10 +77,9 @@ class Bundle:
             raise FileNotFoundError(f"No model at {path}")
         base = folder.part_path(manifest["parts"][0])
         target = _TARGETS[manifest["target_kind"]](**manifest["target"])
-        groves = [f"{base}/grove-{number}" for number in range(manifest["groves"])]
-        if len(groves) <= CONCURRENT_JOBS:
+        groves = [f"{base}/grove-{number}" for number in range(len(manifest["leaves"]))]
+        if sum(manifest["leaves"]) <= max_grove_leaves(spark):
             groves = run_concurrently(spark, [partial(target.model.load, grove) for grove in groves])
-        forest = Forest(Inputs(**manifest["inputs"]), target, ForestSettings(**manifest["settings"]), groves)
         holdout = None
         if manifest["holdout"]:
             holdout = read_typed_csv(spark, f"{base}/holdout.csv", StructType.fromJson(manifest["holdout"]))
@@ -85,4 +87,7 @@ class Bundle:
             name: spark.read.schema(StructType.fromJson(schema)).parquet(f"{base}/tables/{name}")
             for name, schema in manifest["tables"].items()
         }
+        inputs = replace(Inputs(**manifest["inputs"]), encodings=tables.pop(_ENCODINGS, None))
+        settings = ForestSettings(**manifest["settings"])
+        forest = Forest(inputs, target, settings, groves, manifest["leaves"], manifest["fitted_rows"])
         return cls(forest, holdout, tables, manifest["notes"])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 from typing import Any
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -15,34 +16,69 @@ from pyspark.sql import functions as F
 from marquee.functions.categories import category_code
 from marquee.functions.values import quoted
 from marquee.operators.columns import require_columns
-from marquee.operators.statistics import commonest_values
+from marquee.operators.skew import HotKeys, salted_join
+from marquee.sources.folders import stage
 
 FEATURES = "_features"
 TARGET = "_target"
+VOTES = "_votes"
 MAX_CLASSES = 100
 
 
+def _text_key(name: str) -> Column:
+    """`column=value`, or the column's name alone for null, so that null is a value like any other."""
+    return F.concat_ws("=", F.lit(name), F.col(quoted(name)))
+
+
 @dataclass(frozen=True)
 class Inputs:
-    """A model's input columns in order, and the known values of those that hold text."""
+    """A model's input columns in order, and how those that hold text become numbers.
+
+    The table `encodings` gives every text seen in training, however rare, the mean target of its rows. Any other
+    text gets `unseen`, the mean of all rows.
+    """
 
     columns: list[str]
-    encodings: dict[str, list[str]] = field(default_factory=dict)
+    text_columns: list[str] = field(default_factory=list)
+    unseen: float = 0.0
+    encodings: DataFrame | None = None
 
     @classmethod
-    def fit(cls, rows: DataFrame, columns: Sequence[str], bins: int) -> Inputs:
-        """Number the commonest values of each text column, one per histogram bin; all others share the last bin."""
+    def fit(cls, rows: DataFrame, columns: Sequence[str], target: Column) -> Inputs:
+        """Learn the encodings of the text columns from a numeric target."""
         types = dict(require_columns(rows, columns).dtypes)
         text = [name for name in columns if types[name] == "string"]
-        return cls(list(columns), commonest_values(rows, text, bins - 1))
+        if not text:
+            return cls(list(columns))
+        cells = rows.select(F.explode(F.array(*map(_text_key, text))).alias("text_key"), target.alias("target"))
+        means = cells.groupBy("text_key").agg(F.avg("target").alias("encoding"), F.count("*").alias("row_count"))
+        encodings = stage(means, "encodings")
+        (unseen,) = encodings.selectExpr("sum(encoding * row_count) / sum(row_count)").first()
+        return cls(list(columns), text, unseen, encodings)
+
+    @cached_property
+    def _common_texts(self) -> HotKeys:
+        return HotKeys.from_counts(self.encodings, ["text_key"], "row_count")
+
+    def with_encodings(self, rows: DataFrame) -> DataFrame:
+        """Add the numbers that stand for the text inputs, as `vector` needs them."""
+        salt = F.struct(*(quoted(name) for name in self.columns if name in rows.columns))
+        for name in self.text_columns:
+            known = self.encodings.select("text_key", "encoding").toDF("_text_key", f"_encoded_{name}")
+            keyed = rows.withColumn("_text_key", _text_key(name))
+            rows = salted_join(keyed, known, ["_text_key"], self._common_texts, salt, "left").drop("_text_key")
+        return rows
+
+    def vector(self) -> Column:
+        """The feature vector of a row from `with_encodings`."""
+        encoded = {name: f"nvl({quoted(f'_encoded_{name}')}, double('{self.unseen}'))" for name in self.text_columns}
+        numbers = (encoded.get(name, f"double({quoted(name)})") for name in self.columns)
+        return array_to_vector(F.expr(f"array({', '.join(numbers)})"))
 
     def with_vector(self, rows: DataFrame) -> DataFrame:
         """Add the feature vector. Rows that lack an input column are refused."""
-        require_columns(rows, self.columns)
-        codes = {f"_code_{name}": category_code(name, values) for name, values in self.encodings.items()}
-        numbers = (quoted(f"_code_{name}" if name in self.encodings else name) for name in self.columns)
-        vector = array_to_vector(F.expr(f"array({', '.join(f'double({number})' for number in numbers)})"))
-        return rows.withColumns(codes).withColumn(FEATURES, vector).drop(*codes)
+        vectors = self.with_encodings(require_columns(rows, self.columns)).withColumn(FEATURES, self.vector())
+        return vectors.drop(*(f"_encoded_{name}" for name in self.text_columns))
 
 
 @dataclass(frozen=True)
@@ -67,19 +103,18 @@ class Classes:
         metadata = {"ml_attr": {"type": "nominal", "num_vals": max(2, len(self.labels))}}
         return category_code(column, self.labels).cast("double").alias(TARGET, metadata=metadata)
 
-    def vote(self, rows: DataFrame, grove: Any, name: str) -> DataFrame:
-        """Add the class probabilities, summed over the grove's trees."""
-        outputs = {grove.rawPredictionCol: name, grove.probabilityCol: "", grove.predictionCol: ""}
-        return grove.transform(rows, outputs).withColumn(name, vector_to_array(F.col(name)))
+    def no_votes(self) -> Column:
+        """The running total before any tree has voted."""
+        return F.array_repeat(F.lit(0.0), len(self.labels))
 
-    def decide(self, votes: Column, tree_count: int) -> Column:
-        """The winning label in an array of votes; a tie goes to the first in sort order."""
-        return F.aggregate(
-            votes,
-            F.array_repeat(F.lit(0.0), len(self.labels)),
-            lambda total, vote: F.zip_with(total, vote, lambda left, right: left + right),
-            lambda total: F.element_at(F.lit(self.labels), F.array_position(total, F.array_max(total)).cast("int")),
-        )
+    def vote(self, rows: DataFrame, grove: Any) -> DataFrame:
+        """Add the class probabilities of the grove's trees to the running total."""
+        voted = grove.transform(rows, {grove.rawPredictionCol: "_new", grove.probabilityCol: "", grove.predictionCol: ""})
+        return voted.withColumn(VOTES, F.zip_with(VOTES, vector_to_array(F.col("_new")), lambda a, b: a + b)).drop("_new")
+
+    def decide(self, tree_count: int) -> Column:
+        """The label with the highest total; a tie goes to the first in sort order."""
+        return F.element_at(F.lit(self.labels), F.array_position(VOTES, F.array_max(VOTES)).cast("int"))
 
 
 @dataclass(frozen=True)
@@ -103,11 +138,15 @@ class Amounts:
         """The amount as a double."""
         return F.col(column).cast("double").alias(TARGET)
 
-    def vote(self, rows: DataFrame, grove: Any, name: str) -> DataFrame:
-        """Add the predictions, summed over the grove's trees."""
-        return grove.transform(rows, {grove.predictionCol: name}).withColumn(name, F.col(name) * grove.getNumTrees)
+    def no_votes(self) -> Column:
+        """The running total before any tree has voted."""
+        return F.lit(0.0)
+
+    def vote(self, rows: DataFrame, grove: Any) -> DataFrame:
+        """Add the predictions of the grove's trees to the running total."""
+        voted = grove.transform(rows, {grove.predictionCol: "_new"})
+        return voted.withColumn(VOTES, F.col(VOTES) + F.col("_new") * grove.getNumTrees).drop("_new")
 
-    def decide(self, votes: Column, tree_count: int) -> Column:
-        """The mean prediction in an array of votes, kept from leaving the trained range by floating-point error."""
-        mean = F.aggregate(votes, F.lit(0.0), lambda total, vote: total + vote) / tree_count
-        return F.greatest(F.lit(self.lowest), F.least(F.lit(self.highest), mean))
+    def decide(self, tree_count: int) -> Column:
+        """The mean prediction, kept from leaving the trained range by floating-point error."""
+        return F.greatest(F.lit(self.lowest), F.least(F.lit(self.highest), F.col(VOTES) / tree_count))

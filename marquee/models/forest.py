@@ -7,7 +7,6 @@ by side, which fills the gaps between their jobs, and those of a large forest wa
 
 from __future__ import annotations
 
-import logging
 import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -15,34 +14,30 @@ from dataclasses import dataclass, replace
 from functools import partial, reduce
 from typing import Any
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from marquee.models.encoding import FEATURES, TARGET, Amounts, Classes, Inputs
+from marquee.models.encoding import FEATURES, TARGET, VOTES, Amounts, Classes, Inputs
 from marquee.models.pruning import prune_small_nodes
 from marquee.operators.columns import require_columns, select_columns
 from marquee.operators.splits import SEED
-from marquee.session import CONCURRENT_JOBS, max_grove_leaves, run_concurrently
-from marquee.sources.folders import checkpoint_root, scratch_folder, stage
-
-log = logging.getLogger(__name__)
+from marquee.session import concurrent_fits, max_grove_leaves, run_concurrently
+from marquee.sources.folders import Keep, checkpoint_root, in_stages, scratch_folder, stage
 
 MAX_DEPTH = 30
-MAX_BINS = 32
 # Below this many leaves a forest is quicker to fit, save and load in one piece.
 MIN_GROVE_LEAVES = 10_000
 
-_MIN_ROWS_PER_TASK = 500
+_MIN_ROWS_PER_TASK = 2_000
 _MAX_ROWS_PER_TASK = 250_000
 
 
-def tasks_for(row_count: int, jobs_at_once: int = CONCURRENT_JOBS) -> int:
+def tasks_for(spark: SparkSession, row_count: int, jobs_at_once: int) -> int:
     """Over how many tasks each of several simultaneous forest jobs should spread its rows.
 
-    Every task pays for a whole grove, in histograms or in unpacking it, whatever its share of the rows. So tasks are
-    kept large, and made smaller only where there would be too few of them.
+    Every task pays for the histograms of a whole grove, whatever its share of the rows. So tasks are kept large, and
+    made smaller only as far as the job's share of the cluster's cores would stand idle.
     """
-    to_keep_busy = min(math.ceil(CONCURRENT_JOBS / jobs_at_once), row_count // _MIN_ROWS_PER_TASK)
+    to_keep_busy = min(math.ceil(spark.sparkContext.defaultParallelism / jobs_at_once), row_count // _MIN_ROWS_PER_TASK)
     return max(1, math.ceil(row_count / _MAX_ROWS_PER_TASK), to_keep_busy)
 
 
@@ -56,6 +51,7 @@ class ForestSettings:
     min_samples_leaf: int = 1
     min_samples_split: int = 2
     bootstrap: bool = True
+    max_bins: int = 32
 
     @property
     def depth(self) -> int:
@@ -77,57 +73,47 @@ class ForestSettings:
 
 @dataclass(frozen=True)
 class Forest:
-    """A fitted forest. Each grove is an MLlib model or the path of one, and at most `at_once` are in use together."""
+    """A forest fitted on `fitted_rows` rows. Each grove is an MLlib model or the path of one, with `leaves` leaves."""
 
     inputs: Inputs
     target: Classes | Amounts
     settings: ForestSettings
     groves: Sequence[Any]
-    at_once: int = CONCURRENT_JOBS
+    leaves: Sequence[int]
+    fitted_rows: int
 
     def grove(self, number: int) -> Any:
         """One grove as an MLlib model."""
         grove = self.groves[number]
         return self.target.model.load(grove) if isinstance(grove, str) else grove
 
-    def predict(self, rows: DataFrame, output: str, id_column: str | None = None) -> DataFrame:
-        """Add the prediction as the column `output`, to a batch or a stream.
+    def predict(self, rows: DataFrame, output: str, keep: Keep = stage) -> DataFrame:
+        """Add the prediction as the column `output`.
 
-        Every task gets the whole forest, and nothing is shuffled. If a unique `id_column` is named, several groves
-        instead vote in a job each and the votes are added up by id, which works for a forest of any size.
+        Each row carries a running total of votes past the groves, and nothing is shuffled for that. A forest too large
+        for one process is passed in several laps, with the rows written down in between, the last time by `keep`.
         """
-        return self.predict_vectors(self.inputs.with_vector(rows), output, id_column)
+        return self.predict_vectors(self.inputs.with_vector(rows), output, keep)
 
-    def predict_vectors(self, vectors: DataFrame, output: str, id_column: str | None = None) -> DataFrame:
+    def predict_vectors(self, vectors: DataFrame, output: str, keep: Keep = stage) -> DataFrame:
         """Like `predict`, for rows that already have their feature vector, which is then dropped."""
-        if id_column is not None and len(self.groves) > 1:
-            rows = vectors.drop(FEATURES)
-            decided = self._predict_by_grove(vectors, output, id_column)
-            return select_columns(rows.join(decided, id_column), [*rows.columns, output])
-        votes = [f"_votes_{number}" for number in range(len(self.groves))]
-        for number, name in enumerate(votes):
-            vectors = self.target.vote(vectors, self.grove(number), name)
-        decision = self.target.decide(F.array(*votes), self.settings.tree_count)
-        return vectors.withColumn(output, decision).drop(FEATURES, *votes)
-
-    def _predict_by_grove(self, vectors: DataFrame, output: str, id_column: str) -> DataFrame:
-        def ballot(number: int) -> DataFrame:
-            voted = self.target.vote(vectors, self.grove(number), "_votes")
-            return stage(voted.select(id_column, F.lit(number).alias("_grove"), "_votes"), "votes")
-
-        jobs = [partial(ballot, number) for number in range(len(self.groves))]
-        ballots = reduce(DataFrame.union, run_concurrently(vectors.sparkSession, jobs, self.at_once))
-        # Adding in the groves' order makes both ways of predicting agree to the last bit.
-        in_order = F.sort_array(F.collect_list(F.struct("_grove", "_votes")))["_votes"]
-        return ballots.groupBy(id_column).agg(self.target.decide(in_order, self.settings.tree_count).alias(output))
+        per_lap = max(1, max_grove_leaves(vectors.sparkSession) // max(self.leaves))
+        numbers = range(len(self.groves))
+        laps = [partial(self._vote, lap=numbers[first : first + per_lap]) for first in numbers[::per_lap]]
+        voted = in_stages(vectors.withColumn(VOTES, self.target.no_votes()), laps, "votes", keep)
+        return voted.withColumn(output, self.target.decide(self.settings.tree_count)).drop(FEATURES, VOTES)
+
+    def _vote(self, rows: DataFrame, lap: range) -> DataFrame:
+        groves = run_concurrently(rows.sparkSession, [partial(self.grove, number) for number in lap])
+        return reduce(self.target.vote, groves, rows)
 
 
 @dataclass(frozen=True)
 class TrainingSet:
     """Examples with their inputs and target encoded for MLlib.
 
-    Before a fit they are laid out by id alone, so the same examples and seed give the same forest on any cluster, and
-    a partition that is recomputed after a failure draws the same bootstrap sample again.
+    Before a fit they are laid out by id alone, so the same examples, seed and number of cores give the same forest,
+    and a partition that is recomputed after a failure draws the same bootstrap sample again.
     """
 
     rows: DataFrame
@@ -145,7 +131,7 @@ class TrainingSet:
         encoding, size = (Classes if types[target] == "string" else Amounts).fit(rows, target)
         if not size:
             raise ValueError("There are no rows to train on")
-        inputs = Inputs.fit(rows, features, MAX_BINS)
+        inputs = Inputs.fit(rows, features, encoding.encode(target))
         encoded = inputs.with_vector(rows).drop(*features).select("*", encoding.encode(target))
         return cls(encoded, inputs, encoding, target, id_column, size)
 
@@ -155,7 +141,7 @@ class TrainingSet:
         if self.laid_out:
             yield self
             return
-        tasks = tasks_for(self.size, fits_at_once)
+        tasks = tasks_for(self.rows.sparkSession, self.size, fits_at_once)
         rows = self.rows.repartition(tasks, self.id_column).sortWithinPartitions(self.id_column).persist()
         try:
             rows.count()
@@ -168,37 +154,34 @@ class TrainingSet:
         return replace(self, rows=self.rows.where(condition))
 
     def fit(self, settings: ForestSettings, seed: int = SEED, fits_at_once: int = 1) -> Forest:
-        """Grow a forest, as one of `fits_at_once` that the caller runs side by side. Every tree draws on all rows.
+        """Grow a forest with exactly these settings, as one of `fits_at_once` that the caller runs side by side.
 
-        A fully grown tree grows with the rows, yet has to fit in memory. Where a single one could outgrow the limit
-        for a grove its leaves are made larger, which is logged and shows in the forest's settings.
+        Every tree draws on all rows. A fully grown tree grows with them and has to fit in memory, so for such trees
+        the caller bounds the rows.
         """
         spark = self.rows.sparkSession
-        limit = max_grove_leaves(spark)
-        if settings.leaves_per_tree(self.size) > limit:
-            settings = replace(settings, min_samples_leaf=math.ceil(self.size / limit))
-            log.warning("Raised min_samples_leaf to %d for at most %d leaves a tree", settings.min_samples_leaf, limit)
         trees, leaves = settings.tree_count, settings.leaves_per_tree(self.size)
-        at_once = max(1, min(CONCURRENT_JOBS // fits_at_once, trees, trees * leaves // MIN_GROVE_LEAVES))
-        count = max(at_once, math.ceil(trees / (limit // leaves)))
+        at_once = max(1, min(concurrent_fits(spark) // fits_at_once, trees, trees * leaves // MIN_GROVE_LEAVES))
+        count = max(at_once, math.ceil(trees / max(1, max_grove_leaves(spark) // leaves)))
         shelf = scratch_folder(spark, "groves") if count > at_once else None
         # MLlib cuts the lineage of deep trees by checkpointing, provided that a folder is set.
         checkpoint_root(spark)
 
-        def grow(examples: TrainingSet, number: int) -> Any:
+        def grow(examples: TrainingSet, number: int) -> tuple[Any, int]:
             share = replace(settings, tree_count=len(range(number, trees, count)))
             # MLlib adds the partition number to the seed, so the groves' seeds lie far apart.
             grove = self._estimator(share, seed + (number << 32)).fit(examples.rows.select(FEATURES, TARGET))
             if settings.min_samples_split > 2 * settings.min_samples_leaf:
                 grove = prune_small_nodes(spark, grove, settings.min_samples_split)
+            grown_leaves = (grove.totalNumNodes + share.tree_count) // 2
             if shelf is None:
-                return grove
+                return grove, grown_leaves
             grove.save(f"{shelf}/{number}")
-            return f"{shelf}/{number}"
+            return f"{shelf}/{number}", grown_leaves
 
         with self.shared_by(at_once * fits_at_once) as examples:
-            groves = run_concurrently(spark, [partial(grow, examples, number) for number in range(count)], at_once)
-        return Forest(self.inputs, self.target, settings, groves, at_once)
+            grown = run_concurrently(spark, [partial(grow, examples, number) for number in range(count)], at_once)
+        return Forest(self.inputs, self.target, settings, *zip(*grown), self.size)
 
     def _estimator(self, settings: ForestSettings, seed: int) -> Any:
         return self.target.estimator(
@@ -206,7 +189,7 @@ class TrainingSet:
             labelCol=TARGET,
             numTrees=settings.tree_count,
             maxDepth=settings.depth,
-            maxBins=MAX_BINS,
+            maxBins=settings.max_bins,
             minInstancesPerNode=settings.min_samples_leaf,
             featureSubsetStrategy=str(settings.features_per_split(len(self.inputs.columns))),
             bootstrap=settings.bootstrap,

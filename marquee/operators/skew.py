@@ -59,7 +59,7 @@ class HotKeys:
 
 
 def salted_join(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: HotKeys, id_column: str, how: str = "inner"
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: HotKeys, id_column: Column | str, how: str = "inner"
 ) -> DataFrame:
     """Inner or left join in which the facts of each hot key are spread over several tasks.
 

@@ -80,6 +80,16 @@ def split_holdout(rows: DataFrame, id_column: str, test_share: float = TEST_SHAR
     return Holdout(marked, total - test_rows, test_rows)
 
 
+def draw_at_most(rows: DataFrame, id_column: str, limit: int, seed: int = SEED) -> DataFrame:
+    """The `limit` rows with the lowest lots, or all rows if there are no more. Only about that many lots are sorted."""
+    total = rows.count()
+    if total <= limit:
+        return rows
+    lot = F.shiftrightunsigned(_lot(rows, id_column, "draw", seed), 1)
+    near_the_front = rows.select(lot.alias("lot")).where(F.col("lot") / 2.0**63 <= (2 * limit + 100) / total)
+    return rows.where(lot <= near_the_front.orderBy("lot").limit(limit).agg(F.max("lot")).first()[0])
+
+
 def assign_folds(rows: DataFrame, id_column: str, label: str, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
     """Add `fold_no` by dealing the rows out in turn, one class after the other and shuffled within each.
 

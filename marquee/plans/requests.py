@@ -20,6 +20,7 @@ from marquee.operators.columns import named, select_columns, with_columns_once
 from marquee.operators.imputation import fill_gaps_per_group
 from marquee.operators.series import history_columns
 from marquee.plans import stores
+from marquee.sources.folders import Keep, stage
 
 CSV = "text/csv"
 JSON = "application/json"
@@ -116,9 +117,9 @@ def request_features(records: DataFrame) -> DataFrame:
     return fill_gaps_per_group(ordered, ["request_id"], stores.NUMERIC_FEATURES, stores.TEXT_FEATURES)
 
 
-def answer_requests(requests: DataFrame, forest: Forest) -> DataFrame:
+def answer_requests(requests: DataFrame, forest: Forest, keep: Keep = stage) -> DataFrame:
     """One row per request: status, record count and, in `response_json`, the predictions in `row_position` order."""
-    scored = forest.predict(request_features(decode_requests(requests)), "prediction")
+    scored = forest.predict(request_features(decode_requests(requests)), "prediction", keep)
     in_order = F.sort_array(F.collect_list(F.struct("row_position", "prediction")))["prediction"]
     return scored.groupBy("request_id", "status").agg(
         _if_served(F.count("*").cast("int")).alias("record_count"),

@@ -20,7 +20,7 @@ def score_examples(
     table: DataFrame, bundle: Bundle, id_column: str, output_column: str = "predicted_band"
 ) -> DataFrame:
     """Predict every row of a model table, labelled or not, and mark as `in_holdout` those the model was tested on."""
-    scored = bundle.forest.predict(table, output_column, id_column).drop(*bundle.forest.inputs.columns)
+    scored = bundle.forest.predict(table, output_column).drop(*bundle.forest.inputs.columns)
     if bundle.holdout is None or id_column not in bundle.holdout.columns:
         return scored.withColumn("in_holdout", F.lit(False))
     held_out = bundle.holdout.select(id_column, F.lit(True).alias("in_holdout"))
@@ -43,7 +43,7 @@ def predict_planned_releases(planned_releases: DataFrame, model_dir: str, output
     bundle = Bundle.load(spark, model_dir)
     plans = stage(parse_plans(planned_releases), "plans")
     prepared = FeatureSpace.from_bundle(bundle).plan_features(plans)
-    predicted = bundle.forest.predict(prepared, "predicted_band", "plan_id")
+    predicted = bundle.forest.predict(prepared, "predicted_band")
     scored = predicted.selectExpr("plan_id", "'scored' AS status", "predicted_band")
     has_gap = " OR ".join(f"{name} IS NULL" for name in PLAN_COLUMNS)
     incomplete = plans.where(has_gap).selectExpr("plan_id", "'incomplete' AS status")

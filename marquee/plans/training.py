@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.models.bundle import Bundle
-from marquee.models.forest import Forest, ForestSettings, TrainingSet, fit_forest, tasks_for
+from marquee.models.forest import Forest, ForestSettings, TrainingSet, fit_forest
 from marquee.models.search import SearchPlan, SearchResult, predict_out_of_fold, random_search
 from marquee.operators import metrics
 from marquee.operators.columns import select_columns
-from marquee.operators.splits import FOLD, SEED, SPLIT, TEST_SHARE, Holdout, assign_folds, split_holdout
+from marquee.operators.splits import FOLD, SEED, SPLIT, TEST_SHARE, Holdout, assign_folds, draw_at_most, split_holdout
 from marquee.plans.settings import LABEL, MODEL_FEATURES
 from marquee.session import run_concurrently
 from marquee.sources.folders import stage
@@ -23,6 +23,8 @@ log = logging.getLogger(__name__)
 BASELINE_FOREST = ForestSettings()
 # The depth limit bounds this forest at about 12,000 nodes however many rows it is fitted on.
 COMPACT_FOREST = ForestSettings(tree_count=24, max_depth=8, min_samples_leaf=2)
+# Deep trees grow with their rows, so the baseline and the search fit on at most this many labelled ones by default.
+MAX_FITTED_ROWS = 250_000
 
 
 @dataclass(frozen=True)
@@ -50,23 +52,21 @@ class Examples:
             "test_rows": self.holdout.test_rows,
         }
 
-    def fit(self, forest_settings: ForestSettings = COMPACT_FOREST) -> Forest:
-        """Fit one forest on the train rows."""
-        return fit_forest(self.holdout.train, MODEL_FEATURES, LABEL, self.id_column, forest_settings)
-
-    def search(self, plan: SearchPlan, progress: str | None = None) -> SearchResult:
-        """Search settings by cross-validation within the train rows."""
-        return random_search(_folded(self.holdout.train, self.id_column, plan.seed), plan, progress=progress)
-
-    def predict(self, **forests: Forest) -> DataFrame:
-        """Each example's id, split and label, and one prediction column per named forest. Logs their accuracy."""
-        rows = self.holdout.rows.coalesce(tasks_for(self.holdout.train_rows + self.holdout.test_rows))
-        predictions = rows.select(self.id_column, SPLIT, LABEL)
-        for name, forest in forests.items():
-            predicted = forest.predict(rows, name, self.id_column).select(self.id_column, name)
-            predictions = predictions.join(predicted, self.id_column)
-        predictions = stage(predictions, "predictions")
-        for split in accuracy_by_split(predictions, *forests).collect():
+    def _fitted_rows(self, max_rows: int | None) -> DataFrame:
+        return self.holdout.train if max_rows is None else draw_at_most(self.holdout.train, self.id_column, max_rows)
+
+    def fit(self, forest_settings: ForestSettings = COMPACT_FOREST, max_rows: int | None = None) -> Forest:
+        """Fit one forest on the train rows, or on `max_rows` of them chosen by a seeded hash of their id."""
+        return fit_forest(self._fitted_rows(max_rows), MODEL_FEATURES, LABEL, self.id_column, forest_settings)
+
+    def search(self, plan: SearchPlan, max_rows: int | None = None, progress: str | None = None) -> SearchResult:
+        """Search settings by cross-validation within the rows that `fit` would take."""
+        return random_search(_folded(self._fitted_rows(max_rows), self.id_column, plan.seed), plan, progress=progress)
+
+    def report(self, predicted: DataFrame, *columns: str) -> DataFrame:
+        """Each example's id, split and label with these columns of predictions, whose accuracy is logged."""
+        predictions = stage(predicted.select(self.id_column, SPLIT, LABEL, *columns), "predictions")
+        for split in accuracy_by_split(predictions, *columns).collect():
             log.info("Accuracy: %s", split.asDict())
         return predictions
 
@@ -100,12 +100,13 @@ def cross_validate(table: DataFrame, id_column: str, forest_settings: ForestSett
 
 @dataclass(frozen=True)
 class TrainingPlan:
-    """The parameters of the training job."""
+    """The parameters of the training job. `max_fitted_rows` bounds the train rows that are fitted; all are scored."""
 
     search: SearchPlan = SearchPlan()
     baseline: ForestSettings = BASELINE_FOREST
     test_share: float = TEST_SHARE
     seed: int = SEED
+    max_fitted_rows: int = MAX_FITTED_ROWS
 
 
 FULL_TRAINING = TrainingPlan()
@@ -120,10 +121,15 @@ def train_and_tune(
     The bundle's tables report the `accuracy` of both, the winner's `class_scores` and the search's `leaderboard`.
     """
     examples = Examples.split(table, id_column, plan.test_share, plan.seed)
-    search, baseline = run_concurrently(
-        table.sparkSession, [lambda: examples.search(plan.search, progress), lambda: examples.fit(plan.baseline)]
+
+    def with_baseline() -> DataFrame:
+        baseline = examples.fit(plan.baseline, plan.max_fitted_rows)
+        return stage(baseline.predict(examples.holdout.rows, "baseline_band"), "baseline")
+
+    scored, search = run_concurrently(
+        table.sparkSession, [with_baseline, lambda: examples.search(plan.search, plan.max_fitted_rows, progress)]
     )
-    predictions = examples.predict(baseline_band=baseline, tuned_band=search.forest)
+    predictions = examples.report(search.forest.predict(scored, "tuned_band"), "baseline_band", "tuned_band")
     class_scores = metrics.class_scores(predictions.where(F.col(SPLIT) == "test"), LABEL, "tuned_band", "band")
     for band in sorted(class_scores.collect()):
         log.info("The winner on the test rows: %s", band.asDict())

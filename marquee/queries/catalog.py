@@ -30,7 +30,8 @@ QUERIES: dict[str, Query] = {
     name: function
     for module in _MODULES
     for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_") and function.__annotations__ == _SIGNATURE
+    if function.__module__ == module.__name__ and not name.startswith("_")
+    if function.__annotations__.items() >= _SIGNATURE.items()
 }
 
 

@@ -16,15 +16,15 @@ OUTPUT_SETTING = "spark.marquee.queryOutputDir"
 AS_OF = datetime(2024, 6, 30, 12)
 
 
-def read_clean_releases(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
+def read_clean_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete rows of the film sheet."""
-    return clean_releases(read_table(spark, data_dir, "releases", "row_id" if spread else None))
+    return clean_releases(read_table(spark, data_dir, "releases"))
 
 
-def read_films(spark: SparkSession, data_dir: str, spread: bool = True) -> DataFrame:
+def read_films(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete rows of the film sheet whose year is indexed, with their adjusted opening."""
     price_index = read_table(spark, data_dir, "price_index")
-    return adjust_for_inflation(read_clean_releases(spark, data_dir, spread), price_index)
+    return adjust_for_inflation(read_clean_releases(spark, data_dir), price_index)
 
 
 def output_folder(spark: SparkSession, name: str) -> str:

@@ -56,7 +56,7 @@ FROM outcomes LEFT JOIN staged USING (stage_no) GROUP BY ALL
 
 def adjusted_openings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each complete release's opening-day revenue in the money of the base year."""
-    return read_films(spark, data_dir, spread=False).select(
+    return read_films(spark, data_dir).select(
         "row_id", "release_date", "release_year", "box_office_opening_day", "multiplier", "adjusted_opening"
     )
 
@@ -171,7 +171,7 @@ FROM (SELECT row_id, r.release_date AS text, {date_sql("r.release_date")} AS rel
 
 def opening_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The band of each release's adjusted opening: the model's target."""
-    banded = releases.with_band(read_films(spark, data_dir, spread=False))
+    banded = releases.with_band(read_films(spark, data_dir))
     return banded.select("row_id", "adjusted_opening", "band_index", settings.LABEL)
 
 
@@ -195,7 +195,7 @@ FROM copies
 
 def band_balance_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the bands are balanced in each release year."""
-    return releases.band_balance(read_films(spark, data_dir, spread=False))
+    return releases.band_balance(read_films(spark, data_dir))
 
 
 BAND_BALANCE_BY_YEAR_SQL = f"""
@@ -208,4 +208,4 @@ FROM films GROUP BY 1, 2
 
 def approx_opening_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quantiles of each year's adjusted openings, for checking the band edges and tier limits."""
-    return releases.opening_quantiles(read_films(spark, data_dir, spread=False))
+    return releases.opening_quantiles(read_films(spark, data_dir))

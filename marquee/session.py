@@ -15,6 +15,7 @@ ROWS_PER_TASK_SETTING = "spark.marquee.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 100_000
 MAX_GROVE_LEAVES_SETTING = "spark.marquee.maxGroveLeaves"
 DEFAULT_MAX_GROVE_LEAVES = 1_000_000
+CONCURRENT_FITS_SETTING = "spark.marquee.concurrentFits"
 CONCURRENT_JOBS = 8
 
 RECOMMENDED_SETTINGS = {
@@ -50,10 +51,16 @@ def rows_per_task(spark: SparkSession) -> int:
 
 
 def max_grove_leaves(spark: SparkSession) -> int:
-    """How many leaves a single MLlib model may have, which bounds the memory that forests need."""
+    """How many leaves of a forest a process should hold at once. It steers how trees are grouped, not how they grow."""
     return int(spark.conf.get(MAX_GROVE_LEAVES_SETTING, str(DEFAULT_MAX_GROVE_LEAVES)))
 
 
+def concurrent_fits(spark: SparkSession) -> int:
+    """How many MLlib fits share the cluster's cores. The process that submits them holds the trees of them all."""
+    wanted = int(spark.conf.get(CONCURRENT_FITS_SETTING, str(CONCURRENT_JOBS)))
+    return min(wanted, spark.sparkContext.defaultParallelism)
+
+
 def run_concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]], at_once: int = CONCURRENT_JOBS) -> list[T]:
     """Submit independent Spark jobs together and return their results in order.
 

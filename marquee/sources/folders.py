@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import json
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from typing import Any
 from uuid import uuid4
 
@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# A function like `stage`.
+Keep = Callable[[DataFrame, str], DataFrame]
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system that serves `path`, and the path in its terms."""
@@ -140,6 +143,26 @@ def staged(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
         yield _written(rows, folder)
 
 
+@contextmanager
+def scratch_tables() -> Iterator[Keep]:
+    """Give a function like `stage` whose tables are all removed at the end of the block."""
+    with ExitStack() as tables:
+        yield lambda rows, purpose: tables.enter_context(staged(rows, purpose))
+
+
+def in_stages(
+    rows: DataFrame, steps: Sequence[Callable[[DataFrame], DataFrame]], purpose: str, keep: Keep = stage
+) -> DataFrame:
+    """Apply steps in turn, writing the rows down between them. Only the last such table, written by `keep`, stays."""
+    with ExitStack() as latest:
+        for step in steps[:-2]:
+            with latest.pop_all():
+                rows = latest.enter_context(staged(step(rows), purpose))
+        if len(steps) > 1:
+            rows = keep(steps[-2](rows), purpose)
+    return steps[-1](rows)
+
+
 class VersionedFolder:
     """A folder whose content changes in whole steps, with one writer at a time.
 

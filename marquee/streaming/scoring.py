@@ -6,19 +6,28 @@ from pyspark.sql import DataFrame
 
 from marquee.models.bundle import Bundle
 from marquee.models.forest import Forest
-from marquee.operators.columns import MissingColumnError
+from marquee.operators.columns import MissingColumnError, require_columns
 from marquee.plans.requests import answer_requests, refused_requests
 from marquee.plans.stores import STORE_FEATURES
-from marquee.sources.folders import staged
+from marquee.sources.folders import scratch_tables
 from marquee.sources.stored import Load, StoredTable
-from marquee.streaming.sinks import RunningJob, append_to_parquet, for_each_load
+from marquee.streaming.sinks import RunningJob, for_each_load
 
 
 def start_band_scoring(rows: DataFrame, model_dir: str, output: str, every: str | None = None) -> RunningJob:
-    """Append each row's `predicted_band` to the table `predictions`, with all its columns that are no model inputs."""
-    forest = Bundle.load(rows.sparkSession, model_dir).forest
-    scored = forest.predict(rows, "predicted_band").drop(*forest.inputs.columns)
-    return append_to_parquet(scored, output, "predictions", every)
+    """Append each row's `predicted_band` to the table `predictions`, with all its columns that are no model inputs.
+
+    Each micro-batch is scored as a batch, so the model may be of any size.
+    """
+    forest, path = Bundle.load(rows.sparkSession, model_dir).forest, f"{output}/predictions"
+
+    def take(batch: DataFrame, load: Load) -> None:
+        with scratch_tables() as keep:
+            scored = forest.predict(batch, "predicted_band", keep).drop(*forest.inputs.columns)
+            StoredTable(batch.sparkSession, path).append(scored, load)
+
+    query = for_each_load(require_columns(rows, forest.inputs.columns), output, take, every)
+    return RunningJob([query], StoredTable(rows.sparkSession, path).read)
 
 
 def take_requests(requests: DataFrame, load: Load, forest: Forest, output: str) -> None:
@@ -30,7 +39,8 @@ def take_requests(requests: DataFrame, load: Load, forest: Forest, output: str)
     if answers.has_taken(load):
         return
     fresh = answers.unseen(requests.dropDuplicates(["request_id"]), "request_id")
-    with staged(answer_requests(fresh, forest), "answers") as answered:
+    with scratch_tables() as keep:
+        answered = keep(answer_requests(fresh, forest, keep), "answers")
         StoredTable(requests.sparkSession, f"{output}/quarantine").append(refused_requests(requests, answered), load)
         answers.append(answered, load)
 

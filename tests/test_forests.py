@@ -1,16 +1,19 @@
 """Forests, searches and bundles on small made-up examples."""
 
+import re
 import shutil
+from dataclasses import replace
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from marquee.models.bundle import Bundle
-from marquee.models.forest import ForestSettings, TrainingSet, fit_forest
+from marquee.models.forest import ForestSettings, TrainingSet, fit_forest, tasks_for
 from marquee.models.search import SEARCH_SPACE, SearchPlan, predict_out_of_fold, random_search
 from marquee.operators.columns import MissingColumnError
 from marquee.operators.metrics import accuracy
-from marquee.operators.splits import assign_folds
+from marquee.operators.splits import assign_folds, draw_at_most
 from marquee.session import MAX_GROVE_LEAVES_SETTING
 from tests.support import assert_rows, settings
 
@@ -40,14 +43,16 @@ def test_the_same_examples_give_the_same_forest_on_any_layout(rows):
 
 
 @pytest.mark.parametrize("target", ["noise", "amount"])
-def test_a_forest_kept_on_disk_votes_alike_whole_by_grove_and_after_a_move(spark, rows, tmp_path, target):
+def test_a_forest_kept_on_disk_votes_alike_whole_in_laps_and_after_a_move(spark, rows, tmp_path, target):
     with settings(spark, {MAX_GROVE_LEAVES_SETTING: 32}):
         forest = fit_forest(rows, INPUTS, target, "id", SMALL)
     assert all(isinstance(grove, str) for grove in forest.groves)
     assert [forest.grove(number).getNumTrees for number in range(len(forest.groves))] == [2, 2, 1]
     Bundle(forest, holdout=rows, tables={"extra": rows}, notes={"n": 1}).save(spark, str(tmp_path / "saved"))
-    loaded = Bundle.load(spark, shutil.move(tmp_path / "saved", str(tmp_path / "moved")))
-    assert_rows(loaded.forest.predict(loaded.holdout, "guess", "id"), forest.predict(rows, "guess"))
+    with settings(spark, {MAX_GROVE_LEAVES_SETTING: 1}):
+        loaded = Bundle.load(spark, shutil.move(tmp_path / "saved", str(tmp_path / "moved")))
+        in_laps = loaded.forest.predict(loaded.holdout, "guess")
+    assert_rows(in_laps, forest.predict(rows, "guess"))
     assert_rows(loaded.tables["extra"], rows)
     assert (loaded.forest.settings, loaded.notes) == (SMALL, {"n": 1})
 
@@ -72,12 +77,45 @@ def test_unusable_targets_are_refused(rows, change, message):
         fit_forest(rows.where(change).withColumn("label", F.expr("string(id)")), INPUTS, "label", "id", SMALL)
 
 
-def test_leaves_grow_when_a_single_tree_would_outgrow_the_limit(spark, rows, caplog):
+def test_a_tiny_grove_limit_changes_no_setting_of_a_forest_or_a_search(spark, rows):
+    deep = {"tree_count": 2, "max_features": "all", "bootstrap": False}
+    examples = TrainingSet.of(assign_folds(rows, "id", "noise"), ["x", "y"], "noise", "id")
     with settings(spark, {MAX_GROVE_LEAVES_SETTING: 10}):
-        forest = fit_forest(rows, INPUTS, "noise", "id", ForestSettings(tree_count=1, bootstrap=False))
-    assert forest.settings.min_samples_leaf == 30
-    assert forest.grove(0).totalNumNodes < 2 * 10
-    assert "Raised min_samples_leaf" in caplog.text
+        search = random_search(examples, SearchPlan(space={name: (value,) for name, value in deep.items()}))
+    assert search.forest.settings == search.best.drawn == ForestSettings(**deep)
+    assert_rows(search.leaderboard(spark).select("min_samples_leaf"), [(search.forest.grove(0).getMinInstancesPerNode(),)])
+    assert min(search.forest.leaves) > 10
+    assert score(search.forest.predict(rows, "guess"), "noise") > 0.9
+
+
+def test_votes_are_added_up_without_a_shuffle_or_a_join(spark, rows, capsys):
+    with settings(spark, {MAX_GROVE_LEAVES_SETTING: 16}):
+        forest = fit_forest(rows, ["x", "y"], "noise", "id", replace(SMALL, tree_count=2))
+    with settings(spark, {MAX_GROVE_LEAVES_SETTING: 1}):
+        forest.predict(rows, "guess", keep=lambda lap, purpose: lap).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Range") == 1 and not re.search("Exchange|Join|Union", plan)
+
+
+@pytest.mark.parametrize(("cores", "row_count", "tasks"), [(8, 200_000, 1), (400, 200_000, 50), (8, 10**9, 4000)])
+def test_a_fit_spreads_over_its_share_of_the_cluster(cores, row_count, tasks):
+    assert tasks_for(SimpleNamespace(sparkContext=SimpleNamespace(defaultParallelism=cores)), row_count, 8) == tasks
+
+
+def test_a_bound_on_the_fitted_rows_draws_exactly_that_many_by_id(rows):
+    drawn = draw_at_most(rows, "id", 40)
+    assert fit_forest(drawn, ["x", "y"], "quadrant", "id", SMALL).fitted_rows == 40
+    assert_rows(draw_at_most(rows.repartition(5, "x"), "id", 40), drawn)
+    assert draw_at_most(rows, "id", 300).count() == 300
+
+
+def test_every_text_has_its_own_saved_encoding_however_rare(spark, tmp_path):
+    codes = spark.range(600).selectExpr("id", "if(id < 60, id, id % 31) AS n", "string(n) AS code", "n * 7 % 60 AS amount")
+    tree = ForestSettings(tree_count=1, max_depth=8, bootstrap=False, max_bins=64)
+    Bundle(fit_forest(codes, ["code"], "amount", "id", tree)).save(spark, str(tmp_path))
+    forest = Bundle.load(spark, str(tmp_path)).forest
+    assert forest.inputs.encodings.count() == 60
+    assert_rows(forest.predict(codes, "guess").select("id", "guess"), codes.selectExpr("id", "double(amount)"))
 
 
 @pytest.mark.parametrize(("least_rows", "outlier_prediction"), [(10, 200.0), (11, 110.0), (300, 110.0), (301, 11 / 3)])

@@ -7,6 +7,7 @@ from statistics import correlation, fmean
 
 import pytest
 
+from marquee.models.search import SearchPlan
 from marquee.plans.settings import OPENING_BANDS
 from marquee.queries import models, streams
 from marquee.queries.common import FILM_TABLES
@@ -15,6 +16,8 @@ from marquee.queries.requests import REQUEST_VALIDATION_SQL
 from marquee.queries.stores import store_sales_model
 from tests.support import assert_rows, connect
 
+SHORT_SEARCH = SearchPlan(candidates=4, tree_budget=1 / 256)
+
 
 def labels_in(data_dir, condition="opening_band IS NOT NULL"):
     return connect(data_dir).sql(f"SELECT example_id, opening_band FROM training_rows WHERE {condition}").fetchall()
@@ -45,7 +48,7 @@ def test_baseline_forest(spark, medium_data):
 
 
 def test_band_model_training(spark, medium_data):
-    train, test = split(models.band_model_training(spark, medium_data).collect(), medium_data)
+    train, test = split(models.band_model_training(spark, medium_data, SHORT_SEARCH).collect(), medium_data)
     for column in ("baseline_band", "tuned_band"):
         assert gain_over_commonest_band(test, column) >= 0.25
         assert {row[column] for row in train + test} <= {row.opening_band for row in train}
@@ -59,11 +62,19 @@ def test_cross_validated_predictions(spark, medium_data):
         assert gain_over_commonest_band([row for row in rows if row.fold_no == fold]) >= 0.25
 
 
+def test_the_search_is_full_size_unless_the_run_says_otherwise(spark, small_data, monkeypatch):
+    monkeypatch.delenv(models.SEARCH_SIZE, raising=False)
+    assert models.configured_search(models.SEARCH_SIZE) == SearchPlan(candidates=30, tree_budget=1)
+    monkeypatch.setenv(models.SEARCH_SIZE, "1x0.005")
+    (row,) = models.forest_random_search(spark, small_data).collect()
+    assert row.trees_grown == row.tree_count // 200
+
+
 def test_forest_random_search(spark, medium_data):
-    rows = sorted(models.forest_random_search(spark, medium_data).collect())
+    rows = sorted(models.forest_random_search(spark, medium_data, SearchPlan(tree_budget=1 / 512)).collect())
     assert [row.candidate_no for row in rows] == list(range(1, 31))
     for row in rows:
-        assert row.trees_grown == math.ceil(row.tree_count * models.WIDE_SEARCH.tree_budget)
+        assert row.trees_grown == math.ceil(row.tree_count / 512)
         assert len(row.fold_accuracies) == 3
         assert row.mean_accuracy == pytest.approx(fmean(row.fold_accuracies))
     best = max(rows, key=lambda row: row.mean_accuracy)
@@ -115,7 +126,7 @@ def test_temporal_backtest(spark, request, data):
 
 
 def test_train_evaluate_publish(spark, small_data):
-    (outcome,) = models.train_evaluate_publish(spark, small_data).collect()
+    (outcome,) = models.train_evaluate_publish(spark, small_data, SHORT_SEARCH).collect()
     sql = f"SELECT count(*), count(opening_band) FROM ({RELEASE_FEATURE_BUILD_SQL})"
     [(total, labelled)] = connect(small_data).sql(sql).fetchall()
     held_out = math.ceil(labelled * 15 / 100)

@@ -60,7 +60,7 @@ def test_a_stopped_run_resumes_and_is_registered_once(spark, small_data, inputs,
 
     run = WorkflowSettings(AS_OF, threshold=0.1, approval_status="Approved", training=TINY_PLAN)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Examples, "predict", stop)
+        patch.setattr(Examples, "report", stop)
         run_workflow(*inputs, str(tmp_path), run)
     monkeypatch.setattr(FeatureSpace, "feature_table", already_done)
     monkeypatch.setattr(search, "_predict_fold", already_done)
