@@ -22,11 +22,11 @@ from marquee.plans.backtest import accuracy_by_year, run_backtest
 from marquee.plans.deliveries import ingest_deliveries
 from marquee.plans.evaluation import evaluate_model
 from marquee.plans.features import FeatureSpace, export_training_matrix
-from marquee.plans.incremental import FilmCatalog, ProfileStore
+from marquee.plans.incremental import FilmCatalog, ProfileStore, move_profiles
 from marquee.plans.registry import Registry
 from marquee.plans.requests import answer_requests
 from marquee.plans.training import TrainingPlan, train_band_model
-from marquee.plans.workflow import WorkflowSettings, run_workflow
+from marquee.plans.workflow import WorkflowSettings, run_workflow, started_as_of
 from marquee.queries.catalog import QUERIES
 from marquee.queries.common import OUTPUT_SETTING
 from marquee.session import build_session
@@ -49,7 +49,8 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--output": {"required": True, "help": "where to write"},
     "--model": {"required": True, "help": "the model folder"},
     "--price-index": {"help": "table of index_year and multiplier (default: the built-in index)"},
-    "--as-of": {"type": datetime.fromisoformat, "help": "the time that ages count from (default: noon today)"},
+    "--as-of": {"type": datetime.fromisoformat, "help": "ages count from this time (default: as stored, or noon today)"},
+    "--to": {"type": datetime.fromisoformat, "help": "the later as-of time (default: noon today)"},
     "--drop": {"nargs": "*", "default": settings.UNUSED_SHEET_COLUMNS, "help": "the sheet's unused columns"},
     "--line-breaks": {"action": "store_true", "help": "CSV fields may hold line breaks, so files cannot be split"},
     "--keep-codirected": {"action": "store_true", "help": "keep co-directed films, under their first director"},
@@ -100,8 +101,13 @@ def _films(spark: SparkSession, args: Namespace) -> DataFrame:
     return releases.adjust_for_inflation(clean, _price_index(spark, args))
 
 
-def _as_of(args: Namespace) -> datetime:
-    return args.as_of or datetime.combine(datetime.now(UTC).date(), time(12))
+def _noon_today() -> datetime:
+    return datetime.combine(datetime.now(UTC).date(), time(12))
+
+
+def _as_of(args: Namespace, stored: datetime | None = None) -> datetime:
+    """The time asked for, else the one that the output was started with, so that a job can go on after midnight."""
+    return args.as_of or stored or _noon_today()
 
 
 def _training_plan(args: Namespace) -> TrainingPlan:
@@ -120,7 +126,7 @@ def _write(rows: DataFrame, path: str) -> None:
 def workflow(spark: SparkSession, args: Namespace) -> int:
     """Build features, train, evaluate and register the model. Exits with 3 if it fails the accuracy gate."""
     run = WorkflowSettings(
-        as_of=_as_of(args),
+        as_of=_as_of(args, started_as_of(spark, args.output)),
         threshold=args.threshold,
         approval_status=args.approval_status,
         model_group=args.model_group,
@@ -199,8 +205,15 @@ def merge_catalog(spark: SparkSession, args: Namespace) -> None:
 
 @_command(*_SHEET, "--output", "--as-of", "--load")
 def merge_profiles(spark: SparkSession, args: Namespace) -> None:
-    """Merge one load of sheet rows into the stored profiles. All loads must use the same as-of time."""
-    ProfileStore(spark, args.output, _as_of(args)).merge(_films(spark, args), Load(args.load))
+    """Merge one load of sheet rows into the stored profiles, as of the time that they stand at."""
+    as_of = _as_of(args, ProfileStore.stored_as_of(spark, args.output))
+    ProfileStore(spark, args.output, as_of).merge(_films(spark, args), Load(args.load))
+
+
+@_command("--output", "--to")
+def roll_profiles(spark: SparkSession, args: Namespace) -> None:
+    """Move the stored profiles to a later as-of time, without reading any releases."""
+    move_profiles(spark, args.output, args.to or _noon_today())
 
 
 @_command("--input", "--output", "--approximate")
@@ -232,7 +245,8 @@ def stream_releases(spark: SparkSession, args: Namespace) -> None:
 def stream_profiles(spark: SparkSession, args: Namespace) -> None:
     """Keep profiles and tiers current as film rows arrive."""
     sheet = read_stream(spark, args.input, schemas.RELEASES)
-    start_role_profiles(sheet, _price_index(spark, args), _as_of(args), args.output, args.every).wait()
+    as_of = _as_of(args, ProfileStore.stored_as_of(spark, f"{args.output}/profiles"))
+    start_role_profiles(sheet, _price_index(spark, args), as_of, args.output, args.every).wait()
 
 
 @_command("--input", "--output", "--every")

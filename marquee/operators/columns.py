@@ -76,6 +76,15 @@ def count_duplicates(rows: DataFrame) -> DataFrame:
     )
 
 
+def fingerprint(rows: DataFrame) -> str:
+    """A short text that changes with the columns or the rows of a table, but not with their order or layout."""
+    names = sorted(rows.columns)
+    cells = (cell for name in map(quoted, names) for cell in (F.col(name), F.isnull(name)))
+    digest = F.xxhash64(F.lit(",".join(names)), *cells).cast("decimal(20, 0)")
+    count, total = rows.agg(F.count("*"), F.sum(digest)).first()
+    return f"{count} rows with checksum {int(total or 0) % 2**64:016x}"
+
+
 def named(columns: Mapping[str, Column]) -> list[Column]:
     """The expressions under their names, for `select` and `agg`."""
     return [value.alias(name) for name, value in columns.items()]

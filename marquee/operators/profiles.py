@@ -18,6 +18,7 @@ from marquee.sources.folders import stage
 
 LAST_VALUE = "last_collection"
 LIFETIME_COUNT = "lifetime_count"
+ACTIVE_DAYS = "active_days"
 _PRECEDENCE = "precedence"
 
 
@@ -67,23 +68,42 @@ class Profiler:
 
         Events after `as_of` count everywhere but in the yearly counts.
         """
-        return self.mergeable_profiles(events, as_of, extra).drop(RECENT)
-
-    def mergeable_profiles(
-        self, events: DataFrame, as_of: datetime, extra: Mapping[str, Column] | None = None
-    ) -> DataFrame:
-        """Profiles that keep their latest events in the column `recent`, which is all that `merge` needs."""
         counts = [F.count_if(within_years_before(self.date, as_of, years)) for years in self.year_spans]
         totals = {**dict(zip(self.count_measures, [*counts, F.count("*")])), **(extra or {})}
-        measured = self._with_value_measures(self._summarize(events, self.keys, totals), self._recent_values())
-        return measured.select(*self.keys, *self.value_measures, *totals, RECENT)
+        return self._measured(self._summarize(events, self.keys, totals), totals).drop(RECENT)
+
+    def lasting_profiles(self, events: DataFrame, as_of: datetime) -> DataFrame:
+        """Profiles that keep what `merge` and `move` need: the `recent` events, and the events of each of `active_days`.
+
+        The calendar bounds the days of even the busiest entity. Those too old to count at any later time are left out.
+        """
+        per_day = events.groupBy(*self.keys, self.date).count()
+        active = F.when(self._may_count(F.col(self.date), as_of), F.struct(self.date, "count"))
+        counts = [F.sum(F.col("count") * within_years_before(self.date, as_of, k).cast("int")) for k in self.year_spans]
+        totals = dict(zip(self.count_measures, [*counts, F.sum("count")]))
+        totals[ACTIVE_DAYS] = F.map_from_entries(F.collect_list(active))
+        return self._measured(self._summarize(events, self.keys, totals, per_day), totals)
 
     def merge(self, profiles: DataFrame, extra: Mapping[str, Column] | None = None) -> DataFrame:
-        """Combine mergeable profiles of separate sets of events, all made with the same `as_of`."""
-        totals = {**{name: F.sum(name) for name in self.count_measures}, **(extra or {})}
-        merged = profiles.groupBy(*self.keys).agg(merged_recent(self.depth), *named(totals))
-        measured = self._with_value_measures(merged, self._recent_values())
-        return measured.select(*self.keys, *self.value_measures, *totals, RECENT)
+        """Combine lasting profiles of separate sets of events, all as of the same time."""
+
+        def add_days(days: Column, more: Column) -> Column:
+            return F.map_zip_with(days, more, lambda day, one, other: F.coalesce(one + other, one, other))
+
+        days = F.aggregate(F.collect_list(ACTIVE_DAYS), F.create_map().cast("map<date, bigint>"), add_days)
+        totals = {**{name: F.sum(name) for name in self.count_measures}, ACTIVE_DAYS: days, **(extra or {})}
+        return self._measured(profiles.groupBy(*self.keys).agg(merged_recent(self.depth), *named(totals)), totals)
+
+    def move(self, profiles: DataFrame, as_of: datetime) -> DataFrame:
+        """Lasting profiles as of a later time, row by row: old events age out, and formerly future ones count."""
+
+        def events_within(years: int) -> Column:
+            days = F.map_filter(ACTIVE_DAYS, lambda day, count: within_years_before(day, as_of, years))
+            return F.aggregate(F.map_values(days), F.lit(0).cast("bigint"), lambda total, count: total + count)
+
+        counts = {name: events_within(years) for name, years in zip(self.count_measures, self.year_spans)}
+        still_needed = F.map_filter(ACTIVE_DAYS, lambda day, count: self._may_count(day, as_of))
+        return profiles.withColumns({**counts, ACTIVE_DAYS: still_needed})
 
     def at_period_ends(self, events: DataFrame, period: str) -> DataFrame:
         """The value measures and lifetime count at the end of each period in which the entity has an event.
@@ -148,9 +168,18 @@ class Profiler:
         """Add a column that is higher for a lower id, so that one descending order ranks the events."""
         return events.withColumn(_PRECEDENCE, F.bitwise_not(self.id))
 
-    def _summarize(self, events: DataFrame, keys: Sequence[str], totals: Mapping[str, Column]) -> DataFrame:
+    def _may_count(self, day: Column, as_of: datetime) -> Column:
+        return F.datediff(F.lit(as_of.date().isoformat()).cast("date"), day) <= DAYS_PER_YEAR * max(self.year_spans)
+
+    def _summarize(
+        self, events: DataFrame, keys: Sequence[str], totals: Mapping[str, Column], totals_of: DataFrame | None = None
+    ) -> DataFrame:
         order = [self.date, _PRECEDENCE]
-        return summarize_recent(self._with_precedence(events), keys, order, self.value, self.depth, totals)
+        return summarize_recent(self._with_precedence(events), keys, order, self.value, self.depth, totals, totals_of)
+
+    def _measured(self, summaries: DataFrame, totals: Mapping[str, Column]) -> DataFrame:
+        measured = self._with_value_measures(summaries, self._recent_values())
+        return measured.select(*self.keys, *self.value_measures, *totals, RECENT)
 
     def _recent_values(self) -> Column:
         return F.col(RECENT)[self.value]

@@ -39,13 +39,19 @@ def latest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], dept
 
 
 def summarize_recent(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, depth: int, totals: Mapping[str, Column]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    value: str,
+    depth: int,
+    totals: Mapping[str, Column],
+    totals_of: DataFrame | None = None,
 ) -> DataFrame:
     """One row per non-null key: the aggregates `totals`, and in `recent` its latest entries, latest first.
 
     An entry is a struct of the `order` columns and `value`. Totals are aggregated apart from the ranking, because
     each of the two shrinks a hot key before the shuffle and a single window over both would not. They end up
-    partitioned alike, so joining them moves no rows.
+    partitioned alike, so joining them moves no rows. `totals_of` names other rows of the same keys to take them from.
     """
     hashed = with_key_hash(rows, keys)
     whole_key = _latest_first(keys, order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -55,7 +61,7 @@ def summarize_recent(
         .where("_rank = 1")
         .select(KEY_HASH, *keys, RECENT)
     )
-    counted = hashed.groupBy(KEY_HASH, *keys).agg(*named(totals))
+    counted = with_key_hash(totals_of or rows, keys).groupBy(KEY_HASH, *keys).agg(*named(totals))
     return recent.join(counted.hint("merge"), [KEY_HASH, *keys]).drop(KEY_HASH)
 
 

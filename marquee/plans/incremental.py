@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from marquee.functions.categories import first_match
 from marquee.functions.values import finite
 from marquee.operators.columns import named, select_columns
+from marquee.operators.profiles import ACTIVE_DAYS
 from marquee.operators.recency import RECENT
 from marquee.plans.settings import SHEET_COLUMNS
 from marquee.plans.talent import PROFILER, ROLE_KEY, role_credits, with_tier
@@ -75,21 +76,40 @@ class FilmCatalog:
 
 
 class ProfileStore:
-    """Role profiles and tiers at a fixed as-of time.
+    """Role profiles and tiers as of one time, which can be moved forward.
 
-    Beside its measures each profile keeps its ten latest releases, which is enough to place any late arrival.
+    Beside its measures each profile keeps its ten latest releases, which is enough to place any late arrival, and its
+    number of releases per day, which is enough to count them as of any later time.
     """
 
     def __init__(self, spark: SparkSession, path: str, as_of: datetime) -> None:
-        self.table = StoredTable(spark, path)
+        self.table = StoredTable(spark, path, {"as_of": as_of.isoformat()})
         self.as_of = as_of
 
+    @staticmethod
+    def stored_as_of(spark: SparkSession, path: str) -> datetime | None:
+        """The time that the profiles at `path` stand at, if there are any."""
+        as_of = StoredTable(spark, path).stored_settings().get("as_of")
+        return datetime.fromisoformat(as_of) if as_of else None
+
     def merge(self, films: DataFrame, load: Load) -> None:
         """Take in one load of new, adjusted releases, once. Only the profiles that it touches are written."""
-        self.table.declare({"as_of": self.as_of.isoformat()})
-        changes = with_tier(PROFILER.mergeable_profiles(role_credits(films), self.as_of, _first_stamps(load)))
+        changes = with_tier(PROFILER.lasting_profiles(role_credits(films), self.as_of).withColumns(_first_stamps(load)))
         self.table.merge(changes, ROLE_KEY, lambda rows: with_tier(PROFILER.merge(rows, _merged_stamps(load))), load)
 
     def read(self) -> DataFrame:
         """The current profiles."""
-        return self.table.read().drop(RECENT)
+        return self.table.read().drop(RECENT, ACTIVE_DAYS)
+
+
+def move_profiles(spark: SparkSession, path: str, as_of: datetime) -> ProfileStore:
+    """Move the stored profiles to a later time, from the store alone. Moving to their present time changes nothing."""
+    present = ProfileStore.stored_as_of(spark, path)
+    if present is None:
+        raise FileNotFoundError(f"No profiles at {path}")
+    if as_of < present:
+        raise ValueError(f"The profiles at {path} stand at {present} and cannot move back to {as_of}")
+    moved = ProfileStore(spark, path, as_of)
+    if as_of > present:
+        moved.table.rewrite(lambda profiles: PROFILER.move(profiles, as_of))
+    return moved

@@ -11,6 +11,8 @@ from marquee.operators.columns import require_columns, select_columns
 from marquee.operators.splits import FOLDS
 from marquee.plans.evaluation import metrics_document
 from marquee.plans.requests import JSON
+from marquee.session import shuffle_partitions
+from marquee.sources.folders import stage
 
 # Score ids are unique, so a piece of an answer, whose ids differ only in the last 16 bits, has at most 65,536 entries.
 _PIECE_BITS = 16
@@ -63,42 +65,46 @@ def class_scores_by_run(log: DataFrame) -> DataFrame:
 
 
 def export_metrics_documents(log: DataFrame, path: str) -> DataFrame:
-    """Write each run's metrics document into a new folder of JSON Lines, and return the documents as read back.
+    """Write each run's metrics document, just as the gate reads it, as one file in `run_id=N` under a new folder.
 
-    A line per run rather than a file per run keeps the number of files independent of the number of runs.
+    Returns each run's test count and accuracy, with the document as read back.
     """
     accuracy = metrics.accuracy("true_band", "predicted_band")
     runs = _test_entries(log).groupBy("run_id").agg(F.count("*").alias("test_count"), accuracy.alias("accuracy"))
-    runs.withColumn("metrics_json", metrics_document("accuracy")).write.json(path)
-    schema = "run_id bigint, test_count bigint, accuracy double, metrics_json string"
-    return log.sparkSession.read.json(path, schema=schema, mode="FAILFAST")
+    runs = stage(runs, "run-accuracy")
+    documents = runs.select("run_id", F.to_json(metrics_document("accuracy")))
+    documents.repartition(shuffle_partitions(log.sparkSession), "run_id").write.partitionBy("run_id").text(path)
+    written = log.sparkSession.read.schema("metrics_json string, run_id bigint").text(path)
+    return runs.join(written, "run_id")
 
 
-def response_pieces(log: DataFrame) -> DataFrame:
-    """Each batch's predictions as JSON elements, in pieces of bounded size to be joined in `piece_no` order.
+def response_pieces(log: DataFrame, accept: str = JSON) -> DataFrame:
+    """Each batch's answer, a JSON array in `score_id` order, cut into texts of bounded size.
 
-    This is the form to use for a batch whose answer would outgrow a single string.
+    Sent one after the other in `piece_no` order they are the answer, so no task has to hold a whole batch.
     """
+    if accept != JSON:
+        raise ValueError(f"Unsupported answer type: {accept}")
     entries = select_columns(log, ["batch_id", "score_id", "predicted_band"])
-    piece_no = F.shiftright("score_id", _PIECE_BITS).alias("piece_no")
+    piece_no = F.shiftright("score_id", _PIECE_BITS)
     element = F.struct("score_id", json_value("predicted_band").alias("json"))
-    pieces = entries.groupBy("batch_id", piece_no).agg(F.sort_array(F.collect_set(element)).alias("elements"))
-    text = F.array_join("elements.json", ", ")
-    return pieces.select("batch_id", "piece_no", F.size("elements").alias("size"), text.alias("text"))
+    elements = F.sort_array(F.collect_set(element))["json"].alias("elements")
+    ends = entries.groupBy("batch_id").agg(F.min(piece_no).alias("first"), F.max(piece_no).alias("last"))
+    ends = ends.withColumn("piece_no", F.explode(F.array_distinct(F.array("first", "last"))))
+    pieces = entries.groupBy("batch_id", piece_no.alias("piece_no")).agg(elements)
+    return pieces.join(ends, ["batch_id", "piece_no"], "left").selectExpr(
+        "batch_id",
+        "piece_no",
+        "size(elements) AS size",
+        "concat(if(piece_no = first, '[', ', '), array_join(elements, ', '), if(piece_no = last, ']', '')) AS text",
+    )
 
 
-def encode_responses(log: DataFrame, accept: str = JSON) -> DataFrame:
-    """One JSON array per batch, in `score_id` order. Only finished pieces of text meet in the batch's task."""
-    if accept != JSON:
-        raise ValueError(f"Unsupported answer type: {accept}")
+def whole_responses(pieces: DataFrame) -> DataFrame:
+    """Each answer as a single string, for callers that want one. A string cannot exceed 2 GB."""
     in_order = F.sort_array(F.collect_list(F.struct("piece_no", "text")))["text"]
-    return (
-        response_pieces(log)
-        .groupBy("batch_id")
-        .agg(
-            F.sum("size").alias("prediction_count"),
-            F.concat(F.lit("["), F.array_join(in_order, ", "), F.lit("]")).alias("response_json"),
-        )
+    return pieces.groupBy("batch_id").agg(
+        F.sum("size").alias("prediction_count"), F.array_join(in_order, "").alias("response_json")
     )
 
 

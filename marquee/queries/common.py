@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.functions.values import MISSING_TOKENS
 from marquee.plans.releases import adjust_for_inflation, clean_releases
-from marquee.sources.folders import scratch_folder
+from marquee.sources.folders import VersionedFolder, scratch_folder
 from marquee.sources.inputs import read_table
 from marquee.sources.stored import StoredTable
 
@@ -33,6 +34,11 @@ def output_folder(spark: SparkSession, name: str) -> str:
     return f"{lasting}/{name}" if lasting else scratch_folder(spark, name)
 
 
+def export_folder(spark: SparkSession, name: str) -> AbstractContextManager[str]:
+    """A new folder for the files of the export `name`, so that a query can run again beside its earlier output."""
+    return VersionedFolder(spark, output_folder(spark, name)).new_version()
+
+
 def store(rows: DataFrame, name: str) -> DataFrame:
     """Write rows as the table `name`, and return them as stored."""
     return StoredTable(rows.sparkSession, output_folder(rows.sparkSession, name)).replace(rows)

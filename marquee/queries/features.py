@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marquee.plans import features, settings
 from marquee.plans.features import PROFILE_COLUMNS, TIER_COLUMNS, FeatureSpace
 from marquee.plans.settings import MODEL_FEATURES, MONEY_FEATURES, ROLES
-from marquee.queries.common import AS_OF, date_sql, item_sql, output_folder, read_films, store
+from marquee.queries.common import AS_OF, date_sql, export_folder, item_sql, read_films, store
 from marquee.queries.releases import CALENDAR_PARTS_SQL, GENRE_FLAGS_SQL
 from marquee.queries.talent import MEASURES, PROFILE_TABLES, profile_joins_sql
 from marquee.sources.inputs import read_table
@@ -73,8 +73,8 @@ SCALER_MOMENTS_SQL = f"WITH {PROFILE_TABLES} {_MOMENTS}"
 
 def training_matrix_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 51 model inputs and the label of each labelled release, written as CSV and read back."""
-    path = f"{output_folder(spark, 'export')}/training_matrix.csv"
-    return features.export_training_matrix(_feature_table(spark, data_dir), path)[0]
+    with export_folder(spark, "export") as folder:
+        return features.export_training_matrix(_feature_table(spark, data_dir), f"{folder}/training_matrix.csv")[0]
 
 
 TRAINING_MATRIX_EXPORT_SQL = f"""

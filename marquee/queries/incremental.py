@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import datetime
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.plans.incremental import FilmCatalog, ProfileStore, merge_action
+from marquee.plans.incremental import FilmCatalog, ProfileStore, merge_action, move_profiles
 from marquee.plans.settings import SHEET_COLUMNS
 from marquee.plans.talent import ROLE_KEY
-from marquee.queries.common import AS_OF, finite_sql, output_folder, read_films
-from marquee.queries.talent import MEASURES, PROFILE_TABLES
+from marquee.queries.common import AS_OF, FILM_TABLES, export_folder, finite_sql, output_folder, read_films
+from marquee.queries.talent import MEASURES, PROFILE_TABLES, measures_sql
 from marquee.sources.inputs import read_table
 from marquee.sources.stored import Load
 
 CUT_OFF = "2025-01-01 00:00:00"
+LATER_TIMES = (datetime(2024, 9, 27, 12), datetime(2025, 6, 30, 12))
 
 _INITIAL, _REFRESH = Load("initial"), Load("refresh")
 _LOADS = {_INITIAL: f"loaded_at < TIMESTAMP_NTZ'{CUT_OFF}'", _REFRESH: f"loaded_at >= TIMESTAMP_NTZ'{CUT_OFF}'"}
@@ -53,3 +58,20 @@ WITH {PROFILE_TABLES}
 SELECT * EXCLUDE (tier)
 FROM profiles JOIN (SELECT role_name, person, {_MERGE_ACTION} FROM credits GROUP BY 1, 2) USING (role_name, person)
 """
+
+
+def profile_roll_forward(spark: SparkSession, data_dir: str, times: Sequence[datetime] = LATER_TIMES) -> DataFrame:
+    """The stored role profiles after each move to a later as-of time. The moves read nothing but the store."""
+    with export_folder(spark, "moving-profiles") as path:
+        ProfileStore(spark, path, AS_OF).merge(read_films(spark, data_dir), _INITIAL)
+        moved = {time.date(): move_profiles(spark, path, time).read() for time in times}
+    dated = (rows.selectExpr(f"DATE'{day}' AS as_of_date", *ROLE_KEY, *MEASURES) for day, rows in moved.items())
+    return reduce(DataFrame.union, dated)
+
+
+PROFILE_ROLL_FORWARD_SQL = f"""
+WITH {FILM_TABLES}
+SELECT as_of_date, role_name, person, {measures_sql("as_of_date")}
+FROM (SELECT *, unnest({[str(time.date()) for time in LATER_TIMES]}::DATE[]) AS as_of_date FROM credits)
+GROUP BY 1, 2, 3
+"""

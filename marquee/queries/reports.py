@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marquee.operators.metrics import average_scores
 from marquee.plans import run_reports
 from marquee.plans.registry import Registry, judge_reports
-from marquee.queries.common import finite_sql, output_folder, store
+from marquee.queries.common import export_folder, finite_sql, output_folder, store
 from marquee.sources.inputs import read_table
 
 TEST_ENTRIES = """
@@ -79,13 +79,14 @@ GROUP BY 1, 2
 
 def metrics_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's test accuracy as the JSON document that the gate reads, written and read back."""
-    path = f"{output_folder(spark, 'metrics')}/documents"
-    return run_reports.export_metrics_documents(read_table(spark, data_dir, "scored_rows"), path)
+    with export_folder(spark, "metrics") as path:
+        return run_reports.export_metrics_documents(read_table(spark, data_dir, "scored_rows"), path)
 
 
 def prediction_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The predictions of each scoring call as one ordered JSON array, written as a table."""
-    return store(run_reports.encode_responses(read_table(spark, data_dir, "scored_rows")), "responses")
+    """The predictions of each scoring call as one ordered JSON array, written in pieces of bounded size."""
+    written = store(run_reports.response_pieces(read_table(spark, data_dir, "scored_rows")), "responses")
+    return run_reports.whole_responses(written)
 
 
 PREDICTION_RESPONSES_SQL = """

@@ -178,13 +178,23 @@ class VersionedFolder:
         """The current version and its manifest: 0 and an empty one before the first commit."""
         system, location = _locate(self.spark, f"{self.path}/manifests")
         finished = getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")("*.json")
-        version = len(system.listStatus(location, finished)) if system.exists(location) else 0
+        version = 0
+        if system.exists(location) and len(manifests := system.listStatus(location, finished)):
+            getattr(self.spark._jvm, "java.util.Arrays").sort(manifests)
+            version = int(manifests[-1].getPath().getName().removesuffix(".json"))
         return version, json.loads(read_text(self.spark, self._manifest_path(version))) if version else {}
 
     def commit(self, version: int, manifest: dict[str, Any]) -> None:
         """Publish a version. Fails if another writer has published that number in the meantime."""
         create_text(self.spark, self._manifest_path(version), json.dumps(manifest, indent=1))
 
+    @contextmanager
+    def new_version(self) -> Iterator[str]:
+        """Give a new subfolder to write into, and publish it as the whole content once the block has succeeded."""
+        version, part = self.latest()[0], self.new_part()
+        yield self.part_path(part)
+        self.commit(version + 1, {"parts": [part]})
+
     def new_part(self) -> str:
         """A subfolder name that no other attempt uses."""
         return f"data-{uuid4().hex}"

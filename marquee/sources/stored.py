@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marquee.functions.values import quoted
-from marquee.sources.folders import VersionedFolder, ensure_text, size_in_bytes, staged
+from marquee.sources.folders import VersionedFolder, size_in_bytes, staged
 
 MAX_PARTS = 32
 MAX_BROADCAST_IDS = 1_000_000
@@ -35,6 +34,7 @@ class _Version:
     key: list[str] = field(default_factory=list)
     loads: dict[str, int] = field(default_factory=dict)
     schema: dict[str, Any] = field(default_factory=dict)
+    settings: dict[str, str] = field(default_factory=dict)
 
     def has_taken(self, load: Load) -> bool:
         return load.number <= self.loads.get(load.name, -1)
@@ -50,11 +50,14 @@ class StoredTable:
 
     An append or upsert writes only its own rows; where upserts repeat a key, the newest row is the one that is read.
     Once there are more than `MAX_PARTS` folders, the recent small ones are rewritten as one.
+
+    `settings` are what the writer's rows depend on. It cannot add to rows that were written under other ones.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, settings: Mapping[str, str] | None = None) -> None:
         self.spark = spark
         self.path = path
+        self.settings = dict(settings or {})
         self._folder = VersionedFolder(spark, path)
 
     def version(self) -> int:
@@ -65,9 +68,9 @@ class StoredTable:
         """Whether anything has been written yet."""
         return self.version() > 0
 
-    def declare(self, settings: Mapping[str, str]) -> None:
-        """Record the settings that the rows depend on. Fails if the table was started under different ones."""
-        ensure_text(self.spark, f"{self.path}/settings.json", json.dumps(dict(settings), sort_keys=True))
+    def stored_settings(self) -> dict[str, str]:
+        """The settings under which the current rows were written."""
+        return self._current().settings
 
     def has_taken(self, load: Load) -> bool:
         """Whether the load is already part of the table."""
@@ -96,7 +99,12 @@ class StoredTable:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole content, and return them as stored."""
-        return self._read(self._commit(_Version(self._current().number), rows))
+        return self._read(self._commit(_Version(self._current().number, settings=self.settings), rows))
+
+    def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Bring all rows to this writer's settings in one step. The key and the loads taken stay."""
+        version = self._current()
+        self._commit(replace(version, parts=[], settings=self.settings), change(self._read(version)))
 
     def append(self, rows: DataFrame, load: Load | None = None, based_on: int | None = None) -> None:
         """Add rows, under the same conditions as `upsert`."""
@@ -120,11 +128,13 @@ class StoredTable:
         if load and version.has_taken(load):
             return
         if version.number:
+            if version.settings != self.settings:
+                raise FileExistsError(f"The table at {self.path} has the settings {version.settings}")
             stored = {column.name: column.dataType.simpleString() for column in StructType.fromJson(version.schema)}
             if dict(rows.dtypes) != stored or list(key) != version.key:
                 raise ValueError(f"The table at {self.path} has the columns {stored} and the key {version.key}")
         loads = version.loads | ({load.name: load.number} if load else {})
-        version = self._commit(replace(version, key=list(key), loads=loads), rows)
+        version = self._commit(replace(version, key=list(key), loads=loads, settings=self.settings), rows)
         if len(version.parts) > MAX_PARTS:
             # A folder is left alone while it outweighs all later ones, so a row is rewritten only a few times.
             sizes = [size_in_bytes(self.spark, self._folder.part_path(part)) for part in version.parts]

@@ -44,7 +44,8 @@ def take_entries(entries: DataFrame, load: Load, output: str, threshold: float)
     The table of counted ids is committed last: until it is, a replay finds the same entries new.
     """
     spark = entries.sparkSession
-    days, counted = StoredTable(spark, f"{output}/days"), StoredTable(spark, f"{output}/counted_ids")
+    days = StoredTable(spark, f"{output}/days", {"threshold": str(threshold)})
+    counted = StoredTable(spark, f"{output}/counted_ids")
     if counted.has_taken(load):
         return
     with staged(counted.unseen(entries.distinct(), "score_id"), "entries") as fresh:
@@ -57,7 +58,6 @@ def start_accuracy_monitor(
 ) -> RunningJob:
     """Keep the table `days` current: one row per run and day, with whether the run so far meets the threshold."""
     days = StoredTable(log.sparkSession, f"{output}/days")
-    days.declare({"threshold": str(threshold)})
     entries = usable_test_rows(log).selectExpr(
         "score_id", "run_id", "date(scored_at) AS score_date", "true_band = predicted_band AS correct"
     )

@@ -10,7 +10,7 @@ from marquee.operators.columns import MissingColumnError, count_duplicates
 from marquee.plans import releases, talent
 from marquee.plans.deliveries import ingest_deliveries
 from marquee.plans.features import FeatureSpace, export_training_matrix
-from marquee.plans.incremental import FilmCatalog, ProfileStore
+from marquee.plans.incremental import FilmCatalog, ProfileStore, move_profiles
 from marquee.plans.settings import LABEL, MODEL_FEATURES
 from marquee.queries.common import AS_OF, read_films
 from marquee.sources.folders import stage
@@ -124,3 +124,17 @@ def test_stored_profiles_ignore_a_repeated_load(spark, films, tmp_path):
     assert_rows(profiles.read().select(expected.columns), expected)
     with pytest.raises(FileExistsError, match="as_of"):
         ProfileStore(spark, str(tmp_path), AS_OF.replace(year=2025)).merge(films, Load("later"))
+
+
+def test_stored_profiles_move_forward_once_and_then_take_further_loads(spark, films, tmp_path):
+    path, later = str(tmp_path), AS_OF.replace(year=2026)
+    ProfileStore(spark, path, AS_OF).merge(films.where("row_id < 0"), Load("first"))
+    versions = [move_profiles(spark, path, later).table.version() for _ in range(2)]
+    assert (versions, ProfileStore.stored_as_of(spark, path)) == ([2, 2], later)
+    moved = ProfileStore(spark, path, later)
+    for load in ("first", "second"):
+        moved.merge(films.where("row_id >= 0"), Load(load))
+    expected = talent.role_profiles(films, later)
+    assert_rows(moved.read().select(expected.columns), expected)
+    with pytest.raises(ValueError, match="cannot move back"):
+        move_profiles(spark, path, AS_OF)

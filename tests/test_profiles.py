@@ -31,10 +31,19 @@ def test_profile(events):
 
 
 def test_merging_profiles_of_any_split_gives_the_whole_profile(events):
-    odd, even = (PROFILER.mergeable_profiles(events.where(F.col("id") % 2 == rest), AS_OF) for rest in (0, 1))
+    odd, even = (PROFILER.lasting_profiles(events.where(F.col("id") % 2 == rest), AS_OF) for rest in (0, 1))
     assert_rows(PROFILER.merge(odd.union(even)).select("name", *PROFILER.measures), [PROFILE])
 
 
+def test_moving_merged_profiles_in_steps_gives_the_profile_of_each_later_time(events):
+    odd, even = (PROFILER.lasting_profiles(events.where(F.col("id") % 2 == rest), AS_OF) for rest in (0, 1))
+    moved = PROFILER.merge(odd.union(even))
+    counts = {datetime(2001, 7, 1): (4, 5, 5, 5, 5, 6), datetime(2001, 7, 1, 1): (3, 5, 5, 5, 5, 6)}
+    for as_of, expected in (counts | {datetime(2021, 6, 25, 12): (0, 0, 0, 0, 0, 2)}).items():
+        moved = PROFILER.move(moved, as_of)
+        assert_rows(moved.select("name", *PROFILER.measures), [(*PROFILE[:6], *expected, 6)])
+
+
 @pytest.mark.parametrize("hot", [False, True])
 def test_an_event_sees_only_earlier_days(events, request, hot):
     if hot:

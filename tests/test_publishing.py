@@ -5,8 +5,8 @@ from datetime import datetime
 
 import pytest
 
-from marquee.plans.registry import REPORT_SCHEMA, Registry
-from marquee.plans.run_reports import encode_responses
+from marquee.plans.registry import REPORT_SCHEMA, Registry, judge_reports
+from marquee.plans.run_reports import export_metrics_documents, response_pieces, whole_responses
 from marquee.queries.reports import TEST_ENTRIES, metrics_documents
 from marquee.sources.inputs import read_table
 from tests.odd_tables import metrics_json
@@ -25,9 +25,23 @@ def test_each_run_gets_a_document_with_its_exact_accuracy(spark, odd_data):
         assert json.loads(row.metrics_json) == json.loads(metrics_json(row.accuracy))
 
 
+def test_the_gate_reads_each_written_document_as_it_is(spark, odd_data, tmp_path):
+    runs = export_metrics_documents(read_table(spark, odd_data, "scored_rows"), str(tmp_path / "metrics"))
+    files = [(int(file.parent.name.removeprefix("run_id=")), file.read_text(), None) for file in tmp_path.rglob("*.txt")]
+    judged = judge_reports(frame(spark, files, "run_id bigint, metrics_json string, threshold double"))
+    assert_rows(judged.select("run_id", "accuracy"), runs.select("run_id", "accuracy"))
+
+
+def test_an_answer_is_written_in_pieces_that_join_to_its_exact_text(spark):
+    log = [(1, 10**6, "c"), (1, 9, None), (1, 5, 'a"'), (1, 5, 'a"'), (1, 10**5, "c"), (2, 7, None)]
+    pieces = response_pieces(frame(spark, log, "batch_id bigint, score_id bigint, predicted_band string"))
+    assert [piece.text for piece in sorted(pieces.collect())] == ['["a\\"", null', ', "c"', ', "c"]', "[null]"]
+    assert_rows(whole_responses(pieces), [(1, 4, '["a\\"", null, "c", "c"]'), (2, 1, "[null]")])
+
+
 def test_only_json_answers_are_offered(spark, odd_data):
     with pytest.raises(ValueError, match="text/csv"):
-        encode_responses(read_table(spark, odd_data, "scored_rows"), accept="text/csv")
+        response_pieces(read_table(spark, odd_data, "scored_rows"), accept="text/csv")
 
 
 def test_later_reports_continue_their_group_and_none_is_recorded_twice(spark, tmp_path):

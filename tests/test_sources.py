@@ -81,6 +81,26 @@ def test_replacing_a_table_deletes_no_file(spark, table):
     assert before < set(Path(table.path).rglob("*"))
 
 
+def test_a_table_goes_on_from_its_latest_version_without_its_old_manifests(spark, table):
+    for number in range(3):
+        table.replace(frame(spark, [(number, 0)], PAIRS))
+    min(Path(table.path, "manifests").glob("*.json")).unlink()
+    table.append(frame(spark, [(3, 0)], PAIRS))
+    assert table.version() == 4
+    assert_rows(table.read(), [(2, 0), (3, 0)])
+
+
+def test_steps_in_stages_leave_only_their_last_table(spark):
+    inputs = []
+
+    def step(rows):
+        inputs.append(rows.inputFiles())
+        return rows.selectExpr("id + 1 AS id")
+
+    assert_rows(folders.in_stages(spark.range(1), [step] * 4, "test"), [(4,)])
+    assert [folders.exists(spark, files[0]) for files in inputs[1:]] == [False, False, True]
+
+
 def test_a_load_is_taken_once(spark, table):
     for number in (0, 1, 1, 0):
         table.append(frame(spark, [(number, 0)], PAIRS), Load("feed", number))

@@ -45,6 +45,13 @@ def test_training_saves_the_winner_and_never_looks_at_test_labels(spark, small_d
     assert_rows(again.drop(LABEL), predictions.drop(LABEL))
 
 
+def test_training_on_a_bounded_number_of_rows_records_it_and_still_scores_them_all(spark, small_data, tmp_path):
+    table = read_table(spark, small_data, "training_rows")
+    predictions = train_band_model(table, str(tmp_path), "example_id", replace(TINY_PLAN, max_fitted_rows=50))
+    assert Bundle.load(spark, str(tmp_path)).forest.fitted_rows == 50
+    assert predictions.dropna().count() == table.dropna().count()
+
+
 @pytest.mark.parametrize("column", ["genre_2_drama", LABEL])
 def test_training_names_an_absent_column(spark, small_data, tmp_path, column):
     with pytest.raises(MissingColumnError, match=column):
@@ -81,6 +88,10 @@ def test_a_stopped_run_resumes_and_is_registered_once(spark, small_data, inputs,
     assert StoredTable(spark, str(tmp_path / "features")).read().count() == outcome.feature_rows
     with pytest.raises(FileExistsError, match="settings.json"):
         run_workflow(*inputs, str(tmp_path), replace(run, threshold=0.2))
+    sheet, index = inputs
+    for changed in ((sheet.withColumn("genre", F.upper("genre")), index), (sheet, index.where("index_year > 1980"))):
+        with pytest.raises(FileExistsError, match="inputs.json"):
+            run_workflow(*changed, str(tmp_path), run)
 
     plans = read_table(spark, small_data, "planned_releases")
     everything = predict_planned_releases(plans, version.model_path, str(tmp_path / "plans")).collect()
