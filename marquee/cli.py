@@ -31,6 +31,7 @@ from marquee.queries.catalog import QUERIES
 from marquee.queries.common import OUTPUT_SETTING
 from marquee.session import build_session
 from marquee.sources.csv_files import is_csv, write_csv
+from marquee.sources.folders import stage
 from marquee.sources.inputs import read_path, read_stream
 from marquee.sources.stored import Load, StoredTable
 from marquee.streaming import schemas
@@ -148,7 +149,7 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
 @_command(*_SHEET, "--output", "--as-of", "--keep-codirected")
 def features(spark: SparkSession, args: Namespace) -> None:
     """Build the feature table from the film sheet."""
-    films = _films(spark, args)
+    films = stage(_films(spark, args), "films")
     _write(FeatureSpace.fit(films, _as_of(args), args.keep_codirected).feature_table(films), args.output)
 
 

@@ -97,36 +97,61 @@ class _Blocks:
         return Window.partitionBy(_BLOCK).orderBy(*_ascending([*self.keys, *self.order]))
 
     def carry_in(
-        self, rows: DataFrame, per_key: bool, summaries: Mapping[str, Column], accumulate: Callable[[str], Column]
+        self,
+        rows: DataFrame,
+        within: Mapping[str, Column],
+        overall: Mapping[str, Column],
+        combine: Callable[[str], Column],
     ) -> DataFrame:
-        """Add the `summaries` of all earlier blocks, combined by `accumulate`.
+        """Add aggregates of all earlier blocks, `within` the row's key or `overall`, from a single further scan.
 
-        Only a key with a cut point in it can span blocks, so the broadcast side has at most two rows per block.
-        Spark's warning about a window without partitions concerns only this side table.
+        `combine` merges several values of an aggregate. Only a key with a cut point in it can span blocks, so the
+        broadcast side has at most three rows per block. Spark's warning about a window without partitions concerns
+        only this side table.
         """
-        scope = _place(self.keys) if per_key and self.keys else F.lit(0)
-        source = self.rows.where(self.is_cut_key) if per_key else self.rows
-        per_block = source.groupBy(_BLOCK, scope.alias("_scope")).agg(*named(summaries))
-        earlier = Window.partitionBy("_scope").orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-        carried = per_block.withColumns({name: accumulate(name).over(earlier) for name in summaries})
-        return rows.withColumn("_scope", scope).join(F.broadcast(carried), [_BLOCK, "_scope"], "left").drop("_scope")
 
+        def of_earlier_blocks(name: str, *scope: str) -> Column:
+            blocks = Window.partitionBy(*scope).orderBy("_of_block")
+            return combine(name).over(blocks.rangeBetween(Window.unboundedPreceding, -1))
 
-def number_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], within: str | None = None, overall: str | None = None
+        cut_key = F.when(self.is_cut_key, _place(self.keys)) if within and self.keys else F.lit(0)
+        source = self.rows if overall else self.rows.where(self.is_cut_key)
+        groups = source.groupBy(F.col(_BLOCK).alias("_of_block"), cut_key.alias("_cut_key"))
+        carried = groups.agg(*named({**within, **overall})).withColumns(
+            {name: F.when(F.isnotnull("_cut_key"), of_earlier_blocks(name, "_cut_key")) for name in within}
+            | {name: of_earlier_blocks(name) for name in overall}
+        )
+        belongs = (F.col(_BLOCK) == F.col("_of_block")) & cut_key.eqNullSafe(F.col("_cut_key"))
+        return rows.join(F.broadcast(carried), belongs, "left").drop("_of_block", "_cut_key")
+
+
+def running_totals(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    within: Mapping[str, Column],
+    overall: Mapping[str, Column],
 ) -> DataFrame:
-    """Sort the rows and number them from 1: inside each key as `within`, through the whole table as `overall`.
+    """Sort the rows and add sums of non-null amounts up to each row, by name: `within` its key, or `overall`.
 
     The result's partitions follow the sort order, so files written from it do too.
     """
     blocks = _Blocks.cut(rows, keys, order)
     result = blocks.shuffle(blocks.rows)
-    scopes = {name: per_key for name, per_key in ((within, True), (overall, False)) if name}
-    for name, per_key in scopes.items():
-        result = result.withColumn(name, F.row_number().over(blocks.window(per_key)))
-        result = blocks.carry_in(result, per_key, {"_before": F.count("*")}, F.sum)
-        result = result.withColumn(name, F.col(name) + F.coalesce("_before", F.lit(0))).drop("_before")
-    return select_columns(result.sortWithinPartitions(_BLOCK, *_ascending([*keys, *order])), [*rows.columns, *scopes])
+    for amounts, per_key in ((within, True), (overall, False)):
+        so_far = blocks.window(per_key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        result = result.withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
+    sums = ({f"_before_{name}": F.sum(amount) for name, amount in amounts.items()} for amounts in (within, overall))
+    totals = {name: F.col(name) + F.coalesce(f"_before_{name}", F.lit(0)) for name in (*within, *overall)}
+    result = blocks.carry_in(result, *sums, F.sum).withColumns(totals)
+    return select_columns(result.sortWithinPartitions(_BLOCK, *_ascending([*keys, *order])), [*rows.columns, *totals])
+
+
+def number_rows(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], within: str | None = None, overall: str | None = None
+) -> DataFrame:
+    """Sort the rows and number them from 1: inside each key as `within`, through the whole table as `overall`."""
+    return running_totals(rows, keys, order, *({name: F.lit(1)} if name else {} for name in (within, overall)))
 
 
 def forward_fill(
@@ -136,18 +161,20 @@ def forward_fill(
 
     Columns named in `within` take values from their own key only, those in `overall` also from earlier keys.
     """
+
+    def last_known(name: str) -> Column:
+        place = F.when(F.isnotnull(name), _place([*keys, *order]))
+        return F.max_by(F.struct(place.alias("place"), F.col(name).alias("value")), place)
+
     blocks = _Blocks.cut(rows, keys, order)
-    place = _place([*keys, *order])
     result = blocks.shuffle(blocks.rows)
     for names, per_key in ((within, True), (overall, False)):
-        if not names:
-            continue
         so_far = blocks.window(per_key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         result = result.withColumns({name: F.last(name, ignorenulls=True).over(so_far) for name in names})
-        last_values = {f"_last_{name}": F.max_by(name, F.when(F.col(name).isNotNull(), place)) for name in names}
-        result = blocks.carry_in(result, per_key, last_values, lambda name: F.last(name, ignorenulls=True))
-        result = result.withColumns({name: F.coalesce(name, f"_last_{name}") for name in names})
-    return select_columns(result, rows.columns)
+    lasts = ({f"_last_{name}": last_known(name) for name in names} for names in (within, overall))
+    result = blocks.carry_in(result, *lasts, lambda name: F.max_by(name, F.col(name)["place"]))
+    filled = {name: F.coalesce(name, F.col(f"_last_{name}")["value"]) for name in (*within, *overall)}
+    return select_columns(result.withColumns(filled), rows.columns)
 
 
 def look_back(

@@ -57,8 +57,7 @@ def with_tier_codes(profiles: DataFrame) -> DataFrame:
 def film_tiers(films: DataFrame) -> DataFrame:
     """Films with a single director, with the tier and tier code of each of their four people."""
     tiers = stage(talent.tiers(films, {_TABLE_ROWS: F.count_if(~is_codirected())}), "tiers")
-    lookups = talent.role_lookups(with_tier_codes(tiers))
-    return talent.attach_profiles(films.where(~is_codirected()), lookups, talent.prolific_people(tiers))
+    return talent.attach_profiles(films.where(~is_codirected()), with_tier_codes(tiers), talent.prolific_people(tiers))
 
 
 @dataclass(frozen=True)
@@ -111,9 +110,9 @@ class FeatureSpace:
         A film's profiles include the film itself and later ones, so accuracy on this table overstates the skill of a
         forecast. `marquee.plans.backtest` measures that skill.
         """
-        lookups = self._scaled_lookups(with_tier_codes(self.profiles))
+        profiles = with_tier_codes(self.profiles).drop(_TABLE_ROWS)
         rows = films.where(_gets_a_row(self.keep_codirected))
-        attached = talent.attach_profiles(rows, lookups, talent.prolific_people(self.profiles))
+        attached = talent.attach_profiles(rows, profiles, talent.prolific_people(self.profiles))
         kept = [name for name in films.columns if name != "genre"]
         derived = [*settings.CAST_ROLES, *settings.CALENDAR_FEATURES, *PROFILE_COLUMNS, *TIER_COLUMNS]
         return select_columns(with_band(self._finish(attached)), [*kept, *derived, *settings.GENRE_FEATURES, LABEL])
@@ -121,22 +120,19 @@ class FeatureSpace:
     def plan_features(self, plans: DataFrame) -> DataFrame:
         """`plan_id` and the model inputs of the complete ones among `parse_plans`' rows. Newcomers get zeros."""
         complete = drop_incomplete(plans, PLAN_COLUMNS)
-        hot = HotKeys.from_rows(talent.role_credits(complete), ["person"])
-        attached = talent.attach_profiles(complete, self._scaled_lookups(self.profiles), hot, "plan_id", how="left")
+        hot = HotKeys.from_rows(talent.role_credits(complete), talent.ROLE_KEY)
+        attached = talent.attach_profiles(complete, self.profiles.drop(_TABLE_ROWS), hot, "plan_id")
         return select_columns(self._finish(attached), ["plan_id", *MODEL_FEATURES]).fillna(0)
 
-    def _scaled_lookups(self, profiles: DataFrame) -> dict[str, DataFrame]:
-        """Scale each person's money once, rather than once per film."""
-        return {person: self.scaler.transform(lookup) for person, lookup in talent.role_lookups(profiles).items()}
-
     def _finish(self, attached: DataFrame) -> DataFrame:
-        return with_genre_flags(attached).withColumns(calendar_parts("release_date", self.as_of))
+        scaled = self.scaler.transform(attached)
+        return with_genre_flags(scaled).withColumns(calendar_parts("release_date", self.as_of))
 
 
 def parse_plans(planned_releases: DataFrame) -> DataFrame:
-    """Each planned release once, with its date parsed."""
+    """Each planned release once, with its date parsed. The rows are staged, as their features take several scans."""
     plans = select_columns(planned_releases, PLAN_COLUMNS).distinct()
-    return with_columns_once(plans, {"release_date": parse_date("release_date")})
+    return stage(with_columns_once(plans, {"release_date": parse_date("release_date")}), "plans")
 
 
 def export_training_matrix(feature_table: DataFrame, path: str, id_column: str = "row_id") -> tuple[DataFrame, int]:

@@ -31,6 +31,7 @@ def train_release_model(
     films: DataFrame, as_of: datetime, model_dir: str, forest_settings: ForestSettings = COMPACT_FOREST
 ) -> None:
     """Fit a forest on all labelled releases, and save it with the profiles and scaling that it was trained on."""
+    films = stage(films, "films")
     space = FeatureSpace.fit(films, as_of)
     matrix = stage(labelled_rows(space.feature_table(films), "row_id"), "matrix")
     forest = fit_forest(matrix, MODEL_FEATURES, LABEL, "row_id", forest_settings)
@@ -41,7 +42,7 @@ def predict_planned_releases(planned_releases: DataFrame, model_dir: str, output
     """Replace the table at `output` with one row per plan: 'scored' with its band, or 'incomplete' without one."""
     spark = planned_releases.sparkSession
     bundle = Bundle.load(spark, model_dir)
-    plans = stage(parse_plans(planned_releases), "plans")
+    plans = parse_plans(planned_releases)
     prepared = FeatureSpace.from_bundle(bundle).plan_features(plans)
     predicted = bundle.forest.predict(prepared, "predicted_band")
     scored = predicted.selectExpr("plan_id", "'scored' AS status", "predicted_band")

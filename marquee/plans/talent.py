@@ -64,42 +64,45 @@ def tiers(films: DataFrame, extra: Mapping[str, Column] | None = None) -> DataFr
     return with_tier(profiles).select(*ROLE_KEY, "last_3_mean", LIFETIME_COUNT, "tier", *(extra or ()))
 
 
-def role_lookups(profiles: DataFrame, roles: Sequence[str] = ROLES) -> dict[str, DataFrame]:
-    """Each role's profiles with the role as prefix of their columns, by the film column that names the person."""
-    return {
-        PERSON_COLUMNS[role]: prefix_columns(
-            profiles.where(F.col("role_name") == role).drop("role_name"), role, exclude=["person"]
-        )
-        for role in roles
-    }
-
-
 def attach_profiles(
-    films: DataFrame, lookups: Mapping[str, DataFrame], hot: HotKeys, id_column: str = "row_id", how: str = "inner"
+    films: DataFrame, profiles: DataFrame, hot: HotKeys, id_column: str = "row_id", roles: Sequence[str] = ROLES
 ) -> DataFrame:
-    """Add each film's people, and their columns from `role_lookups`."""
-    attached = with_people(films)
-    for person, lookup in lookups.items():
-        attached = salted_join(attached, lookup.withColumnRenamed("person", person), [person], hot, id_column, how)
-    return attached
+    """Add each film's people, and their profiles with the role as prefix; nulls for a person without one.
+
+    Only narrow credits meet the profiles, in one join for all roles. The film itself is shuffled once, by its id.
+    """
+    profile = F.struct(*(name for name in profiles.columns if name not in ROLE_KEY)).alias("profile")
+    credits = role_credits(films, roles).select(id_column, *ROLE_KEY)
+    found = salted_join(credits, profiles.select(*ROLE_KEY, profile), ROLE_KEY, hot, id_column).drop("person")
+    by_role = (F.first(F.when(F.col("role_name") == role, F.col("profile")), True).alias(role) for role in roles)
+    # A film's credits never share a task, so there is nothing to gain from aggregating them before the shuffle.
+    attached = found.repartition(id_column).groupBy(id_column).agg(*by_role)
+    for role in roles:
+        others = [name for name in attached.columns if name != role]
+        attached = prefix_columns(attached.select(*others, f"{role}.*"), role, exclude=others)
+    return with_people(films).join(attached, id_column, "left")
 
 
 def prolific_people(profiles: DataFrame) -> HotKeys:
-    """The names with too many films for one task of a join."""
-    return HotKeys.from_counts(profiles, ["person"], LIFETIME_COUNT)
+    """The people with too many films in a role for one task of a join."""
+    return HotKeys.from_counts(profiles, ROLE_KEY, LIFETIME_COUNT)
+
+
+def stage_for_profiles(films: DataFrame) -> DataFrame:
+    """The few columns of the films that profiles need, cleaned and parsed once for a job that scans them often."""
+    return stage(films.select("row_id", "release_date", "director", "cast_list", "adjusted_opening"), "films")
 
 
 def films_with_profiles(films: DataFrame, as_of: datetime) -> DataFrame:
     """Single-director films with the profiles of their four people. Co-directed films only feed the profiles."""
     profiles = stage(role_profiles(films, as_of), "profiles")
-    return attach_profiles(films.where(~is_codirected()), role_lookups(profiles), prolific_people(profiles))
+    return attach_profiles(films.where(~is_codirected()), profiles, prolific_people(profiles))
 
 
 def codirected_films_with_profiles(films: DataFrame, as_of: datetime) -> DataFrame:
     """The co-directed films, with the profile and tier of their first director."""
     directors = stage(with_tier(PROFILER.profiles(role_credits(films, [DIRECTOR_ROLE]), as_of)), "directors")
-    lookups = role_lookups(directors, [DIRECTOR_ROLE])
-    return attach_profiles(films.where(is_codirected()), lookups, prolific_people(directors))
+    return attach_profiles(films.where(is_codirected()), directors, prolific_people(directors), roles=[DIRECTOR_ROLE])
 
 
 def prior_profiles(films: DataFrame) -> DataFrame:

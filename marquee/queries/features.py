@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from marquee.plans import features, settings
 from marquee.plans.features import PROFILE_COLUMNS, TIER_COLUMNS, FeatureSpace
 from marquee.plans.settings import MODEL_FEATURES, MONEY_FEATURES, ROLES
+from marquee.plans.talent import stage_for_profiles
 from marquee.queries.common import AS_OF, date_sql, export_folder, item_sql, read_films, store
 from marquee.queries.releases import CALENDAR_PARTS_SQL, GENRE_FLAGS_SQL
 from marquee.queries.talent import MEASURES, PROFILE_TABLES, profile_joins_sql
+from marquee.sources.folders import stage
 from marquee.sources.inputs import read_table
 
 _TIER_CODES = ", ".join(f"(dense_rank() OVER (ORDER BY {role}_tier) - 1)::INT AS {role}_tier_code" for role in ROLES)
@@ -34,7 +36,7 @@ features AS (
 
 
 def _feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    films = read_films(spark, data_dir).drop("loaded_at")
+    films = stage(read_films(spark, data_dir).drop("loaded_at"), "films")
     return FeatureSpace.fit(films, AS_OF).feature_table(films)
 
 
@@ -55,7 +57,7 @@ FROM features
 
 def tier_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tiers of each release's four people, and their integer codes as learned from the data."""
-    return features.film_tiers(read_films(spark, data_dir)).select("row_id", *TIER_COLUMNS)
+    return features.film_tiers(stage_for_profiles(read_films(spark, data_dir))).select("row_id", *TIER_COLUMNS)
 
 
 TIER_CODES_SQL = f"""

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from marquee.plans import releases, requests, stores, talent
+from marquee.queries import features
 from marquee.queries.common import AS_OF, read_films
 from marquee.sources.inputs import read_table
 
@@ -24,6 +25,10 @@ def shuffles(plan):
     return len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE))
 
 
+def scans(plan):
+    return len(re.findall(r"^\(\d+\) Scan parquet", plan, re.MULTILINE))
+
+
 def test_cleaning_and_labelling_is_one_pruned_and_filtered_scan(spark, odd_data, explain):
     plan = explain(releases.with_band(read_films(spark, odd_data)))
     assert shuffles(plan) == 0
@@ -48,9 +53,17 @@ def test_yearly_tiers_share_one_shuffle_between_their_windows(spark, odd_data, e
     assert shuffles(explain(talent.tiers_by_year(read_films(spark, odd_data)))) == 3
 
 
-def test_large_profile_tables_are_joined_with_salt_and_not_broadcast(spark, odd_data, large_plans, explain):
-    plan = explain(talent.films_with_profiles(read_films(spark, odd_data), AS_OF))
-    assert len(re.findall(r"\) SortMergeJoin\nLeft keys \[2\]: .*_salt", plan)) == 4
+def test_large_profile_tables_are_joined_once_with_salt_and_films_are_shuffled_once(spark, odd_data, large_plans, explain):
+    plan = explain(features._feature_table(spark, odd_data))
+    assert len(re.findall(r"\) SortMergeJoin\nLeft keys \[3\]: .*_salt", plan)) == 1
+    assert (shuffles(plan), scans(plan)) == (4, 3)
+    assert len(re.findall(r"\) Exchange\nInput .*title", plan)) == 1
+    assert "releases.parquet" not in plan
+
+
+@pytest.mark.parametrize("job", [stores.sorted_history, stores.fill_from_earlier_reports])
+def test_both_carry_ins_of_the_store_history_come_from_one_further_scan(spark, odd_data, explain, job):
+    assert scans(explain(job(read_table(spark, odd_data, "store_days")))) == 2
 
 
 def test_lags_need_no_single_partition(spark, odd_data, explain):
