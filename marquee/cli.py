@@ -19,7 +19,7 @@ from marquee.models.bundle import Bundle
 from marquee.models.search import SearchPlan
 from marquee.plans import releases, scoring, settings, stores
 from marquee.plans.backtest import accuracy_by_year, run_backtest
-from marquee.plans.deliveries import ingest_deliveries
+from marquee.plans.deliveries import ingest_deliveries, load_sheet_files
 from marquee.plans.evaluation import evaluate_model
 from marquee.plans.features import FeatureSpace, export_training_matrix
 from marquee.plans.incremental import FilmCatalog, ProfileStore, move_profiles
@@ -53,7 +53,8 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--as-of": {"type": datetime.fromisoformat, "help": "ages count from this time (default: as stored, or noon today)"},
     "--to": {"type": datetime.fromisoformat, "help": "the later as-of time (default: noon today)"},
     "--drop": {"nargs": "*", "default": settings.UNUSED_SHEET_COLUMNS, "help": "the sheet's unused columns"},
-    "--line-breaks": {"action": "store_true", "help": "CSV fields may hold line breaks, so files cannot be split"},
+    "--quarantine": {"help": "where the unreadable records of a CSV sheet go (default: OUTPUT.quarantine)"},
+    "--strict-dates": {"action": "store_true", "help": "stop at a malformed date instead of leaving its film out"},
     "--keep-codirected": {"action": "store_true", "help": "keep co-directed films, under their first director"},
     "--id-column": {"default": "row_id", "help": "the unique id of a row (default: %(default)s)"},
     "--candidates": {"type": int, "default": SearchPlan.candidates, "help": "settings to try (default: %(default)s)"},
@@ -72,7 +73,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--keep": {"help": "folder in which to keep the tables and models written on the way"},
     "name": {"choices": sorted(QUERIES), "metavar": "QUERY", "help": "one of: %(choices)s"},
 }
-_SHEET = ("--input", "--line-breaks", "--drop", "--price-index")
+_SHEET = ("--input", "--quarantine", "--strict-dates", "--drop", "--price-index")
 _SEARCH = ("--candidates", "--tree-budget", "--max-fitted-rows")
 _PUBLISHING = ("--threshold", "--approval-status", "--model-group", "--registry")
 
@@ -88,9 +89,9 @@ def _command(*options: str) -> Callable[[Command], Command]:
 
 
 def _sheet(spark: SparkSession, args: Namespace) -> DataFrame:
-    if is_csv(args.input):
-        return releases.read_sheet(spark, args.input, args.line_breaks)
-    return read_path(spark, args.input)
+    quarantine = args.quarantine or f"{args.output.rstrip('/')}.quarantine"
+    sheet = releases.read_sheet(spark, args.input, quarantine) if is_csv(args.input) else read_path(spark, args.input)
+    return releases.require_valid_dates(sheet) if args.strict_dates else sheet
 
 
 def _price_index(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -146,6 +147,12 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
     ingest_deliveries(read_path(spark, args.input), args.output, strict_headers=True)
 
 
+@_command("--input", "--output", "--strict-dates")
+def load_sheet(spark: SparkSession, args: Namespace) -> None:
+    """Load a CSV file or folder into a typed table and a quarantine. A faulty header stops the job."""
+    load_sheet_files(spark, args.input, args.output, strict_headers=True, strict_dates=args.strict_dates)
+
+
 @_command(*_SHEET, "--output", "--as-of", "--keep-codirected")
 def features(spark: SparkSession, args: Namespace) -> None:
     """Build the feature table from the film sheet."""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.values import quoted
-from marquee.sources.inputs import literal_table
+from marquee.sources.literals import literal_table
 
 MOMENTS_SCHEMA = "feature_name string, row_count bigint, mean_value double, std_value double"
 

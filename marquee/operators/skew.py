@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.values import as_column, quoted
 from marquee.session import rows_per_task, shuffle_partitions
-from marquee.sources.inputs import literal_table
+from marquee.sources.literals import literal_table
 
 # A key outside the heaviest 10,000 holds under 0.01% of the rows, and takes the ordinary path.
 MAX_HOT_KEYS = 10_000

@@ -1,4 +1,4 @@
-"""Raw CSV deliveries of films, held as one row per record: `line_id`, `file_name` and `line_text`.
+"""Raw CSV deliveries of films, as files or as one row per record: `line_id`, `file_name` and `line_text`.
 
 Each record is judged alone, so a lost quote cannot swallow its neighbours and a large file spreads over all tasks.
 """
@@ -8,20 +8,23 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.categories import first_match
 from marquee.functions.csv_text import record_fields, record_values
+from marquee.functions.dates import is_malformed_date, parse_date
 from marquee.functions.values import decimal_number, inferred_type
 from marquee.operators.columns import select_columns, with_columns_once
 from marquee.session import run_concurrently
+from marquee.sources.csv_records import CsvFiles
 from marquee.sources.folders import stage
 from marquee.sources.stored import StoredTable
 
 log = logging.getLogger(__name__)
 
 LINE_COLUMNS = ("line_id", "file_name", "line_text")
+PLACE_COLUMNS = ("file_name", "line_no", "line_count")
 
 # The fields of a record in order. All are text but the two revenues.
 FIELDS = (
@@ -76,6 +79,17 @@ def check_headers(headers: DataFrame) -> DataFrame:
     return named.select(*LINE_COLUMNS, F.array_compact(F.array(*misses)).alias("missing_columns"))
 
 
+def _checked_headers(header_lines: DataFrame, strict: bool, listed_in: StoredTable) -> DataFrame:
+    """The result of `check_headers`. A faulty header is logged, or stops the job if `strict`."""
+    checked = stage(check_headers(header_lines), "headers")
+    if faulty := checked.where("size(missing_columns) > 0").first():
+        message = f"The header of {faulty.file_name} lacks {', '.join(faulty.missing_columns)}"
+        if strict:
+            raise ValueError(message)
+        log.warning("%s; all such files are listed in %s", message, listed_in.path)
+    return checked
+
+
 def parse_records(lines: DataFrame) -> DataFrame:
     """Add the typed fields and a `status`: 'bad_shape', 'bad_number' for an unreadable opening, or 'ok'."""
     records = _with_fields(lines).withColumns({name: F.get("fields", index) for index, name in enumerate(FIELDS)})
@@ -85,7 +99,7 @@ def parse_records(lines: DataFrame) -> DataFrame:
         "bad_number": F.isnotnull("box_office_opening_day") & opening.isNull(),
     }
     typed = {name: decimal_number(name) for name in NUMBER_FIELDS}
-    return records.withColumns({"status": first_match(faults, "ok"), **typed}).select(*LINE_COLUMNS, "status", *FIELDS)
+    return records.withColumns({"status": first_match(faults, "ok"), **typed}).select(*lines.columns, "status", *FIELDS)
 
 
 def ingest_deliveries(lines: DataFrame, output: str, strict_headers: bool = False) -> Ingested:
@@ -99,12 +113,7 @@ def ingest_deliveries(lines: DataFrame, output: str, strict_headers: bool = Fals
     quarantine = StoredTable(spark, f"{output}/quarantine")
     headers = StoredTable(spark, f"{output}/headers")
     header_lines, record_lines = _split_headers(lines)
-    checked = stage(check_headers(header_lines), "headers")
-    if faulty := checked.where("size(missing_columns) > 0").first():
-        message = f"The header of {faulty.file_name} lacks {', '.join(faulty.missing_columns)}"
-        if strict_headers:
-            raise ValueError(message)
-        log.warning("%s; all such files are listed in %s", message, headers.path)
+    checked = _checked_headers(header_lines, strict_headers, headers)
     parsed = parse_records(record_lines)
     good = parsed.where("status = 'ok'").select("line_id", "file_name", *FIELDS)
     bad = parsed.where("status != 'ok'").select(*LINE_COLUMNS, "status")
@@ -119,6 +128,37 @@ def ingest_deliveries(lines: DataFrame, output: str, strict_headers: bool = Fals
     return Ingested(records.read(), quarantine.read(), headers.read())
 
 
+def load_sheet_files(
+    spark: SparkSession, path: str, output: str, strict_headers: bool = False, strict_dates: bool = False
+) -> Ingested:
+    """Load a CSV file or folder as the tables `records`, `quarantine`, `headers` and `status_counts` in `output`.
+
+    Records may span lines, and are judged as in `ingest_deliveries`. Dates are parsed too: a record whose only fault
+    is a malformed one is quarantined as 'bad_date', or with `strict_dates` stops the job before anything is written.
+    """
+    records, quarantine, headers, status_counts = (
+        StoredTable(spark, f"{output}/{name}") for name in ("records", "quarantine", "headers", "status_counts")
+    )
+    files = CsvFiles.read(spark, path)
+    checked = _checked_headers(files.headers(), strict_headers, headers)
+    status = F.when((F.col("status") == "ok") & is_malformed_date("release_date"), "bad_date").otherwise(F.col("status"))
+    parsed = stage(parse_records(files.records(len(FIELDS))).withColumn("status", status), "records")
+    if strict_dates and (bad := parsed.where("status = 'bad_date'").orderBy("line_id").first()):
+        raise ValueError(f"Malformed date {bad.release_date!r} in {bad.file_name} at line {bad.line_no}")
+    good = parsed.where("status = 'ok'").withColumn("release_date", parse_date("release_date"))
+    *tables, counts = run_concurrently(
+        spark,
+        [
+            lambda: records.replace(good.select(*PLACE_COLUMNS, *FIELDS)),
+            lambda: quarantine.replace(parsed.where("status != 'ok'").select(*PLACE_COLUMNS, "status", "line_text")),
+            lambda: headers.replace(checked),
+            lambda: status_counts.replace(parsed.groupBy("status").agg(F.count("*").alias("record_count"))),
+        ],
+    )
+    log.info("Records of %s by status: %s", path, dict(counts.collect()))
+    return Ingested(*tables)
+
+
 def infer_field_types(lines: DataFrame) -> DataFrame:
     """The type of every field of every file, judged on all its well-formed records."""
     records = _with_fields(_split_headers(lines)[1]).where("well_formed")

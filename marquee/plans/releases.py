@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -14,27 +15,31 @@ from marquee.functions.lists import first_item, first_items
 from marquee.functions.values import finite, quoted
 from marquee.operators.columns import drop_columns, drop_incomplete, require_columns, select_columns, with_columns_once
 from marquee.plans import settings
-from marquee.sources.csv_files import read_csv
+from marquee.sources.csv_files import describe_rejects, sift_csv
 from marquee.sources.folders import stage
-from marquee.sources.inputs import literal_table
+from marquee.sources.literals import literal_table
 from marquee.sources.stored import StoredTable
 
+log = logging.getLogger(__name__)
+
 OUT_OF_BANDS = -1
 _GENRE_SLOTS = ("genre_1", "genre_2")
 _QUANTILE_ACCURACY = 1000
 
 
-def read_sheet(spark: SparkSession, path: str, line_breaks: bool = False) -> DataFrame:
+def read_sheet(spark: SparkSession, path: str, quarantine: str | None = None) -> DataFrame:
     """Read the film sheet from headed CSV, giving each row a `row_id` that rises down its file.
 
-    `cast` becomes `cast_list`, and a column without a name `spare_column`. The rows are staged, so that the text is
-    parsed once and every later scan sees the same ids.
+    Unreadable records are counted and written as the table at `quarantine`; without one they stop the job. `cast`
+    becomes `cast_list`, and a column without a name `spare_column`. The rows are staged for the scans that follow.
     """
     text_columns = dict.fromkeys(("title", "release_date", "genre", "director", "cast", "cast_list"), "string")
-    sheet = read_csv(spark, path, {**text_columns, "box_office_opening_day": "double"}, line_breaks)
-    unnamed = [name for position, name in enumerate(sheet.columns) if name == f"_c{position}"]
-    if "row_id" not in sheet.columns:
-        sheet = sheet.select(F.monotonically_increasing_id().alias("row_id"), "*")
+    sheet, rejects = sift_csv(spark, path, {**text_columns, "box_office_opening_day": "double"}, "row_id")
+    if problem := describe_rejects(StoredTable(spark, quarantine).replace(rejects) if quarantine else rejects):
+        if not quarantine:
+            raise ValueError(f"{path} has {problem}")
+        log.warning("%s has %s; all are listed in %s", path, problem, quarantine)
+    unnamed = [name for name in sheet.columns if name.startswith("_c") and name[2:].isdigit()]
     return stage(sheet.withColumnsRenamed({"cast": "cast_list", **dict.fromkeys(unnamed[:1], "spare_column")}), "sheet")
 
 
@@ -52,6 +57,12 @@ def malformed_dates(sheet: DataFrame) -> DataFrame:
     return sheet.where(is_malformed_date("release_date"))
 
 
+def require_valid_dates(sheet: DataFrame) -> DataFrame:
+    """Pass the sheet through, or fail with one of its malformed dates."""
+    sheet.agg(F.count(parse_date("release_date", strict=True))).collect()
+    return sheet
+
+
 def clean_and_quarantine(
     sheet: DataFrame, quarantine: str, unused: Sequence[str] = settings.UNUSED_SHEET_COLUMNS
 ) -> DataFrame:

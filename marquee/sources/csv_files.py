@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marquee.functions.values import inferred_type, null_if_missing, quoted
+from marquee.functions.categories import first_match
+from marquee.functions.csv_text import record_fields, record_values
+from marquee.functions.values import decimal_number, inferred_type
+from marquee.operators.columns import named, with_columns_once
+from marquee.sources.csv_records import CsvFiles
 
 # Spark's defaults escape quotes with a backslash and trim spaces on writing.
 _RFC_4180 = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -33,23 +39,57 @@ def read_typed_csv(spark: SparkSession, path: str, schema: StructType | str, lin
     return spark.read.options(**options).csv(path, schema=schema)
 
 
-def read_csv(
-    spark: SparkSession, path: str, types: Mapping[str, str] | None = None, line_breaks: bool = False
-) -> DataFrame:
-    """Read hand-kept files: missing tokens become null, and columns not named in `types` get an inferred type.
+def _column_names(files: CsvFiles) -> list[str]:
+    """The names in the header that all files share. An empty or repeated name gets its position."""
+    headers = files.headers().groupBy(record_fields("line_text")).agg(F.min("file_name")).take(2)
+    if len(headers) != 1 or headers[0][0] is None:
+        raise ValueError(f"Expected files with one readable header, but found {({file: names for names, file in headers})}")
+    names = headers[0][0]
+    return [name if name and name not in names[:i] else f"{name or '_c'}{i}" for i, name in enumerate(names)]
 
-    Inference looks at every record, in one extra pass, so a single stray word makes a column a string.
+
+def sift_csv(
+    spark: SparkSession, path: str, types: Mapping[str, str] | None = None, id_column: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Read hand-kept files into their readable rows and their rejected records. Every record is in one of the two.
+
+    Missing tokens become null. Columns not named in `types` get a type inferred from all rows, so a single stray word
+    makes such a column a string. Unless the files have it, `id_column` is added as a number that rises down them.
+    A rejected record has its place, its text and a `status`: 'bad_shape', or 'bad_value' for a declared column.
     """
-    raw = spark.read.options(**_RFC_4180, multiLine=line_breaks).csv(path)
-    types = dict(types or {})
-    if undeclared := [name for name in raw.columns if name not in types]:
-        cells = raw.select(F.posexplode(_values(undeclared)))
+    files = CsvFiles.read(spark, path)
+    names = _column_names(files)
+    types = {name: kind for name, kind in (types or {}).items() if name in names}
+    texts = {name: F.get("fields", position) for position, name in enumerate(names)}
+
+    def typed(name: str) -> Column:
+        return decimal_number(texts[name]) if types[name] == "double" else texts[name].try_cast(types[name])
+
+    records = with_columns_once(files.records(len(names)), {"fields": record_values("line_text")})
+    faults = {
+        "bad_shape": ~F.array_size("fields").eqNullSafe(len(names)),
+        "bad_value": reduce(or_, (texts[name].isNotNull() & typed(name).isNull() for name in types), F.lit(False)),
+    }
+    judged = records.withColumn("status", first_match(faults))
+    readable = judged.where("status IS NULL")
+    if undeclared := [name for name in names if name not in types]:
+        cells = readable.select(F.posexplode(F.array(*(texts[name] for name in undeclared))))
         inferred = dict(cells.groupBy("pos").agg(inferred_type("col")).collect())
         types |= {name: inferred.get(position, "double") for position, name in enumerate(undeclared)}
-    typed = (f"CAST(texts[{position}] AS {types[name]}) AS {quoted(name)}" for position, name in enumerate(raw.columns))
-    return raw.select(_values(raw.columns).alias("texts")).selectExpr(*typed)
+    ids = {id_column: F.col("line_id")} if id_column and id_column not in names else {}
+    rows = readable.select(*named(ids | {name: typed(name) for name in names}))
+    return rows, judged.where("status IS NOT NULL").drop("fields")
+
+
+def describe_rejects(rejects: DataFrame) -> str | None:
+    """How many records `sift_csv` rejected and which came first, or None if there are none."""
+    count, first = rejects.agg(F.count("*"), F.min(F.struct("file_name", "line_no", "status"))).first()
+    return f"{count} unreadable records, first in {first[0]} at line {first[1]} ({first[2]})" if count else None
 
 
-def _values(columns: Sequence[str]) -> Column:
-    """The columns as an array with missing tokens as null, which keeps the plan small however wide the file is."""
-    return F.transform(F.array(*map(quoted, columns)), null_if_missing)
+def read_csv(spark: SparkSession, path: str, types: Mapping[str, str] | None = None) -> DataFrame:
+    """Like `sift_csv`, for files in which every record has to be readable."""
+    rows, rejects = sift_csv(spark, path, types)
+    if problem := describe_rejects(rejects):
+        raise ValueError(f"{path} has {problem}")
+    return rows

@@ -2,12 +2,7 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterable, Mapping
-from typing import Any
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marquee.sources.csv_files import is_csv, read_csv
 from marquee.sources.folders import is_file
@@ -41,9 +36,3 @@ def read_stream(spark: SparkSession, path: str, schema: str, bytes_per_batch: in
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
     return spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch).parquet(path)
-
-
-def literal_table(spark: SparkSession, records: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:
-    """A few rows of settings or results as a constant in the plan, which needs no Python on the executors."""
-    rows = F.from_json(F.lit(json.dumps(list(records))), f"array<struct<{schema}>>", {"mode": "FAILFAST"})
-    return spark.range(0, 1, 1, 1).select(F.inline(rows))
