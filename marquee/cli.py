@@ -16,12 +16,14 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.models.bundle import Bundle
+from marquee.models.importance import permutation_importance
 from marquee.models.search import SearchPlan
 from marquee.plans import releases, scoring, settings, stores
 from marquee.plans.backtest import accuracy_by_year, run_backtest
 from marquee.plans.deliveries import ingest_deliveries, load_sheet_files
 from marquee.plans.evaluation import evaluate_model
 from marquee.plans.features import FeatureSpace, export_training_matrix
+from marquee.plans.forecast import FORECAST_DAYS, run_forecast
 from marquee.plans.incremental import FilmCatalog, ProfileStore, move_profiles
 from marquee.plans.registry import Registry
 from marquee.plans.requests import answer_requests
@@ -66,6 +68,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--registry": {"help": "the registry folder (default: inside the output)"},
     "--years": {"type": int, "nargs": "+", "required": True, "help": "the release years to predict"},
     "--before": {"type": date.fromisoformat, "default": date.max, "help": "train only on earlier days"},
+    "--days": {"type": int, "default": FORECAST_DAYS, "help": "how many days to forecast (default: %(default)s)"},
     "--approximate": {"action": "store_true", "help": "fill gaps with medians estimated in a single scan"},
     "--load": {"required": True, "help": "a name for this load; a name is taken only once"},
     "--every": {"help": "trigger interval such as '1 minute' (default: take what has arrived, then stop)"},
@@ -178,6 +181,15 @@ def evaluate(spark: SparkSession, args: Namespace) -> None:
     evaluate_model(spark, args.model, args.output).orderBy("band").show(truncate=False)
 
 
+@_command("--model", "--output")
+def importance(spark: SparkSession, args: Namespace) -> None:
+    """Rank a saved model's inputs by the holdout accuracy that it loses when each is shuffled."""
+    bundle = Bundle.load(spark, args.model)
+    if bundle.holdout is None:
+        raise ValueError(f"The model at {args.model} was saved without a holdout")
+    _write(permutation_importance(bundle.forest, bundle.holdout, settings.LABEL, bundle.notes["id_column"]), args.output)
+
+
 @_command("--input", "--output")
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Put evaluation reports through the accuracy gate, into the registry at the output."""
@@ -236,6 +248,12 @@ def train_sales(spark: SparkSession, args: Namespace) -> None:
     stores.train_sales_model(read_path(spark, args.input), args.before, args.model)
 
 
+@_command("--input", "--output", "--days")
+def forecast_sales(spark: SparkSession, args: Namespace) -> None:
+    """Fit the sales model on the whole history and forecast each store's next days."""
+    run_forecast(read_path(spark, args.input), args.output, args.days)
+
+
 @_command("--input", "--model", "--output")
 def answer(spark: SparkSession, args: Namespace) -> None:
     """Answer a table of scoring requests with the sales model."""

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.values import finite
+from marquee.functions.values import finite, mean_of_first
 from marquee.models.bundle import Bundle
 from marquee.models.forest import Forest, ForestSettings, fit_forest
 from marquee.operators.columns import require_columns, select_columns
 from marquee.operators.imputation import fill_gaps, fit_fills, zero_fills
 from marquee.operators.ordering import forward_fill, number_rows
+from marquee.operators.recency import summarize_recent
 from marquee.operators.series import add_history
 from marquee.sources.folders import stage
 
@@ -26,6 +28,8 @@ REPORT_COLUMNS = ("row_id", "store_id", "sale_date", SALES, *CALENDAR_COLUMNS, *
 # How many reports each history feature looks back.
 LAGS = {"sales_lag1": 1}
 MEANS = {"sales_ma7": 7, "sales_ma30": 30}
+HISTORY_DEPTH = max(*LAGS.values(), *MEANS.values())
+HAS_PLACE = "store_id IS NOT NULL AND sale_date IS NOT NULL"
 
 # The nine inputs of the sales model, in order.
 STORE_FEATURES = ("store", *CALENDAR_COLUMNS, *TEXT_FEATURES, *LAGS, *MEANS)
@@ -77,15 +81,33 @@ def fill_from_earlier_reports(reports: DataFrame) -> DataFrame:
     return fill_gaps(carried, zero_fills([SALES, "sales_within_store"], TEXT_FEATURES))
 
 
-def store_features(reports: DataFrame, exact_medians: bool = True) -> DataFrame:
-    """Every report's id, date and sales, and the nine model inputs with their gaps filled from the whole table.
+def store_features_and_fills(reports: DataFrame, exact_medians: bool = True) -> tuple[DataFrame, dict[str, float | str]]:
+    """The table of `store_features`, and the value that fills the gaps of each model input.
 
     The history is staged, because finding the fill values scans it several times.
     """
     history = sales_history(require_columns(reports, REPORT_COLUMNS), *CALENDAR_COLUMNS, *TEXT_FEATURES)
     inputs = history.withColumnRenamed("store_id", "store").select("row_id", "sale_date", SALES, *STORE_FEATURES)
     with_gaps = stage(inputs, "store-history")
-    return fill_gaps(with_gaps, fit_fills(with_gaps, NUMERIC_FEATURES, TEXT_FEATURES, exact_medians))
+    fills = fit_fills(with_gaps, NUMERIC_FEATURES, TEXT_FEATURES, exact_medians)
+    return fill_gaps(with_gaps, fills), fills
+
+
+def store_features(reports: DataFrame, exact_medians: bool = True) -> DataFrame:
+    """Every report's id, date and sales, and the nine model inputs with their gaps filled from the whole table."""
+    return store_features_and_fills(reports, exact_medians)[0]
+
+
+def latest_reports(reports: DataFrame, totals: Mapping[str, Column]) -> DataFrame:
+    """Per store, the aggregates `totals` of its dated reports, and the `recent` ones that its next inputs need."""
+    placed = reports.where(HAS_PLACE).withColumn(SALES, finite(SALES))
+    return summarize_recent(placed, STORE_KEY, REPORT_ORDER, SALES, HISTORY_DEPTH, totals)
+
+
+def next_inputs(sales: str) -> dict[str, Column]:
+    """The lag and the trailing means of the report that follows an array column of sales, latest first."""
+    lags = {name: F.get(sales, offset - 1) for name, offset in LAGS.items()}
+    return lags | {name: F.when(F.size(sales) >= span, mean_of_first(sales, span)) for name, span in MEANS.items()}
 
 
 def train_sales_model(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marquee.operators.drift import measure_drift
 from marquee.plans import features, settings
 from marquee.plans.features import PROFILE_COLUMNS, TIER_COLUMNS, FeatureSpace
 from marquee.plans.settings import MODEL_FEATURES, MONEY_FEATURES, ROLES
@@ -104,3 +105,32 @@ SELECT plan_id, {CALENDAR_PARTS_SQL}, {", ".join(f"coalesce({name}, 0) AS {name}
        {", ".join(map(_scaled_sql, MONEY_FEATURES))}, {GENRE_FLAGS_SQL}
 FROM looked_up
 """
+
+
+def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each model input of the planned films lies from that of the labelled releases."""
+    films = stage(read_films(spark, data_dir).drop("title", "loaded_at"), "films")
+    space = FeatureSpace.fit(films, AS_OF)
+    training = space.feature_table(films).where(f"{settings.LABEL} IS NOT NULL")
+    planned = space.plan_features(features.parse_plans(read_table(spark, data_dir, "planned_releases")))
+    return measure_drift(training, planned, MODEL_FEATURES).withColumnRenamed("new_count", "planned_count")
+
+
+_NAMES = f"unnest({list(MODEL_FEATURES)}) AS feature_name"
+_CELLS = f"{_NAMES}, round(unnest([{', '.join(MODEL_FEATURES)}]::DOUBLE[]), 6) AS x"
+FEATURE_DRIFT_REPORT_SQL = f"""
+WITH cells AS (
+    SELECT {_CELLS}, 1 AS training, 0 AS planned FROM ({TRAINING_MATRIX_EXPORT_SQL})
+    UNION ALL SELECT {_CELLS}, 0, 1 FROM ({PLANNED_RELEASE_FEATURES_SQL})),
+shares AS (
+    SELECT *, min(x) FILTER (training = 1) OVER feature AS low, max(x) FILTER (training = 1) OVER feature AS high,
+           sum(training) OVER up_to / nullif(sum(training) OVER feature, 0)
+           - sum(planned) OVER up_to / nullif(sum(planned) OVER feature, 0) AS gap
+    FROM cells WINDOW feature AS (PARTITION BY feature_name), up_to AS (PARTITION BY feature_name ORDER BY x))
+SELECT feature_name, coalesce(sum(training), 0)::BIGINT AS training_count,
+       coalesce(sum(planned), 0)::BIGINT AS planned_count,
+       min(low) FILTER (gap IS NOT NULL) AS training_min, max(high) FILTER (gap IS NOT NULL) AS training_max,
+       (sum(if(x < low, planned, 0)) FILTER (gap IS NOT NULL))::BIGINT AS below_count,
+       (sum(if(x > high, planned, 0)) FILTER (gap IS NOT NULL))::BIGINT AS above_count, max(abs(gap)) AS drift_distance
+FROM (SELECT {_NAMES}) LEFT JOIN shares USING (feature_name) GROUP BY 1
+"""

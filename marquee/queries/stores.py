@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.plans import stores
+from marquee.plans.forecast import run_forecast
 from marquee.plans.stores import CALENDAR_COLUMNS, NUMERIC_FEATURES, SALES, STORE_FEATURES, TEXT_FEATURES
 from marquee.queries.common import finite_sql, output_folder, store
 from marquee.sources.inputs import read_table
@@ -117,3 +118,8 @@ def store_sales_model(spark: SparkSession, data_dir: str) -> DataFrame:
     prepared = stores.store_features(read_table(spark, data_dir, "store_days"))
     forest = stores.train_sales_model(prepared, FIRST_TEST_DAY, output_folder(spark, "sales-model"))
     return stores.predict_known_sales(prepared, forest, FIRST_TEST_DAY)
+
+
+def store_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each store's sales on the 14 days after its last report, written as a table."""
+    return run_forecast(read_table(spark, data_dir, "store_days"), output_folder(spark, "forecast"))

@@ -5,42 +5,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.values import finite, mean_of_first
-from marquee.operators.recency import RECENT, merged_recent, summarize_recent
-from marquee.plans.stores import LAGS, MEANS, REPORT_ORDER, SALES, STORE_KEY
+from marquee.operators.recency import RECENT, merged_recent
+from marquee.plans.stores import HAS_PLACE, HISTORY_DEPTH, SALES, STORE_KEY, latest_reports, next_inputs
 from marquee.session import run_concurrently
 from marquee.sources.stored import Load, StoredTable
 from marquee.streaming.sinks import RunningJob, for_each_load
 
-_DEPTH = max(*LAGS.values(), *MEANS.values())
-_HAS_PLACE = "store_id IS NOT NULL AND sale_date IS NOT NULL"
-
 
 def _with_next_inputs(summaries: DataFrame) -> DataFrame:
     """Add the lag and the trailing means that each store's next report would get."""
     latest = summaries.withColumns({"last_date": F.get(RECENT, 0)["sale_date"], "_sales": F.col(RECENT)[SALES]})
-    lags = {f"next_lag{offset}": F.get("_sales", offset - 1) for offset in LAGS.values()}
-    means = {
-        f"next_ma{span}": F.when(F.size("_sales") >= span, mean_of_first("_sales", span)) for span in MEANS.values()
-    }
-    return latest.withColumns(lags | means).drop("_sales")
+    inputs = {name.replace("sales", "next"): value for name, value in next_inputs("_sales").items()}
+    return latest.withColumns(inputs).drop("_sales")
 
 
 def _combine(summaries: DataFrame) -> DataFrame:
-    merged = summaries.groupBy(*STORE_KEY).agg(merged_recent(_DEPTH), F.sum("report_count").alias("report_count"))
+    merged = summaries.groupBy(*STORE_KEY).agg(merged_recent(HISTORY_DEPTH), F.sum("report_count").alias("report_count"))
     return _with_next_inputs(merged)
 
 
 def take_reports(reports: DataFrame, load: Load, output: str) -> None:
     """Fold one load into the table `stores`, which keeps each store's 30 latest reports and its report count."""
     spark = reports.sparkSession
-    placed = reports.where(_HAS_PLACE).withColumn(SALES, finite(SALES))
-    changes = summarize_recent(placed, STORE_KEY, REPORT_ORDER, SALES, _DEPTH, {"report_count": F.count("*")})
+    changes = latest_reports(reports, {"report_count": F.count("*")})
     run_concurrently(
         spark,
         [
             lambda: StoredTable(spark, f"{output}/stores").merge(_with_next_inputs(changes), STORE_KEY, _combine, load),
-            lambda: StoredTable(spark, f"{output}/quarantine").append(reports.where(f"NOT ({_HAS_PLACE})"), load),
+            lambda: StoredTable(spark, f"{output}/quarantine").append(reports.where(f"NOT ({HAS_PLACE})"), load),
         ],
     )
 

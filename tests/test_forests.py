@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from marquee.models.bundle import Bundle
 from marquee.models.forest import ForestSettings, TrainingSet, fit_forest, tasks_for
+from marquee.models.importance import permutation_importance
 from marquee.models.search import SEARCH_SPACE, SearchPlan, predict_out_of_fold, random_search
 from marquee.operators.columns import MissingColumnError
 from marquee.operators.metrics import accuracy
@@ -134,6 +135,14 @@ def test_a_pruned_node_predicts_its_commonest_class(rows):
     assert_rows(forest.predict(rows, "guess").select("guess").distinct(), [("falsefalse",)])
 
 
+def test_only_the_inputs_that_decide_lose_accuracy_when_shuffled(rows):
+    table = rows.withColumn("constant", F.lit(1)).repartition(4, "x")
+    forest = fit_forest(table, [*INPUTS, "constant"], "quadrant", "id", replace(SMALL, bootstrap=False))
+    x, y, code, constant = permutation_importance(forest, table, "quadrant", "id").collect()
+    assert [x.accuracy_drop, y.accuracy_drop] == pytest.approx([0.5, 0.5], abs=0.1)
+    assert code[1:] == constant[1:] == (300, 1.0, 1.0, 0.0, 3)
+
+
 def test_out_of_fold_predictions_cannot_memorise_noise(rows):
     deep = ForestSettings(tree_count=1, max_features="all", bootstrap=False)
     examples = TrainingSet.of(assign_folds(rows, "id", "noise"), INPUTS, "noise", "id")

@@ -8,12 +8,12 @@ from statistics import correlation, fmean
 import pytest
 
 from marquee.models.search import SearchPlan
-from marquee.plans.settings import OPENING_BANDS
+from marquee.plans.settings import MODEL_FEATURES, MONEY_FEATURES, OPENING_BANDS
 from marquee.queries import models, streams
 from marquee.queries.common import FILM_TABLES
 from marquee.queries.features import PLANNED_RELEASE_FEATURES_SQL, RELEASE_FEATURE_BUILD_SQL
 from marquee.queries.requests import REQUEST_VALIDATION_SQL
-from marquee.queries.stores import store_sales_model
+from marquee.queries.stores import store_sales_forecast, store_sales_model
 from tests.support import assert_rows, connect
 
 SHORT_SEARCH = SearchPlan(candidates=4, tree_budget=1 / 256)
@@ -146,6 +146,21 @@ def test_store_sales_model_beats_the_mean(spark, medium_data):
     assert error <= 0.7 * fmean(abs(mean - row.sales_amount) for row in rows)
 
 
+def test_stores_that_sold_more_get_higher_forecasts(spark, medium_data):
+    forecasts = dict(store_sales_forecast(spark, medium_data).groupBy("store_id").avg("predicted_sales").collect())
+    sql = f"SELECT store_id, next_ma7 FROM ({streams.STREAM_STORE_FEATURES_SQL}) WHERE next_ma7 IS NOT NULL"
+    pairs = [(forecasts[store], recent) for store, recent in connect(medium_data).sql(sql).fetchall()]
+    assert correlation(*zip(*pairs), method="ranked") >= 0.7
+
+
+def test_the_band_model_relies_on_money_and_not_on_the_day(spark, medium_data):
+    rows = {row.feature_name: row for row in models.feature_importance(spark, medium_data).collect()}
+    first = min(rows.values(), key=lambda row: row.importance_rank)
+    assert list(rows) == list(MODEL_FEATURES)
+    assert first.feature_name in MONEY_FEATURES and first.accuracy_drop > 0 and first.base_accuracy >= 0.6
+    assert abs(rows["day_of_month"].accuracy_drop) <= 0.02
+
+
 def test_every_odd_request_is_answered_or_refused(spark, odd_data):
     rows = streams.stream_request_scoring(spark, odd_data).collect()
     assert_rows([row[:3] for row in rows], connect(odd_data).sql(REQUEST_VALIDATION_SQL).fetchall())

@@ -1,18 +1,24 @@
 """Store features, against a history worked out by hand."""
 
 import json
+import math
 from collections import defaultdict
-from datetime import date
+from dataclasses import replace
+from datetime import date, timedelta
 from pathlib import Path
+from statistics import fmean
 
 import pyarrow.parquet as pq
 import pytest
 
 from marquee.operators.columns import MissingColumnError
+from marquee.operators.imputation import fill_gaps
 from marquee.plans import stores
+from marquee.plans.forecast import forecast_sales
 from marquee.plans.requests import answer_requests
 from marquee.queries.requests import request_feature_build
 from marquee.queries.stores import store_series_sort
+from marquee.sources.folders import stage
 from marquee.sources.inputs import read_table
 from marquee.streaming import schemas
 from tests.support import TINY_FOREST, assert_rows, frame
@@ -53,6 +59,31 @@ def test_an_answer_lists_the_predictions_of_its_prepared_records_in_order(spark,
     assert {row.request_id: json.loads(row.response_json) for row in answers} == expected
 
 
+def test_each_forecast_day_is_predicted_from_the_history_and_the_days_before_it(spark, odd_data, tmp_path):
+    reports = read_table(spark, odd_data, "store_days")
+    features, fills = stores.store_features_and_fills(reports)
+    forest = stores.train_sales_model(features, date.max, str(tmp_path), replace(stores.SALES_FOREST, tree_count=3))
+    forecasts = stage(forecast_sales(reports, forest, fills, 9), "forecasts")
+
+    sales, last = defaultdict(list), defaultdict(dict)
+    for row in reports.where(stores.HAS_PLACE).orderBy(*stores.REPORT_ORDER).collect():
+        sales[row.store_id].append(row.sales_amount if math.isfinite(row.sales_amount or 0) else None)
+        last[row.store_id] |= {name: value for name, value in row.asDict().items() if value is not None}
+    expected = []
+    for store, step, *_, predicted in sorted(forecasts.collect()):
+        windows = [([None] * span + sales[store])[-span:] for span in (1, 7, 30)]
+        inputs = [None if None in window else fmean(window) for window in windows]
+        expected.append((store, step, last[store]["sale_date"] + timedelta(step), *inputs, predicted))
+        sales[store].append(predicted)
+    assert_rows(forecasts, expected)
+    assert len(expected) == 9 * len(sales)
+
+    codes = frame(spark, last.values(), "store_id bigint, store_type string, assortment string")
+    calendar = ("weekday(forecast_date) + 1 day_of_week", "month(forecast_date) sale_month", "year(forecast_date) sale_year")
+    prepared = fill_gaps(forecasts.join(codes, "store_id").selectExpr("*", "store_id AS store", *calendar), fills)
+    assert forest.predict(prepared, "again").where("again != predicted_sales").isEmpty()
+
+
 def test_the_sorted_history_is_written_in_order(spark, small_data):
     files = sorted(Path(uri.removeprefix("file:")) for uri in store_series_sort(spark, small_data).inputFiles())
     positions = [position for file in files for position in pq.read_table(file)["table_position"].to_pylist()]
