@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.batches import map_groups
-from marquee.llm.scratch import Keep
+from marquee.sources.folders import Keep
 
 LINKS_PER_GROUP = 500_000
 

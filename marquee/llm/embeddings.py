@@ -23,7 +23,8 @@ from marquee.llm.batches import as_lists, map_groups, map_tasks, pack, ranges, u
 from marquee.llm.components import connected_components, lowest_reachable
 from marquee.llm.expressions import column
 from marquee.llm.quantizer import ProductQuantizer, nearest
-from marquee.llm.scratch import Keep, settle, workspace
+from marquee.llm.scratch import settle, workspace
+from marquee.sources.folders import Keep
 
 MAX_SAMPLE_ROWS = 32_768
 TILE_ROWS = 4096

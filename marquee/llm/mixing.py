@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 from marquee.llm import cube
 from marquee.llm.batches import map_groups, text_function
 from marquee.llm.expressions import column, text_of
-from marquee.llm.scratch import Keep, settle, workspace
+from marquee.llm.scratch import settle, workspace
 from marquee.llm.words import Words
 from marquee.operators.ordering import number_rows
+from marquee.sources.folders import Keep
 
 BLOCK_UNITS = 20_000
 

@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import ExitStack, contextmanager
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.sources.folders import stage, staged
+from marquee.sources.folders import Keep, scratch_tables, stage
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-Keep = Callable[[DataFrame, str], DataFrame]
-
 
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
@@ -34,10 +32,10 @@ def settle(rows: DataFrame, purpose: str) -> DataFrame:
 @contextmanager
 def workspace() -> Iterator[Keep]:
     """Give a function like `settle` whose tables are removed at the end of the block."""
-    with ExitStack() as tables:
+    with scratch_tables() as write:
 
         def keep(rows: DataFrame, purpose: str) -> DataFrame:
             with _releasing_shuffles(rows.sparkSession):
-                return tables.enter_context(staged(rows, purpose))
+                return write(rows, purpose)
 
         yield keep
