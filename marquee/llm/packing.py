@@ -2,21 +2,22 @@
 
 Each document's bag of token ids is projected onto a few random directions, and the resulting point gets its position
 on the curve. The documents are range-sorted by that position, laid end to end and cut every `length` tokens. Each
-range knows how many tokens lie before it, so every sequence but the very last is full.
+range knows how many tokens lie before it, so every sequence but the very last is full. A mix may repeat a document;
+its copies go into further laps along the curve, so that they do not share a sequence.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.llm.batches import map_tasks, offsets_of, pack, slabs, sums_between, unpack
+from marquee.llm.batches import map_tasks, offsets_of, pack, run_offsets, slabs, sums_between, unpack
 from marquee.llm.expressions import column, text_of
 from marquee.llm.scratch import settle
 from marquee.llm.vocabulary import WordEncoder, read_tokenizer, require_byte_level, task_encoder
@@ -25,6 +26,7 @@ from marquee.session import shuffle_partitions
 
 DIMENSIONS = 4
 BITS = 9
+LAPS = 8
 # Bits of a hash of the id, which follow the curve key so that a range can end inside a crowded cell.
 _SALT_BITS = 16
 _PIECES = (
@@ -78,17 +80,22 @@ def _tokenize(texts: DataFrame, definition: str, end_id: int, id_type: str) -> D
     return map_tasks(texts, tokenize, "doc_id long, curve_key long, doc_tokens long, ids binary")
 
 
-def _range_sort(tokens: DataFrame) -> tuple[DataFrame, list[int]]:
-    """The documents in curve order with one `range` per task, and the number of tokens before each range."""
+def _range_sort(tokens: DataFrame) -> tuple[DataFrame, dict[int, int]]:
+    """The documents with one range of the curve per task, and the tokens before each `leg`: one lap's part of a range."""
     count = shuffle_partitions(tokens.sparkSession)
     salt = F.pmod(F.xxhash64("doc_id"), F.lit(2**_SALT_BITS))
     placed = tokens.withColumn("place", (F.shiftleft("curve_key", _SALT_BITS) + salt).cast("double"))
     cuts = placed.approxQuantile("place", [step / count for step in range(count)], 0.1 / count)
     ranger = Bucketizer(splits=[-np.inf, *sorted(set(cuts) or {0.0}), np.inf], inputCol="place", outputCol="range")
     ranged = ranger.transform(placed).withColumn("range", F.col("range").cast("int"))
-    totals = dict(ranged.groupBy("range").sum("doc_tokens").collect())
-    before = [0, *accumulate(totals.get(number, 0) for number in range(count))]
-    return ranged.repartitionById(count + 1, "range").sortWithinPartitions("place", "doc_id", "ids"), before
+    document = ["range", "place", "doc_id", "doc_tokens"]
+    leg = (F.col("copy") - 1) % LAPS * (count + 1) + F.col("range")
+    copies = ranged.groupBy(*document).count().withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
+    totals = dict(sorted(copies.groupBy(leg).sum("doc_tokens").collect()))
+    copy = F.row_number().over(Window.partitionBy(*document).orderBy("ids"))
+    dealt = ranged.repartitionById(count + 1, "range").withColumn("copy", copy).withColumn("leg", leg)
+    before = dict(zip(totals, accumulate(totals.values(), initial=0)))
+    return dealt.sortWithinPartitions("leg", *document, "copy"), before
 
 
 def _pieces(slab: pa.RecordBatch, position: int, length: int, id_type: str) -> pa.RecordBatch:
@@ -139,11 +146,12 @@ def pack_documents(
     ordered, before = _range_sort(settle(_tokenize(texts, definition, end_id, id_type), "tokens"))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        position = None
+        positions = dict(before)
         for slab in slabs(batches, "ids"):
-            position = before[slab["range"][0].as_py()] if position is None else position
-            yield _pieces(slab, position, length, id_type)
-            position += slab["doc_tokens"].sum().as_py()
+            legs = slab["leg"].to_numpy()
+            for first, end in pairwise(run_offsets(legs)):
+                yield _pieces(slab[first:end], positions[legs[first]], length, id_type)
+                positions[legs[first]] += slab["doc_tokens"][first:end].sum().as_py()
 
     return map_tasks(ordered, cut, _PIECES).withColumnRenamed("doc_id", id_col)
 

@@ -67,6 +67,7 @@ def test_sequences_are_full_and_hold_every_row_whole_on_any_layout(spark, path,
     packed = Counter((doc_id, *stream[at : at + count]) for doc_id, at, count in firsts)
     assert packed == Counter((doc_id, *ids_of(text), 1) for doc_id, text in rows)
     assert sum(count for _, _, count in firsts) == len(stream)
+    assert len(stream) - max(at for doc_id, at, _ in firsts if doc_id == 30) == len(ids_of(rows[30][1])) + 1
     with support.settings(spark, {"spark.sql.shuffle.partitions": 3}):
         support.assert_rows(pack_documents(docs.repartition(2), path, length=64), pieces)
 

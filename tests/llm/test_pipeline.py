@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -47,6 +48,7 @@ def test_the_sequences_decode_to_the_clean_distinct_masked_and_mixed_documents(s
     tokenizer = Tokenizer.from_file(tokenizer_file(PACKING_TOKENIZER))
     decoded = [(key, tokenizer.decode(np.frombuffer(ids, "<u4")[:-1].tolist())) for (key, _), ids in copies.items()]
     assert Counter(decoded) == Counter(row[:2] for row in mixed)
+    assert all(one[0] != following[0] for one, following in pairwise(decoded))
 
 
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
