@@ -188,3 +188,40 @@ def near_duplicate_vectors(
             "id", "n_links", F.coalesce("root", "id"), F.col("root").isNull()
         )
         return settle(result.toDF(id_col, "n_links", "component_id", "kept"), "near-duplicate-vectors")
+
+
+def link_recall(
+    vectors: DataFrame,
+    found: DataFrame,
+    *,
+    threshold: float = 0.95,
+    every: int = 50,
+    tile_rows: int = TILE_ROWS,
+    id_col: str = "vec_id",
+    vector_col: str = "embedding",
+) -> float:
+    """The share of true links that `found`, a result of `near_duplicate_vectors`, has; 1 if there are none.
+
+    Every row whose id is divisible by `every` is compared with all rows by brute force, tile by tile.
+    """
+    rows = vectors.select(column(id_col).cast("long").alias("id"), column(vector_col).alias("vector"))
+    rows = rows.where(F.col("id").isNotNull() & _has_direction(F.col("vector")))
+    count, query_count = rows.agg(F.count("*"), F.count_if(F.col("id") % every == 0)).first()
+    if not query_count:
+        return 1.0
+    tiles = {"shelf": math.ceil(count / tile_rows), "party": math.ceil(query_count / _QUERIES_AT_ONCE)}
+
+    def dealt(side: DataFrame, one: str, each: str) -> DataFrame:
+        placed = side.withColumn(one, F.pmod(F.xxhash64("id"), F.lit(tiles[one])))
+        return placed.withColumn(each, F.explode(F.sequence(F.lit(0), F.lit(tiles[each] - 1))))
+
+    def count_links(tile: pa.Table) -> pa.Table:
+        matrix, asks = _matrix(tile["vector"], tile["length"][0].as_py())[0], tile["asks"].to_numpy()
+        return pa.table({"links": [np.count_nonzero(_cosines(matrix[asks], matrix[~asks]) >= threshold)]})
+
+    queries = dealt(rows.where(F.col("id") % every == 0), "party", "shelf").withColumn("asks", F.lit(True))
+    both = queries.unionByName(dealt(rows, "shelf", "party").withColumn("asks", F.lit(False)))
+    counted = map_groups(both.withColumn("length", F.size("vector")), ["length", *tiles], count_links, "links long")
+    true_links = counted.agg(F.sum("links")).first()[0] - query_count
+    found_links = found.where(column(id_col) % every == 0).agg(F.sum("n_links")).first()[0]
+    return found_links / true_links if true_links > 0 else 1.0

@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from marquee.llm.embeddings import near_duplicate_vectors
+from marquee.llm.embeddings import link_recall, near_duplicate_vectors
 from marquee.llm.quantizer import ProductQuantizer, nearest
 from marquee.llm.queries import near_duplicate_embeddings
 from tests.llm.corpus import lowest_ids
@@ -43,10 +43,13 @@ def test_probing_every_list_gives_exactly_the_links_of_all_pairs(spark, matrix,
 
 
 def test_the_default_probes_find_nearly_all_links_at_the_threshold_and_no_false_one(spark, matrix):
-    found = sorted(near_duplicate_vectors(frame(spark, enumerate(matrix.tolist()), VECTORS)).collect())
-    counts = [(row.n_links, exact[1]) for row, exact in zip(found, by_all_pairs(range(len(matrix)), matrix))]
+    vectors = frame(spark, enumerate(matrix.tolist()), VECTORS)
+    found, expected = near_duplicate_vectors(vectors), by_all_pairs(range(len(matrix)), matrix)
+    counts = [(row.n_links, exact[1]) for row, exact in zip(sorted(found.collect()), expected)]
     assert all(mine <= exact for mine, exact in counts)
     assert np.mean([mine / exact for mine, exact in counts if exact]) >= 0.97
+    mine, exact = np.sum(counts[::2], axis=0)
+    assert link_recall(vectors, found, every=2, tile_rows=700) == mine / exact
 
 
 def test_table_distances_are_within_the_coding_error_and_rule_out_most_pairs(matrix):
