@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import tempfile
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
@@ -177,11 +178,11 @@ class VersionedFolder:
     def latest(self) -> tuple[int, dict[str, Any]]:
         """The current version and its manifest: 0 and an empty one before the first commit."""
         system, location = _locate(self.spark, f"{self.path}/manifests")
-        finished = getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")("*.json")
-        version = 0
-        if system.exists(location) and len(manifests := system.listStatus(location, finished)):
-            getattr(self.spark._jvm, "java.util.Arrays").sort(manifests)
-            version = int(manifests[-1].getPath().getName().removesuffix(".json"))
+        listing = ""
+        if system.exists(location):
+            # One text for all files, since a long-running stream leaves thousands and each JVM call has its cost.
+            listing = getattr(self.spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(system.listStatus(location))
+        version = max(map(int, re.findall(r"/manifests/([0-9]+)\.json(?!\.)", listing)), default=0)
         return version, json.loads(read_text(self.spark, self._manifest_path(version))) if version else {}
 
     def commit(self, version: int, manifest: dict[str, Any]) -> None:

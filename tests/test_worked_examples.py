@@ -1,5 +1,7 @@
 """Queries on a handful of made-up rows whose results were worked out by hand."""
 
+from datetime import datetime
+
 import pytest
 
 from marquee.operators.drift import measure_drift
@@ -15,6 +17,7 @@ FILM = {
     "director": "Eli",
     "cast_list": "Ana",
     "box_office_opening_day": 1e6,
+    "loaded_at": datetime(2024, 2, 1),
 }
 # Ana and Eli reach the top tier with 13 hits. Bo and Fay stay low, and nobody is in between.
 HITS_AND_A_FLOP = [{"box_office_opening_day": 2e8}] * 13 + [{"cast_list": "Bo", "director": "Fay"}]
