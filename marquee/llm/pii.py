@@ -7,7 +7,7 @@ their score. The work per text is close to linear in its length, however many sp
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from operator import add
 
 from pyspark.sql import Column, DataFrame
@@ -107,6 +107,19 @@ CARD = Recognizer(
 )
 _PHONE_WORDS = ("call", "cell", "fax", "mobile", "phone", "tel", "telefon", "telephone", "teléfono", "téléphone")
 PHONE = Recognizer("phone", r"\+[0-9][ ().0-9-]+[0-9]", 0.75, _PHONE_WORDS, is_phone_number)
+# Beside another number, a card or a phone number is part of a longer match above, which then fails.
+LISTED_CARD = replace(
+    CARD,
+    kind="listed_card",
+    pattern=r"[0-9](?<![0-9].)(?:(?<=[0-9][ -].)[0-9]{12,18}+(?![0-9])|[0-9]{12,18}+(?=[ -][0-9]))",
+    score=0.6,
+)
+LISTED_PHONE = replace(
+    PHONE,
+    kind="listed_phone",
+    pattern=r"\+[0-9]{1,3}[ .-]?\(?[0-9]{2,4}\)?[ .-][0-9]{3,4}[ .-][0-9]{4}(?=[ ().-]++[0-9])",
+    score=0.6,
+)
 IBAN = Recognizer(
     "iban",
     r"[A-Z](?<![A-Za-z0-9].)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
@@ -138,7 +151,7 @@ SECRET = Recognizer(
 
 # No context takes a confirmed span of these kinds below the default minimum score.
 CORE_RECOGNIZERS = (EMAIL, IP, CARD, PHONE)
-RECOGNIZERS = (*CORE_RECOGNIZERS, IBAN, SOCIAL_SECURITY, LOCAL_PHONE, SECRET)
+RECOGNIZERS = (*CORE_RECOGNIZERS, LISTED_CARD, LISTED_PHONE, IBAN, SOCIAL_SECURITY, LOCAL_PHONE, SECRET)
 
 
 def _mentions(context: Column, words: Sequence[str]) -> Column:

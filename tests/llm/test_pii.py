@@ -69,6 +69,8 @@ def test_validators_and_context_decide_about_further_kinds(spark):
         'api_key = "0b96a8c8d79c4a5085c9f59b72ab7bb6"': [("secret", 0.65)],
         "commit 0b96a8c8d79c4a5085c9f59b72ab7bb6": [],
         "the key is internationalisation_helper": [],
+        "+1 (555) 010-0199 4111111111111111 4111111111111112": [("listed_phone", 0.6), ("listed_card", 0.6)],
+        "order 4111111111111111 12345678": [],
         "version 1.2.3.4": [("ip", 0.55)],
     }
     assert [[(span.kind, span.score) for span in spans] for spans in spans_in(spark, cases)] == list(cases.values())
