@@ -52,7 +52,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--output": {"required": True, "help": "where to write"},
     "--model": {"required": True, "help": "the model folder"},
     "--price-index": {"help": "table of index_year and multiplier (default: the built-in index)"},
-    "--as-of": {"type": datetime.fromisoformat, "help": "ages count from this time (default: as stored, or noon today)"},
+    "--as-of": {"type": datetime.fromisoformat, "help": "ages count from then (default: as stored, or noon today)"},
     "--to": {"type": datetime.fromisoformat, "help": "the later as-of time (default: noon today)"},
     "--drop": {"nargs": "*", "default": settings.UNUSED_SHEET_COLUMNS, "help": "the sheet's unused columns"},
     "--quarantine": {"help": "where the unreadable records of a CSV sheet go (default: OUTPUT.quarantine)"},
@@ -187,7 +187,8 @@ def importance(spark: SparkSession, args: Namespace) -> None:
     bundle = Bundle.load(spark, args.model)
     if bundle.holdout is None:
         raise ValueError(f"The model at {args.model} was saved without a holdout")
-    _write(permutation_importance(bundle.forest, bundle.holdout, settings.LABEL, bundle.notes["id_column"]), args.output)
+    ranking = permutation_importance(bundle.forest, bundle.holdout, settings.LABEL, bundle.notes["id_column"])
+    _write(ranking, args.output)
 
 
 @_command("--input", "--output")

@@ -109,8 +109,9 @@ class Classes:
 
     def vote(self, rows: DataFrame, grove: Any) -> DataFrame:
         """Add the class probabilities of the grove's trees to the running total."""
-        voted = grove.transform(rows, {grove.rawPredictionCol: "_new", grove.probabilityCol: "", grove.predictionCol: ""})
-        return voted.withColumn(VOTES, F.zip_with(VOTES, vector_to_array(F.col("_new")), lambda a, b: a + b)).drop("_new")
+        outputs = {grove.rawPredictionCol: "_new", grove.probabilityCol: "", grove.predictionCol: ""}
+        total = F.zip_with(VOTES, vector_to_array(F.col("_new")), lambda so_far, new: so_far + new)
+        return grove.transform(rows, outputs).withColumn(VOTES, total).drop("_new")
 
     def decide(self, tree_count: int) -> Column:
         """The label with the highest total; a tie goes to the first in sort order."""

@@ -73,7 +73,7 @@ class Profiler:
         return self._measured(self._summarize(events, self.keys, totals), totals).drop(RECENT)
 
     def lasting_profiles(self, events: DataFrame, as_of: datetime) -> DataFrame:
-        """Profiles that keep what `merge` and `move` need: the `recent` events, and the events of each of `active_days`.
+        """Profiles that keep what `merge` and `move` need: the `recent` events, and a count per day in `active_days`.
 
         The calendar bounds the days of even the busiest entity. Those too old to count at any later time are left out.
         """

@@ -141,7 +141,8 @@ def load_sheet_files(
     )
     files = CsvFiles.read(spark, path)
     checked = _checked_headers(files.headers(), strict_headers, headers)
-    status = F.when((F.col("status") == "ok") & is_malformed_date("release_date"), "bad_date").otherwise(F.col("status"))
+    only_the_date = (F.col("status") == "ok") & is_malformed_date("release_date")
+    status = F.when(only_the_date, "bad_date").otherwise(F.col("status"))
     parsed = stage(parse_records(files.records(len(FIELDS))).withColumn("status", status), "records")
     if strict_dates and (bad := parsed.where("status = 'bad_date'").orderBy("line_id").first()):
         raise ValueError(f"Malformed date {bad.release_date!r} in {bad.file_name} at line {bad.line_no}")

@@ -76,4 +76,5 @@ def run_forecast(
     """Fit the sales model on the whole history, and write it and its `forecasts` into the folder `output`."""
     features, fills = stores.store_features_and_fills(reports)
     forest = stores.train_sales_model(features, date.max, f"{output}/model", forest_settings)
-    return StoredTable(reports.sparkSession, f"{output}/forecasts").replace(forecast_sales(reports, forest, fills, days))
+    forecasts = forecast_sales(reports, forest, fills, days)
+    return StoredTable(reports.sparkSession, f"{output}/forecasts").replace(forecasts)

@@ -81,7 +81,9 @@ def fill_from_earlier_reports(reports: DataFrame) -> DataFrame:
     return fill_gaps(carried, zero_fills([SALES, "sales_within_store"], TEXT_FEATURES))
 
 
-def store_features_and_fills(reports: DataFrame, exact_medians: bool = True) -> tuple[DataFrame, dict[str, float | str]]:
+def store_features_and_fills(
+    reports: DataFrame, exact_medians: bool = True
+) -> tuple[DataFrame, dict[str, float | str]]:
     """The table of `store_features`, and the value that fills the gaps of each model input.
 
     The history is staged, because finding the fill values scans it several times.

@@ -43,7 +43,8 @@ def _column_names(files: CsvFiles) -> list[str]:
     """The names in the header that all files share. An empty or repeated name gets its position."""
     headers = files.headers().groupBy(record_fields("line_text")).agg(F.min("file_name")).take(2)
     if len(headers) != 1 or headers[0][0] is None:
-        raise ValueError(f"Expected files with one readable header, but found {({file: names for names, file in headers})}")
+        found = {file: names for names, file in headers}
+        raise ValueError(f"Expected files with one readable header, but found {found}")
     names = headers[0][0]
     return [name if name and name not in names[:i] else f"{name or '_c'}{i}" for i, name in enumerate(names)]
 

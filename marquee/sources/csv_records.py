@@ -99,11 +99,13 @@ class CsvFiles:
             (F.sum("size").over(in_all) - F.col("last")).alias("to_line_id"),
         )
         lines = raw.join(stage(shifts, "splits"), ["file", "split"])
-        return cls(lines.selectExpr("serial + to_line_id AS line_id", "file_name", "serial + to_line_no AS line_no", "text"))
+        place = "serial + to_line_id AS line_id", "file_name", "serial + to_line_no AS line_no"
+        return cls(lines.selectExpr(*place, "text"))
 
     def headers(self) -> DataFrame:
         """Each file's first line: `line_id`, `file_name` and `line_text`."""
-        return self.lines.where("line_no = 1").select("line_id", "file_name", _without_line_end("text").alias("line_text"))
+        first_lines = self.lines.where("line_no = 1")
+        return first_lines.select("line_id", "file_name", _without_line_end("text").alias("line_text"))
 
     def records(self, width: int) -> DataFrame:
         """`line_id`, `file_name`, `line_no`, `line_count` and `line_text` of each record below a header.

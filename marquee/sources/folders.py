@@ -181,7 +181,8 @@ class VersionedFolder:
         listing = ""
         if system.exists(location):
             # One text for all files, since a long-running stream leaves thousands and each JVM call has its cost.
-            listing = getattr(self.spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(system.listStatus(location))
+            arrays = getattr(self.spark._jvm, "org.apache.commons.lang3.ArrayUtils")
+            listing = arrays.toString(system.listStatus(location))
         version = max(map(int, re.findall(r"/manifests/([0-9]+)\.json(?!\.)", listing)), default=0)
         return version, json.loads(read_text(self.spark, self._manifest_path(version))) if version else {}
 

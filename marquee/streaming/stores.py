@@ -20,8 +20,8 @@ def _with_next_inputs(summaries: DataFrame) -> DataFrame:
 
 
 def _combine(summaries: DataFrame) -> DataFrame:
-    merged = summaries.groupBy(*STORE_KEY).agg(merged_recent(HISTORY_DEPTH), F.sum("report_count").alias("report_count"))
-    return _with_next_inputs(merged)
+    report_count = F.sum("report_count").alias("report_count")
+    return _with_next_inputs(summaries.groupBy(*STORE_KEY).agg(merged_recent(HISTORY_DEPTH), report_count))
 
 
 def take_reports(reports: DataFrame, load: Load, output: str) -> None:

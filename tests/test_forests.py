@@ -84,7 +84,7 @@ def test_a_tiny_grove_limit_changes_no_setting_of_a_forest_or_a_search(spark, ro
     with settings(spark, {MAX_GROVE_LEAVES_SETTING: 10}):
         search = random_search(examples, SearchPlan(space={name: (value,) for name, value in deep.items()}))
     assert search.forest.settings == search.best.drawn == ForestSettings(**deep)
-    assert_rows(search.leaderboard(spark).select("min_samples_leaf"), [(search.forest.grove(0).getMinInstancesPerNode(),)])
+    assert search.leaderboard(spark).first().min_samples_leaf == search.forest.grove(0).getMinInstancesPerNode() == 1
     assert min(search.forest.leaves) > 10
     assert score(search.forest.predict(rows, "guess"), "noise") > 0.9
 
@@ -111,7 +111,8 @@ def test_a_bound_on_the_fitted_rows_draws_exactly_that_many_by_id(rows):
 
 
 def test_every_text_has_its_own_saved_encoding_however_rare(spark, tmp_path):
-    codes = spark.range(600).selectExpr("id", "if(id < 60, id, id % 31) AS n", "string(n) AS code", "n * 7 % 60 AS amount")
+    codes = spark.range(600).selectExpr("id", "if(id < 60, id, id % 31) AS n")
+    codes = codes.selectExpr("id", "string(n) AS code", "n * 7 % 60 AS amount")
     tree = ForestSettings(tree_count=1, max_depth=8, bootstrap=False, max_bins=64)
     Bundle(fit_forest(codes, ["code"], "amount", "id", tree)).save(spark, str(tmp_path))
     forest = Bundle.load(spark, str(tmp_path)).forest

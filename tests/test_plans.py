@@ -53,7 +53,7 @@ def test_yearly_tiers_share_one_shuffle_between_their_windows(spark, odd_data, e
     assert shuffles(explain(talent.tiers_by_year(read_films(spark, odd_data)))) == 3
 
 
-def test_large_profile_tables_are_joined_once_with_salt_and_films_are_shuffled_once(spark, odd_data, large_plans, explain):
+def test_large_profiles_are_joined_once_with_salt_and_films_shuffled_once(spark, odd_data, large_plans, explain):
     plan = explain(features._feature_table(spark, odd_data))
     assert len(re.findall(r"\) SortMergeJoin\nLeft keys \[3\]: .*_salt", plan)) == 1
     assert (shuffles(plan), scans(plan)) == (4, 3)

@@ -27,7 +27,7 @@ def test_each_run_gets_a_document_with_its_exact_accuracy(spark, odd_data):
 
 def test_the_gate_reads_each_written_document_as_it_is(spark, odd_data, tmp_path):
     runs = export_metrics_documents(read_table(spark, odd_data, "scored_rows"), str(tmp_path / "metrics"))
-    files = [(int(file.parent.name.removeprefix("run_id=")), file.read_text(), None) for file in tmp_path.rglob("*.txt")]
+    files = [(int(file.parent.name.split("=")[1]), file.read_text(), None) for file in tmp_path.rglob("*.txt")]
     judged = judge_reports(frame(spark, files, "run_id bigint, metrics_json string, threshold double"))
     assert_rows(judged.select("run_id", "accuracy"), runs.select("run_id", "accuracy"))
 

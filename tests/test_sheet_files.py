@@ -58,7 +58,8 @@ def sheet(tmp_path):
 
 def test_a_broken_record_costs_no_other(spark, sheet, tmp_path):
     assert cli.main(["load-sheet", "--input", sheet, "--output", f"{tmp_path}/out"]) == 0
-    records, quarantine, counts = (read_path(spark, f"{tmp_path}/out/{n}") for n in ("records", "quarantine", "status_counts"))
+    tables = ("records", "quarantine", "status_counts")
+    records, quarantine, counts = (read_path(spark, f"{tmp_path}/out/{name}") for name in tables)
     assert_rows(
         records.select("file_name", "line_no", "line_count", "title", "release_date", "director", "cast_list"),
         [

@@ -79,7 +79,8 @@ def test_each_forecast_day_is_predicted_from_the_history_and_the_days_before_it(
     assert len(expected) == 9 * len(sales)
 
     codes = frame(spark, last.values(), "store_id bigint, store_type string, assortment string")
-    calendar = ("weekday(forecast_date) + 1 day_of_week", "month(forecast_date) sale_month", "year(forecast_date) sale_year")
+    parts = {"day_of_week": "1 + weekday", "sale_month": "month", "sale_year": "year"}
+    calendar = (f"{part}(forecast_date) AS {name}" for name, part in parts.items())
     prepared = fill_gaps(forecasts.join(codes, "store_id").selectExpr("*", "store_id AS store", *calendar), fills)
     assert forest.predict(prepared, "again").where("again != predicted_sales").isEmpty()
 
