@@ -35,7 +35,7 @@ _SLACK = 1e-4
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Vectors padded with zeros, and their lengths. Scaling by powers of two prevents overflow and changes no cosine."""
+    """Vectors padded with zeros, and their lengths. Scaling by powers of two averts overflow and keeps cosines."""
     lists = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
     lengths = lists.value_lengths().to_numpy()
     matrix = np.zeros((len(lists), width))
@@ -69,7 +69,8 @@ def _index(points: DataFrame, quantizer: Broadcast[ProductQuantizer], probes: in
             added = [pack(codes.ravel(), rows * codes.shape[1]), errors, as_lists(lists.ravel(), rows * probes)]
             yield pa.record_batch([*batch.columns, *added], [*batch.column_names, "code", "error", "lists"])
 
-    schema = f"id long, copies long, vector {dict(points.dtypes)['vector']}, code binary, error float, lists array<long>"
+    vector_type = dict(points.dtypes)["vector"]
+    schema = f"id long, copies long, vector {vector_type}, code binary, error float, lists array<long>"
     return map_tasks(points.select("id", "copies", "vector"), encode, schema)
 
 

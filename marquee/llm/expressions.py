@@ -37,7 +37,10 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
             totals, lambda total, i: F.when(i < reach, total).otherwise(combine(totals[i - reach], total))
         )
 
-    return let(values, lambda items: F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(items) + 1))), items, widen))
+    def scan(items: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(items) + 1))), items, widen)
+
+    return let(values, scan)
 
 
 def with_fields(rows: DataFrame, struct: Column, names: Sequence[str]) -> DataFrame:

@@ -141,7 +141,8 @@ def plan_mix(
         copies = F.col("sure_copies") + F.col("chance").cast("long")
         plan = drawn.withColumn("row", F.explode(F.sequence(F.lit(1), "repeats"))).withColumn("copies", copies)
         taken = (F.col("size") * F.col("copies")).alias("taken")
-        return settle(plan.select("doc_id", "size", "source_size", "target", taken, "copies", "source", "checksum"), "mix")
+        plan = plan.select("doc_id", "size", "source_size", "target", taken, "copies", "source", "checksum")
+        return settle(plan, "mix")
 
 
 def apply_mix(

@@ -81,7 +81,7 @@ def _tokenize(texts: DataFrame, definition: str, end_id: int, id_type: str) -> D
 
 
 def _range_sort(tokens: DataFrame) -> tuple[DataFrame, dict[int, int]]:
-    """The documents with one range of the curve per task, and the tokens before each `leg`: one lap's part of a range."""
+    """The documents with a range of the curve per task, and the tokens before each `leg`, a lap's part of a range."""
     count = shuffle_partitions(tokens.sparkSession)
     salt = F.pmod(F.xxhash64("doc_id"), F.lit(2**_SALT_BITS))
     placed = tokens.withColumn("place", (F.shiftleft("curve_key", _SALT_BITS) + salt).cast("double"))

@@ -38,7 +38,7 @@ def _repeat_words(words: Column) -> Column:
 
     def repeated_starts(ranked: Column) -> Column:
         def has_twin(entry: Column, i: Column) -> Column:
-            return (entry["window"] == F.get(ranked, i - 1)["window"]) | (entry["window"] == F.get(ranked, i + 1)["window"])
+            return entry["window"].isin(F.get(ranked, i - 1)["window"], F.get(ranked, i + 1)["window"])
 
         return F.sort_array(F.filter(ranked, has_twin)["start"])
 
@@ -86,7 +86,8 @@ def _measures(counts: Column) -> Column:
     shares = [(counts[part] / F.greatest(counts[whole], F.lit(1))).alias(r) for r, (part, whole) in fractions.items()]
     words = counts["n_words"]
     failed = (words < MIN_WORDS) | (100 * counts["n_repeat_words"] > MAX_REPEAT_PERCENT * words)
-    return F.struct(*(counts[n].alias(n) for n in COUNTS), failed.alias("base_failed"), F.struct(*shares).alias("shares"))
+    reported = (counts[name].alias(name) for name in COUNTS)
+    return F.struct(*reported, failed.alias("base_failed"), F.struct(*shares).alias("shares"))
 
 
 def measure_quality(docs: DataFrame, *, text_col: str = "text") -> DataFrame:
@@ -176,7 +177,8 @@ def calibrate_cutoffs(
         p_value = F.exp(log_binomial_tail(F.col("n_rejected"), F.col("n_good"), max_false_rejection))
         certified = trials.withColumn("p_value", p_value).where(F.col("p_value") <= level)
         strictest = certified.withColumn("best", F.min("rung").over(Window.partitionBy("stratum"))).where("rung = best")
-        return stage(strictest.select("stratum", cutoffs.alias("cutoffs"), "n_good", "n_rejected", "p_value"), "cutoffs")
+        chosen = strictest.select("stratum", cutoffs.alias("cutoffs"), "n_good", "n_rejected", "p_value")
+        return stage(chosen, "cutoffs")
 
 
 def apply_cutoffs(measured: DataFrame, cutoffs: DataFrame, *, stratum_col: str = "lang") -> DataFrame:

@@ -160,6 +160,7 @@ def remove_repeated_passages(
     found_id, checksum, spans = (f"_{uuid4().hex}" for _ in repeated.columns)
     same_text = (doc_id == F.col(found_id)) & (F.xxhash64(text) == F.col(checksum))
     marked = docs.join(repeated.toDF(found_id, checksum, spans), same_text, "left")
-    marked = marked.withColumn("removed_spans", F.coalesce(spans, F.array().cast(_SPANS))).drop(found_id, checksum, spans)
+    marked = marked.withColumn("removed_spans", F.coalesce(spans, F.array().cast(_SPANS)))
+    marked = marked.drop(found_id, checksum, spans)
     cut = text_function(docs.sparkSession, _cut, "n_words long, n_removed long, kept_text string")
     return with_fields(marked, cut(text, "removed_spans"), ["n_words", "n_removed", "kept_text"])

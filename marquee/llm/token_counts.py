@@ -18,7 +18,11 @@ from marquee.llm.memo import Runs, WordMemo
 from marquee.llm.transducers import CLASSES, LETTER, MARK, NUMBER, SPACE, SPLIT_PATTERN, Merger, Splitter
 from marquee.llm.vocabulary import read_tokenizer
 
-_NORMALIZERS = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
 _SPLIT = {"type": "Split", "pattern": {"Regex": SPLIT_PATTERN}, "behavior": "Removed", "invert": True}
 # Latin letters and common punctuation are in normal form C already, and lower-case alike in every Unicode version.
 _BEYOND_LATIN = re.compile(r"[^\x00-\u024f\u2010-\u205e]")

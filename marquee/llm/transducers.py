@@ -118,7 +118,7 @@ class Merger:
         return boundaries
 
     def _compile(self, key: int) -> tuple[int, int]:
-        """The next state and the number of final tokens. A key is a state, which is a multiple of 512, plus a symbol."""
+        """The next state and the number of final tokens. A key is a state, a multiple of 512, plus a symbol."""
         run = self._runs[key >> 9] + chr(key & 511)
         agreed = -1
         for place in range(len(run) + 1):

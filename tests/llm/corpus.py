@@ -42,8 +42,8 @@ def prose(rng: random.Random, count: int) -> str:
 def junk(rng: random.Random, count: int) -> str:
     """A menu, shouting, symbol soup or a stuck word."""
     words = made_up_words(rng, count)
-    kinds = (" | ".join(words), "!! ".join(words).upper(), "$$$ ".join(words), " ".join(sorted(words[:3] * (count // 3))))
-    return rng.choice(kinds)
+    stuck = sorted(words[:3] * (count // 3))
+    return rng.choice([" | ".join(words), "!! ".join(words).upper(), "$$$ ".join(words), " ".join(stuck)])
 
 
 def documents(spark: SparkSession, texts: Iterable[str | None], first_id: int = 0) -> DataFrame:

@@ -36,10 +36,11 @@ LAYOUTS = {
     "title beside": f"<div><h1>Flood</h1><div><p>{FIRST}<p>Short.<p>{SECOND}</div></div><div>{MENU}</div>",
     "sections": f"<article><header><h1>Flood</h1></header><section><p>{FIRST}</section><p>Short.<div><p>{SECOND}</div>",
     "wrapped paragraphs": "".join(f"<div><p>{text}</p></div>" for text in ("Flood", FIRST, "Short.", SECOND)),
-    "all in a form": f'<form><div class="has-sidebar"><div>{STORY}</div><div class="sidebar">{NOISE}</div></div></form>',
+    "all in a form": f'<form><div class=has-sidebar><div>{STORY}</div><div class=sidebar>{NOISE}</div></div></form>',
     "notice": f'<div class="cookie-notice"><p>{NOISE}</div><div role="dialog">{NOISE}</div><div>{STORY}</div>',
     "sloppy": f"<title>a, b</title><ARTICLE><h1>Flood</h2><p><b>{FIRST}<br><p>Short.</b></span><![x[y]]><p>{SECOND}",
 }
+SOUP = [*re.findall("<[^>]*>", "".join(LAYOUTS.values())), "<", "<![", "&#", "9" * 5000, "a,"]
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
@@ -69,7 +70,7 @@ def test_very_deep_and_very_long_pages_are_read_whole():
 
 
 @settings(deadline=None, max_examples=300, database=None, derandomize=True)
-@given(st.lists(st.sampled_from([*re.findall("<[^>]*>", "".join(LAYOUTS.values())), "<", "<![", "&#", "9" * 5000, "a,"])))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_no_tag_soup_fails(parts):
     text = main_text("".join(parts))
     assert text == " ".join(text.split())

@@ -30,6 +30,10 @@ def judged(docs):
     return quality_rules.apply_cutoffs(measured, quality_rules.calibrate_cutoffs(measured))
 
 
+def scored(docs):
+    return QualityClassifier.fit(docs).score(docs)
+
+
 def mixed(docs):
     return apply_mix(docs, plan_mix(docs, repeating_weights(docs, [1]), budget=2))
 
@@ -43,7 +47,7 @@ OPERATORS = {
     "passages": (remove_repeated_passages, "kept_text", ["<p>a@b.c", "<p>a@b.c", "", ""]),
     "rules": (judged, "kept", [False] * 4),
     "html": (lambda docs: extract_main_text(docs, html_col="text"), "text", ["a@b.c", "a@b.c", "", ""]),
-    "classifier": (lambda docs: QualityClassifier.fit(docs).score(docs), "quality_score > 0", [True, True, False, False]),
+    "classifier": (scored, "quality_score > 0", [True, True, False, False]),
     "vectors": (lambda docs: near_duplicate_vectors(docs, id_col="doc_id"), "n_links", [1, 1, 0, 0]),
     "mixing": (mixed, "doc_id", [1, 1, 1, 1, 2, 2]),
     "tokens": (lambda docs: count_tokens(docs, tokenizer_file(COUNTING_TOKENIZER)), "n_tokens", [8, 8, 0, 0]),

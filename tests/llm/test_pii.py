@@ -107,4 +107,5 @@ def test_the_query_digests_the_core_spans_of_every_document(spark, small_data):
 
 @pytest.mark.parametrize("operator", [pii.find_personal_data, pii.mask_personal_data])
 def test_the_plan_has_no_python_and_no_shuffle(spark, small_data, operator):
-    assert not re.search("Python|Arrow|Exchange", plan_of(operator(spark.read.parquet(f"{small_data}/documents.parquet"))))
+    docs = spark.read.parquet(f"{small_data}/documents.parquet")
+    assert not re.search("Python|Arrow|Exchange", plan_of(operator(docs)))

@@ -83,9 +83,10 @@ def test_the_query_separates_the_labelled_sample_documents(spark, medium_data):
     verdicts = {row.doc_id: row for row in quality_rule_verdicts(spark, medium_data).collect()}
     sql = "SELECT doc_id, text, lang, quality FROM documents LEFT JOIN labels USING (doc_id)"
     rows = [(verdicts[doc_id], *rest) for doc_id, *rest in connect(medium_data).sql(sql).fetchall()]
-    assert all(found[1:7] == plain_measures(text) and not (found.kept and found.base_failed) for found, text, *_ in rows)
+    assert all(found[1:7] == plain_measures(text) for found, text, *_ in rows)
+    assert not any(found.kept and found.base_failed for found in verdicts.values())
     assert fmean(found.kept for found, _, _, label in rows if label == 1 and not found.base_failed) >= 0.98
-    assert fmean(found.kept for found, _, lang, label in rows if (lang, label) == ("en", 0)) == pytest.approx(0, abs=0.1)
+    assert fmean(found.kept for found, _, lang, label in rows if (lang, label) == ("en", 0)) <= 0.1
 
 
 def test_measuring_needs_no_python_and_no_shuffle(spark, small_data):
