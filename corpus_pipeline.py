@@ -5,6 +5,9 @@ Each stage takes the documents that the one before it kept, and all but the last
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +19,7 @@ from marquee.llm.quality_classifier import QualityClassifier
 from marquee.llm.queries import PACKING_TOKENIZER, SEQUENCE_LENGTH, SOURCE_WEIGHTS
 from marquee.llm.scratch import settle, workspace
 from marquee.llm.vocabulary import tokenizer_file
+from marquee.session import build_session
 from marquee.sources.inputs import read_table
 
 
@@ -62,3 +66,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             docs = keep(step(spark, docs, sf_dir), name)
         name, step = STAGES[-1]
         return settle(step(spark, docs, sf_dir), name)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="a new folder for the packed pieces")
+    args = parser.parse_args(argv)
+    run(build_session(), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

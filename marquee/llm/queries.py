@@ -1,12 +1,18 @@
-"""Each corpus operator applied to a whole table of a data folder, with the settings of a production run."""
+"""Each corpus operator applied to a whole table of a data folder, with the settings of a production run.
+
+Where SQL can state a result, a constant beside the query does so in DuckDB's dialect, and the tests compare the two.
+"""
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm import pii, quality_rules
 from marquee.llm.embeddings import near_duplicate_vectors
+from marquee.llm.expressions import WORD
 from marquee.llm.html_text import extract_main_text
 from marquee.llm.jaccard import jaccard_components
 from marquee.llm.mixing import plan_mix, repeating_weights
@@ -55,6 +61,27 @@ def near_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_components(read_table(spark, data_dir, "documents"))
 
 
+NEAR_DUPLICATE_TEXTS_SQL = f"""
+WITH RECURSIVE
+texts AS (
+    SELECT doc_id, regexp_extract_all(translate(text, '{ascii_uppercase}', '{ascii_lowercase}'), '{WORD}') AS words
+    FROM documents),
+shingles AS (
+    SELECT DISTINCT doc_id,
+           unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))]) AS shingle
+    FROM texts WHERE len(words) > 0),
+sizes AS (SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY 1),
+entries AS (SELECT * FROM shingles JOIN sizes USING (doc_id)),
+links AS (
+    SELECT a.doc_id, b.doc_id AS other FROM entries a JOIN entries b USING (shingle)
+    GROUP BY 1, 2, a.n_shingles, b.n_shingles HAVING 100 * count(*) >= 75 * (a.n_shingles + b.n_shingles - count(*))),
+reached AS (
+    SELECT doc_id, doc_id AS other FROM documents
+    UNION SELECT reached.doc_id, links.other FROM reached JOIN links ON links.doc_id = reached.other)
+SELECT doc_id, n_shingles, min(other) AS component_id FROM reached JOIN sizes USING (doc_id) GROUP BY 1, 2
+"""
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: how many words go as 13-word repeats of an earlier document, and a digest of the others."""
     cut = remove_repeated_passages(read_table(spark, data_dir, "documents"))
@@ -62,6 +89,21 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 
 
+REPEATED_PASSAGES_SQL = f"""
+WITH words AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place
+    FROM (SELECT doc_id, regexp_extract_all(text, '{WORD}') AS words FROM documents)),
+passages AS (
+    SELECT *, list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS passage
+    FROM words),
+repeats AS (SELECT *, len(passage) = 13 AND min(doc_id) OVER (PARTITION BY passage) < doc_id AS seen FROM passages),
+judged AS (SELECT *, bool_or(seen) OVER (PARTITION BY doc_id ORDER BY place ROWS 12 PRECEDING) AS removed FROM repeats)
+SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+FROM documents LEFT JOIN judged USING (doc_id) GROUP BY 1
+"""
+
+
 def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its quality measures, and its verdict under cutoffs that `labels` certifies for its language."""
     measures = [*quality_rules.COUNTS, "base_failed"]

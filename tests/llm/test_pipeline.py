@@ -53,4 +53,5 @@ def test_the_sequences_decode_to_the_clean_distinct_masked_and_mixed_documents(s
 
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     write_parquet(tmp_path / "documents.parquet", arrow_table([], DOCUMENTS))
-    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    corpus_pipeline.main(["--data", str(tmp_path), "--output", f"{tmp_path}/pieces"])
+    assert spark.read.parquet(f"{tmp_path}/pieces").collect() == []
