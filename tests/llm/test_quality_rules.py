@@ -7,7 +7,6 @@ from collections import Counter
 from fractions import Fraction
 from statistics import fmean
 
-import pytest
 from pyspark.sql import functions as F
 
 from marquee.llm.quality_rules import (
