@@ -10,7 +10,8 @@ from the set sizes alone leave very little of it to compute, and none of them lo
   demand. For the others the product is completed over the whole rows.
 
 Copies would still make the product quadratic. So equal rows enter it once, and the rows of crowded columns are first
-multiplied with one pivot row; the product then skips every pair that is already known to be connected.
+multiplied with one pivot row; the product then skips every pair that is already known to be connected. Rows whose
+heads reach common n-grams meet only where enough of both is left for a link, which spares it the more distant copies.
 """
 
 from __future__ import annotations
@@ -28,11 +29,13 @@ from marquee.llm.batches import as_lists, offsets_of, run_offsets, sums_between
 from marquee.llm.components import connected_components
 from marquee.llm.expressions import column, text_of
 from marquee.llm.repeats import Occurrences, Repeats, bucket_count, find_repeats
-from marquee.llm.scratch import Keep, settle, workspace
+from marquee.llm.scratch import settle, workspace
 from marquee.llm.words import Words, scramble
+from marquee.sources.folders import Keep
 
 BLOCK_ROWS = 1024
 CROWDED_COLUMN_ROWS = 8
+COMMON_SHINGLE_ROWS = 32
 
 
 def _list_shingles(slab: pa.RecordBatch, width: int) -> Occurrences:
@@ -52,21 +55,29 @@ def _list_shingles(slab: pa.RecordBatch, width: int) -> Occurrences:
     return Occurrences(keys, rows, np.column_stack([ids.fill_null(0), ids.is_valid(), sizes, *halves]))
 
 
-def _matrix_rows(found: Repeats, threshold: Fraction) -> pa.Table:
-    """Each text's shared shingles from rare to common, or none if they are too few for any link."""
+def _matrix_rows(found: Repeats, threshold: Fraction, common_rows: int) -> pa.Table:
+    """Each text's shared shingles by rising count, or none if they are too few for a link, and how many are common."""
     ids, has_id, sizes, high, low = found.directory.reshape(-1, 5).T
     shared = np.bincount(found.places, minlength=len(ids))
     viable = (has_id > 0) & (shared * threshold.denominator >= sizes * threshold.numerator)
     rows, counts, keys = (values[viable[found.places]] for values in (found.places, found.counts, found.keys))
-    shingles = as_lists(keys[np.lexsort((keys, counts, rows))].view(np.int64), offsets_of(shared * viable))
+    order, offsets = np.lexsort((keys, counts, rows)), offsets_of(shared * viable)
     return pa.table(
-        {"doc_id": pa.array(ids, mask=has_id == 0), "size": sizes, "high": high, "low": low, "shingles": shingles}
+        {
+            "doc_id": pa.array(ids, mask=has_id == 0),
+            "size": sizes,
+            "high": high,
+            "low": low,
+            "common": np.bincount(rows[counts > common_rows], minlength=len(ids)),
+            "shingles": as_lists(keys[order].view(np.int64), offsets),
+        }
     )
 
 
-def _suffices(overlap: Column, size: Column, other_size: Column, threshold: Fraction) -> Column:
-    """Whether sets of these sizes are similar if they have this overlap."""
-    return overlap * threshold.denominator >= (size + other_size - overlap) * threshold.numerator
+def _needed(size: Column, other_size: Column, threshold: Fraction) -> Column:
+    """The least overlap with which sets of these sizes are similar."""
+    scaled = (size + other_size) * threshold.numerator - 1
+    return F.call_function("div", scaled, F.lit(threshold.numerator + threshold.denominator)) + 1
 
 
 def _mark_copies(sets: DataFrame, keep: Keep) -> DataFrame:
@@ -79,6 +90,7 @@ def _mark_copies(sets: DataFrame, keep: Keep) -> DataFrame:
         "row",
         "doc_id",
         "size",
+        "common",
         F.when(is_copy, F.col("first.doc_id")).alias("copy_of"),
         F.when(is_copy, None).otherwise(F.col("shingles")).alias("shingles"),
     )
@@ -86,64 +98,80 @@ def _mark_copies(sets: DataFrame, keep: Keep) -> DataFrame:
 
 
 def _head_entries(matrix: DataFrame, threshold: Fraction, connected: DataFrame | None = None) -> DataFrame:
-    """One row per entry in the head of a matrix row, with the row's known component if any are given."""
+    """One row per entry in a head, with the `rest` of its row's entries from there on and the row's known component."""
     tail = F.expr(f"(size * {threshold.numerator} - 1) div {threshold.denominator}")
-    shared = F.size("shingles").cast("long")
-    head = F.slice("shingles", 1, (shared - tail).cast("int"))
-    heads = matrix.select("row", "doc_id", "size", shared.alias("shared"), tail.alias("tail"), head.alias("head"))
+    heads = matrix.select(
+        "row",
+        "doc_id",
+        "size",
+        F.size("shingles").alias("shared"),
+        tail.alias("tail"),
+        (F.col("common") > tail).alias("reaches_common"),
+        F.slice("shingles", 1, (F.size("shingles") - tail).cast("int")).alias("head"),
+    )
     if connected is not None:
         heads = _with_component(heads, "doc_id", connected, "component")
-    return heads.withColumn("shingle", F.explode("head")).drop("head")
+    entries = heads.select("*", F.posexplode("head").alias("place", "shingle"))
+    return entries.withColumn("rest", F.col("shared") - F.col("place")).drop("head", "place")
 
 
 def _with_component(rows: DataFrame, id_name: str, components: DataFrame, name: str) -> DataFrame:
     return rows.join(components.toDF(id_name, name), id_name, "left").withColumn(name, F.coalesce(name, id_name))
 
 
-def _columns(entries: DataFrame) -> DataFrame:
-    """The head columns with several entries. The pivot is the row with the least text of its own."""
-    pivot = F.min(F.struct((F.col("size") / F.col("shared")).alias("oddity"), "doc_id", "row"))
-    return entries.groupBy("shingle").agg(F.count("*").alias("height"), pivot.alias("pivot")).where("height > 1")
+def _columns(entries: DataFrame, threshold: Fraction) -> DataFrame:
+    """The head columns with several entries.
+
+    The `pivot` is the row with the largest share of itself left. `smallest` is the least size of a row with enough
+    left for a link with its like, which the smaller row of any link has where the two first meet.
+    """
+    size, rest = F.col("size"), F.col("rest")
+    columns = entries.groupBy("shingle").agg(
+        F.count("*").alias("height"),
+        F.max_by("row", rest / size).alias("pivot"),
+        F.max_by("doc_id", rest / size).alias("pivot_id"),
+        F.min(F.when(rest >= _needed(size, size, threshold), size)).alias("smallest"),
+    )
+    return columns.where("height > 1")
 
 
 def _pivot_pairs(entries: DataFrame, columns: DataFrame) -> DataFrame:
-    """Each row of a crowded column, paired with the best and the worst of the pivots that it meets."""
-    crowded = entries.join(columns.where(F.col("height") > CROWDED_COLUMN_ROWS), "shingle").where("row != pivot.row")
-    met = crowded.groupBy("row").agg(F.array(F.min("pivot")["row"], F.max("pivot")["row"]).alias("pivots"))
+    """Each row in crowded columns, paired with the pivots of the tallest and of the last of them."""
+    crowded = entries.join(columns.where(F.col("height") > CROWDED_COLUMN_ROWS), "shingle").where("row != pivot")
+    met = crowded.groupBy("row").agg(F.array(F.max_by("pivot", "height"), F.min_by("pivot", "rest")).alias("pivots"))
     return met.select(F.explode(F.array_distinct("pivots")).alias("left"), F.col("row").alias("right"))
 
 
 def _head_product(cells: DataFrame, threshold: Fraction, block_rows: int) -> DataFrame:
-    """The pairs of rows in different components whose accumulated head overlap leaves room for a link.
+    """The pairs of rows in different components whose accumulated overlap leaves room for a link.
 
     Each column is cut into blocks of about `block_rows` entries, and only entries outside the component of its pivot
-    are sent to the blocks. The smaller row of a link must share enough for a link with a row of its own size, so
-    entries of rows that do not are kept from meeting each other.
+    are sent to all of them. A pair's overlap is accumulated over all but its last `uncounted` common entries at most.
     """
     blocks = F.ceil(F.col("height") / block_rows)
-    dense = _suffices(F.col("shared"), F.col("size"), F.col("size"), threshold)
-    resident = cells.withColumns({"block": F.pmod(F.xxhash64("row"), blocks), "dense": dense})
-    visiting = (
-        cells.where("outsider")
-        .withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .withColumn("dense", F.explode(F.when(dense, F.lit([True, False])).otherwise(F.lit([True]))))
-    )
-    sizes = F.col("a.size"), F.col("b.size")
+    resident = cells.withColumn("block", F.pmod(F.xxhash64("row"), blocks))
+    visiting = cells.where("outsider").withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    needed = _needed(F.col("a.size"), F.col("b.size"), threshold)
+    sparing = F.col("a.reaches_common") | F.col("b.reaches_common")
+    uncounted = F.when(sparing, needed - 1).otherwise(F.greatest("a.tail", "b.tail"))
     terms = (
         visiting.alias("a")
-        .join(resident.alias("b"), ["shingle", "block", "dense"])
+        .join(resident.alias("b"), ["shingle", "block"])
         .where("a.component != b.component AND (NOT b.outsider OR a.row < b.row)")
-        .where(_suffices(F.least("a.shared", "b.shared"), *sizes, threshold))
+        .where((F.least("a.shared", "b.shared") >= needed) & (F.least("a.rest", "b.rest") > uncounted))
     )
-    overlaps = terms.groupBy(
-        F.least("a.row", "b.row").alias("left"),
-        F.greatest("a.row", "b.row").alias("right"),
-        F.least(*sizes).alias("smaller"),
-        F.greatest(*sizes).alias("larger"),
-        F.greatest("a.tail", "b.tail").alias("tail"),
-    ).count()
-    hopeful = _suffices(F.col("count") + F.col("tail"), F.col("smaller"), F.col("larger"), threshold)
-    return overlaps.where(hopeful).select("left", "right")
+    pair = F.least("a.row", "b.row").alias("left"), F.greatest("a.row", "b.row").alias("right")
+    overlaps = terms.groupBy(*pair).agg(F.count("*").alias("overlap"), F.max(needed - uncounted).alias("least_overlap"))
+    return overlaps.where("overlap >= least_overlap").select("left", "right")
+
+
+def _cells(matrix: DataFrame, columns: DataFrame, connected: DataFrame, threshold: Fraction) -> DataFrame:
+    """The head entries that can add a term to the product, each marked as an `outsider` of its column or not."""
+    entries = _head_entries(matrix, threshold, connected)
+    cells = entries.join(_with_component(columns, "pivot_id", connected, "pivot_component"), "shingle")
+    can_link = F.col("rest") >= _needed(F.col("size"), F.col("smallest"), threshold)
+    outsider = (F.col("component") != F.col("pivot_component")).alias("outsider")
+    return cells.where(~F.col("reaches_common") | can_link).select(*entries.columns, "height", outsider).drop("doc_id")
 
 
 def _links(pairs: DataFrame, matrix: DataFrame, threshold: Fraction) -> DataFrame:
@@ -151,8 +179,8 @@ def _links(pairs: DataFrame, matrix: DataFrame, threshold: Fraction) -> DataFram
     for side in ("left", "right"):
         whole_row = F.struct("doc_id", "size", "shingles").alias(f"{side}_set")
         pairs = pairs.join(matrix.select(F.col("row").alias(side), whole_row), side)
-    overlap = F.size(F.array_intersect("left_set.shingles", "right_set.shingles")).cast("long")
-    similar = _suffices(overlap, F.col("left_set.size"), F.col("right_set.size"), threshold)
+    overlap = F.size(F.array_intersect("left_set.shingles", "right_set.shingles"))
+    similar = overlap >= _needed(F.col("left_set.size"), F.col("right_set.size"), threshold)
     return pairs.where(similar).select(F.col("left_set.doc_id").alias("node"), F.col("right_set.doc_id").alias("root"))
 
 
@@ -182,8 +210,8 @@ def jaccard_components(
         sets = find_repeats(
             texts,
             partial(_list_shingles, width=width),
-            partial(_matrix_rows, threshold=bound),
-            "doc_id long, size long, high long, low long, shingles array<long>",
+            partial(_matrix_rows, threshold=bound, common_rows=COMMON_SHINGLE_ROWS),
+            "doc_id long, size long, high long, low long, common long, shingles array<long>",
             bucket_count(texts),
         )
         sets = keep(sets.withColumn("row", F.monotonically_increasing_id()), "shingle-sets")
@@ -191,15 +219,9 @@ def jaccard_components(
         matrix = marked.where("copy_of IS NULL")
 
         entries = _head_entries(matrix, bound)
-        columns = keep(_columns(entries), "columns")
+        columns = keep(_columns(entries, bound), "columns")
         connected = connected_components(_links(_pivot_pairs(entries, columns), matrix, bound), keep)
-
-        pivots = columns.select("shingle", "height", F.col("pivot.doc_id").alias("pivot"))
-        cells = _head_entries(matrix, bound, connected).join(
-            _with_component(pivots, "pivot", connected, "pivot_component"), "shingle"
-        )
-        cells = cells.withColumn("outsider", F.col("component") != F.col("pivot_component"))
-        cells = keep(cells.drop("doc_id", "pivot", "pivot_component"), "head-entries")
+        cells = keep(_cells(matrix, columns, connected, bound), "head-entries")
         links = _links(_head_product(cells, bound, block_rows), matrix, bound)
 
         components = connected_components(links.unionAll(connected).unionAll(marked.select("doc_id", "copy_of")), keep)

@@ -47,6 +47,7 @@ def rows():
 @pytest.mark.parametrize(("width", "threshold", "crowded"), [(5, "0.75", 8), (5, "0.75", 10**6), (2, "0.9", 1)])
 def test_components_are_those_of_all_pairs(spark, rows, large_plans, monkeypatch, width, threshold, crowded):
     monkeypatch.setattr(jaccard, "CROWDED_COLUMN_ROWS", crowded)
+    monkeypatch.setattr(jaccard, "COMMON_SHINGLE_ROWS", 4 * crowded)
     docs = frame(spark, rows, "doc_id bigint, text string").repartition(3)
     found = jaccard_components(docs, width=width, threshold=float(threshold), block_rows=4)
     assert_rows(found, by_all_pairs(rows, width, Fraction(threshold)))
