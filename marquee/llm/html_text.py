@@ -8,9 +8,10 @@ with those of its siblings that score well or read like prose.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property
 from itertools import accumulate, islice
+from operator import attrgetter
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -23,10 +24,11 @@ from marquee.llm.html_tree import HEADINGS, UNREAD, Block, Element, parse_page
 # What a paragraph's container gets of its points, and then each level above.
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 SIBLING_SHARE = 0.2
-MIN_SIBLING_SCORE = 10
+MIN_SIBLING_SCORE = 5
 MAX_LINK_DENSITY = 0.5
 PROSE_CHARACTERS = 80
-CONTENT_FACTOR = 2
+# What each sign of being the main text is worth: a name like `content`, a name like `article`, the page's title.
+SIGN_FACTOR = 2
 
 _FURNITURE_TAGS = UNREAD | {"aside", "dialog", "footer", "menu", "nav"}
 _FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
@@ -40,11 +42,17 @@ _FURNITURE_WORDS = frozenset(
 _HEADER_WORDS = frozenset(("head", "header"))
 _ARTICLE_WORDS = frozenset(("article", "entry", "post", "story"))
 _CONTENT_WORDS = _ARTICLE_WORDS | {"content", "main"}
+_SUBHEADINGS = HEADINGS - {"h1"}
 _PARAGRAPH_TAGS = HEADINGS | {"address", "caption", "dd", "dt", "figcaption", "li", "p", "pre", "summary"}
 # Elements that arrange paragraphs within a text, and so are not the text's container.
 _ARRANGING_TAGS = frozenset("blockquote details dl figure header hgroup ol ul".split())
 # Names such as `has-sidebar` or `tag-social` describe an element and do not say what it is.
 _DESCRIPTION = re.compile(r"(?<![a-z])(?:category|has|no|tag|with|without)[-_]\S*")
+# Headings, in four languages, of the parts that follow an article.
+_AFTERWORD = re.compile(
+    r"(?i)[\d\W]*(?:(?:readers?'? )?comments?|leave a (?:comment|reply)|related (?:articles|posts|stories)|replies"
+    r"|kommentare|commentaires|comentarios)[\d\W]*"
+)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -82,13 +90,25 @@ def _is_furniture(element: Element) -> bool:
     )
 
 
+def _without_afterwords(paragraphs: Iterable[_Paragraph]) -> Iterator[_Paragraph]:
+    """Leave out each part that opens with a heading such as "3 comments", up to the end of the element around it."""
+    previous, skipped = 0, range(0)
+    for paragraph in paragraphs:
+        owner = paragraph.owner
+        if owner.tag in _SUBHEADINGS and previous < owner.parent.number and _AFTERWORD.fullmatch(paragraph.text):
+            skipped = skipped if owner.number in skipped else range(owner.parent.number, owner.parent.end)
+        previous = owner.number
+        if owner.number not in skipped:
+            yield paragraph
+
+
 class _ScoredPage:
     """The paragraphs of a page and what is known of its elements, in lists indexed by element number."""
 
     def __init__(self, html: str) -> None:
         self.elements, blocks = parse_page(html)
         self._label_elements()
-        self.paragraphs = [paragraph for block in blocks if (paragraph := self._paragraph(block)).text]
+        self.paragraphs = list(_without_afterwords(filter(attrgetter("text"), map(self._paragraph, blocks))))
         self.paragraph_counts = self._totals(lambda paragraph: 1)
         self.characters = self._totals(lambda paragraph: len(paragraph.text))
         linked = self._totals(lambda paragraph: paragraph.link_characters)
@@ -96,27 +116,40 @@ class _ScoredPage:
         self.scores = self._score()
 
     @cached_property
-    def _tags_before(self) -> list[list[int]]:
-        return [[0, *accumulate(element.tag == tag for element in self.elements)] for tag in ("main", "h1", "p")]
+    def _tags_before(self) -> dict[str, list[int]]:
+        return {tag: [0, *accumulate(element.tag == tag for element in self.elements)] for tag in ("main", "h1", "p")}
+
+    def _count(self, tag: str, inside: Element) -> int:
+        return self._tags_before[tag][inside.end] - self._tags_before[tag][inside.number]
+
+    def _is_named_as_furniture(self, element: Element, words: set[str]) -> bool:
+        """Whether names or a form mark an element as furniture, and it does not seem to hold the article anyway."""
+        if element.tag == "form" or words & _FURNITURE_WORDS:
+            whole_page = element.tag == "form" and element.end - element.number > 0.8 * len(self.elements)
+            titled_text = self._count("p", element) > 1 and (whole_page or self._count("h1", element))
+            return not (titled_text or self._count("main", element))
+        if words & _HEADER_WORDS:
+            parent = element.parent.number
+            holds_title = self.in_content[parent] and self._count("h1", element)
+            return not (holds_title or self.in_article[parent] or words & _ARTICLE_WORDS)
+        return False
 
-    def _wraps_the_article(self, element: Element) -> bool:
-        """Whether an element that is named like furniture, or is a form, seems to hold the page's content anyway."""
-        mains, titles, paragraphs = (before[element.end] - before[element.number] for before in self._tags_before)
-        whole_page = element.tag == "form" and element.end - element.number > 0.8 * len(self.elements)
-        return mains > 0 or paragraphs > 1 and (titles > 0 or whole_page)
+    def _lacks_its_end_tag(self, element: Element) -> bool:
+        """Whether a menu or a header runs on to the end of the page, over a title and its text."""
+        runs_on = element.tag in ("header", "nav") and element.end == len(self.elements)
+        return runs_on and self._count("h1", element) > 0 and self._count("p", element) > 1
 
     def _label_elements(self) -> None:
-        self.dropped, self.linked, self.in_content, in_code = [False], [False], [False], [False]
+        self.dropped, self.linked, self.in_content, self.in_article, in_code = ([False] for _ in range(5))
         for element in self.elements[1:]:
             parent = element.parent.number
             # Highlighted source code marks its own comments with a class of that name.
             words = set() if in_code[parent] else _name_words(element)
-            suspect = element.tag == "form" or not words.isdisjoint(_FURNITURE_WORDS)
-            page_header = words & _HEADER_WORDS and not (self.in_content[parent] or words & _ARTICLE_WORDS)
-            unwanted = page_header or _is_furniture(element) or suspect and not self._wraps_the_article(element)
-            self.dropped.append(self.dropped[parent] or bool(unwanted))
+            unwanted = _is_furniture(element) or self._is_named_as_furniture(element, words)
+            self.dropped.append(self.dropped[parent] or unwanted and not self._lacks_its_end_tag(element))
             self.linked.append(self.linked[parent] or element.tag == "a" and "href" in element.attributes)
             self.in_content.append(self.in_content[parent] or not words.isdisjoint(_CONTENT_WORDS))
+            self.in_article.append(self.in_article[parent] or not words.isdisjoint(_ARTICLE_WORDS))
             in_code.append(in_code[parent] or element.tag in ("pre", "code"))
 
     def _paragraph(self, block: Block) -> _Paragraph:
@@ -140,7 +173,7 @@ class _ScoredPage:
         return lone_div or element.tag in _PARAGRAPH_TAGS or element.tag in _ARRANGING_TAGS
 
     def _score(self) -> list[float]:
-        points = [0.0] * len(self.elements)
+        points, titled = [0.0] * len(self.elements), [False] * len(self.elements)
         containers = list(self.elements)
         for element in filter(self._is_part_of_a_text, self.elements[1:]):
             containers[element.number] = containers[element.parent.number]
@@ -148,9 +181,12 @@ class _ScoredPage:
             earned = min(len(text) / 25, 1) + len(text) / 100 + text.count(",") + text.count("，")
             for share, ancestor in zip(ANCESTOR_SHARES, _lineage(containers[owner.number])):
                 points[ancestor.number] += share * earned
+            titled[containers[owner.number].number] |= owner.tag == "h1"
+        for element in self.elements[1:]:
+            titled[element.number] |= titled[element.parent.number]
         return [
-            earned * (1 - density) * CONTENT_FACTOR**in_content
-            for earned, density, in_content in zip(points, self.link_density, self.in_content)
+            earned * (1 - density) * SIGN_FACTOR ** sum(signs)
+            for earned, density, *signs in zip(points, self.link_density, self.in_content, self.in_article, titled)
         ]
 
     def _best_container(self) -> Element:

@@ -29,6 +29,7 @@ _IMPLIED_ENDS = {
     "th": (("td", "th"), ("table",)),
     "tr": (("tr",), ("table",)),
 }
+_MARKUP_START = re.compile("<[A-Za-z/!?]")
 # Python refuses to read a number of thousands of digits. Eight are enough to tell that it names no character.
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
@@ -114,7 +115,9 @@ class _TreeBuilder(HTMLParser):
         return self.parse_bogus_comment(i, report)
 
     def close(self) -> None:
-        super().close()
+        """Drop a tag or comment that the page ends in. The base class makes text of it, in quadratic time."""
+        if not _MARKUP_START.match(self.rawdata):
+            super().close()
         for element in self._open:
             element.end = len(self.elements)
 

@@ -22,9 +22,9 @@ def nearest(points: np.ndarray, centres: np.ndarray, count: int = 1) -> np.ndarr
     return np.concatenate(found)
 
 
-def _k_means(points: np.ndarray, count: int, random: np.random.Generator, rounds: int = 8) -> np.ndarray:
+def _k_means(points: np.ndarray, count: int, random: np.random.Generator, iterations: int = 8) -> np.ndarray:
     centres = points[random.choice(len(points), min(count, len(points)), replace=False)]
-    for _ in range(rounds):
+    for _ in range(iterations):
         members = nearest(points, centres)[:, 0]
         sizes = np.bincount(members, minlength=len(centres))
         sums = np.column_stack([np.bincount(members, axis, len(centres)) for axis in points.T])

@@ -174,14 +174,14 @@ class LabelModel:
         return (1 + np.tanh(odds / 2)) / 2
 
     @classmethod
-    def fit(cls, votes: np.ndarray, counts: np.ndarray, max_rounds: int = 500) -> LabelModel:
+    def fit(cls, votes: np.ndarray, counts: np.ndarray, max_iterations: int = 500) -> LabelModel:
         """Expectation-maximisation over the distinct rows of votes and how many texts got each.
 
         It starts from the belief that two bad votes condemn a text. Four imagined right votes and one wrong one per
         labeller and class keep a corpus with only one class from being split in two.
         """
         good = ((votes == BAD).sum(axis=1) < 2).astype(float)
-        for _ in range(max_rounds):
+        for _ in range(max_iterations):
             weights = np.stack([1 - good, good]) * counts
             right = np.stack([weights[0] @ (votes == BAD), weights[1] @ (votes == GOOD)])
             model = cls((weights[1].sum() + 1) / (counts.sum() + 2), (right + 4) / (weights @ (votes != ABSTAIN) + 5))

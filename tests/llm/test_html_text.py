@@ -23,11 +23,15 @@ LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{MENU}</nav><article>{STORY}</article><aside>{NOISE}</aside>",
     "named": f'<div id="sideBar"><p>{NOISE}</div><div class="post">{STORY}</div><div class="page-footer">{NOISE}</div>',
     "nameless": f"<div><ul>{MENU}</ul></div><div><div>{STORY}</div></div><div>All rights reserved</div>",
+    "unclosed menu": f"<nav><ul>{MENU}</ul><article>{STORY}</article><footer>{NOISE}</footer>",
+    "cut off": STORY + "<a " * 30_000,
     "bare": STORY,
     "table": f"<table><tr><td><ul>{MENU}</ul><td>{STORY}<tr><td>Imprint</table>",
     "line breaks": f"<div>{MENU}</div><div>Flood<br>{FIRST}<br><br>Short.<br/>{SECOND}</div>",
     "long comments": f'<main><article>{STORY}</article><div id="comments">{f"<div><p>{NOISE}</div>" * 60}</div></main>',
     "flat comments": f'<div>{STORY}</div><div class="comments">{f"<p>{NOISE}" * 60}</div>',
+    "nameless comments": f"<div>{STORY}</div><div><h3>60 Comments</h3>{f'<p>{NOISE}' * 60}</div>",
+    "longer neighbour": f"<main><article>{STORY}</article><section><p>{FIRST}<p>{SECOND}<p>{FIRST}</section></main>",
     "comment articles": f'<article>{STORY}<article class="comment"><p>{NOISE}</article></article>',
     "inner furniture": f"""<article><h1>Flood</h1><p>{FIRST}<span class="ad">Buy</span></p><div class="advert">{NOISE}
         </div><p>Short.</p><form><p>Join us, today<input></form><p hidden>{NOISE}<p style="display: none">x</p>
