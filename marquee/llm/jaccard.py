@@ -33,6 +33,8 @@ from marquee.llm.scratch import settle, workspace
 from marquee.llm.words import Words, scramble
 from marquee.sources.folders import Keep
 
+WIDTH = 5
+THRESHOLD = 0.75
 BLOCK_ROWS = 1024
 CROWDED_COLUMN_ROWS = 8
 COMMON_SHINGLE_ROWS = 32
@@ -109,7 +111,9 @@ def _head_entries(matrix: DataFrame, threshold: Fraction, connected: DataFrame |
         (F.col("common") > tail).alias("reaches_common"),
         F.slice("shingles", 1, (F.size("shingles") - tail).cast("int")).alias("head"),
     )
-    if connected is not None:
+    if connected is None:
+        heads = heads.withColumn("component", F.col("doc_id"))
+    else:
         heads = _with_component(heads, "doc_id", connected, "component")
     entries = heads.select("*", F.posexplode("head").alias("place", "shingle"))
     return entries.withColumn("rest", F.col("shared") - F.col("place")).drop("head", "place")
@@ -165,30 +169,77 @@ def _head_product(cells: DataFrame, threshold: Fraction, block_rows: int) -> Dat
     return overlaps.where("overlap >= least_overlap").select("left", "right")
 
 
-def _cells(matrix: DataFrame, columns: DataFrame, connected: DataFrame, threshold: Fraction) -> DataFrame:
-    """The head entries that can add a term to the product, each marked as an `outsider` of its column or not."""
+def _cells(matrix: DataFrame, columns: DataFrame, threshold: Fraction, connected: DataFrame | None = None) -> DataFrame:
+    """The head entries that can add a term to the product. Unless components are known, each is an `outsider`."""
     entries = _head_entries(matrix, threshold, connected)
-    cells = entries.join(_with_component(columns, "pivot_id", connected, "pivot_component"), "shingle")
+    outsider = F.lit(True)
+    if connected is not None:
+        columns = _with_component(columns, "pivot_id", connected, "pivot_component")
+        outsider = F.col("component") != F.col("pivot_component")
     can_link = F.col("rest") >= _needed(F.col("size"), F.col("smallest"), threshold)
-    outsider = (F.col("component") != F.col("pivot_component")).alias("outsider")
-    return cells.where(~F.col("reaches_common") | can_link).select(*entries.columns, "height", outsider).drop("doc_id")
+    cells = entries.join(columns, "shingle").where(~F.col("reaches_common") | can_link)
+    return cells.select(*entries.columns, "height", outsider.alias("outsider")).drop("doc_id")
 
 
 def _links(pairs: DataFrame, matrix: DataFrame, threshold: Fraction) -> DataFrame:
-    """The ids of the pairs whose whole rows overlap enough."""
+    """`doc_id`, the lower `other_id` and `similarity` of the pairs whose whole rows overlap enough."""
     for side in ("left", "right"):
         whole_row = F.struct("doc_id", "size", "shingles").alias(f"{side}_set")
         pairs = pairs.join(matrix.select(F.col("row").alias(side), whole_row), side)
     overlap = F.size(F.array_intersect("left_set.shingles", "right_set.shingles"))
-    similar = overlap >= _needed(F.col("left_set.size"), F.col("right_set.size"), threshold)
-    return pairs.where(similar).select(F.col("left_set.doc_id").alias("node"), F.col("right_set.doc_id").alias("root"))
+    size, other_size, ids = F.col("left_set.size"), F.col("right_set.size"), ("left_set.doc_id", "right_set.doc_id")
+    return pairs.where(overlap >= _needed(size, other_size, threshold)).select(
+        F.greatest(*ids).alias("doc_id"),
+        F.least(*ids).alias("other_id"),
+        (overlap / (size + other_size - overlap)).alias("similarity"),
+    )
+
+
+def _shingle_sets(docs: DataFrame, width: int, threshold: Fraction, id_col: str, text_col: str) -> DataFrame:
+    """The rows of the incidence matrix, each with a `row` number that holds once they are written."""
+    if not 0 < threshold <= 1 or width < 1:
+        raise ValueError("The threshold must lie in (0, 1] and the width must be positive")
+    texts = docs.select(column(id_col).cast("long").alias("doc_id"), text_of(text_col).alias("text"))
+    sets = find_repeats(
+        texts,
+        partial(_list_shingles, width=width),
+        partial(_matrix_rows, threshold=threshold, common_rows=COMMON_SHINGLE_ROWS),
+        "doc_id long, size long, high long, low long, common long, shingles array<long>",
+        bucket_count(texts),
+    )
+    return sets.withColumn("row", F.monotonically_increasing_id())
+
+
+def similar_pairs(
+    docs: DataFrame,
+    *,
+    width: int = WIDTH,
+    threshold: float = THRESHOLD,
+    block_rows: int = BLOCK_ROWS,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> DataFrame:
+    """Every link between different shingle sets, as `doc_id`, the lower `other_id` and their `similarity`.
+
+    Texts with equal sets are represented by their lowest id, to which each of the others has one link. Sets, links
+    and odd rows are as in `jaccard_components`, which is the one to use where groups of near copies are large.
+    """
+    bound = Fraction(threshold).limit_denominator()
+    with workspace() as keep:
+        marked = _mark_copies(keep(_shingle_sets(docs, width, bound, id_col, text_col), "shingle-sets"), keep)
+        matrix = marked.where("copy_of IS NULL")
+        columns = keep(_columns(_head_entries(matrix, bound), bound), "columns")
+        cells = keep(_cells(matrix, columns, bound), "head-entries")
+        links = _links(_head_product(cells, bound, block_rows), matrix, bound)
+        copies = marked.where("doc_id != copy_of").select("doc_id", "copy_of", F.lit(1.0))
+        return settle(links.unionAll(copies), "similar-pairs")
 
 
 def jaccard_components(
     docs: DataFrame,
     *,
-    width: int = 5,
-    threshold: float = 0.75,
+    width: int = WIDTH,
+    threshold: float = THRESHOLD,
     block_rows: int = BLOCK_ROWS,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -202,27 +253,18 @@ def jaccard_components(
     A null or wordless text has no shingles and links with nothing. So does a row without an id, whose component is
     null. Rows that repeat an id are all returned, and share the component that any of their texts leads to.
     """
-    if not 0 < threshold <= 1 or width < 1:
-        raise ValueError("The threshold must lie in (0, 1] and the width must be positive")
-    bound = Fraction(threshold).limit_denominator(10**6)
-    texts = docs.select(column(id_col).cast("long").alias("doc_id"), text_of(text_col).alias("text"))
+    bound = Fraction(threshold).limit_denominator()
     with workspace() as keep:
-        sets = find_repeats(
-            texts,
-            partial(_list_shingles, width=width),
-            partial(_matrix_rows, threshold=bound, common_rows=COMMON_SHINGLE_ROWS),
-            "doc_id long, size long, high long, low long, common long, shingles array<long>",
-            bucket_count(texts),
-        )
-        sets = keep(sets.withColumn("row", F.monotonically_increasing_id()), "shingle-sets")
+        sets = keep(_shingle_sets(docs, width, bound, id_col, text_col), "shingle-sets")
         marked = _mark_copies(sets, keep)
         matrix = marked.where("copy_of IS NULL")
 
         entries = _head_entries(matrix, bound)
         columns = keep(_columns(entries, bound), "columns")
-        connected = connected_components(_links(_pivot_pairs(entries, columns), matrix, bound), keep)
-        cells = keep(_cells(matrix, columns, connected, bound), "head-entries")
-        links = _links(_head_product(cells, bound, block_rows), matrix, bound)
+        to_pivots = _links(_pivot_pairs(entries, columns), matrix, bound).drop("similarity")
+        connected = connected_components(to_pivots, keep)
+        cells = keep(_cells(matrix, columns, bound, connected), "head-entries")
+        links = _links(_head_product(cells, bound, block_rows), matrix, bound).drop("similarity")
 
         components = connected_components(links.unionAll(connected).unionAll(marked.select("doc_id", "copy_of")), keep)
         result = _with_component(sets.select("doc_id", "size"), "doc_id", components, "component_id")

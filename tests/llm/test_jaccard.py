@@ -8,11 +8,10 @@ import pytest
 
 from marquee.llm import jaccard
 from marquee.llm.components import connected_components
-from marquee.llm.jaccard import drop_near_duplicates, jaccard_components
-from marquee.llm.queries import near_duplicate_texts
+from marquee.llm.jaccard import drop_near_duplicates, jaccard_components, similar_pairs
 from marquee.llm.scratch import workspace
 from tests.llm.corpus import ODD_TEXTS, documents, lowest_ids, made_up_words, words_of
-from tests.support import assert_rows, connect, frame
+from tests.support import assert_rows, frame
 
 
 def shingles(text, width):
@@ -53,6 +52,16 @@ def test_components_are_those_of_all_pairs(spark, rows, large_plans, monkeypatch
     assert_rows(found, by_all_pairs(rows, width, Fraction(threshold)))
 
 
+def test_the_pairs_are_all_links_between_different_sets_and_one_per_copy(spark, rows):
+    firsts, expected = {}, []
+    for doc_id, text in sorted(rows):
+        if words_of(text) and (first := firsts.setdefault(frozenset(shingles(text, 5)), doc_id)) != doc_id:
+            expected.append((doc_id, first, 1.0))
+    similarities = ((firsts[b], firsts[a], len(a & b) / len(a | b)) for a, b in combinations(firsts, 2))
+    expected += [link for link in similarities if link[2] >= 0.75]
+    assert_rows(similar_pairs(frame(spark, rows, "doc_id bigint, text string"), block_rows=4), expected)
+
+
 def test_a_tie_with_the_threshold_links_and_long_texts_count_to_their_end(spark):
     rng = random.Random(5)
     short, other, long = (made_up_words(rng, count) for count in (104, 104, 400_000))
@@ -73,8 +82,3 @@ def test_components_of_long_chains_and_stars_split_over_many_groups(spark):
     expected = [(node, root) for node, root in lowest_ids(nodes, links).items() if node != root]
     with workspace() as keep:
         assert_rows(connected_components(frame(spark, links, "a bigint, b bigint"), keep, 200), expected)
-
-
-def test_the_query_on_sample_data(spark, small_data):
-    rows = connect(small_data).sql("SELECT doc_id, text FROM documents").fetchall()
-    assert_rows(near_duplicate_texts(spark, small_data), by_all_pairs(rows))

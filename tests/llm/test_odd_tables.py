@@ -1,4 +1,4 @@
-"""Every operator on empty tables, and on tables with nulls, repeated rows and columns named like its own."""
+"""Every operator on empty tables, and on made-up tables with nulls, repeated rows and columns named like its own."""
 
 import re
 from pathlib import Path
