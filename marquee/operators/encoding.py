@@ -23,8 +23,8 @@ def fit_vocabulary(rows: DataFrame, column: str) -> DataFrame:
 
 
 def encode(rows: DataFrame, column: str, vocabulary: DataFrame, code: str, id_column: str) -> DataFrame:
-    """Add the vocabulary's code for `column` under the name `code`; null for null and unknown values."""
-    hot = HotKeys.from_counts(vocabulary, ["value"], "row_count")
+    """Add the vocabulary's code for `column` under the name `code`; null for null and unknown values, hot or not."""
+    hot = HotKeys.from_rows(rows, [column])
     codes = vocabulary.select(F.col("value").alias(column), F.col("code").alias(code))
     return select_columns(salted_join(rows, codes, [column], hot, id_column, "left"), [*rows.columns, code])
 

@@ -19,6 +19,7 @@ from marquee.plans.training import Examples
 from marquee.queries import streams
 from marquee.queries.common import AS_OF
 from marquee.queries.stores import FIRST_TEST_DAY
+from marquee.session import MAX_GROVE_LEAVES_SETTING
 from marquee.sources.folders import VersionedFolder
 from marquee.sources.inputs import read_stream, read_table, table_path
 from marquee.sources.stored import StoredTable
@@ -27,7 +28,7 @@ from marquee.streaming.monitor import start_accuracy_monitor
 from marquee.streaming.releases import start_release_ingest, start_role_profiles
 from marquee.streaming.scoring import start_band_scoring, start_request_scoring
 from marquee.streaming.stores import start_store_features
-from tests.support import assert_matches_sql, assert_rows, write_parquet
+from tests.support import TINY_FOREST, assert_matches_sql, assert_rows, settings, write_parquet
 
 DELIVERIES = 3
 
@@ -119,6 +120,16 @@ def test_band_scoring(spark, small_data, band_model, replay, output):
     assert_rows(table, in_one_batch.select("example_id", "opening_band", "band"))
 
 
+def test_a_model_too_large_for_one_process_scores_a_stream(spark, small_data, output, tmp_path):
+    table, model_dir = read_table(spark, small_data, "training_rows"), str(tmp_path / "model")
+    with settings(spark, {MAX_GROVE_LEAVES_SETTING: 1}):
+        forest = Examples.split(table, "example_id").fit(TINY_FOREST)
+        Bundle(forest).save(spark, model_dir)
+        rows = read_stream(spark, table_path(small_data, "training_rows"), schemas.TRAINING_ROWS)
+        streamed = start_band_scoring(rows, model_dir, output).wait().read()
+    assert_rows(streamed, forest.predict(table, "predicted_band").select(streamed.columns))
+
+
 def test_a_model_with_other_inputs_is_refused_before_the_stream_starts(spark, odd_data, band_model, output):
     requests = read_stream(spark, table_path(odd_data, "score_requests"), schemas.SCORE_REQUESTS)
     for start in (start_request_scoring, start_band_scoring):
