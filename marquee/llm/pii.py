@@ -6,8 +6,10 @@ their score. The work per text is close to linear in its length, however many sp
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from operator import add
 
 from pyspark.sql import Column, DataFrame
@@ -73,20 +75,27 @@ def is_social_security_number(candidate: Column) -> Column:
 
 def is_random_looking(candidate: Column) -> Column:
     """Whether a text mixes letters and digits and has ten different characters, as keys do and words do not."""
-    return candidate.rlike("[0-9]") & candidate.rlike("[A-Za-z]") & (F.size(F.array_distinct(F.split(candidate, ""))) > 9)
+    variety = F.size(F.array_distinct(F.split(candidate, "")))
+    return candidate.rlike("[0-9]") & candidate.rlike("[A-Za-z]") & (variety >= 10)
 
 
 @dataclass(frozen=True)
 class Recognizer:
-    """One kind of personal data. A kind whose `score` is below the minimum needs one of its `context` words nearby."""
+    """One kind of personal data. A kind whose `score` is below the minimum needs one of its `context` words nearby.
+
+    A text in which the pattern `trigger` finds nothing cannot have the kind, and is not searched for it.
+    """
 
     kind: str
     pattern: str
     score: float
     context: tuple[str, ...] = ()
     validator: Callable[[Column], Column] | None = None
+    trigger: str = ""
 
 
+_with_digits = partial(Recognizer, trigger="[0-9]")
+
 # The look-behinds and possessive repeats change no match. They keep the regex engine from retrying inside a long run
 # of characters, and from recursing once per repeat.
 EMAIL = Recognizer(
@@ -94,11 +103,12 @@ EMAIL = Recognizer(
     r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     0.9,
     ("contact", "correo", "courriel", "email", "mail"),
+    trigger="@",
 )
-IP = Recognizer(
+IP = _with_digits(
     "ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", 0.75, ("address", "client", "host", "ip"), is_ip_address
 )
-CARD = Recognizer(
+CARD = _with_digits(
     "card",
     r"[0-9](?:[ -]?[0-9])++",
     0.75,
@@ -106,7 +116,7 @@ CARD = Recognizer(
     is_card_number,
 )
 _PHONE_WORDS = ("call", "cell", "fax", "mobile", "phone", "tel", "telefon", "telephone", "teléfono", "téléphone")
-PHONE = Recognizer("phone", r"\+[0-9][ ().0-9-]+[0-9]", 0.75, _PHONE_WORDS, is_phone_number)
+PHONE = _with_digits("phone", r"\+[0-9][ ().0-9-]+[0-9]", 0.75, _PHONE_WORDS, is_phone_number)
 # Beside another number, a card or a phone number is part of a longer match above, which then fails.
 LISTED_CARD = replace(
     CARD,
@@ -120,28 +130,28 @@ LISTED_PHONE = replace(
     pattern=r"\+[0-9]{1,3}[ .-]?\(?[0-9]{2,4}\)?[ .-][0-9]{3,4}[ .-][0-9]{4}(?=[ ().-]++[0-9])",
     score=0.6,
 )
-IBAN = Recognizer(
+IBAN = _with_digits(
     "iban",
     r"[A-Z](?<![A-Za-z0-9].)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
     0.8,
     ("account", "bank", "compte", "cuenta", "iban", "konto"),
     is_iban,
 )
-SOCIAL_SECURITY = Recognizer(
+SOCIAL_SECURITY = _with_digits(
     "ssn",
     r"[0-9](?<![\w-].)[0-9]{2}-[0-9]{2}-[0-9]{4}(?![\w-])",
     0.4,
     ("social security", "ssn", "taxpayer"),
     is_social_security_number,
 )
-LOCAL_PHONE = Recognizer(
+LOCAL_PHONE = _with_digits(
     "local_phone",
     r"[(0-9](?<![\w+().-].)(?<![0-9)] .)[0-9]{1,5}\)?[ ./-][0-9]{3,4}[ .-]?[0-9]{3,5}(?![ .-]?[0-9])",
     0.3,
     _PHONE_WORDS,
     is_phone_number,
 )
-SECRET = Recognizer(
+SECRET = _with_digits(
     "secret",
     r"(?<![\w-])[\w-]{20,}+",
     0.3,
@@ -188,13 +198,19 @@ def _confirmed_spans(text: Column, recognizer: Recognizer, rank: int) -> Column:
     return let(F.regexp_extract_all(text, F.lit(recognizer.pattern), 0), if_any)
 
 
-def personal_spans(text: Column, recognizers: Sequence[Recognizer] = RECOGNIZERS, min_score: float = MIN_SCORE) -> Column:
+def personal_spans(
+    text: Column, recognizers: Sequence[Recognizer] = RECOGNIZERS, min_score: float = MIN_SCORE
+) -> Column:
     """The personal data in a text: structs of `kind`, `start`, `end` and `score`, by start and then by recognizer.
 
     Positions count code points from 0, and the end is exclusive. Each kind takes the leftmost matches that do not
     overlap, and a match that fails its validator is not tried again in part. Spans of different kinds may overlap.
     """
-    found = F.concat(*(_confirmed_spans(text, recognizer, rank) for rank, recognizer in enumerate(recognizers)))
+    by_trigger = defaultdict(list)
+    for rank, recognizer in enumerate(recognizers):
+        by_trigger[recognizer.trigger].append(_confirmed_spans(text, recognizer, rank))
+    none = F.array().cast(_SPANS)
+    found = F.concat(*(F.when(text.rlike(key), F.concat(*spans)).otherwise(none) for key, spans in by_trigger.items()))
     likely = F.sort_array(F.filter(found, lambda span: span["score"] >= min_score))
     return F.transform(likely, lambda span: F.struct(*(span[f].alias(f) for f in ("kind", "start", "end", "score"))))
 
@@ -230,7 +246,7 @@ def find_personal_data(
     min_score: float = MIN_SCORE,
     text_col: str = "text",
 ) -> DataFrame:
-    """Add `personal_spans` to every row, repeated or not. Texts are searched whole; a null or empty one has no spans."""
+    """Add `personal_spans` to every row, repeated or not. Texts are searched whole; a null or empty one has none."""
     spans = personal_spans(text_of(text_col), recognizers, min_score)
     return with_fields(docs, F.struct(spans.alias("personal_spans")), ["personal_spans"])
 
@@ -243,4 +259,5 @@ def mask_personal_data(
     text_col: str = "text",
 ) -> DataFrame:
     """Mask the personal data in `text_col` of every row. A text without any, a null one included, stays as it is."""
-    return docs.withColumn(text_col, masked(column(text_col), personal_spans(text_of(text_col), recognizers, min_score)))
+    spans = personal_spans(text_of(text_col), recognizers, min_score)
+    return docs.withColumn(text_col, masked(column(text_col), spans))
