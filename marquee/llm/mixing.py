@@ -26,7 +26,7 @@ from marquee.llm.words import Words
 from marquee.operators.ordering import number_rows
 from marquee.sources.folders import Keep
 
-BLOCK_UNITS = 20_000
+BLOCK_UNITS = 2_000
 
 _UNITS = (
     "doc_id long, source string, checksum long, size long, repeats long, source_size long, target double,"
