@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from marquee.sources.folders import create_bytes, scratch_folder
 
-SLAB_BYTES = 2 * 2**20
+SLAB_BYTES = 2**20
 
 _supplied: WeakSet[SparkContext] = WeakSet()
 

@@ -10,7 +10,7 @@ import pyarrow as pa
 from marquee.llm.batches import offsets_of, ranges, unpack
 from marquee.llm.words import load_bytes, scramble
 
-SLOTS = 2**21
+SLOTS = 2**19
 MAX_WORD_BYTES = 15
 
 Runs = tuple[np.ndarray, np.ndarray]
