@@ -4,6 +4,9 @@ Each slab sends one witness per distinct key, with its local count, to the bucke
 counts up and sends back only the witnesses of repeated keys. A slab's other occurrences travel beside them and take
 their witness's answer. So a bucket sees a key at most once per slab however common it is, and the answers for a slab
 are never larger than the slab. What a slab sends to a bucket is one row of packed numbers.
+
+Once per slab is still too often for a passage that is all over a corpus of terabytes. There the slabs are divided into
+regions. Each region adds up its own witnesses, and then answers them with the other regions' sums as one more slab.
 """
 
 from __future__ import annotations
@@ -23,7 +26,10 @@ from marquee.session import shuffle_partitions
 
 # A word takes two bytes at least, so a bucket gets at most half as many keys as this.
 TEXT_BYTES_PER_BUCKET = 6 * 2**20
+# A region has the text of this many buckets, and so about half a million slabs.
+BUCKETS_PER_REGION = 80_000
 
+_MAX_COUNT = 2**32 - 1
 _BLOCKS = "bucket long, slab long, keys binary, places binary, counts binary, owners binary, directory binary"
 
 
@@ -102,23 +108,56 @@ def _tally(blocks: pa.Table) -> Repeats:
     )
 
 
-def _answer(blocks: pa.Table) -> pa.Table:
-    """A bucket's blocks with corpus-wide counts, less the keys that occur once."""
-    total = _tally(blocks)
-    sent, cuts = unpack(blocks["counts"], np.uint32)
-    kept = (total.counts > 1) | (sent == 0)
-    cuts = offsets_of(kept)[cuts]
-    counts = np.where(sent[kept] > 0, np.minimum(total.counts[kept], 2**32 - 1), 0)
-    answers = {
+def _recounted(blocks: pa.Table, total: Repeats, counts: np.ndarray, kept: np.ndarray) -> pa.Table:
+    """The blocks with only the kept occurrences, which get these counts and the lowest owners of the total."""
+    cuts = offsets_of(kept)[unpack(blocks["counts"], np.uint32)[1]]
+    recounted = {
         "bucket": blocks["bucket"],
         "slab": blocks["slab"],
         "keys": pack(total.keys[kept], cuts),
         "places": pack(total.places[kept].astype(np.uint32), cuts),
-        "counts": pack(counts.astype(np.uint32), cuts),
+        "counts": pack(np.minimum(counts[kept], _MAX_COUNT).astype(np.uint32), cuts),
         "owners": pack(total.lowest_owners[kept], cuts) if len(total.lowest_owners) else blocks["owners"],
         "directory": blocks["directory"],
     }
-    return pa.table(answers).filter(np.diff(cuts) + np.diff(unpack(blocks["directory"])[1]) > 0)
+    return pa.table(recounted).filter(np.diff(cuts) + np.diff(unpack(blocks["directory"])[1]) > 0)
+
+
+def _answer(blocks: pa.Table) -> pa.Table:
+    """A bucket's blocks with corpus-wide counts, less the keys that occur once."""
+    total, is_witness = _tally(blocks), unpack(blocks["counts"], np.uint32)[0] > 0
+    return _recounted(blocks, total, total.counts * is_witness, (total.counts > 1) | ~is_witness)
+
+
+def _sum_up(blocks: pa.Table) -> pa.Table:
+    """A region's share of a bucket as one block with one witness per key. Region r sends it as slab -1 - r."""
+    total = _tally(blocks)
+    keys, firsts = np.unique(total.keys, return_index=True)
+    numbers = {
+        "keys": keys,
+        "places": np.zeros(len(keys), np.uint32),
+        "counts": np.minimum(total.counts[firsts], _MAX_COUNT).astype(np.uint32),
+        "owners": total.lowest_owners[firsts] if len(total.lowest_owners) else total.lowest_owners,
+        "directory": np.empty(0, np.int64),
+    }
+    address = {"bucket": blocks["bucket"][:1], "slab": [-1 - blocks["region"][0].as_py()]}
+    return pa.table(address | {name: [values.tobytes()] for name, values in numbers.items()})
+
+
+def _counts_elsewhere(sums: pa.Table) -> pa.Table:
+    """For each region's sum, what the other regions have of its keys."""
+    total = _tally(sums)
+    elsewhere = total.counts - unpack(sums["counts"], np.uint32)[0]
+    return _recounted(sums, total, elsewhere, elsewhere > 0)
+
+
+def _answers(blocks: DataFrame, regions: int) -> DataFrame:
+    if regions == 1:
+        return map_groups(blocks, ["bucket"], _answer, _BLOCKS)
+    blocks = blocks.withColumn("region", F.pmod(F.xxhash64("slab"), F.lit(regions)))
+    sums = map_groups(blocks, ["bucket", "region"], _sum_up, _BLOCKS)
+    elsewhere = map_groups(sums, ["bucket"], _counts_elsewhere, _BLOCKS).withColumn("region", -1 - F.col("slab"))
+    return map_groups(blocks.unionAll(elsewhere), ["bucket", "region"], _answer, _BLOCKS).where("slab >= 0")
 
 
 def find_repeats(
@@ -138,5 +177,5 @@ def find_repeats(
             yield _send(list_keys(slab), number, buckets)
 
     blocks = map_tasks(texts.sortWithinPartitions("doc_id", "text"), send, _BLOCKS)
-    answers = map_groups(blocks, ["bucket"], _answer, _BLOCKS)
+    answers = _answers(blocks, math.ceil(buckets / BUCKETS_PER_REGION))
     return map_groups(answers, ["slab"], lambda group: report(_tally(group)), schema)

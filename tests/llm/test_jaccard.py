@@ -6,7 +6,7 @@ from itertools import combinations, pairwise
 
 import pytest
 
-from marquee.llm import jaccard
+from marquee.llm import jaccard, repeats
 from marquee.llm.components import connected_components
 from marquee.llm.jaccard import drop_near_duplicates, jaccard_components, similar_pairs
 from marquee.llm.scratch import workspace
@@ -52,14 +52,15 @@ def test_components_are_those_of_all_pairs(spark, rows, large_plans, monkeypatch
     assert_rows(found, by_all_pairs(rows, width, Fraction(threshold)))
 
 
-def test_the_pairs_are_all_links_between_different_sets_and_one_per_copy(spark, rows):
+def test_the_pairs_are_all_links_between_different_sets_and_one_per_copy(spark, rows, monkeypatch):
+    monkeypatch.setattr(repeats, "BUCKETS_PER_REGION", 3)
     firsts, expected = {}, []
     for doc_id, text in sorted(rows):
         if words_of(text) and (first := firsts.setdefault(frozenset(shingles(text, 5)), doc_id)) != doc_id:
             expected.append((doc_id, first, 1.0))
     similarities = ((firsts[b], firsts[a], len(a & b) / len(a | b)) for a, b in combinations(firsts, 2))
     expected += [link for link in similarities if link[2] >= 0.75]
-    assert_rows(similar_pairs(frame(spark, rows, "doc_id bigint, text string"), block_rows=4), expected)
+    assert_rows(similar_pairs(frame(spark, rows, "doc_id bigint, text string").repartition(5), block_rows=4), expected)
 
 
 def test_a_tie_with_the_threshold_links_and_long_texts_count_to_their_end(spark):

@@ -6,6 +6,7 @@ from itertools import product
 import numpy as np
 import pytest
 
+from marquee.llm import repeats
 from marquee.llm.substrings import DifferenceCover, remove_repeated_passages
 from tests.llm.corpus import ODD_TEXTS, made_up_words, words_of
 from tests.support import assert_rows, frame
@@ -31,8 +32,9 @@ def test_any_two_positions_reach_the_cover_in_the_same_short_step(period):
     assert all((cover.holds(a + steps) & cover.holds(b + steps)).any() for a, b in product(steps, steps))
 
 
-@pytest.mark.parametrize("window", [4, 13])
-def test_passages_at_every_alignment_and_around_the_least_length(spark, large_plans, window):
+@pytest.mark.parametrize(("window", "region"), [(4, 10**6), (13, 10**6), (13, 3)])
+def test_passages_at_every_alignment_and_around_the_least_length(spark, large_plans, monkeypatch, window, region):
+    monkeypatch.setattr(repeats, "BUCKETS_PER_REGION", region)
     rng = random.Random(7)
     texts, common = list(ODD_TEXTS * 2), made_up_words(rng, 60)
     for first, second, length in product(range(7), range(7), (window - 1, window, window + 5)):
