@@ -29,6 +29,8 @@ BITS = 9
 LAPS = 8
 # Bits of a hash of the id, which follow the curve key so that a range can end inside a crowded cell.
 _SALT_BITS = 16
+# Ranges are balanced by tokens: a document counts once for each of so many.
+_TOKENS_PER_WEIGHT = 512
 _PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, curve_key long,"
     " token_ids binary"
@@ -85,7 +87,8 @@ def _range_sort(tokens: DataFrame) -> tuple[DataFrame, dict[int, int]]:
     count = shuffle_partitions(tokens.sparkSession)
     salt = F.pmod(F.xxhash64("doc_id"), F.lit(2**_SALT_BITS))
     placed = tokens.withColumn("place", (F.shiftleft("curve_key", _SALT_BITS) + salt).cast("double"))
-    cuts = placed.approxQuantile("place", [step / count for step in range(count)], 0.1 / count)
+    weighted = placed.select("place", F.explode(F.sequence(F.lit(1), "doc_tokens", F.lit(_TOKENS_PER_WEIGHT))))
+    cuts = weighted.approxQuantile("place", [step / count for step in range(count)], 0.1 / count)
     ranger = Bucketizer(splits=[-np.inf, *sorted(set(cuts) or {0.0}), np.inf], inputCol="place", outputCol="range")
     ranged = ranger.transform(placed).withColumn("range", F.col("range").cast("int"))
     document = ["range", "place", "doc_id", "doc_tokens"]
