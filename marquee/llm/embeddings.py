@@ -5,13 +5,15 @@ Table lookups give its distance to each code there. A stored vector lies within
 by the triangle inequality the lookups discard no true neighbour; the pairs that remain get their exact cosine.
 
 Long lists and crowds of visitors are cut into tiles of bounded size. A tile returns a count per vector and a spanning
-forest of its links, never the links themselves, so a huge group of near copies is spread over many tasks.
+forest of its links, never the links themselves. A large, tight group of near copies gets a list of its own, a cone.
+Its members are known to link with each other, so they are counted and not compared, and only vectors nearby visit them.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +21,9 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.batches import as_lists, map_groups, map_tasks, pack, ranges, unpack
+from marquee.llm.batches import as_lists, map_groups, map_tasks, offsets_of, pack, ranges, unpack
 from marquee.llm.components import connected_components, lowest_reachable
+from marquee.llm.cones import NO_CONE, Cones
 from marquee.llm.expressions import column
 from marquee.llm.quantizer import ProductQuantizer, nearest
 from marquee.llm.scratch import settle, workspace
@@ -43,8 +46,8 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> tuple[np.ndarray
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1]), lengths
 
 
-def _unit(matrix: np.ndarray) -> np.ndarray:
-    return (matrix / np.linalg.norm(matrix, axis=1, keepdims=True)).astype(np.float32)
+def _unit(matrix: np.ndarray, dtype: type = np.float32) -> np.ndarray:
+    return (matrix / np.linalg.norm(matrix, axis=1, keepdims=True)).astype(dtype)
 
 
 def _cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -56,64 +59,109 @@ def _has_direction(vector: Column) -> Column:
     return finite & F.exists(vector, lambda value: value != 0)
 
 
-def _index(points: DataFrame, quantizer: Broadcast[ProductQuantizer], probes: int) -> DataFrame:
-    """Add each vector's code, its coding error and the lists that it visits, of which the first is its home."""
+@dataclass(frozen=True)
+class _Layout:
+    """The lists of an index: first `open_lists` from k-means, of which a vector visits `probes`, then one per cone."""
+
+    quantizer: ProductQuantizer
+    cones: Cones
+    open_lists: int
+    probes: int
+
+    @classmethod
+    def fit(cls, sample: np.ndarray, lengths: np.ndarray, count: int, threshold: float, recall: float) -> _Layout:
+        """A cone weighs as one vector in k-means, or else its members would draw many centres and so many probes."""
+        units, random = _unit(sample, np.float64), np.random.default_rng(0)
+        cones = Cones.fit(units, lengths, threshold)
+        spread = np.concatenate([units[cones.place(units, lengths)[0] == NO_CONE], cones.axes], dtype=np.float32)
+        open_lists = max(1, min(math.isqrt(count), len(spread) // _SAMPLE_ROWS_PER_LIST))
+        fitted = ProductQuantizer.fit(spread, open_lists, random)
+        quantizer = replace(fitted, centres=np.concatenate([fitted.centres, cones.axes], dtype=np.float32))
+        return cls(quantizer, cones, open_lists, fitted.sufficient_probes(spread, threshold, recall, random))
+
+    @property
+    def width(self) -> int:
+        """The number of components of the longest vector."""
+        return self.quantizer.centres.shape[1]
+
+    def entries(self, vectors: pa.Array) -> dict[str, pa.Array]:
+        """Each vector's `home` list, its `code` there, the coding `error`, and the `lists` that it visits."""
+        matrix, lengths = _matrix(vectors, self.width)
+        units = _unit(matrix)
+        cone, reached = self.cones.place(_unit(matrix, np.float64), lengths)
+        probed = nearest(units, self.quantizer.centres[: self.open_lists], self.probes)
+        homes = np.where(cone == NO_CONE, probed[:, 0], self.open_lists + cone)
+        codes, errors = self.quantizer.encode(units, homes)
+        lists = np.hstack([probed, np.broadcast_to(self.open_lists + np.arange(reached.shape[1]), reached.shape)])
+        visited = np.hstack([np.broadcast_to(cone[:, None] == NO_CONE, probed.shape), reached])
+        return {
+            "home": pa.array(homes),
+            "code": pack(codes.ravel(), np.arange(len(codes) + 1) * codes.shape[1]),
+            "error": pa.array(errors),
+            "lists": as_lists(lists[visited], offsets_of(visited.sum(axis=1))),
+        }
+
+
+def _index(points: DataFrame, layout: Broadcast[_Layout]) -> DataFrame:
+    """The vectors with their entries in the index."""
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        centres = quantizer.value.centres
         for batch in batches:
-            units = _unit(_matrix(batch["vector"], centres.shape[1])[0])
-            lists = nearest(units, centres, probes)
-            codes, errors = quantizer.value.encode(units, lists[:, 0])
-            rows = np.arange(len(batch) + 1)
-            added = [pack(codes.ravel(), rows * codes.shape[1]), errors, as_lists(lists.ravel(), rows * probes)]
-            yield pa.record_batch([*batch.columns, *added], [*batch.column_names, "code", "error", "lists"])
+            yield pa.record_batch(dict(zip(batch.column_names, batch.columns)) | layout.value.entries(batch["vector"]))
 
     vector_type = dict(points.dtypes)["vector"]
-    schema = f"id long, copies long, vector {vector_type}, code binary, error float, lists array<long>"
+    schema = f"id long, copies long, vector {vector_type}, home long, code binary, error float, lists array<long>"
     return map_tasks(points.select("id", "copies", "vector"), encode, schema)
 
 
 def _tiles(index: DataFrame, tile_rows: int) -> DataFrame:
     """The vectors by `list`, `shelf` and `party`: each shelf of a list's residents meets each party of its visitors."""
-    visits = index.select("*", F.posexplode("lists").alias("choice", "list"))
-    # One row per list, and there are fewer lists than rows in the bounded sample.
-    sizes = F.broadcast(
-        visits.groupBy("list").agg(
-            F.ceil(F.count_if(F.col("choice") == 0) / tile_rows).alias("shelves"),
-            F.ceil(F.count("*") / tile_rows).alias("parties"),
-        )
+    carried = ["id", "copies", "vector"]
+    residents = index.select(F.col("home").alias("list"), *carried, "code", "error")
+    visitors = index.select(F.explode("lists").alias("list"), *carried)
+    both, resides = residents.unionByName(visitors, allowMissingColumns=True), F.col("error").isNotNull()
+    sizes = both.groupBy("list").agg(
+        F.ceil(F.count_if(resides) / tile_rows).alias("shelves"),
+        F.ceil(F.count_if(~resides) / tile_rows).alias("parties"),
     )
-    placed = visits.join(sizes, "list").where("shelves > 0")
+    # One row per list, and there are fewer lists than rows in the bounded sample.
+    placed = both.join(F.broadcast(sizes.where("shelves > 0 AND parties > 0")), "list")
 
-    def one_of(count: str) -> Column:
-        return F.pmod(F.xxhash64("id"), F.col(count))
+    def dealt(count: str, to_one: Column) -> Column:
+        one, each = F.array(F.pmod(F.xxhash64("id"), F.col(count))), F.sequence(F.lit(0), F.col(count) - 1)
+        return F.explode(F.when(to_one, one).otherwise(each))
 
-    def each_of(count: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    tiled = placed.withColumn("shelf", dealt("shelves", resides)).withColumn("party", dealt("parties", ~resides))
+    return tiled.drop("shelves", "parties")
 
-    carried = ["list", "id", "copies", "vector"]
-    residents = placed.where("choice = 0").select(
-        *carried, "code", "error", one_of("shelves").alias("shelf"), each_of("parties").alias("party")
-    )
-    visitors = placed.select(*carried, each_of("shelves").alias("shelf"), one_of("parties").alias("party"))
-    return residents.unionByName(visitors, allowMissingColumns=True)
 
+def _within_cones(index: DataFrame, open_lists: int) -> DataFrame:
+    """What a tile would find among the members of each cone, from one sum per cone."""
+    members = index.where(F.col("home") >= open_lists)
+    totals = members.groupBy("home").agg(F.sum("copies").alias("total"), F.min("id").alias("root"))
+    # One row per cone, of which there are at most `MAX_CONES`.
+    return members.join(F.broadcast(totals), "home").selectExpr("id", "total - copies AS partners", "root")
 
-def _search_tile(tile: pa.Table, quantizer: ProductQuantizer, threshold: float) -> pa.Table:
-    """Each linked vector's partners and lowest reachable id. A pair counts where its lower id is the visitor."""
-    ids, copies = tile["id"].to_numpy(), tile["copies"].to_numpy()
-    vectors, lengths = _matrix(tile["vector"], quantizer.centres.shape[1])
+
+def _search_tile(tile: pa.Table, layout: _Layout, threshold: float) -> pa.Table:
+    """Each linked vector's partners and lowest reachable id.
+
+    Two vectors of open lists may visit each other, so there a pair counts only where its lower id is the visitor.
+    """
+    ids, copies, home = tile["id"].to_numpy(), tile["copies"].to_numpy(), tile["list"][0].as_py()
+    vectors, lengths = _matrix(tile["vector"], layout.width)
     stored = tile["code"].is_valid().to_numpy()
     residents, visitors = np.flatnonzero(stored), np.flatnonzero(~stored)
-    codes = unpack(tile["code"].drop_null())[0].reshape(len(residents), len(quantizer.codebooks))
+    codes = unpack(tile["code"].drop_null())[0].reshape(len(residents), len(layout.quantizer.codebooks))
     reach = (math.sqrt(2 - 2 * threshold) + tile["error"].drop_null().to_numpy()[:, None]) ** 2 + _SLACK
     nodes, numbers = np.unique(ids, return_inverse=True)
     partners, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
     for start in range(0, len(visitors), _QUERIES_AT_ONCE):
         party = visitors[start : start + _QUERIES_AT_ONCE]
-        close = quantizer.squared_distances(codes, tile["list"][0].as_py(), _unit(vectors[party])) <= reach
-        close &= (ids[residents, None] > ids[party]) & (lengths[residents, None] == lengths[party])
+        close = layout.quantizer.squared_distances(codes, home, _unit(vectors[party])) <= reach
+        close &= lengths[residents, None] == lengths[party]
+        if home < layout.open_lists:
+            close &= ids[residents, None] > ids[party]
         rows, columns = close.any(axis=1), close.any(axis=0)
         hosts, guests = residents[rows], party[columns]
         linked = close[np.ix_(rows, columns)] & (_cosines(vectors[hosts], vectors[guests]) >= threshold)
@@ -127,24 +175,22 @@ def _search_tile(tile: pa.Table, quantizer: ProductQuantizer, threshold: float)
 def _search(
     points: DataFrame, keep: Keep, threshold: float, recall: float, max_sample_rows: int, tile_rows: int
 ) -> DataFrame:
-    """What all tiles find among the distinct vectors."""
+    """What all tiles and cones find among the distinct vectors."""
     count, width = points.agg(F.count("*"), F.max(F.size("vector"))).first()
     if not count:
         return points.select("id", F.col("copies").alias("partners"), F.col("id").alias("root"))
     draw = F.pmod(F.xxhash64("digest"), F.lit(count))
     drawn = points.where(draw < 2 * max_sample_rows).orderBy(draw, "digest").limit(max_sample_rows)
-    sample = _unit(_matrix(drawn.select("vector").toArrow()["vector"], width)[0])
-    random = np.random.default_rng(0)
-    fitted = ProductQuantizer.fit(sample, max(1, min(math.isqrt(count), len(sample) // _SAMPLE_ROWS_PER_LIST)), random)
-    quantizer = points.sparkSession.sparkContext.broadcast(fitted)
-    index = keep(_index(points, quantizer, fitted.sufficient_probes(sample, threshold, recall, random)), "index")
+    fitted = _Layout.fit(*_matrix(drawn.select("vector").toArrow()["vector"], width), count, threshold, recall)
+    layout = points.sparkSession.sparkContext.broadcast(fitted)
+    index = keep(_index(points, layout), "index")
     found = map_groups(
         _tiles(index, tile_rows),
         ["list", "shelf", "party"],
-        lambda tile: _search_tile(tile, quantizer.value, threshold),
+        lambda tile: _search_tile(tile, layout.value, threshold),
         "id long, partners long, root long",
     )
-    return keep(found, "tile-links")
+    return keep(found.unionAll(_within_cones(index, fitted.open_lists)), "tile-links")
 
 
 def near_duplicate_vectors(

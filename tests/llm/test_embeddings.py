@@ -5,6 +5,8 @@ import math
 import numpy as np
 import pytest
 
+from marquee.llm import embeddings
+from marquee.llm.cones import NO_CONE, Cones
 from marquee.llm.embeddings import link_recall, near_duplicate_vectors
 from marquee.llm.quantizer import ProductQuantizer, nearest
 from marquee.llm.queries import near_duplicate_embeddings
@@ -52,6 +54,37 @@ def test_the_default_probes_find_nearly_all_links_at_the_threshold_and_no_false_
     assert link_recall(vectors, found, every=2, tile_rows=700) == mine / exact
 
 
+def test_cones_that_touch_and_their_halo_give_exactly_the_links_of_all_pairs(spark, large_plans, monkeypatch):
+    monkeypatch.setattr(ProductQuantizer, "sufficient_probes", lambda self, *_: len(self.centres))
+    rng = np.random.default_rng(5)
+    axes = np.pad([[math.cos(angle), math.sin(angle)] for angle in (0, 0.31, 0.62, 2)], [(0, 0), (0, 10)])
+    groups = np.repeat(axes, 100, axis=0) + rng.normal(scale=0.01, size=(400, 12))
+    halo = axes[0] + rng.normal(scale=0.09, size=(100, 12))
+    matrix = rng.permutation(np.concatenate([groups, groups[:20], halo]))
+    lengths = np.full(len(matrix), 12)
+    homes, reached = Cones.fit(unit(matrix), lengths, 0.95).place(unit(matrix), lengths)
+    assert reached[homes == NO_CONE].any() and reached[homes != NO_CONE].any()
+
+    longer = [(1000, [*axes[0].tolist(), 0.0])]
+    found = near_duplicate_vectors(frame(spark, [*enumerate(matrix.tolist()), *longer], VECTORS), tile_rows=60)
+    assert_rows(found, [*by_all_pairs(range(len(matrix)), matrix), (1000, 0, 1000, True)])
+
+
+def test_a_tight_group_is_counted_without_comparing_its_members(spark, monkeypatch):
+    tiles, tiled_rows = embeddings._tiles, []
+
+    def counted_tiles(*arguments):
+        tiled = tiles(*arguments)
+        tiled_rows.append(tiled.count())
+        return tiled
+
+    monkeypatch.setattr(embeddings, "_tiles", counted_tiles)
+    group = 1 + np.random.default_rng(3).normal(scale=0.02, size=(3000, 8))
+    found = near_duplicate_vectors(frame(spark, enumerate(group.tolist()), VECTORS), max_sample_rows=200)
+    assert_rows(found, [(number, 2999, 0, number == 0) for number in range(3000)])
+    assert tiled_rows == [0]
+
+
 def test_table_distances_are_within_the_coding_error_and_rule_out_most_pairs(matrix):
     points = unit(matrix).astype(np.float32)
     quantizer = ProductQuantizer.fit(points, 1, np.random.default_rng(0))
