@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.batches import map_groups
+from marquee.operators.skew import HotKeys, salted_join
 from marquee.sources.folders import Keep
 
 LINKS_PER_GROUP = 500_000
@@ -40,9 +41,10 @@ def _contract(links: DataFrame, groups: int, *dealt_by: str) -> DataFrame:
 
 
 def _lift(links: DataFrame, keep: Keep) -> DataFrame:
-    """Move each link from its root to the lowest root of that root."""
+    """Move each link from its root to the lowest root of that root. The links of a large star share several tasks."""
     above = keep(links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("above")), "roots")
-    return links.join(above, "root", "left").select("node", F.coalesce("above", "root").alias("root"))
+    lifted = salted_join(links, above, ["root"], HotKeys.from_rows(links, ["root"]), "node", "left")
+    return lifted.select("node", F.coalesce("above", "root").alias("root"))
 
 
 def _are_stars(links: DataFrame) -> bool:

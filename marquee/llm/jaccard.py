@@ -31,6 +31,7 @@ from marquee.llm.expressions import column, text_of
 from marquee.llm.repeats import Occurrences, Repeats, bucket_count, find_repeats
 from marquee.llm.scratch import settle, workspace
 from marquee.llm.words import Words, scramble
+from marquee.operators.skew import HotKeys, salted_join
 from marquee.sources.folders import Keep
 
 WIDTH = 5
@@ -87,8 +88,10 @@ def _mark_copies(sets: DataFrame, keep: Keep) -> DataFrame:
     viable = sets.where(F.size("shingles") > 0)
     fingerprint = ["high", "low", "size"]
     classes = viable.groupBy(*fingerprint).agg(F.min(F.struct("doc_id", "row")).alias("first"), F.count("*").alias("n"))
+    classes = keep(classes.where("n > 1"), "equal-sets")
+    large = HotKeys.from_counts(classes, fingerprint, "n")
     is_copy = F.col("first.row") != F.col("row")
-    marked = viable.join(keep(classes.where("n > 1"), "equal-sets"), fingerprint, "left").select(
+    marked = salted_join(viable, classes, fingerprint, large, "row", "left").select(
         "row",
         "doc_id",
         "size",
@@ -139,9 +142,15 @@ def _columns(entries: DataFrame, threshold: Fraction) -> DataFrame:
     return columns.where("height > 1")
 
 
+def _tall(columns: DataFrame, key: str) -> HotKeys:
+    """The shingles, or the pivots, of the columns with more entries than one task of a join should take."""
+    return HotKeys.from_counts(columns, [key], "height")
+
+
 def _pivot_pairs(entries: DataFrame, columns: DataFrame) -> DataFrame:
     """Each row in crowded columns, paired with the pivots of the tallest and of the last of them."""
-    crowded = entries.join(columns.where(F.col("height") > CROWDED_COLUMN_ROWS), "shingle").where("row != pivot")
+    columns = columns.where(F.col("height") > CROWDED_COLUMN_ROWS)
+    crowded = salted_join(entries, columns, ["shingle"], _tall(columns, "shingle"), "row").where("row != pivot")
     met = crowded.groupBy("row").agg(F.array(F.max_by("pivot", "height"), F.min_by("pivot", "rest")).alias("pivots"))
     return met.select(F.explode(F.array_distinct("pivots")).alias("left"), F.col("row").alias("right"))
 
@@ -171,21 +180,27 @@ def _head_product(cells: DataFrame, threshold: Fraction, block_rows: int) -> Dat
 
 def _cells(matrix: DataFrame, columns: DataFrame, threshold: Fraction, connected: DataFrame | None = None) -> DataFrame:
     """The head entries that can add a term to the product. Unless components are known, each is an `outsider`."""
-    entries = _head_entries(matrix, threshold, connected)
+    entries, tall = _head_entries(matrix, threshold, connected), _tall(columns, "shingle")
     outsider = F.lit(True)
     if connected is not None:
         columns = _with_component(columns, "pivot_id", connected, "pivot_component")
         outsider = F.col("component") != F.col("pivot_component")
     can_link = F.col("rest") >= _needed(F.col("size"), F.col("smallest"), threshold)
-    cells = entries.join(columns, "shingle").where(~F.col("reaches_common") | can_link)
+    cells = salted_join(entries, columns, ["shingle"], tall, "row").where(~F.col("reaches_common") | can_link)
     return cells.select(*entries.columns, "height", outsider.alias("outsider")).drop("doc_id")
 
 
-def _links(pairs: DataFrame, matrix: DataFrame, threshold: Fraction) -> DataFrame:
-    """`doc_id`, the lower `other_id` and `similarity` of the pairs whose whole rows overlap enough."""
-    for side in ("left", "right"):
-        whole_row = F.struct("doc_id", "size", "shingles").alias(f"{side}_set")
-        pairs = pairs.join(matrix.select(F.col("row").alias(side), whole_row), side)
+def _links(pairs: DataFrame, matrix: DataFrame, threshold: Fraction, pivots: HotKeys | None = None) -> DataFrame:
+    """`doc_id`, the lower `other_id` and `similarity` of the pairs whose whole rows overlap enough.
+
+    The pairs with one of the `pivots` on their left are spread over several tasks.
+    """
+
+    def whole_rows(side: str) -> DataFrame:
+        return matrix.select(F.col("row").alias(side), F.struct("doc_id", "size", "shingles").alias(f"{side}_set"))
+
+    pairs = salted_join(pairs, whole_rows("left"), ["left"], pivots or HotKeys({}), "right")
+    pairs = pairs.join(whole_rows("right"), "right")
     overlap = F.size(F.array_intersect("left_set.shingles", "right_set.shingles"))
     size, other_size, ids = F.col("left_set.size"), F.col("right_set.size"), ("left_set.doc_id", "right_set.doc_id")
     return pairs.where(overlap >= _needed(size, other_size, threshold)).select(
@@ -261,7 +276,7 @@ def jaccard_components(
 
         entries = _head_entries(matrix, bound)
         columns = keep(_columns(entries, bound), "columns")
-        to_pivots = _links(_pivot_pairs(entries, columns), matrix, bound).drop("similarity")
+        to_pivots = _links(_pivot_pairs(entries, columns), matrix, bound, _tall(columns, "pivot")).drop("similarity")
         connected = connected_components(to_pivots, keep)
         cells = keep(_cells(matrix, columns, bound, connected), "head-entries")
         links = _links(_head_product(cells, bound, block_rows), matrix, bound).drop("similarity")

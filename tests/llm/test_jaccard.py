@@ -77,7 +77,7 @@ def test_rows_without_an_id_or_with_a_repeated_one(spark):
     assert_rows(found, [(None, None), (1, 1), (2, 1), (3, 1), (3, 1), (3, 1), (4, 4), (None, None)])
 
 
-def test_components_of_long_chains_and_stars_split_over_many_groups(spark):
+def test_components_of_long_chains_and_stars_split_over_many_groups(spark, large_plans):
     nodes = random.Random(6).sample(range(10**6), 700)
     links = [*pairwise(nodes[:300]), *pairwise(sorted(nodes[300:500])), *((nodes[500], leaf) for leaf in nodes[500:])]
     expected = [(node, root) for node, root in lowest_ids(nodes, links).items() if node != root]
