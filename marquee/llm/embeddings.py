@@ -27,6 +27,7 @@ from marquee.llm.cones import NO_CONE, Cones
 from marquee.llm.expressions import column
 from marquee.llm.quantizer import ProductQuantizer, nearest
 from marquee.llm.scratch import settle, workspace
+from marquee.operators.skew import HotKeys, salted_join
 from marquee.sources.folders import Keep
 
 MAX_SAMPLE_ROWS = 32_768
@@ -224,13 +225,13 @@ def near_duplicate_vectors(
         summary = F.min("id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector")
         points = keep(members.groupBy("digest").agg(*summary), "distinct-vectors")
         found = _search(points, keep, threshold, recall, max_sample_rows, tile_rows)
-        firsts = points.select("digest", F.col("id").alias("first"), "copies")
-        members = keep(members.select("id", "digest").join(firsts, "digest").drop("digest"), "equal-vectors")
+        firsts = points.join(found.groupBy("id").agg(F.sum("partners").alias("partners")), "id", "left")
+        firsts = keep(firsts.selectExpr("digest", "id AS first", "nvl(partners, 0) + copies - 1 AS n_links"), "counts")
+        much_copied = HotKeys.from_counts(points, ["digest"], "copies")
+        members = salted_join(members.select("id", "digest"), firsts, ["digest"], much_copied, "id")
+        members = keep(members.drop("digest"), "equal-vectors")
         components = connected_components(found.select("id", "root").unionAll(members.select("id", "first")), keep)
-        partners = keep(found.groupBy(F.col("id").alias("first")).agg(F.sum("partners").alias("partners")), "partners")
-        n_links = F.coalesce("partners", F.lit(0)) + F.col("copies") - 1
-        counted = members.join(partners, "first", "left").select("id", n_links.alias("n_links"))
-        counted = counted.unionAll(rows.where(~usable).select("id", F.lit(0)))
+        counted = members.select("id", "n_links").unionAll(rows.where(~usable).select("id", F.lit(0)))
         result = counted.join(components.toDF("id", "root"), "id", "left").select(
             "id", "n_links", F.coalesce("root", "id"), F.col("root").isNull()
         )
