@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import reduce
 from uuid import uuid4
 
 import numpy as np
@@ -24,6 +24,7 @@ from marquee.llm.expressions import column, text_of
 from marquee.llm.scratch import settle, workspace
 from marquee.llm.words import Words
 from marquee.operators.ordering import number_rows
+from marquee.operators.skew import HotKeys, salted_join
 from marquee.sources.folders import Keep
 
 BLOCK_UNITS = 2_000
@@ -75,6 +76,13 @@ def _balanced_draw(units: DataFrame, most_blocks: int, block_units: int, keep: K
         most_blocks = math.ceil(most_blocks / merged_blocks)
 
 
+def _with_source_figures(units: DataFrame, sources: DataFrame) -> DataFrame:
+    """Join each unit to its source, with a large source spread over several tasks. Inside a struct, nulls match."""
+    units, sources = (rows.withColumn("source_key", F.struct("source")) for rows in (units, sources))
+    large = HotKeys.from_counts(sources, ["source_key"], "unit_count")
+    return salted_join(units, sources.drop("source"), ["source_key"], large, F.struct("doc_id", "checksum"))
+
+
 def _identity(id_col: str, source_col: str, text_col: str) -> list[Column]:
     return [
         column(id_col).cast("long").alias("doc_id"),
@@ -118,17 +126,18 @@ def plan_mix(
     count_words = text_function(docs.sparkSession, lambda texts: pa.array(Words(texts).counts), "long")
     sized = docs.select(*_identity(id_col, source_col, text_col), count_words(text_of(text_col)).alias("size"))
     weights = weights.groupBy(F.col("source").alias("name")).agg(F.sum("weight").cast("double").alias("weight"))
-    by_source = partial(DataFrame.join, on=F.col("source").eqNullSafe(F.col("name")), how="left")
     with workspace() as keep:
         units = keep(sized.groupBy(*sized.columns).agg(F.count("*").alias("repeats")), "sizes")
         sources = units.groupBy("source").agg(
             F.sum(F.col("size") * F.col("repeats")).alias("source_size"),
+            F.count("*").alias("unit_count"),
             F.ceil(F.count("*") / block_units).alias("blocks"),
         )
-        sources = keep(by_source(sources, weights).drop("name").fillna({"weight": 0.0}), "source-sizes")
+        sources = sources.join(weights, F.col("source").eqNullSafe(F.col("name")), "left")
+        sources = keep(sources.drop("name").fillna({"weight": 0.0}), "source-sizes")
         target = F.least(_water_level(sources, budget, max_epochs) * F.col("weight"), max_epochs * F.col("source_size"))
         epochs = F.coalesce(F.try_divide(target, "source_size"), F.lit(0.0))
-        rated = by_source(units, sources.withColumnRenamed("source", "name")).select(
+        rated = _with_source_figures(units, sources).select(
             *units.columns,
             "source_size",
             target.alias("target"),
