@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,9 @@ from marquee.sources.folders import Keep
 
 MAX_SAMPLE_ROWS = 32_768
 TILE_ROWS = 4096
+# A vector is shuffled to its home and once per probe. The lists are searched in passes, each of which frees its shuffle
+# files, so that only about this many copies of the table lie on the executors' disks at once.
+COPIES_PER_PASS = 2
 _SAMPLE_ROWS_PER_LIST = 8
 _QUERIES_AT_ONCE = 512
 # Room for the rounding of single-precision tables.
@@ -115,12 +119,13 @@ def _index(points: DataFrame, layout: Broadcast[_Layout]) -> DataFrame:
     return map_tasks(points.select("id", "copies", "vector"), encode, schema)
 
 
-def _tiles(index: DataFrame, tile_rows: int) -> DataFrame:
+def _tiles(index: DataFrame, chosen_lists: Column, tile_rows: int) -> DataFrame:
     """The vectors by `list`, `shelf` and `party`: each shelf of a list's residents meets each party of its visitors."""
     carried = ["id", "copies", "vector"]
     residents = index.select(F.col("home").alias("list"), *carried, "code", "error")
     visitors = index.select(F.explode("lists").alias("list"), *carried)
-    both, resides = residents.unionByName(visitors, allowMissingColumns=True), F.col("error").isNotNull()
+    both = residents.unionByName(visitors, allowMissingColumns=True).where(chosen_lists)
+    resides = F.col("error").isNotNull()
     sizes = both.groupBy("list").agg(
         F.ceil(F.count_if(resides) / tile_rows).alias("shelves"),
         F.ceil(F.count_if(~resides) / tile_rows).alias("parties"),
@@ -185,13 +190,19 @@ def _search(
     fitted = _Layout.fit(*_matrix(drawn.select("vector").toArrow()["vector"], width), count, threshold, recall)
     layout = points.sparkSession.sparkContext.broadcast(fitted)
     index = keep(_index(points, layout), "index")
-    found = map_groups(
-        _tiles(index, tile_rows),
-        ["list", "shelf", "party"],
-        lambda tile: _search_tile(tile, layout.value, threshold),
-        "id long, partners long, root long",
-    )
-    return keep(found.unionAll(_within_cones(index, fitted.open_lists)), "tile-links")
+    passes = math.ceil((fitted.probes + 1) / COPIES_PER_PASS)
+
+    def search_pass(number: int) -> DataFrame:
+        found = map_groups(
+            _tiles(index, F.col("list") % passes == number, tile_rows),
+            ["list", "shelf", "party"],
+            lambda tile: _search_tile(tile, layout.value, threshold),
+            "id long, partners long, root long",
+        )
+        return keep(found, "tile-links")
+
+    within_cones = keep(_within_cones(index, fitted.open_lists), "cone-links")
+    return reduce(DataFrame.unionAll, map(search_pass, range(passes)), within_cones)
 
 
 def near_duplicate_vectors(
