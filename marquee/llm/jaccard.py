@@ -210,8 +210,10 @@ def _links(pairs: DataFrame, matrix: DataFrame, threshold: Fraction, pivots: Hot
     )
 
 
-def _shingle_sets(docs: DataFrame, width: int, threshold: Fraction, id_col: str, text_col: str) -> DataFrame:
-    """The rows of the incidence matrix, each with a `row` number that holds once they are written."""
+def _shingle_sets(
+    docs: DataFrame, width: int, threshold: Fraction, id_col: str, text_col: str, keep: Keep
+) -> DataFrame:
+    """The rows of the incidence matrix. They are written down, which fixes their `row` numbers."""
     if not 0 < threshold <= 1 or width < 1:
         raise ValueError("The threshold must lie in (0, 1] and the width must be positive")
     texts = docs.select(column(id_col).cast("long").alias("doc_id"), text_of(text_col).alias("text"))
@@ -221,8 +223,9 @@ def _shingle_sets(docs: DataFrame, width: int, threshold: Fraction, id_col: str,
         partial(_matrix_rows, threshold=threshold, common_rows=COMMON_SHINGLE_ROWS),
         "doc_id long, size long, high long, low long, common long, shingles array<long>",
         bucket_count(texts),
+        keep,
     )
-    return sets.withColumn("row", F.monotonically_increasing_id())
+    return keep(sets.withColumn("row", F.monotonically_increasing_id()), "shingle-sets")
 
 
 def similar_pairs(
@@ -241,7 +244,7 @@ def similar_pairs(
     """
     bound = Fraction(threshold).limit_denominator()
     with workspace() as keep:
-        marked = _mark_copies(keep(_shingle_sets(docs, width, bound, id_col, text_col), "shingle-sets"), keep)
+        marked = _mark_copies(_shingle_sets(docs, width, bound, id_col, text_col, keep), keep)
         matrix = marked.where("copy_of IS NULL")
         columns = keep(_columns(_head_entries(matrix, bound), bound), "columns")
         cells = keep(_cells(matrix, columns, bound), "head-entries")
@@ -270,7 +273,7 @@ def jaccard_components(
     """
     bound = Fraction(threshold).limit_denominator()
     with workspace() as keep:
-        sets = keep(_shingle_sets(docs, width, bound, id_col, text_col), "shingle-sets")
+        sets = _shingle_sets(docs, width, bound, id_col, text_col, keep)
         marked = _mark_copies(sets, keep)
         matrix = marked.where("copy_of IS NULL")
 

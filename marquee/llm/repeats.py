@@ -5,14 +5,17 @@ counts up and sends back only the witnesses of repeated keys. A slab's other occ
 their witness's answer. So a bucket sees a key at most once per slab however common it is, and the answers for a slab
 are never larger than the slab. What a slab sends to a bucket is one row of packed numbers.
 
-Once per slab is still too often for a passage that is all over a corpus of terabytes. There the slabs are divided into
-regions. Each region adds up its own witnesses, and then answers them with the other regions' sums as one more slab.
+A corpus of terabytes has so many buckets that such a row would hold a single key, and so many slabs that once per slab
+is too often for a passage that is everywhere. There the slabs are divided into regions, each with only the buckets that
+its own text needs. A region adds up its witnesses, deals the sums to the finer buckets of the whole corpus, and answers
+its slabs with what the other regions have as one more slab. So rows stay full and groups stay bounded at both levels.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -23,11 +26,12 @@ from pyspark.sql import functions as F
 
 from marquee.llm.batches import map_groups, map_tasks, offsets_of, pack, run_offsets, slabs, unpack
 from marquee.session import shuffle_partitions
+from marquee.sources.folders import Keep
 
 # A word takes two bytes at least, so a bucket gets at most half as many keys as this.
 TEXT_BYTES_PER_BUCKET = 6 * 2**20
-# A region has the text of this many buckets, and so about half a million slabs.
-BUCKETS_PER_REGION = 80_000
+# A region has the text of this many buckets, about 50 GB. A slab of prose then sends each of them some twenty keys.
+BUCKETS_PER_REGION = 8_000
 
 _MAX_COUNT = 2**32 - 1
 _BLOCKS = "bucket long, slab long, keys binary, places binary, counts binary, owners binary, directory binary"
@@ -129,19 +133,26 @@ def _answer(blocks: pa.Table) -> pa.Table:
     return _recounted(blocks, total, total.counts * is_witness, (total.counts > 1) | ~is_witness)
 
 
-def _sum_up(blocks: pa.Table) -> pa.Table:
-    """A region's share of a bucket as one block with one witness per key. Region r sends it as slab -1 - r."""
+def _sum_up(blocks: pa.Table, buckets: int) -> pa.Table:
+    """One witness per key of a region's bucket, in blocks for the corpus's `buckets`. Region r sends as slab -1 - r."""
     total = _tally(blocks)
-    keys, firsts = np.unique(total.keys, return_index=True)
-    numbers = {
-        "keys": keys,
-        "places": np.zeros(len(keys), np.uint32),
-        "counts": np.minimum(total.counts[firsts], _MAX_COUNT).astype(np.uint32),
-        "owners": total.lowest_owners[firsts] if len(total.lowest_owners) else total.lowest_owners,
-        "directory": np.empty(0, np.int64),
-    }
-    address = {"bucket": blocks["bucket"][:1], "slab": [-1 - blocks["region"][0].as_py()]}
-    return pa.table(address | {name: [values.tobytes()] for name, values in numbers.items()})
+    counted = np.flatnonzero(total.counts)
+    keys, firsts = np.unique(total.keys[counted], return_index=True)
+    targets = (keys % buckets).astype(np.int64)
+    dealt = np.argsort(targets, kind="stable")
+    chosen, cuts = counted[firsts[dealt]], run_offsets(targets[dealt])
+    nothing = pack(np.empty(0, np.int64), np.zeros_like(cuts))
+    return pa.table(
+        {
+            "bucket": targets[dealt[cuts[:-1]]],
+            "slab": np.full(len(cuts) - 1, -1 - blocks["region"][0].as_py()),
+            "keys": pack(total.keys[chosen], cuts),
+            "places": pack(np.zeros(len(chosen), np.uint32), cuts),
+            "counts": pack(np.minimum(total.counts[chosen], _MAX_COUNT).astype(np.uint32), cuts),
+            "owners": pack(total.lowest_owners[chosen], cuts) if len(total.lowest_owners) else nothing,
+            "directory": nothing,
+        }
+    )
 
 
 def _counts_elsewhere(sums: pa.Table) -> pa.Table:
@@ -151,12 +162,14 @@ def _counts_elsewhere(sums: pa.Table) -> pa.Table:
     return _recounted(sums, total, elsewhere, elsewhere > 0)
 
 
-def _answers(blocks: DataFrame, regions: int) -> DataFrame:
+def _answers(blocks: DataFrame, regions: int, buckets_each: int, keep: Keep) -> DataFrame:
     if regions == 1:
         return map_groups(blocks, ["bucket"], _answer, _BLOCKS)
-    blocks = blocks.withColumn("region", F.pmod(F.xxhash64("slab"), F.lit(regions)))
-    sums = map_groups(blocks, ["bucket", "region"], _sum_up, _BLOCKS)
-    elsewhere = map_groups(sums, ["bucket"], _counts_elsewhere, _BLOCKS).withColumn("region", -1 - F.col("slab"))
+    # Both readers must find each slab in the same region, and a second scan of the texts might cut other slabs.
+    blocks = keep(blocks.withColumn("region", F.pmod(F.xxhash64("slab"), F.lit(regions))), "blocks")
+    sums = map_groups(blocks, ["bucket", "region"], partial(_sum_up, buckets=regions * buckets_each), _BLOCKS)
+    way_back = {"bucket": F.col("bucket") % buckets_each, "region": -1 - F.col("slab")}
+    elsewhere = keep(map_groups(sums, ["bucket"], _counts_elsewhere, _BLOCKS).withColumns(way_back), "counts-elsewhere")
     return map_groups(blocks.unionAll(elsewhere), ["bucket", "region"], _answer, _BLOCKS).where("slab >= 0")
 
 
@@ -166,16 +179,19 @@ def find_repeats(
     report: Callable[[Repeats], pa.Table],
     schema: str,
     buckets: int,
+    keep: Keep,
 ) -> DataFrame:
     """What `report` makes of each slab's repeated keys. `texts` has `doc_id`, `text` and whatever `list_keys` reads.
 
     Each task sorts its rows first, so that it cuts the same slabs if it has to run again.
     """
+    regions = math.ceil(buckets / BUCKETS_PER_REGION)
+    buckets_each = math.ceil(buckets / regions)
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, slab in enumerate(slabs(batches), TaskContext.get().partitionId() << 32):
-            yield _send(list_keys(slab), number, buckets)
+            yield _send(list_keys(slab), number, buckets_each)
 
     blocks = map_tasks(texts.sortWithinPartitions("doc_id", "text"), send, _BLOCKS)
-    answers = _answers(blocks, math.ceil(buckets / BUCKETS_PER_REGION))
+    answers = _answers(blocks, regions, buckets_each, keep)
     return map_groups(answers, ["slab"], lambda group: report(_tally(group)), schema)

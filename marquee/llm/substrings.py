@@ -127,6 +127,7 @@ def _repeated_spans(texts: DataFrame, window: int) -> DataFrame:
             lambda found: _spans_around(found, found.places, cover.period - 1, window),
             _MARKED,
             buckets,
+            keep,
         )
         whole_windows = F.filter("spans", lambda span: span["end"] - span["start"] >= window)
         anchored = keep(anchored.withColumn("spans", whole_windows).dropDuplicates(_TEXT_KEY), "anchors")
@@ -136,6 +137,7 @@ def _repeated_spans(texts: DataFrame, window: int) -> DataFrame:
             partial(_seen_before, window=window),
             _MARKED,
             buckets,
+            keep,
         )
         return settle(repeated.dropDuplicates(_TEXT_KEY), "repeated-passages")
 
