@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -70,13 +71,14 @@ def salted_join(
         raise ValueError(f"A salted join is 'inner' or 'left', not {how!r}")
     if not hot:
         return facts.join(lookup, list(keys), how)
-    records = ({"_key_hash": key_hash, "_pieces": count} for key_hash, count in hot.pieces.items())
-    pieces = F.broadcast(literal_table(facts.sparkSession, records, "_key_hash bigint, _pieces int"))
+    key_hash, count, salt = (f"_{name}_{uuid4().hex}" for name in ("key_hash", "pieces", "salt"))
+    records = (dict(zip((key_hash, count), entry)) for entry in hot.pieces.items())
+    pieces = F.broadcast(literal_table(facts.sparkSession, records, f"{key_hash} bigint, {count} int"))
 
     def with_pieces(rows: DataFrame) -> DataFrame:
-        matched = rows.withColumn("_key_hash", F.xxhash64(*keys)).join(pieces, "_key_hash", "left")
-        return matched.fillna({"_pieces": 1}).drop("_key_hash")
+        matched = rows.withColumn(key_hash, F.xxhash64(*keys)).join(pieces, key_hash, "left")
+        return matched.withColumn(count, F.coalesce(count, F.lit(1))).drop(key_hash)
 
-    spread = with_pieces(facts).withColumn("_salt", F.pmod(F.xxhash64(id_column), "_pieces").cast("int"))
-    copied = with_pieces(lookup).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1)))
-    return spread.drop("_pieces").join(copied.drop("_pieces"), [*keys, "_salt"], how).drop("_salt")
+    spread = with_pieces(facts).withColumn(salt, F.pmod(F.xxhash64(id_column), count).cast("int"))
+    copied = with_pieces(lookup).withColumn(salt, F.explode(F.sequence(F.lit(0), F.col(count) - 1)))
+    return spread.drop(count).join(copied.drop(count), [*keys, salt], how).drop(salt)

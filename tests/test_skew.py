@@ -31,6 +31,7 @@ def test_only_the_hot_key_is_found(facts):
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_salting_changes_no_result(facts, lookup, how):
+    facts = facts.withColumns({"_salt": F.col("id"), "_pieces": F.lit(None).cast("int")})
     salted = salted_join(facts, lookup, ["key"], HotKeys.from_rows(facts, ["key"]), "id", how)
     assert_rows(salted, facts.join(lookup, "key", how))
 
