@@ -142,15 +142,15 @@ def _columns(entries: DataFrame, threshold: Fraction) -> DataFrame:
     return columns.where("height > 1")
 
 
-def _tall(columns: DataFrame, key: str) -> HotKeys:
-    """The shingles, or the pivots, of the columns with more entries than one task of a join should take."""
-    return HotKeys.from_counts(columns, [key], "height")
+def _tall(columns: DataFrame) -> HotKeys:
+    """The shingles of the columns with more entries than one task of a join should take."""
+    return HotKeys.from_counts(columns, ["shingle"], "height")
 
 
 def _pivot_pairs(entries: DataFrame, columns: DataFrame) -> DataFrame:
     """Each row in crowded columns, paired with the pivots of the tallest and of the last of them."""
     columns = columns.where(F.col("height") > CROWDED_COLUMN_ROWS)
-    crowded = salted_join(entries, columns, ["shingle"], _tall(columns, "shingle"), "row").where("row != pivot")
+    crowded = salted_join(entries, columns, ["shingle"], _tall(columns), "row").where("row != pivot")
     met = crowded.groupBy("row").agg(F.array(F.max_by("pivot", "height"), F.min_by("pivot", "rest")).alias("pivots"))
     return met.select(F.explode(F.array_distinct("pivots")).alias("left"), F.col("row").alias("right"))
 
@@ -180,7 +180,7 @@ def _head_product(cells: DataFrame, threshold: Fraction, block_rows: int) -> Dat
 
 def _cells(matrix: DataFrame, columns: DataFrame, threshold: Fraction, connected: DataFrame | None = None) -> DataFrame:
     """The head entries that can add a term to the product. Unless components are known, each is an `outsider`."""
-    entries, tall = _head_entries(matrix, threshold, connected), _tall(columns, "shingle")
+    entries, tall = _head_entries(matrix, threshold, connected), _tall(columns)
     outsider = F.lit(True)
     if connected is not None:
         columns = _with_component(columns, "pivot_id", connected, "pivot_component")
@@ -190,17 +190,16 @@ def _cells(matrix: DataFrame, columns: DataFrame, threshold: Fraction, connected
     return cells.select(*entries.columns, "height", outsider.alias("outsider")).drop("doc_id")
 
 
-def _links(pairs: DataFrame, matrix: DataFrame, threshold: Fraction, pivots: HotKeys | None = None) -> DataFrame:
+def _links(pairs: DataFrame, matrix: DataFrame, threshold: Fraction, keep: Keep) -> DataFrame:
     """`doc_id`, the lower `other_id` and `similarity` of the pairs whose whole rows overlap enough.
 
-    The pairs with one of the `pivots` on their left are spread over several tasks.
+    The pairs of a row with very many, such as a pivot or a text next to a huge group, are spread over several tasks.
     """
-
-    def whole_rows(side: str) -> DataFrame:
-        return matrix.select(F.col("row").alias(side), F.struct("doc_id", "size", "shingles").alias(f"{side}_set"))
-
-    pairs = salted_join(pairs, whole_rows("left"), ["left"], pivots or HotKeys({}), "right")
-    pairs = pairs.join(whole_rows("right"), "right")
+    pairs = keep(pairs, "candidates")
+    popular = HotKeys.from_rows(pairs.select(F.explode(F.array("left", "right")).alias("row")), ["row"])
+    for side, other_side in (("left", "right"), ("right", "left")):
+        whole_rows = matrix.select("row", F.struct("doc_id", "size", "shingles")).toDF(side, f"{side}_set")
+        pairs = salted_join(pairs, whole_rows, [side], popular, other_side)
     overlap = F.size(F.array_intersect("left_set.shingles", "right_set.shingles"))
     size, other_size, ids = F.col("left_set.size"), F.col("right_set.size"), ("left_set.doc_id", "right_set.doc_id")
     return pairs.where(overlap >= _needed(size, other_size, threshold)).select(
@@ -248,7 +247,7 @@ def similar_pairs(
         matrix = marked.where("copy_of IS NULL")
         columns = keep(_columns(_head_entries(matrix, bound), bound), "columns")
         cells = keep(_cells(matrix, columns, bound), "head-entries")
-        links = _links(_head_product(cells, bound, block_rows), matrix, bound)
+        links = _links(_head_product(cells, bound, block_rows), matrix, bound, keep)
         copies = marked.where("doc_id != copy_of").select("doc_id", "copy_of", F.lit(1.0))
         return settle(links.unionAll(copies), "similar-pairs")
 
@@ -279,10 +278,10 @@ def jaccard_components(
 
         entries = _head_entries(matrix, bound)
         columns = keep(_columns(entries, bound), "columns")
-        to_pivots = _links(_pivot_pairs(entries, columns), matrix, bound, _tall(columns, "pivot")).drop("similarity")
+        to_pivots = _links(_pivot_pairs(entries, columns), matrix, bound, keep).drop("similarity")
         connected = connected_components(to_pivots, keep)
         cells = keep(_cells(matrix, columns, bound, connected), "head-entries")
-        links = _links(_head_product(cells, bound, block_rows), matrix, bound).drop("similarity")
+        links = _links(_head_product(cells, bound, block_rows), matrix, bound, keep).drop("similarity")
 
         components = connected_components(links.unionAll(connected).unionAll(marked.select("doc_id", "copy_of")), keep)
         result = _with_component(sets.select("doc_id", "size"), "doc_id", components, "component_id")
