@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.expressions import WORD, column, let, text_of, with_fields
+from marquee.operators.skew import HotKeys, salted_join
 from marquee.sources.folders import stage, staged
 
 MIN_WORDS = 20
@@ -28,6 +29,7 @@ GRID_STEPS = 200
 RUNGS = 20
 # A proposal gives up this many bad documents rather than reject one more good one.
 FALSE_REJECTION_COST = 5
+MAX_BROADCAST_STRATA = 50_000
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 RULES = ("symbols", "non_letters", "capitals", "repeated_lines", "repeated_windows", "stutter")
@@ -181,17 +183,25 @@ def calibrate_cutoffs(
         return stage(chosen, "cutoffs")
 
 
-def apply_cutoffs(measured: DataFrame, cutoffs: DataFrame, *, stratum_col: str = "lang") -> DataFrame:
-    """Add `failed_rules` and `kept` to measured rows.
+def apply_cutoffs(
+    measured: DataFrame, cutoffs: DataFrame, *, stratum_col: str = "lang", id_col: str = "doc_id"
+) -> DataFrame:
+    """Add `failed_rules` and `kept` to every measured row, repeated or not.
 
-    A share equal to its cutoff passes. In a stratum without certified cutoffs only the base rules reject.
+    A share equal to its cutoff passes. In a stratum without certified cutoffs only the base rules reject. The rows are
+    shuffled only if more than `MAX_BROADCAST_STRATA` have cutoffs, and a large stratum is then spread by `id_col`.
     """
     stratum, limits = f"_{uuid4().hex}", f"_{uuid4().hex}"
-    known = cutoffs.select(F.col("stratum").alias(stratum), F.col("cutoffs").alias(limits))
+    # Inside a struct, nulls match.
+    known = cutoffs.select(F.struct("stratum").alias(stratum), F.col("cutoffs").alias(limits))
+    keyed = measured.withColumn(stratum, F.struct(column(stratum_col).alias("stratum")))
+    if known.count() <= MAX_BROADCAST_STRATA:
+        limited = keyed.join(F.broadcast(known), stratum, "left")
+    else:
+        limited = salted_join(keyed, known, [stratum], HotKeys.from_rows(keyed, [stratum]), column(id_col), "left")
     failed = F.array_compact(F.array(*(F.when(F.col("shares")[rule] > F.col(limits)[rule], rule) for rule in RULES)))
     return (
-        measured.join(known, column(stratum_col).eqNullSafe(F.col(stratum)), "left")
-        .withColumn("failed_rules", failed)
+        limited.withColumn("failed_rules", failed)
         .withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0))
         .drop(stratum, limits)
     )

@@ -9,6 +9,7 @@ from statistics import fmean
 
 from pyspark.sql import functions as F
 
+from marquee.llm import quality_rules
 from marquee.llm.quality_rules import (
     COUNTS,
     RULES,
@@ -78,6 +79,19 @@ def test_each_stratum_gets_cutoffs_that_spare_its_good_documents(spark):
     assert kept["rare", 0] == kept["rare", 1] == 1
 
 
+def test_too_many_strata_to_broadcast_are_joined_with_the_large_ones_salted(spark, large_plans, monkeypatch):
+    languages = [None, "en"] * 30 + ["rare"] * 3
+    rows = [(number, lang, None, dict.fromkeys(RULES, number % 3 / 2)) for number, lang in enumerate(languages)]
+    measured = frame(spark, rows, MEASURED).withColumns({"base_failed": F.lit(False), "_salt": F.lit("own")})
+    cutoffs = measured.where("doc_id IN (1, 4)").selectExpr("lang AS stratum", "shares AS cutoffs")
+    expected = [(number, "own", lang == "rare" or number % 3 < 2) for number, lang in enumerate(languages)]
+    for limit in (2, 1):
+        monkeypatch.setattr(quality_rules, "MAX_BROADCAST_STRATA", limit)
+        judged = apply_cutoffs(measured, cutoffs).select("doc_id", "_salt", "kept")
+        assert bool(re.search(r"hashpartitioning\(.*_salt", plan_of(judged))) == (limit == 1)
+        assert_rows(judged, expected)
+
+
 def test_the_query_separates_the_labelled_sample_documents(spark, medium_data):
     verdicts = {row.doc_id: row for row in quality_rule_verdicts(spark, medium_data).collect()}
     sql = "SELECT doc_id, text, lang, quality FROM documents LEFT JOIN labels USING (doc_id)"
