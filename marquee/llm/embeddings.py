@@ -38,6 +38,7 @@ TILE_ROWS = 4096
 COPIES_PER_PASS = 2
 _SAMPLE_ROWS_PER_LIST = 8
 _QUERIES_AT_ONCE = 512
+_PAIRS_AT_ONCE = 2**18
 # Room for the rounding of single-precision tables.
 _SLACK = 1e-4
 
@@ -119,19 +120,27 @@ def _index(points: DataFrame, layout: Broadcast[_Layout]) -> DataFrame:
     return map_tasks(points.select("id", "copies", "vector"), encode, schema)
 
 
-def _tiles(index: DataFrame, chosen_lists: Column, tile_rows: int) -> DataFrame:
-    """The vectors by `list`, `shelf` and `party`: each shelf of a list's residents meets each party of its visitors."""
+def _residents_and_visitors(index: DataFrame) -> DataFrame:
+    """One row per vector and `list` that it resides in or visits. Only a resident has a `code` and an `error`."""
     carried = ["id", "copies", "vector"]
     residents = index.select(F.col("home").alias("list"), *carried, "code", "error")
-    visitors = index.select(F.explode("lists").alias("list"), *carried)
-    both = residents.unionByName(visitors, allowMissingColumns=True).where(chosen_lists)
-    resides = F.col("error").isNotNull()
-    sizes = both.groupBy("list").agg(
-        F.ceil(F.count_if(resides) / tile_rows).alias("shelves"),
-        F.ceil(F.count_if(~resides) / tile_rows).alias("parties"),
+    return residents.unionByName(index.select(F.explode("lists").alias("list"), *carried), allowMissingColumns=True)
+
+
+def _list_sizes(index: DataFrame, tile_rows: int) -> DataFrame:
+    """For each list that has both, its number of `shelves` of residents and of `parties` of visitors."""
+    sizes = _residents_and_visitors(index).groupBy("list").agg(
+        F.ceil(F.count("error") / tile_rows).alias("shelves"),
+        F.ceil(F.count_if(F.isnull("error")) / tile_rows).alias("parties"),
     )
+    return sizes.where("shelves > 0 AND parties > 0")
+
+
+def _tiles(index: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The vectors of some lists by `list`, `shelf` and `party`: each shelf of a list meets each of its parties."""
     # One row per list, and there are fewer lists than rows in the bounded sample.
-    placed = both.join(F.broadcast(sizes.where("shelves > 0 AND parties > 0")), "list")
+    placed = _residents_and_visitors(index).join(F.broadcast(sizes), "list")
+    resides = F.col("error").isNotNull()
 
     def dealt(count: str, to_one: Column) -> Column:
         one, each = F.array(F.pmod(F.xxhash64("id"), F.col(count))), F.sequence(F.lit(0), F.col(count) - 1)
@@ -162,15 +171,16 @@ def _search_tile(tile: pa.Table, layout: _Layout, threshold: float) -> pa.Table:
     reach = (math.sqrt(2 - 2 * threshold) + tile["error"].drop_null().to_numpy()[:, None]) ** 2 + _SLACK
     nodes, numbers = np.unique(ids, return_inverse=True)
     partners, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
-    for start in range(0, len(visitors), _QUERIES_AT_ONCE):
-        party = visitors[start : start + _QUERIES_AT_ONCE]
+    at_once = min(_QUERIES_AT_ONCE, math.ceil(_PAIRS_AT_ONCE / max(len(residents), 1)))
+    for start in range(0, len(visitors), at_once):
+        party = visitors[start : start + at_once]
         close = layout.quantizer.squared_distances(codes, home, _unit(vectors[party])) <= reach
-        close &= lengths[residents, None] == lengths[party]
-        if home < layout.open_lists:
-            close &= ids[residents, None] > ids[party]
         rows, columns = close.any(axis=1), close.any(axis=0)
         hosts, guests = residents[rows], party[columns]
         linked = close[np.ix_(rows, columns)] & (_cosines(vectors[hosts], vectors[guests]) >= threshold)
+        linked &= lengths[hosts, None] == lengths[guests]
+        if home < layout.open_lists:
+            linked &= ids[hosts, None] > ids[guests]
         np.add.at(partners, numbers[hosts], linked @ copies[guests])
         np.add.at(partners, numbers[guests], copies[hosts] @ linked)
         left, right = np.nonzero(linked)
@@ -190,11 +200,12 @@ def _search(
     fitted = _Layout.fit(*_matrix(drawn.select("vector").toArrow()["vector"], width), count, threshold, recall)
     layout = points.sparkSession.sparkContext.broadcast(fitted)
     index = keep(_index(points, layout), "index")
+    sizes = keep(_list_sizes(index, tile_rows), "list-sizes")
     passes = math.ceil((fitted.probes + 1) / COPIES_PER_PASS)
 
     def search_pass(number: int) -> DataFrame:
         found = map_groups(
-            _tiles(index, F.col("list") % passes == number, tile_rows),
+            _tiles(index, sizes.where(F.col("list") % passes == number)),
             ["list", "shelf", "party"],
             lambda tile: _search_tile(tile, layout.value, threshold),
             "id long, partners long, root long",

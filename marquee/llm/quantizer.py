@@ -3,23 +3,35 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
 CODEWORDS = 256
 SUBSPACE_WIDTH = 4
-_CELLS_AT_ONCE = 2**22
+_CELLS_AT_ONCE = 2**20
+# So many running sums stay in the processor's cache while all tables are added to them.
+_SUMS_AT_ONCE = 2**15
 
 
-def nearest(points: np.ndarray, centres: np.ndarray, count: int = 1) -> np.ndarray:
-    """For each point the numbers of its `count` nearest centres, the nearest first."""
+def _remoteness(points: np.ndarray, centres: np.ndarray) -> Iterator[np.ndarray]:
+    """By point and centre, a number that rises with their distance, for a bounded run of points at a time."""
     halves = (centres**2).sum(axis=1) / 2
-    found = []
     for part in np.array_split(points, 1 + len(points) * len(centres) // _CELLS_AT_ONCE):
-        distances = halves - part @ centres.T
-        found.append(distances.argmin(axis=1)[:, None] if count == 1 else np.argsort(distances, axis=1)[:, :count])
-    return np.concatenate(found)
+        yield halves - part @ centres.T
+
+
+def nearest(points: np.ndarray, centres: np.ndarray, count: int = 1) -> np.ndarray:
+    """For each point the numbers of its `count` nearest centres, the nearest first."""
+
+    def least(distances: np.ndarray) -> np.ndarray:
+        if count == 1:
+            return distances.argmin(axis=1)[:, None]
+        chosen = np.argpartition(distances, count - 1, axis=1)[:, :count]
+        return np.take_along_axis(chosen, np.take_along_axis(distances, chosen, axis=1).argsort(axis=1), axis=1)
+
+    return np.concatenate([least(distances) for distances in _remoteness(points, centres)])
 
 
 def _k_means(points: np.ndarray, count: int, random: np.random.Generator, iterations: int = 8) -> np.ndarray:
@@ -61,13 +73,12 @@ class ProductQuantizer:
         sideways = random.standard_normal(sample.shape, np.float32)
         sideways -= (sideways * sample).sum(axis=1, keepdims=True) * sample
         sideways /= np.maximum(np.linalg.norm(sideways, axis=1, keepdims=True), 1e-20)
-        homes = nearest(cosine * sample + math.sqrt(1 - cosine**2) * sideways, self.centres)
-        parts = 1 + len(sample) * len(self.centres) // _CELLS_AT_ONCE
+        neighbours = cosine * sample + math.sqrt(1 - cosine**2) * sideways
         ranks = [
-            (nearest(points, self.centres, len(self.centres)) == wanted).argmax(axis=1)
-            for points, wanted in zip(np.array_split(sample, parts), np.array_split(homes, parts))
+            (own <= np.take_along_axis(own, theirs.argmin(axis=1)[:, None], axis=1)).sum(axis=1)
+            for own, theirs in zip(_remoteness(sample, self.centres), _remoteness(neighbours, self.centres))
         ]
-        return int(np.quantile(np.concatenate(ranks), recall, method="higher")) + 1
+        return int(np.quantile(np.concatenate(ranks), recall, method="higher"))
 
     def encode(self, points: np.ndarray, homes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each point's code in its home list, and how far the point lies from what that code stands for."""
@@ -78,8 +89,14 @@ class ProductQuantizer:
 
     def squared_distances(self, codes: np.ndarray, home: int, queries: np.ndarray) -> np.ndarray:
         """Asymmetric distances by coded point and exact query: one table per subspace, and one lookup per code."""
+        parts = _subspaces(queries - self.centres[home])
+        asked, stored = ((side**2).sum(axis=2, keepdims=True) for side in (parts, self.codebooks))
+        # With the squared lengths as two more coordinates, a table is a single matrix product.
+        books = np.concatenate([-2 * self.codebooks, stored, np.ones_like(stored)], axis=2)
+        tables = books @ np.concatenate([parts, np.ones_like(asked), asked], axis=2).transpose(0, 2, 1)
         distances = np.zeros((len(codes), len(queries)), np.float32)
-        for book, part, chosen in zip(self.codebooks, _subspaces(queries - self.centres[home]), codes.T):
-            table = (book**2).sum(axis=1)[:, None] - 2 * book @ part.T + (part**2).sum(axis=1)
-            distances += table[chosen]
+        runs = 1 + distances.size // _SUMS_AT_ONCE
+        for sums, run in zip(np.array_split(distances, runs), np.array_split(codes, runs)):
+            for table, chosen in zip(tables, run.T):
+                sums += table.take(chosen, axis=0)
         return distances
