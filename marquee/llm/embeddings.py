@@ -75,15 +75,28 @@ class _Layout:
     probes: int
 
     @classmethod
-    def fit(cls, sample: np.ndarray, lengths: np.ndarray, count: int, threshold: float, recall: float) -> _Layout:
-        """A cone weighs as one vector in k-means, or else its members would draw many centres and so many probes."""
-        units, random = _unit(sample, np.float64), np.random.default_rng(0)
-        cones = Cones.fit(units, lengths, threshold)
-        spread = np.concatenate([units[cones.place(units, lengths)[0] == NO_CONE], cones.axes], dtype=np.float32)
+    def fit(
+        cls, drawn: np.ndarray, lengths: np.ndarray, sample_rows: int, count: int, threshold: float, recall: float
+    ) -> _Layout:
+        """Fit the lists on the first `sample_rows` of some vectors in random order, and choose the probes on the rest.
+
+        A fitted vector pulls its centre towards itself, and so needs fewer probes than one that k-means never saw. The
+        fitted ones therefore count towards the probes only if all `count` vectors of the table were drawn.
+
+        A cone weighs as one vector in k-means, or else its members would draw many centres and so many probes.
+        """
+        units, random = _unit(drawn, np.float64), np.random.default_rng(0)
+        cones = Cones.fit(units[:sample_rows], lengths[:sample_rows], threshold)
+        seen, unseen = (
+            units[part][cones.place(units[part], lengths[part])[0] == NO_CONE].astype(np.float32)
+            for part in (slice(sample_rows), slice(sample_rows, None))
+        )
+        spread = np.concatenate([seen, cones.axes], dtype=np.float32)
         open_lists = max(1, min(math.isqrt(count), len(spread) // _SAMPLE_ROWS_PER_LIST))
         fitted = ProductQuantizer.fit(spread, open_lists, random)
         quantizer = replace(fitted, centres=np.concatenate([fitted.centres, cones.axes], dtype=np.float32))
-        return cls(quantizer, cones, open_lists, fitted.sufficient_probes(spread, threshold, recall, random))
+        visitors = np.concatenate([seen, unseen]) if len(drawn) == count else unseen
+        return cls(quantizer, cones, open_lists, fitted.sufficient_probes(visitors, threshold, recall, random))
 
     @property
     def width(self) -> int:
@@ -196,8 +209,10 @@ def _search(
     if not count:
         return points.select("id", F.col("copies").alias("partners"), F.col("id").alias("root"))
     draw = F.pmod(F.xxhash64("digest"), F.lit(count))
-    drawn = points.where(draw < 2 * max_sample_rows).orderBy(draw, "digest").limit(max_sample_rows)
-    fitted = _Layout.fit(*_matrix(drawn.select("vector").toArrow()["vector"], width), count, threshold, recall)
+    drawn = points.where(draw < 4 * max_sample_rows).orderBy(draw, "digest").limit(2 * max_sample_rows)
+    fitted = _Layout.fit(
+        *_matrix(drawn.select("vector").toArrow()["vector"], width), max_sample_rows, count, threshold, recall
+    )
     layout = points.sparkSession.sparkContext.broadcast(fitted)
     index = keep(_index(points, layout), "index")
     sizes = keep(_list_sizes(index, tile_rows), "list-sizes")
@@ -230,8 +245,9 @@ def near_duplicate_vectors(
 
     No link has a double-precision cosine below `threshold`. Enough lists are probed to find about `recall` of the
     pairs right at the threshold, and more of the closer ones; equal vectors always link. The codebooks are fitted on
-    at most `max_sample_rows` distinct vectors, and every row is indexed. There are √n lists, but no more than one per
-    eight sample rows, so raise the bound for tables beyond some twenty million rows.
+    at most `max_sample_rows` distinct vectors. The number of probes is chosen on as many others, or on all vectors of a
+    table too small for that. Every row is indexed. There are √n lists, but no more than one per eight sample rows, so
+    raise the bound for tables beyond some twenty million rows.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing, and neither do
     vectors of different lengths. A row without an id links with nothing, has no component and is kept. Rows that

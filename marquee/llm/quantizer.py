@@ -69,7 +69,11 @@ class ProductQuantizer:
         """How many lists a unit vector must visit to meet `recall` of its neighbours at exactly this cosine.
 
         Such neighbours are the hardest to find. They are made by turning each sample vector in a random direction.
+        The sample must stand for the vectors that will search: those that the centres were fitted on need fewer probes
+        than others. An empty sample rules out no list.
         """
+        if not len(sample):
+            return len(self.centres)
         sideways = random.standard_normal(sample.shape, np.float32)
         sideways -= (sideways * sample).sum(axis=1, keepdims=True) * sample
         sideways /= np.maximum(np.linalg.norm(sideways, axis=1, keepdims=True), 1e-20)

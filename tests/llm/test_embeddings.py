@@ -54,6 +54,26 @@ def test_the_default_probes_find_nearly_all_links_at_the_threshold_and_no_false_
     assert link_recall(vectors, found, every=2, tile_rows=700) == mine / exact
 
 
+def test_recall_holds_on_a_table_many_times_larger_than_the_sample(spark):
+    """With eight sample rows per list, the fitted rows are far easier to find than the rest of the table."""
+    rng = np.random.default_rng(21)
+    bases, sideways = unit(rng.normal(size=(4000, 64))), rng.normal(size=(4000, 64))
+    sideways = unit(sideways - (sideways * bases).sum(axis=1, keepdims=True) * bases)
+    cosines = rng.uniform(0.95, 0.96, (4000, 1))
+    matrix = rng.permutation(np.concatenate([bases, cosines * bases + np.sqrt(1 - cosines**2) * sideways]))
+    exact = np.concatenate([(part @ matrix.T >= 0.95).sum(axis=1) - 1 for part in np.array_split(matrix, 16)])
+
+    found = near_duplicate_vectors(frame(spark, enumerate(matrix.tolist()), VECTORS), max_sample_rows=512)
+    mine = np.array([row.n_links for row in sorted(found.collect())])
+    assert (mine <= exact).all()
+    assert mine.sum() / exact.sum() >= 0.99
+
+
+def test_every_list_is_probed_if_no_vector_shows_that_fewer_will_do(matrix):
+    points, rng = unit(matrix).astype(np.float32), np.random.default_rng(0)
+    assert ProductQuantizer.fit(points, 5, rng).sufficient_probes(points[:0], 0.95, 0.995, rng) == 5
+
+
 def test_cones_that_touch_and_their_halo_give_exactly_the_links_of_all_pairs(spark, large_plans, monkeypatch):
     monkeypatch.setattr(ProductQuantizer, "sufficient_probes", lambda self, *_: len(self.centres))
     rng = np.random.default_rng(5)
