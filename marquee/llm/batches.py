@@ -2,41 +2,18 @@
 
 from __future__ import annotations
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
-from pathlib import Path
-from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.sources.folders import create_bytes, scratch_folder
+from marquee.sources.shipping import ship_library
 
 SLAB_BYTES = 2**20
 
-_supplied: WeakSet[SparkContext] = WeakSet()
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Make the library importable in the executors' Python workers, whether or not it is installed there."""
-    if spark.sparkContext in _supplied:
-        return
-    package = Path(__file__).parents[1]
-    if package.is_dir():
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w") as archive:
-            for module in package.rglob("*.py"):
-                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        path = f"{scratch_folder(spark, 'code')}/marquee-tasks.zip"
-        create_bytes(spark, path, content.getvalue())
-        spark.sparkContext.addPyFile(path)
-    _supplied.add(spark.sparkContext)
-
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where consecutive runs of these lengths start, followed by where the last one ends."""
