@@ -2,13 +2,16 @@
 
 import re
 from dataclasses import replace
+from unittest.mock import Mock
 
 import pytest
 
 from marquee.models import forest as forests
 from marquee.models import growing
 from marquee.models.bundle import Bundle
-from marquee.models.forest import ForestSettings, fit_forest
+from marquee.models.forest import ForestSettings, TrainingSet, fit_forest
+from marquee.models.search import SearchPlan, random_search
+from marquee.operators.splits import assign_folds
 from marquee.session import MAX_GROVE_LEAVES_SETTING, ROWS_PER_TASK_SETTING
 from tests.support import assert_rows, settings
 
@@ -23,6 +26,13 @@ def examples(spark, size):
     return spark.range(size, numPartitions=2).selectExpr("id", *inputs).selectExpr("*", label)
 
 
+@pytest.fixture
+def without_mllib(monkeypatch):
+    """Make small tables count as large ones, and fail any fit that still goes to MLlib."""
+    monkeypatch.setattr(forests, "MAX_MLLIB_ROWS", 0)
+    monkeypatch.setattr(TrainingSet, "_estimator", Mock(side_effect=AssertionError("fitted by MLlib")))
+
+
 def guesses(forest, rows):
     return forest.predict(rows, "guess").select("id", "label", "guess").collect()
 
@@ -71,3 +81,11 @@ def test_trees_in_arrays_keep_their_size_limits_and_vote_without_a_shuffle(spark
     forest.predict(rows, "guess").explain()
     plan = capsys.readouterr().out
     assert plan.count("vote(") == 1 and not re.search("Exchange|Join|Union", plan)
+
+
+def test_a_search_bins_each_fold_once_for_all_its_candidates(spark, without_mllib, monkeypatch):
+    monkeypatch.setattr(growing.BinnedRows, "of", binning := Mock(wraps=growing.BinnedRows.of))
+    folded = TrainingSet.of(assign_folds(examples(spark, 1_500), "id", "label"), INPUTS, "label", "id")
+    search = random_search(folded, SearchPlan(space={"max_depth": (1, 10), "tree_count": (5,)}))
+    assert binning.call_count == 3 + 1
+    assert search.best.drawn.max_depth == 10 and search.best.mean_accuracy > 0.55
