@@ -12,7 +12,7 @@ from marquee.plans.talent import stage_for_profiles
 from marquee.queries.common import AS_OF, date_sql, export_folder, item_sql, read_films, store
 from marquee.queries.releases import CALENDAR_PARTS_SQL, GENRE_FLAGS_SQL
 from marquee.queries.talent import MEASURES, PROFILE_TABLES, profile_joins_sql
-from marquee.sources.folders import stage
+from marquee.sources.folders import DENSE_CODEC, stage
 from marquee.sources.inputs import read_table
 
 _TIER_CODES = ", ".join(f"(dense_rank() OVER (ORDER BY {role}_tier) - 1)::INT AS {role}_tier_code" for role in ROLES)
@@ -37,7 +37,7 @@ features AS (
 
 
 def _feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    films = stage(read_films(spark, data_dir).drop("loaded_at"), "films")
+    films = stage(read_films(spark, data_dir).drop("loaded_at"), "films", DENSE_CODEC)
     return FeatureSpace.fit(films, AS_OF).feature_table(films)
 
 

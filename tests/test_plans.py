@@ -5,6 +5,7 @@ import re
 import pytest
 
 from marquee.plans import releases, requests, stores, talent
+from marquee.plans.features import weighted_profiles
 from marquee.queries import features
 from marquee.queries.common import AS_OF, read_films
 from marquee.sources.inputs import read_table
@@ -61,6 +62,13 @@ def test_large_profiles_are_joined_once_with_salt_and_films_shuffled_once(spark,
     assert "releases.parquet" not in plan
 
 
+def test_the_feature_build_shuffles_no_name_twice_in_one_step(spark, odd_data, explain, request):
+    assert shuffles(explain(weighted_profiles(read_films(spark, odd_data), AS_OF))) == 1
+    request.getfixturevalue("large_plans")
+    (films,) = re.findall(r"\) Exchange\nInput .*title.*", explain(features._feature_table(spark, odd_data)))
+    assert "cast_list" in films and "cast_1" not in films
+
+
 @pytest.mark.parametrize("job", [stores.sorted_history, stores.fill_from_earlier_reports])
 def test_both_carry_ins_of_the_store_history_come_from_one_further_scan(spark, odd_data, explain, job):
     assert scans(explain(job(read_table(spark, odd_data, "store_days")))) == 2

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marquee.operators.profiles import Profiler
+from marquee.operators.skew import HotKeys
 from tests.support import assert_rows, frame
 
 AS_OF = datetime(2001, 6, 30, 12)
@@ -30,6 +31,14 @@ def test_profile(events):
     assert_rows(PROFILER.profiles(events, AS_OF), [PROFILE])
 
 
+def test_knowing_the_hot_entities_changes_no_profile(spark, events, large_plans):
+    more = spark.range(6, 66).selectExpr("string(id % 2)", "id", "date'2001-07-03' - int(id % 7 * 99)", "double(id)")
+    events = events.union(more)
+    hot = HotKeys.from_rows(events.where("name = '1'"), ["name"])
+    assert len(hot.pieces) == 1
+    assert_rows(PROFILER.profiles(events, AS_OF, hot=hot), PROFILER.profiles(events, AS_OF))
+
+
 def test_merging_profiles_of_any_split_gives_the_whole_profile(events):
     odd, even = (PROFILER.lasting_profiles(events.where(F.col("id") % 2 == rest), AS_OF) for rest in (0, 1))
     assert_rows(PROFILER.merge(odd.union(even)).select("name", *PROFILER.measures), [PROFILE])
