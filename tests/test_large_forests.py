@@ -12,6 +12,7 @@ from marquee.models.bundle import Bundle
 from marquee.models.forest import ForestSettings, TrainingSet, fit_forest
 from marquee.models.search import SearchPlan, random_search
 from marquee.operators.splits import assign_folds
+from marquee.plans.training import COMPACT_FOREST
 from marquee.session import MAX_GROVE_LEAVES_SETTING, ROWS_PER_TASK_SETTING
 from tests.support import assert_rows, settings
 
@@ -89,3 +90,10 @@ def test_a_search_bins_each_fold_once_for_all_its_candidates(spark, without_mlli
     search = random_search(folded, SearchPlan(space={"max_depth": (1, 10), "tree_count": (5,)}))
     assert binning.call_count == 3 + 1
     assert search.best.drawn.max_depth == 10 and search.best.mean_accuracy > 0.55
+
+
+def test_a_compact_forest_of_many_rows_neither_boxes_nor_shuffles_them(spark, without_mllib, monkeypatch):
+    monkeypatch.setattr(growing, "_finish_buds", Mock(side_effect=AssertionError("rows were shuffled")))
+    encoded = TrainingSet.of(rows := examples(spark, 4_000), INPUTS, "label", "id")
+    assert "vector" not in dict(encoded.rows.dtypes).values()
+    assert sum(row.label == row.guess for row in guesses(encoded.fit(COMPACT_FOREST), rows)) > 0.7 * 4_000
