@@ -36,8 +36,8 @@ features AS (
     FROM attached)"""
 
 
-def _feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    films = stage(read_films(spark, data_dir).drop("loaded_at"), "films", DENSE_CODEC)
+def _feature_table(spark: SparkSession, data_dir: str, *unused: str) -> DataFrame:
+    films = stage(read_films(spark, data_dir).drop("loaded_at", *unused), "films", DENSE_CODEC)
     return FeatureSpace.fit(films, AS_OF).feature_table(films)
 
 
@@ -75,9 +75,10 @@ SCALER_MOMENTS_SQL = f"WITH {PROFILE_TABLES} {_MOMENTS}"
 
 
 def training_matrix_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 51 model inputs and the label of each labelled release, written as CSV and read back."""
+    """The 51 model inputs and the label of each labelled release, written as gzipped CSV and read back."""
+    table = _feature_table(spark, data_dir, "title", "box_office_opening_day")
     with export_folder(spark, "export") as folder:
-        return features.export_training_matrix(_feature_table(spark, data_dir), f"{folder}/training_matrix.csv")[0]
+        return features.export_training_matrix(table, f"{folder}/training_matrix.csv", compression="gzip")[0]
 
 
 TRAINING_MATRIX_EXPORT_SQL = f"""

@@ -1,5 +1,6 @@
 """What the film jobs do beside returning rows: checks, quarantines, options and reruns."""
 
+import gzip
 from datetime import date
 
 import pytest
@@ -12,12 +13,13 @@ from marquee.plans.deliveries import ingest_deliveries
 from marquee.plans.features import FeatureSpace, export_training_matrix
 from marquee.plans.incremental import FilmCatalog, ProfileStore, move_profiles
 from marquee.plans.settings import LABEL, MODEL_FEATURES
-from marquee.queries.common import AS_OF, read_films
+from marquee.queries.common import AS_OF, OUTPUT_SETTING, read_films
+from marquee.queries.features import training_matrix_export
 from marquee.sources.folders import stage
 from marquee.sources.inputs import read_table
 from marquee.sources.stored import Load
 from tests.odd_tables import FILM_HEADER, LINES_SCHEMA
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, settings
 
 
 @pytest.fixture(scope="module")
@@ -107,6 +109,14 @@ def test_the_exported_matrix_reads_back_bit_for_bit(films, tmp_path):
         export_training_matrix(table.drop("dir_last_5_mean"), str(tmp_path / "other.csv"))
 
 
+def test_the_matrix_query_hands_over_gzipped_files_that_each_have_the_header(spark, odd_data, tmp_path):
+    with settings(spark, {OUTPUT_SETTING: str(tmp_path)}):
+        ids = [row.row_id for row in training_matrix_export(spark, odd_data).collect()]
+    files = [gzip.decompress(path.read_bytes()).decode().splitlines() for path in tmp_path.rglob("part-*.csv.gz")]
+    assert {lines[0] for lines in files} == {",".join(["row_id", *MODEL_FEATURES, LABEL])}
+    assert sorted(int(line.split(",")[0]) for lines in files for line in lines[1:]) == sorted(ids) != []
+
+
 def test_the_catalogue_is_the_same_for_loads_in_any_order_and_repeated(spark, sheet, tmp_path):
     at_once, in_loads = FilmCatalog(spark, str(tmp_path / "at-once")), FilmCatalog(spark, str(tmp_path / "in-loads"))
     at_once.merge(sheet, Load("all"))
