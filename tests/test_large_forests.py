@@ -12,12 +12,14 @@ from marquee.models.bundle import Bundle
 from marquee.models.forest import ForestSettings, TrainingSet, fit_forest
 from marquee.models.search import SearchPlan, random_search
 from marquee.operators.splits import assign_folds
-from marquee.plans.training import COMPACT_FOREST
+from marquee.plans.settings import LABEL, MODEL_FEATURES
+from marquee.plans.training import COMPACT_FOREST, TrainingPlan, train_band_model
 from marquee.session import MAX_GROVE_LEAVES_SETTING, ROWS_PER_TASK_SETTING
 from tests.support import assert_rows, settings
 
 INPUTS = ["x", "y", "z", "w"]
 SPREADS = [30, 1000, 25, 500]
+DEEP_PLAN = TrainingPlan(SearchPlan(space={"tree_count": (3,)}), ForestSettings(tree_count=9))
 
 
 def examples(spark, size):
@@ -97,3 +99,13 @@ def test_a_compact_forest_of_many_rows_neither_boxes_nor_shuffles_them(spark, wi
     encoded = TrainingSet.of(rows := examples(spark, 4_000), INPUTS, "label", "id")
     assert "vector" not in dict(encoded.rows.dtypes).values()
     assert sum(row.label == row.guess for row in guesses(encoded.fit(COMPACT_FOREST), rows)) > 0.7 * 4_000
+
+
+def test_training_on_a_large_table_saves_the_winner_that_it_reports(spark, without_mllib, tmp_path):
+    inputs = (f"{INPUTS[place % len(INPUTS)]} AS {name}" for place, name in enumerate(MODEL_FEATURES))
+    table = examples(spark, 600).selectExpr("id", *inputs, f"label AS {LABEL}")
+    predictions = train_band_model(table, str(tmp_path), "id", DEEP_PLAN)
+    saved = Bundle.load(spark, str(tmp_path)).forest
+    assert saved.fitted_rows == 510
+    assert predictions.where(f"split_name = 'train' AND baseline_band = {LABEL}").count() > 0.85 * 510
+    assert_rows(saved.predict(table, "guess").select("id", "guess"), predictions.select("id", "tuned_band"))
