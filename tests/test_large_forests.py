@@ -14,7 +14,10 @@ from marquee.models.search import SearchPlan, random_search
 from marquee.operators.splits import assign_folds
 from marquee.plans.settings import LABEL, MODEL_FEATURES
 from marquee.plans.training import COMPACT_FOREST, TrainingPlan, train_band_model
+from marquee.plans.workflow import WorkflowSettings, run_workflow
+from marquee.queries.common import AS_OF
 from marquee.session import MAX_GROVE_LEAVES_SETTING, ROWS_PER_TASK_SETTING
+from marquee.sources.inputs import read_table
 from tests.support import assert_rows, settings
 
 INPUTS = ["x", "y", "z", "w"]
@@ -109,3 +112,10 @@ def test_training_on_a_large_table_saves_the_winner_that_it_reports(spark, witho
     assert saved.fitted_rows == 510
     assert predictions.where(f"split_name = 'train' AND baseline_band = {LABEL}").count() > 0.85 * 510
     assert_rows(saved.predict(table, "guess").select("id", "guess"), predictions.select("id", "tuned_band"))
+
+
+def test_the_workflow_gates_on_the_accuracy_of_a_saved_large_forest(spark, without_mllib, odd_data, tmp_path):
+    inputs = (read_table(spark, odd_data, name) for name in ("releases", "price_index"))
+    outcome = run_workflow(*inputs, str(tmp_path), WorkflowSettings(AS_OF, threshold=0.0, training=DEEP_PLAN))
+    reported = Bundle.load(spark, str(tmp_path / "model")).tables["accuracy"].where("split_name = 'test'").first()
+    assert outcome.passed and outcome.accuracy == reported.tuned_band == outcome.correct_rows / outcome.test_rows
