@@ -2,8 +2,10 @@
 
 import re
 from dataclasses import replace
+from itertools import product
 from unittest.mock import Mock
 
+import numpy as np
 import pytest
 
 from marquee.models import forest as forests
@@ -11,12 +13,13 @@ from marquee.models import growing
 from marquee.models.bundle import Bundle
 from marquee.models.forest import ForestSettings, TrainingSet, fit_forest
 from marquee.models.search import SearchPlan, random_search
+from marquee.models.trees import NO_SPLIT, SplitRule, Tree, child_keys, pack
 from marquee.operators.splits import assign_folds
 from marquee.plans.settings import LABEL, MODEL_FEATURES
 from marquee.plans.training import COMPACT_FOREST, TrainingPlan, train_band_model
 from marquee.plans.workflow import WorkflowSettings, run_workflow
 from marquee.queries.common import AS_OF
-from marquee.session import MAX_GROVE_LEAVES_SETTING, ROWS_PER_TASK_SETTING
+from marquee.session import CONCURRENT_FITS_SETTING, MAX_GROVE_LEAVES_SETTING, ROWS_PER_TASK_SETTING, default_settings
 from marquee.sources.inputs import read_table
 from tests.support import assert_rows, settings
 
@@ -89,6 +92,75 @@ def test_trees_in_arrays_keep_their_size_limits_and_vote_without_a_shuffle(spark
     assert plan.count("vote(") == 1 and not re.search("Exchange|Join|Union", plan)
 
 
+def tree_by_trying_every_cut(rule, bins, labels, weights, key):
+    def counted(rows):
+        return np.bincount(labels[rows], weights[rows], rule.classes)
+
+    def best_split(rows, features):
+        highest, best = (counted(rows) ** 2).sum() / counted(rows).sum() * (1 + 1e-14), (NO_SPLIT, 0, [])
+        for cut, feature in product(range(rule.bins), features):
+            sides = [rows[bins[rows, feature] <= cut], rows[bins[rows, feature] > cut]]
+            if min(weights[side].sum() for side in sides) >= rule.min_samples_leaf:
+                purity = sum((counts**2).sum() / counts.sum() for counts in map(counted, sides))
+                if purity > highest:
+                    highest, best = purity, (feature, cut, sides)
+        return best
+
+    nodes, keys, levels = [np.arange(len(bins))], np.array([key]), []
+    while nodes:
+        counts = np.array(list(map(counted, nodes)))
+        choices = zip(nodes, rule.candidates(keys).T, rule.may_split(counts, len(levels)))
+        features, cuts, sides = zip(*(best_split(rows, drawn if may else []) for rows, drawn, may in choices))
+        levels.append((np.array(features), np.array(cuts), counts))
+        nodes, keys = sum(sides, []), child_keys(keys[np.array(features) != NO_SPLIT])
+    return Tree.of_levels(levels)
+
+
+@pytest.mark.parametrize(
+    ("size", "rule"),
+    [
+        (700, SplitRule(6, 2, 8, 12, 30, 1, 2, True)),
+        (400, SplitRule(4, 4, 5, 3, 30, 3, 10, False)),
+        (60, SplitRule(3, 1, 300, 8, 30, 1, 2, True)),
+        (40_000, SplitRule(5, 3, 8, 2, 5, 1, 2, True)),
+        (1, SplitRule(2, 1, 4, 2, 30, 1, 2, False)),
+    ],
+)
+def test_a_task_grows_the_tree_that_trying_every_cut_gives(size, rule):
+    draw = np.random.default_rng(size).integers
+    bins = draw(0, rule.bins, (size, rule.features), np.min_scalar_type(rule.bins))
+    rows = bins, draw(0, rule.classes, size, np.uint8), draw(1, 4 if rule.bootstrap else 2, size, np.uint8)
+    assert pack(rule.finish(*rows, np.uint64(7), 0)) == pack(tree_by_trying_every_cut(rule, *rows, np.uint64(7)))
+
+
+def test_nodes_of_few_rows_are_split_without_a_histogram(monkeypatch):
+    monkeypatch.setattr(SplitRule, "histogram", Mock(side_effect=AssertionError("empty bins were counted")))
+    bins, labels = np.arange(30, dtype=np.uint8)[:, None], np.arange(30) % 3
+    tree = SplitRule(1, 1, 32, 3, 30, 1, 2, False).finish(bins, labels, np.ones(30), np.uint64(7), 0)
+    assert tree.probabilities(bins).tolist() == np.eye(3)[labels].tolist()
+
+
+def test_deep_trees_with_large_leaves_share_a_grove_and_vote_without_vectors(spark, capsys):
+    rows = examples(spark, 11_000)
+    with settings(spark, {CONCURRENT_FITS_SETTING: 1, MAX_GROVE_LEAVES_SETTING: 2_000}):
+        forest = fit_forest(rows, INPUTS, "label", "id", ForestSettings(7, min_samples_leaf=8))
+    assert [len(grove.trees) for grove in forest.groves] == [7]
+    assert min(len(tree.left) for tree in forest.grove(0).trees) > 100
+    forest.predict(rows, "guess").explain()
+    assert "UDF(" not in capsys.readouterr().out
+    assert_rows(forest.predict_vectors(forest.inputs.with_vector(rows), "guess"), forest.predict(rows, "guess"))
+
+
+def test_default_settings_yield_to_the_session_and_end_with_their_block(spark):
+    chosen, unset = "spark.sql.shuffle.partitions", "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    session = spark.newSession()
+    before = session.conf.get(chosen), session.conf.get(unset)
+    with pytest.raises(InterruptedError), default_settings(session, {chosen: "3", unset: "true"}):
+        assert (session.conf.get(chosen), session.conf.get(unset)) == (before[0], "true")
+        raise InterruptedError
+    assert (session.conf.get(chosen), session.conf.get(unset)) == before
+
+
 def test_a_search_bins_each_fold_once_for_all_its_candidates(spark, without_mllib, monkeypatch):
     monkeypatch.setattr(growing.BinnedRows, "of", binning := Mock(wraps=growing.BinnedRows.of))
     folded = TrainingSet.of(assign_folds(examples(spark, 1_500), "id", "label"), INPUTS, "label", "id")
