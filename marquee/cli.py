@@ -61,7 +61,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--id-column": {"default": "row_id", "help": "the unique id of a row (default: %(default)s)"},
     "--candidates": {"type": int, "default": SearchPlan.candidates, "help": "settings to try (default: %(default)s)"},
     "--tree-budget": {"type": float, "default": SearchPlan.tree_budget, "help": "factor on the searched tree counts"},
-    "--max-fitted-rows": {"type": int, "default": TrainingPlan.max_fitted_rows, "help": "most train rows to fit on"},
+    "--max-fitted-rows": {"type": int, "help": "most train rows to fit on; all of them unless given"},
     "--threshold": {"type": float, "default": settings.ACCURACY_THRESHOLD, "help": "the accuracy to reach"},
     "--approval-status": {"default": settings.APPROVAL_STATUS, "help": "status of a registered model"},
     "--model-group": {"default": WorkflowSettings.model_group, "help": "the model family to register in"},

@@ -15,9 +15,11 @@ from marquee.models.forest import ForestSettings, TrainingSet, fit_forest
 from marquee.models.search import SearchPlan, random_search
 from marquee.models.trees import NO_SPLIT, SplitRule, Tree, child_keys, pack
 from marquee.operators.splits import assign_folds
+from marquee.plans import training, workflow
 from marquee.plans.settings import LABEL, MODEL_FEATURES
 from marquee.plans.training import COMPACT_FOREST, TrainingPlan, train_band_model
 from marquee.plans.workflow import WorkflowSettings, run_workflow
+from marquee.queries import models
 from marquee.queries.common import AS_OF
 from marquee.session import CONCURRENT_FITS_SETTING, MAX_GROVE_LEAVES_SETTING, ROWS_PER_TASK_SETTING, default_settings
 from marquee.sources.inputs import read_table
@@ -186,6 +188,42 @@ def test_training_on_a_large_table_saves_the_winner_that_it_reports(spark, witho
     assert_rows(saved.predict(table, "guess").select("id", "guess"), predictions.select("id", "tuned_band"))
 
 
+def test_training_fits_every_train_row_however_many_there_are(spark, tmp_path, monkeypatch):
+    inputs = (f"id % 2 AS {name}" for name in MODEL_FEATURES)
+    table = spark.range(300_000, numPartitions=4).selectExpr("id AS example_id", *inputs, f"string(id % 2) AS {LABEL}")
+    sizes = []
+
+    def stop_at_the_fit(examples, *arguments, **options):
+        sizes.append(examples.rows.count())
+        raise InterruptedError
+
+    monkeypatch.setattr(TrainingSet, "fit", stop_at_the_fit)
+    monkeypatch.setattr(training, "random_search", stop_at_the_fit)
+    monkeypatch.setattr(models, "read_table", Mock(return_value=table))
+    features = table.withColumnRenamed("example_id", "row_id")
+    monkeypatch.setattr(workflow, "_build_features", Mock(return_value=(None, features)))
+    for query in (models.train_evaluate_publish, models.baseline_forest, models.forest_random_search):
+        with pytest.raises(InterruptedError):
+            query(spark, str(tmp_path))
+    assert sizes == [255_000] * 4
+
+
+def nested(tree, node=0):
+    """All splits and leaves of a tree, whatever the numbers of its nodes."""
+    if (left := tree.left[node]) < 0:
+        return tree.counts[~left].tolist()
+    return tree.feature[node], tree.cut[node], nested(tree, left), nested(tree, left + 1)
+
+
+def test_trees_are_the_same_with_many_small_buds_and_in_several_shuffles(spark):
+    rows, seven = examples(spark, 11_000), ForestSettings(7)
+    with settings(spark, {CONCURRENT_FITS_SETTING: 1}):
+        whole = fit_forest(rows, INPUTS, "label", "id", seven)
+        with settings(spark, {ROWS_PER_TASK_SETTING: 1_000}):
+            divided = fit_forest(rows, INPUTS, "label", "id", seven)
+    assert list(map(nested, divided.grove(0).trees)) == list(map(nested, whole.grove(0).trees))
+
+
 def test_the_workflow_gates_on_the_accuracy_of_a_saved_large_forest(spark, without_mllib, odd_data, tmp_path):
     inputs = (read_table(spark, odd_data, name) for name in ("releases", "price_index"))
     outcome = run_workflow(*inputs, str(tmp_path), WorkflowSettings(AS_OF, threshold=0.0, training=DEEP_PLAN))
